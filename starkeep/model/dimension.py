@@ -73,6 +73,12 @@ class Dimension:
     def attributes(self) -> list[str]:
         return [field.name for field in self.fields[1:]]
 
+    @property
+    def historical_attributes(self) -> list[str]:
+        """The attributes for which every version shows its own value."""
+        shared = {name for name, rule in self.rules.items() if rule != Rule.HISTORICAL}
+        return [name for name in self.attributes if name not in shared]
+
     @property
     def job(self) -> str:
         return f"{self.name}_sync"

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starkeep.functions.changes import (
     DELETE,
@@ -15,6 +16,7 @@ from starkeep.functions.changes import (
 from starkeep.functions.labels import differing_fields
 from starkeep.model.source import CHANGED_ROW, TRACKED_TABLES, Lineage
 from starkeep.operators.grouping import summarize
+from starkeep.sources.scratch import small_frame
 
 
 def current_version(log: DataFrame) -> int:
@@ -36,6 +38,18 @@ def tracked_columns(lineage: Lineage, target: str, table: str) -> Sequence[str]:
     return columns
 
 
+def lineage_table(spark: SparkSession, lineage: Lineage) -> DataFrame:
+    """The lineage as rows of target, source table and source column."""
+    rows = [
+        (target, table, column)
+        for target, tables in lineage.items()
+        for table, columns in tables.items()
+        for column in columns
+    ]
+    schema = StructType.fromDDL("target_table string, source_table string, source_column string")
+    return small_frame(spark, rows, schema)
+
+
 def _change() -> Column:
     """A log row in a form that sorts by version."""
     return F.struct("change_version", "change_operation", "commit_time")

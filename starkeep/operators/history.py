@@ -28,23 +28,29 @@ from starkeep.operators.ordered import OrderedGroups
 RUN = "ct_current_version"
 CHANGE_KEY = [RUN, "ct_key"]
 
+SEVERAL_ROWS = "several_rows"
 
-def rejected_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """The changes that cannot be loaded, each with its ``reason``.
 
-    An entity with several rows in one run, as two main offices would cause, is rejected with all
-    of them: picking one would hide the fault.
-    """
-    counts = summarize(changes, CHANGE_KEY, F.count("*").alias("_rows"))
+def row_fault(dimension: Dimension) -> Column:
+    """Why a change cannot be loaded, judged on its own; null if it can."""
     missing = ", ".join(
         f"if(`{name}` IS NULL, 'missing_{name}', NULL)" for name in dimension.entity_table.required
     )
-    reason = (
-        F.when(F.isnotnull("_rows"), "several_rows")
-        .when(~(opens_version() | closes_version()), "unknown_operation")
+    return (
+        F.when(~(opens_version() | closes_version()), "unknown_operation")
         .when(F.isnull(change_time()), "missing_change_time")
         .when(opens_version(), F.expr(f"coalesce({missing})"))
     )
+
+
+def rejected_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The changes that cannot be loaded, each with its ``reason``.
+
+    An entity with several rows in one run, as two main offices would cause, is rejected with all
+    of them: picking one would hide the fault.
+    """
+    counts = summarize(changes, CHANGE_KEY, F.count("*").alias("_rows"))
+    reason = F.when(F.isnotnull("_rows"), SEVERAL_ROWS).otherwise(row_fault(dimension))
     return (
         changes.join(counts.where("_rows > 1"), CHANGE_KEY, "left")
         .select(*changes.columns, reason.alias("reason"))
@@ -80,10 +86,8 @@ def chain_runs(changes: DataFrame) -> DataFrame:
 
 
 def expire(versions: DataFrame, at: Column) -> DataFrame:
-    """End versions at the given time; where it is null they are open and current."""
-    return versions.withColumns(
-        {EXPIRATION: F.coalesce(at, instant(OPEN_END)), CURRENT: F.isnull(at)}
-    )
+    """End current versions at the given time; where that is null they stay as they are."""
+    return versions.withColumns({EXPIRATION: F.coalesce(at, EXPIRATION), CURRENT: F.isnull(at)})
 
 
 def open_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:

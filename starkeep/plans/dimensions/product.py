@@ -19,9 +19,12 @@ from starkeep.model.source import (
 )
 from starkeep.model.table import TEXT, Field
 from starkeep.operators.changes import depends_on
+from starkeep.operators.scd import latest_values
 from starkeep.plans.dimensions.categories import category_parents
 from starkeep.sources.readers import Source
 
+CATEGORY_COLUMNS = ("product_category", "product_subcategory")
+
 _FIELDS = (
     *PRODUCT_FIELDS,
     Field("product_model", TEXT, 50, required=True),
@@ -127,6 +130,14 @@ def product_dependencies(source: Source) -> DataFrame:
     )
 
 
+def with_categories(rows: DataFrame, history: DataFrame, *more: str) -> DataFrame:
+    """Add the category names, and ``more`` columns, of each product's latest version.
+
+    Rows of products that have no history are left out.
+    """
+    return rows.join(latest_values(history, "product_id", *CATEGORY_COLUMNS, *more), "product_id")
+
+
 PRODUCT = Dimension(
     name="product",
     fields=_FIELDS,

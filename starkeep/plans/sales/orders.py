@@ -41,6 +41,11 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def shipped_totals(source: Source) -> DataFrame:
+    """The shipped orders that have lines, with their ``order_totals``."""
+    return shipped_orders(source).join(order_totals(source.read(ORDER_LINES)), ORDER_ID)
+
+
 def pending_orders(headers: DataFrame, facts: DataFrame) -> DataFrame:
     """The shipped orders that the facts lack, once each.
 

@@ -17,6 +17,13 @@ def stored_history(spark: SparkSession, folder: str, dimension: Dimension) -> Da
     return ParquetSource(spark, folder).read(dimension.history_table)
 
 
+def source_and_history(
+    spark: SparkSession, folder: str, dimension: Dimension
+) -> tuple[Source, DataFrame]:
+    """A folder's source tables, and the history that lies beside them."""
+    return ParquetSource(spark, folder), stored_history(spark, folder, dimension)
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

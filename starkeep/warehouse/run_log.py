@@ -39,6 +39,7 @@ class RunKind(StrEnum):
     RESYNC = "resync"
     BACKLOG = "backlog"
     STREAM = "stream"
+    JOURNAL = "journal"
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,10 @@ class RunLog:
             return small_frame(self.spark, [], RUN_LOG.schema)
         return self.spark.read.schema(RUN_LOG.schema).parquet(*paths)
 
+    def report(self) -> DataFrame:
+        """All entries, by job and in the order in which they ran."""
+        return self.frame().orderBy("job_name", "run_number")
+
     def runs(self, job: str) -> list[Run]:
         """A job's entries, oldest first. They are read again only if its files have changed."""
         files = (self.folder / job).names()
@@ -130,6 +135,16 @@ class RunLog:
         runs = self.runs(job)
         return runs[-1] if runs else Run(job)
 
+    def latest_streak(self, job: str, kind: RunKind) -> list[Run]:
+        """A job's runs of one kind since a run of another kind last changed its table's rows."""
+        streak = []
+        for run in self.runs(job):
+            if run.run_kind == kind:
+                streak.append(run)
+            elif run.wrote_table and run.run_kind != RunKind.CONSOLIDATED:
+                streak = []
+        return streak
+
     def synced_version(self, job: str) -> int:
         """The change version from which a job resumes."""
         version = self.last(job).sync_ct_version

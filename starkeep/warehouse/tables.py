@@ -64,6 +64,10 @@ class Warehouse:
         self.log.append(run)
         return run
 
+    def progress_folder(self, stream: str) -> str:
+        """Where a stream into this warehouse saves how far it has read."""
+        return (self.folder / "stream_progress" / plain_name(stream)).path
+
     def _path(self, table: Table, run_id: str) -> str:
         return (self.folder / table.name / f"run_id={plain_name(run_id)}").path
 
