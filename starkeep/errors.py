@@ -21,6 +21,10 @@ class OutOfOrderError(StarkeepError):
     """The changes on offer are older than those that the history already holds."""
 
 
+class TooManyFaultsError(StarkeepError):
+    """A run would have set aside more rows than the warehouse allows."""
+
+
 class SourceUnsettledError(StarkeepError):
     """The source kept changing while it was being copied."""
 

@@ -9,6 +9,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
+from starkeep.model.source import Lineage
 from starkeep.model.table import FLAG, ID, TEXT, TIME, Field, Table
 
 if TYPE_CHECKING:
@@ -54,6 +55,7 @@ class Dimension:
         entity: Builds the flat, current entity rows from a source.
         dependencies: Lists the rows of other source tables that each entity depends on.
         related_tables: The names of those tables in the change log.
+        lineage: Says, under the dimension's view, which columns of its own table it uses.
         start_column: When a first-loaded version begins; without it, at the beginning of time.
     """
 
@@ -63,6 +65,7 @@ class Dimension:
     entity: Callable[[Source], DataFrame]
     dependencies: Callable[[Source], DataFrame]
     related_tables: tuple[str, ...]
+    lineage: Lineage
     start_column: str | None = None
 
     @property

@@ -30,7 +30,8 @@ STAGED_HEADERS = Table(
     ),
 )
 
-STAGED_LINES = Table("sales_order_detail", ORDER_LINES.fields)
+# Lines carry their order's date, so that finding the product's version needs no header.
+STAGED_LINES = Table("sales_order_detail", (*ORDER_LINES.fields, *ORDER_HEADERS.pick("order_date")))
 
 WORK_LIST = Table("sales_order_work_list", ORDER_HEADERS.pick("sales_order_id"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.operators.grouping import summarize
-from starkeep.sources.scratch import materialize, materialize_counted
+from starkeep.sources.scratch import materialize
 
 
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -57,11 +57,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes into a neighbour, which shrinks the graph by a constant share whatever its shape. The
     edges never multiply, and a node with many neighbours is only ever aggregated or joined.
     """
-    edges, remaining = materialize_counted(edges.toDF("a", "b"))
+    edges = materialize(edges.toDF("a", "b"))
     passes: list[DataFrame] = []
-    while remaining or not passes:
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges, remaining = materialize_counted(_contract(edges, passes[-1]))
+    while not passes or not edges.isEmpty():
+        passes.append(_leaders(edges, seed=len(passes)))
+        edges = materialize(_contract(edges, passes[-1]))
 
     # A component is named by the leader that was left without edges.
     labels = passes.pop().toDF("node", "component")

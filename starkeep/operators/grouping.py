@@ -39,6 +39,22 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return summarize(frame, keys, latest).select(*keys, "_latest.*").select(frame.columns)
 
 
+def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which one parent may have a large share of the children.
+
+    Adaptive execution cannot split the optional side of an outer join, but it can split either
+    side of an inner one. So the parents without children are found separately.
+    """
+    childless = parents.join(summarize(children, keys), list(keys), "left_anti")
+    return parents.join(children, list(keys)).unionByName(childless, allowMissingColumns=True)
+
+
+def over_all_tasks(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, which adaptive execution would pack too tight."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(tasks, *keys)
+
+
 def broadcast_if_small(frame: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow frame whose rows were counted; a larger one is joined by shuffle."""
     return F.broadcast(frame) if row_count <= MAX_BROADCAST_ROWS else frame

@@ -103,11 +103,10 @@ def open_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
     return cut_text(opened, dimension.entity_table)
 
 
-def close_versions(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The current versions that the changes end, as they are afterwards."""
-    closings = first_closings(changes.where(closes_version()), key)
-    closed = expire(history.where(CURRENT).join(closings, key), F.col("closed_by.time"))
-    return closed.select(history.columns)
+def close_versions(history: DataFrame, closings: DataFrame, key: str) -> DataFrame:
+    """The current versions of the entities in ``closings``, ended at their ``closed_by``."""
+    current = history.where(CURRENT).join(closings.where("closed_by IS NOT NULL"), key)
+    return expire(current, F.col("closed_by.time")).select(history.columns)
 
 
 def merge_changes(
@@ -122,14 +121,16 @@ def merge_changes(
     New surrogate keys follow ``last_key`` without gaps. With ``several_runs``, one pass gives
     what applying the runs one after another would.
     """
+    key, columns = dimension.key, dimension.history_table.columns
     if several_runs:
         opened = expire(open_versions(chain_runs(changes), dimension), F.col("closed_by.time"))
+        closings = first_closings(changes, key)
     else:
         opened = open_versions(changes, dimension)
-    columns = dimension.history_table.columns
+        closings = changes.select(F.col("ct_key").alias(key), _closing().alias("closed_by"))
     opened = opened.select(RUN, *(name for name in columns if name != SURROGATE_KEY))
-    added = assign_keys(opened, SURROGATE_KEY, [dimension.key], last_key, batch=[RUN])
-    closed = close_versions(history, changes, dimension.key)
+    added = assign_keys(opened, SURROGATE_KEY, [key], last_key, batch=[RUN])
+    closed = close_versions(history, closings, key)
     return Numbered(added.rows.select(columns).unionByName(closed), added.last_key)
 
 

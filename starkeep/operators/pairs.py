@@ -11,7 +11,7 @@ The pairs of a basket grow with the square of its size, so two things keep large
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.operators.grouping import summarize
+from starkeep.operators.grouping import over_all_tasks, summarize
 from starkeep.sources.scratch import materialize
 
 BLOCK_SIZE = 512
@@ -19,16 +19,10 @@ BLOCK_SIZE = 512
 _PAIR = ["item_a", "item_b"]
 
 
-def _over_all_tasks(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply, which adaptive execution would pack too tight."""
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(tasks, *keys)
-
-
 def _blocks(entries: DataFrame, *keys: str) -> DataFrame:
     """The sorted ``items`` of each basket or block; the caller has bounded their number."""
     items = F.sort_array(F.collect_list("item")).alias("items")
-    return _over_all_tasks(entries, *keys).groupBy(*keys).agg(items)
+    return over_all_tasks(entries, *keys).groupBy(*keys).agg(items)
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
@@ -46,8 +40,8 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
         "basket", "explode(sequence(0L, block - 1)) AS low", "block AS high", "items AS ys"
     )
     return (
-        _over_all_tasks(lower, *meeting)
-        .join(_over_all_tasks(higher, *meeting), list(meeting))
+        over_all_tasks(lower, *meeting)
+        .join(over_all_tasks(higher, *meeting), list(meeting))
         .selectExpr("explode(xs) AS x", "ys")
         .selectExpr("x", "explode(ys) AS y")
         .selectExpr("least(x, y) AS item_a", "greatest(x, y) AS item_b")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.clock import BEGINNING, EPOCH, OPEN_END, epoch_micros
 from starkeep.model.dimension import EFFECTIVE, EXPIRATION, SURROGATE_KEY
 from starkeep.operators.grouping import broadcast_if_small, summarize
-from starkeep.sources.scratch import materialize, materialize_counted
+from starkeep.sources.scratch import materialize
 
 MAX_SPANS = 256
 FANOUT = 64
@@ -154,7 +154,8 @@ class Timeline:
 
         settled, cuts = [], []
         while not (crowded := _crowded_cells(spans, key, max_spans)).isEmpty():
-            cut = broadcast_if_small(*materialize_counted(crowded))
+            crowded = materialize(crowded)
+            cut = broadcast_if_small(crowded, crowded.count())
             cuts.append(cut)
             settled.append(spans.join(cut, [key, "_cell"], "left_anti"))
             spans = materialize(_cut(spans.join(cut, [key, "_cell"]), key))

@@ -61,8 +61,8 @@ def _merge_runs(
     staged = warehouse.staging.stage(changes, dimension.extract_table, owner)
 
     table = dimension.set_aside_table
-    rows_set_aside = warehouse.write(table, owner, rejected_changes(staged.rows, dimension))
-    accepted = accepted_changes(staged.rows, warehouse.read(table, [owner]))
+    rejected = warehouse.write_set_aside(table, owner, rejected_changes(staged.rows, dimension))
+    accepted = accepted_changes(staged.rows, rejected.rows)
     history = warehouse.history(dimension)
     merged = merge_changes(history, accepted, dimension, run.last_key, several_runs=True)
     warehouse.write_versions(dimension, owner, merged.rows)
@@ -77,7 +77,7 @@ def _merge_runs(
             times[version],
             version=version,
             rows_added=added.get(version, 0),
-            rows_set_aside=rows_set_aside if is_owner else 0,
+            rows_set_aside=rejected.row_count if is_owner else 0,
             last_key=run.last_key + added.get(version, 0),
             wrote_table=is_owner,
         )

@@ -7,6 +7,7 @@ from starkeep.model.dimension import Dimension, Rule
 from starkeep.model.source import (
     ADDRESS_LINKS,
     ADDRESSES,
+    COLUMN_LINEAGE,
     CUSTOMER_FIELDS,
     CUSTOMERS,
     MAIN_OFFICE,
@@ -15,6 +16,7 @@ from starkeep.model.source import (
 )
 from starkeep.model.table import prefixed
 from starkeep.operators.changes import depends_on
+from starkeep.operators.grouping import with_children
 from starkeep.sources.readers import Source
 
 OFFICE_PREFIX = "main_office_"
@@ -44,13 +46,24 @@ def customer_entity(source: Source) -> DataFrame:
     Only the declared fields are read, so the password columns never leave the source.
     """
     customers = source.read(CUSTOMERS).select(*(field.name for field in CUSTOMER_FIELDS))
-    return customers.join(main_offices(source), "customer_id", "left")
+    return with_children(customers, main_offices(source), ["customer_id"])
+
+
+def office_links(source: Source) -> DataFrame:
+    """The links that make an address a customer's main office."""
+    return address_links(source).where(is_code("address_type", MAIN_OFFICE))
+
+
+def customer_key_map(source: Source) -> DataFrame:
+    """Each customer with the ``address_id`` of each main office, or once with null."""
+    customers = source.read(CUSTOMERS).select("customer_id")
+    return with_children(customers, office_links(source), ["customer_id"]).drop("address_type")
 
 
 def customer_dependencies(source: Source) -> DataFrame:
     """A customer depends on their main office's address and on the link to it."""
     return depends_on(
-        address_links(source).where(is_code("address_type", MAIN_OFFICE)),
+        office_links(source),
         "customer_id",
         ("address", ["address_id"]),
         ("customer_address", ["customer_id", "address_id"]),
@@ -75,4 +88,5 @@ CUSTOMER = Dimension(
     entity=customer_entity,
     dependencies=customer_dependencies,
     related_tables=("address", "customer_address"),
+    lineage=COLUMN_LINEAGE,
 )

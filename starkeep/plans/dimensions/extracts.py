@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.changes import DELETE, INSERT, UPDATE
 from starkeep.functions.clock import BEGINNING, WAREHOUSE_ZONE, instant, utc_to_local
 from starkeep.model.dimension import Dimension
-from starkeep.model.source import CHANGE_LOG, COLUMN_LINEAGE, Lineage
+from starkeep.model.source import CHANGE_LOG
 from starkeep.model.table import ID, TIME
 from starkeep.operators.changes import (
     changes_between,
@@ -21,6 +21,8 @@ from starkeep.operators.changes import (
     tracked_columns,
 )
 from starkeep.operators.conform import cut_text
+from starkeep.operators.grouping import with_children
+from starkeep.operators.history import accepted_changes, current_versions
 from starkeep.sources.readers import Source
 
 
@@ -54,26 +56,32 @@ def snapshot_extract(
     return as_extract(inserts, dimension, version, now, start, F.lit(None))
 
 
-def hit_entities(
-    dimension: Dimension, source: Source, log: DataFrame, lineage: Lineage = COLUMN_LINEAGE
-) -> DataFrame:
+def hit_entities(dimension: Dimension, source: Source, log: DataFrame) -> DataFrame:
     """The entities that the given log rows affect; see ``touched_entities``."""
     return touched_entities(
         log,
         dimension.name,
-        tracked_columns(lineage, dimension.view, dimension.name),
+        tracked_columns(dimension.lineage, dimension.view, dimension.name),
         dimension.dependencies(source),
         dimension.related_tables,
     )
 
 
+def with_values(
+    hits: DataFrame, dimension: Dimension, source: Source, where: Column | None = None
+) -> DataFrame:
+    """Add the entity's current rows to all hits, or to those ``where`` picks; nulls otherwise."""
+    wanted = F.col("ct_key") if where is None else F.when(where, F.col("ct_key"))
+    entities = dimension.entity(source).withColumn("_wanted", F.col(dimension.key))
+    return with_children(hits.withColumn("_wanted", wanted), entities, ["_wanted"]).drop("_wanted")
+
+
 def change_extract(
     dimension: Dimension,
     source: Source,
     since: int,
     until: int,
     now: datetime,
-    lineage: Lineage = COLUMN_LINEAGE,
     zone: str = WAREHOUSE_ZONE,
 ) -> DataFrame:
     """The entities changed between two versions, with their values as they are now.
@@ -83,28 +91,36 @@ def change_extract(
     """
     log = changes_between(source.read(CHANGE_LOG), since, until)
     operation = F.col("ct_operation")
-    has_values = (F.col("ct_key") == F.col(dimension.key)) & (operation != DELETE)
-    changes = (
-        hit_entities(dimension, source, log, lineage)
-        .where(operation.isNotNull())
-        .join(dimension.entity(source), has_values, "left")
-        .where((operation != UPDATE) | F.isnotnull(dimension.key))
+    hits = hit_entities(dimension, source, log).where(operation.isNotNull())
+    changes = with_values(hits, dimension, source, where=operation != DELETE).where(
+        (operation != UPDATE) | F.isnotnull(dimension.key)
     )
     modified = F.when(operation == UPDATE, F.col("last_commit")).otherwise(F.col("own_last_commit"))
     inserted_at, modified_at = utc_to_local("own_first_commit", zone), utc_to_local(modified, zone)
     return as_extract(changes, dimension, until, now, inserted_at, modified_at)
 
 
-def difference_extract(
-    dimension: Dimension, current: DataFrame, entities: DataFrame, version: int, now: datetime
+def differences_from(
+    dimension: Dimension, history: DataFrame, snapshot: DataFrame, rejected: DataFrame
 ) -> DataFrame:
-    """The changes, all dated ``now``, that turn the ``current`` versions into ``entities``.
+    """How a snapshot extract differs from the current versions; see ``compare_snapshots``.
 
-    Text is compared as it would be stored, or an overlong value would differ every time.
+    Rejected entities are left out on both sides, or they would look deleted. Text is compared as
+    it would be stored, or an overlong value would differ every time.
     """
     key = dimension.key
-    stored = cut_text(entities, dimension.entity_table)
-    changes = compare_snapshots(current, stored, [key], dimension.attributes).select(
+    untouched = rejected.select(F.col("ct_key").alias(key)).distinct()
+    current = current_versions(history, key).join(untouched, key, "left_anti")
+    entities = cut_text(accepted_changes(snapshot, rejected), dimension.entity_table)
+    return compare_snapshots(current, entities, [key], dimension.attributes)
+
+
+def difference_extract(
+    dimension: Dimension, differences: DataFrame, version: int, now: datetime
+) -> DataFrame:
+    """The result of ``differences_from`` as changes that are all dated ``now``."""
+    key = dimension.key
+    changes = differences.select(
         F.col(key).alias("ct_key"),
         F.col("change_operation").alias("ct_operation"),
         F.when(F.isnotnull("new_values"), F.col(key)).alias(key),

@@ -12,21 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.errors import ChangesExpiredError
-from starkeep.functions.clock import local_now
 from starkeep.model.dimension import SURROGATE_KEY, Dimension
 from starkeep.model.source import CHANGE_LOG, CHANGE_RETENTION
 from starkeep.operators.changes import current_version
-from starkeep.operators.history import (
-    accepted_changes,
-    current_versions,
-    merge_changes,
-    rejected_changes,
-)
+from starkeep.operators.conform import as_declared
+from starkeep.operators.history import accepted_changes, merge_changes, rejected_changes
 from starkeep.operators.numbering import greatest_id
-from starkeep.plans.dimensions.extracts import change_extract, difference_extract, snapshot_extract
+from starkeep.plans.dimensions.extracts import (
+    change_extract,
+    difference_extract,
+    differences_from,
+    snapshot_extract,
+)
 from starkeep.sources.readers import Source
 from starkeep.sources.staging import Staged
-from starkeep.warehouse import Run, RunKind, Warehouse
+from starkeep.warehouse import Run, RunKind, SetAside, Warehouse
 
 
 def source_version(source: Source) -> int:
@@ -66,40 +66,44 @@ class DimensionLoad:
     version: int
     now: datetime
 
-    def stage(self, extract: DataFrame) -> Staged:
-        """Write the extract to the staging area and read it back."""
-        return self.warehouse.staging.stage(extract, self.dimension.extract_table, self.run_id)
+    def stage(self, extract: DataFrame, step: str = "extract") -> Staged:
+        """Write an extract to the staging area and read it back; each ``step`` has its folder."""
+        table = self.dimension.extract_table.renamed(f"{self.dimension.name}_{step}")
+        return self.warehouse.staging.stage(extract, table, self.run_id)
 
-    def set_aside(self, changes: DataFrame) -> tuple[DataFrame, int]:
-        """Store the changes that cannot be loaded; return them and their number."""
-        table = self.dimension.set_aside_table
-        count = self.warehouse.write(table, self.run_id, rejected_changes(changes, self.dimension))
-        return self.warehouse.read(table, [self.run_id]), count
+    def set_aside(self, changes: DataFrame) -> SetAside:
+        """Store the changes that cannot be loaded, with their reasons, and return them."""
+        rejected = rejected_changes(changes, self.dimension)
+        return self.warehouse.write_set_aside(self.dimension.set_aside_table, self.run_id, rejected)
 
-    def apply(self, changes: DataFrame, rows_set_aside: int) -> Run:
+    def apply(self, accepted: DataFrame, rejected: SetAside) -> Run:
         """Write the versions that accepted changes open and close; return the entry to log."""
         last = self.warehouse.log.last(self.dimension.job)
         history = self.warehouse.history(self.dimension)
-        merged = merge_changes(history, changes, self.dimension, last.last_key)
-        written = self.warehouse.write_versions(self.dimension, self.run_id, merged.rows)
+        merged = merge_changes(history, accepted, self.dimension, last.last_key)
+        self.warehouse.write_versions(self.dimension, self.run_id, merged.rows)
         return last.followed_by(
             self.run_id,
             self.kind,
             self.now,
             version=self.version,
             rows_added=merged.last_key - last.last_key,
-            rows_set_aside=rows_set_aside,
+            rows_set_aside=rejected.row_count,
             last_key=merged.last_key,
-            wrote_table=written > 0,
+            wrote_table=True,
         )
 
+    def idle(self) -> Run:
+        """The entry of a run that found nothing to load."""
+        last = self.warehouse.log.last(self.dimension.job)
+        return last.followed_by(self.run_id, self.kind, self.now, version=self.version)
+
     def merge(self, staged: Staged) -> Run:
         """Screen and apply a staged extract. An empty one loads nothing, yet gets its entry."""
-        if not staged.row_count:
-            last = self.warehouse.log.last(self.dimension.job)
-            return last.followed_by(self.run_id, self.kind, self.now, version=self.version)
-        rejected, rows_set_aside = self.set_aside(staged.rows)
-        return self.apply(accepted_changes(staged.rows, rejected), rows_set_aside)
+        if staged.rows.isEmpty():
+            return self.idle()
+        rejected = self.set_aside(staged.rows)
+        return self.apply(accepted_changes(staged.rows, rejected.rows), rejected)
 
 
 def initial_load(
@@ -113,7 +117,7 @@ def initial_load(
     if done := warehouse.log.find(dimension.job, run_id):
         return done
     warehouse.require_empty(dimension.job)
-    version, now = source_version(source), now or local_now()
+    version, now = source_version(source), now or warehouse.now()
     load = DimensionLoad(dimension, warehouse, run_id, RunKind.INITIAL, version, now)
     staged = load.stage(snapshot_extract(dimension, source, version, now))
     return warehouse.finish(load.merge(staged), staged)
@@ -129,9 +133,10 @@ def stage_changes(
     """The first step of an incremental load: stage what changed since the last logged run."""
     since = warehouse.log.synced_version(dimension.job)
     require_changes_since(dimension, source, since)
-    until, now = max(since, source_version(source)), now or local_now()
+    until, now = max(since, source_version(source)), now or warehouse.now()
     load = DimensionLoad(dimension, warehouse, run_id, RunKind.INCREMENTAL, until, now)
-    return load, load.stage(change_extract(dimension, source, since, until, now))
+    extract = change_extract(dimension, source, since, until, now, zone=warehouse.zone)
+    return load, load.stage(extract)
 
 
 def incremental_load(
@@ -162,22 +167,15 @@ def full_resync(
     """
     if done := warehouse.log.find(dimension.job, run_id):
         return done
-    version, now = source_version(source), now or local_now()
+    version, now = source_version(source), now or warehouse.now()
     load = DimensionLoad(dimension, warehouse, run_id, RunKind.RESYNC, version, now)
     staged = load.stage(snapshot_extract(dimension, source, version, now))
-    rejected, rows_set_aside = load.set_aside(staged.rows)
-
-    # An entity that is set aside is left out on both sides, or it would look deleted.
-    untouched = rejected.select(F.col("ct_key").alias(dimension.key)).distinct()
-    current = current_versions(warehouse.history(dimension), dimension.key)
-    current = current.join(untouched, dimension.key, "left_anti")
-    entities = accepted_changes(staged.rows, rejected)
-    differences = warehouse.staging.stage(
-        difference_extract(dimension, current, entities, version, now),
-        dimension.extract_table.renamed(f"{dimension.name}_difference"),
-        run_id,
-    )
-    return warehouse.finish(load.apply(differences.rows, rows_set_aside), staged, differences)
+    rejected = load.set_aside(staged.rows)
+
+    history = warehouse.history(dimension)
+    differences = differences_from(dimension, history, staged.rows, rejected.rows)
+    changes = load.stage(difference_extract(dimension, differences, version, now), "difference")
+    return warehouse.finish(load.apply(changes.rows, rejected), staged, changes)
 
 
 def adopt_history(
@@ -191,15 +189,17 @@ def adopt_history(
     if done := warehouse.log.find(dimension.job, run_id):
         return done
     warehouse.require_empty(dimension.job)
-    table = dimension.history_table
-    rows = warehouse.write_versions(dimension, run_id, history.select(table.columns))
+    copy = warehouse.write_versions(
+        dimension, run_id, as_declared(history, dimension.history_table)
+    )
+    rows, last_key = copy.agg(F.count("*"), F.max(SURROGATE_KEY)).first()
     run = warehouse.log.last(dimension.job).followed_by(
         run_id,
         RunKind.ADOPTED,
-        local_now(),
+        warehouse.now(),
         version=version,
         rows_added=rows,
-        last_key=greatest_id(warehouse.read(table, [run_id]).select(SURROGATE_KEY)),
+        last_key=last_key,
         wrote_table=True,
     )
     return warehouse.finish(run)
@@ -215,5 +215,5 @@ def consolidate_history(dimension: Dimension, warehouse: Warehouse, run_id: str)
     warehouse.write_versions(dimension, run_id, warehouse.history(dimension))
     last = warehouse.log.last(dimension.job)
     return warehouse.finish(
-        last.followed_by(run_id, RunKind.CONSOLIDATED, local_now(), wrote_table=True)
+        last.followed_by(run_id, RunKind.CONSOLIDATED, warehouse.now(), wrote_table=True)
     )

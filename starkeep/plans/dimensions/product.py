@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.text import folded, is_code
+from starkeep.functions.text import folded
 from starkeep.model.dimension import Dimension, Rule
 from starkeep.model.source import (
     CATEGORIES,
+    COLUMN_LINEAGE,
     DESCRIPTION_LINKS,
     DESCRIPTIONS,
     ENGLISH,
@@ -19,6 +20,7 @@ from starkeep.model.source import (
 )
 from starkeep.model.table import TEXT, Field
 from starkeep.operators.changes import depends_on
+from starkeep.operators.grouping import with_children
 from starkeep.operators.scd import latest_values
 from starkeep.plans.dimensions.categories import category_parents
 from starkeep.sources.readers import Source
@@ -53,7 +55,7 @@ def localized_descriptions(
         .withColumn("language", folded("culture"))
     )
     written = linked_descriptions(source).withColumn("language", folded("culture")).drop("culture")
-    return wanted.join(written, ["product_model_id", "language"], "left").select(
+    return with_children(wanted, written, ["product_model_id", "language"]).select(
         "product_model_id",
         "culture",
         "product_description_id",
@@ -63,22 +65,9 @@ def localized_descriptions(
 
 
 def _with_models(source: Source) -> DataFrame:
-    """Products with their model, as ``known_model_id``, and its English descriptions.
-
-    Each table is joined to the products directly, so that a model with very many products can be
-    split across tasks.
-    """
-    models = source.read(MODELS).withColumn("known_model_id", F.col("product_model_id"))
-    english = (
-        linked_descriptions(source)
-        .where(is_code("culture", ENGLISH))
-        .withColumnRenamed("product_model_id", "known_model_id")
-    )
-    return (
-        source.read(PRODUCTS)
-        .join(models, "product_model_id", "left")
-        .join(english, "known_model_id", "left")
-    )
+    """Products with the name and the English descriptions of their model, if that exists."""
+    models = localized_descriptions(source, [ENGLISH])
+    return source.read(PRODUCTS).join(models, "product_model_id", "left")
 
 
 def product_entity(source: Source) -> DataFrame:
@@ -87,15 +76,11 @@ def product_entity(source: Source) -> DataFrame:
     A model without one gets the default text. A product with no known model has neither model
     nor description, and one whose category has no known parent has neither category name.
     """
-    description = F.coalesce("description_text", F.lit(NO_DESCRIPTION))
     return (
         _with_models(source)
         .join(category_parents(source.read(CATEGORIES)), "product_category_id", "left")
-        .withColumns(
-            {
-                "product_model": F.col("model_name"),
-                "product_model_description": F.when(F.isnotnull("known_model_id"), description),
-            }
+        .withColumnsRenamed(
+            {"model_name": "product_model", "description_text": "product_model_description"}
         )
         .select(*(field.name for field in _FIELDS))
     )
@@ -103,15 +88,14 @@ def product_entity(source: Source) -> DataFrame:
 
 def product_key_map(source: Source) -> DataFrame:
     """Each product with the ids of the existing model, description and category that it uses."""
-    categories = source.read(CATEGORIES).withColumn("subcategory_id", F.col("product_category_id"))
     return (
         _with_models(source)
-        .join(categories, "product_category_id", "left")
+        .join(source.read(CATEGORIES), "product_category_id", "left")
         .selectExpr(
             "product_id",
-            "known_model_id AS product_model_id",
+            "if(model_name IS NULL, NULL, product_model_id) AS product_model_id",
             "product_description_id",
-            "subcategory_id",
+            "if(category_name IS NULL, NULL, product_category_id) AS subcategory_id",
             "parent_category_id",
         )
     )
@@ -154,5 +138,6 @@ PRODUCT = Dimension(
     entity=product_entity,
     dependencies=product_dependencies,
     related_tables=("category", "model", "description", "model_description"),
+    lineage=COLUMN_LINEAGE,
     start_column="sell_start_date",
 )

@@ -4,6 +4,7 @@ The folder is only read. Jobs that write get a new warehouse in the shared scrat
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,10 @@ from starkeep.operators.changes import compare_snapshots
 from starkeep.operators.history import current_versions
 from starkeep.operators.scd import for_display, present
 from starkeep.plans.defaults import BASE_INSTANT, LAST_SYNC_VERSION, SNAPSHOT_TIME
-from starkeep.plans.dimensions import CUSTOMER, PRODUCT, categories, loads
+from starkeep.plans.dimensions import CUSTOMER, PRODUCT, categories, customer, loads, product
 from starkeep.plans.dimensions.backlog import load_staging_table, merge_backlog
 from starkeep.plans.dimensions.extracts import change_extract
 from starkeep.plans.dimensions.presentation import find_versions, register_view
-from starkeep.plans.dimensions.product import localized_descriptions
 from starkeep.plans.workspace import scratch_warehouse, stored_history, warehouse_with_histories
 from starkeep.sources.readers import ParquetSource, Source
 from starkeep.sources.scratch import scratch_folder
@@ -48,7 +48,7 @@ def _change_extract(
     dimension: Dimension, source: Source, since: int, lineage: Lineage
 ) -> DataFrame:
     until = loads.source_version(source)
-    extract = change_extract(dimension, source, since, until, local_now(), lineage)
+    extract = change_extract(replace(dimension, lineage=lineage), source, since, until, local_now())
     staging = StagingArea(source.spark, scratch_folder(source.spark, "staging"))
     return staging.stage(extract, dimension.extract_table, f"up-to-{until}").rows
 
@@ -59,6 +59,12 @@ def _incremental_load(dimension: Dimension, source: Source, since: int) -> DataF
     return for_display(warehouse.history(dimension))
 
 
+def _full_resync(dimension: Dimension, source: Source, now: datetime) -> DataFrame:
+    warehouse = warehouse_with_histories(source, dimension)
+    loads.full_resync(dimension, source, warehouse, "resync", now)
+    return for_display(warehouse.history(dimension))
+
+
 def customer_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Customers as they are now, flattened with their main office."""
     return CUSTOMER.entity(ParquetSource(spark, folder))
@@ -69,6 +75,16 @@ def product_entity(spark: SparkSession, folder: str) -> DataFrame:
     return PRODUCT.entity(ParquetSource(spark, folder))
 
 
+def customer_key_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer with the addresses whose changes reach the dimension."""
+    return customer.customer_key_map(ParquetSource(spark, folder))
+
+
+def product_key_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product with the model, description and categories whose changes reach the dimension."""
+    return product.product_key_map(ParquetSource(spark, folder))
+
+
 def category_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Every subcategory with its root category."""
     return categories.category_tree(ParquetSource(spark, folder).read(CATEGORIES))
@@ -83,7 +99,7 @@ def localized_model_descriptions(
     spark: SparkSession, folder: str, cultures: Sequence[str] = ("en", "de", "es", "ja")
 ) -> DataFrame:
     """Every model's description in each of the cultures."""
-    return localized_descriptions(ParquetSource(spark, folder), cultures)
+    return product.localized_descriptions(ParquetSource(spark, folder), cultures)
 
 
 def customer_initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,14 +199,18 @@ def conform_staged_extract(
     return load_staging_table(files, table, scratch_folder(spark, "staging"), mapping, truncate)
 
 
+def customer_full_resync(
+    spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The customer history after it is brought in line with the source by full comparison."""
+    return _full_resync(CUSTOMER, ParquetSource(spark, folder), now)
+
+
 def product_full_resync(
     spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The product history after it is brought in line with the source by full comparison."""
-    source = ParquetSource(spark, folder)
-    warehouse = warehouse_with_histories(source, PRODUCT)
-    loads.full_resync(PRODUCT, source, warehouse, "resync", now)
-    return for_display(warehouse.history(PRODUCT))
+    return _full_resync(PRODUCT, ParquetSource(spark, folder), now)
 
 
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:

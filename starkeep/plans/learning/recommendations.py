@@ -16,9 +16,9 @@ product they already own. That finds the exact best without scoring the whole ca
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.operators.grouping import summarize
+from starkeep.operators.grouping import over_all_tasks, summarize
 from starkeep.operators.ordered import OrderedGroups
-from starkeep.sources.scratch import materialize_counted
+from starkeep.sources.scratch import materialize
 
 PRIOR_WEIGHT = 5.0
 
@@ -30,11 +30,18 @@ def _in_both_rankings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ranking", F.explode(F.array("category", F.lit(_CATALOGUE))))
 
 
-def _rankings(popularity: DataFrame) -> DataFrame:
+def _rankings(owned: DataFrame) -> DataFrame:
     """The products on sale, with their ``position`` by buyers in each ``ranking``."""
-    listed = _in_both_rankings(popularity.where("on_sale")).withColumn("rarity", -F.col("buyers"))
+    totals = summarize(owned, ["category"], F.count("*").alias("category_buyers"))
+    popularity = (
+        owned.where("on_sale")
+        .groupBy("product_id", "category")
+        .agg(F.count("*").alias("buyers"))
+        .join(totals, "category")
+    )
+    listed = _in_both_rankings(popularity).withColumn("rarity", -F.col("buyers"))
     ordered = OrderedGroups.of(listed, "ranking", ["rarity", "product_id"])
-    return ordered.with_running_sum("position", F.lit(1)).rows
+    return materialize(ordered.with_running_sum("position", F.lit(1)).rows)
 
 
 def recommend(
@@ -50,33 +57,30 @@ def recommend(
         f"coalesce(string(product_category_id), '{_NO_CATEGORY}') AS category",
         "sell_end_date IS NULL AND discontinued_date IS NULL AS on_sale",
     )
-    owned, purchases = materialize_counted(
+    owned = materialize(
         lines.select("customer_id", "product_id").distinct().join(catalogue, "product_id")
     )
-    popularity = owned.groupBy(catalogue.columns).agg(F.count("*").alias("buyers"))
-    habits = summarize(
-        _in_both_rankings(owned), ["customer_id", "ranking"], F.count("*").alias("n")
-    )
+    habits = _in_both_rankings(owned).groupBy("customer_id", "ranking").count()
+    in_catalogue = F.col("ranking") == _CATALOGUE
 
+    # The catalogue's ranking scores by the prior alone. That is too little for a product of a
+    # category the customer has tried, but if it is among their best, that category offers it too.
+    by_habit = F.when(in_catalogue, 0).otherwise(F.col("count") / F.col("category_buyers"))
+    by_prior = prior_weight / max(owned.count(), 1)
     candidates = (
-        habits.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("n") + count)))
-        .join(_rankings(popularity), ["ranking", "position"])
-        .select("customer_id", "product_id", "category", "buyers")
-        .distinct()
+        over_all_tasks(habits, "customer_id", "ranking")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("count") + count)))
+        .join(_rankings(owned), ["ranking", "position"])
+        .withColumn("weight", F.col("buyers") * (by_habit + by_prior))
         .join(owned, ["customer_id", "product_id"], "left_anti")
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("weight").alias("weight"))
     )
-    in_category = habits.toDF("customer_id", "category", "own_in_category")
-    in_all = habits.where(F.col("ranking") == _CATALOGUE).selectExpr("customer_id", "n AS own")
-    category_buyers = summarize(owned, ["category"], F.count("*").alias("category_buyers"))
-    by_habit = F.expr("coalesce(own_in_category, 0) * buyers / category_buyers")
-    by_prior = F.col("buyers") * prior_weight / purchases
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
+    score = F.col("weight") / (F.col("count") + prior_weight)
     return (
-        candidates.join(in_category, ["customer_id", "category"], "left")
-        .join(category_buyers, "category")
-        .join(in_all, "customer_id")
-        .withColumn("score", (by_habit + by_prior) / (F.col("own") + prior_weight))
-        .withColumn("recommendation_rank", F.row_number().over(best_first))
+        candidates.withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= count)
-        .select("customer_id", "recommendation_rank", "product_id", "score")
+        .join(habits.where(in_catalogue), "customer_id")
+        .select("customer_id", "recommendation_rank", "product_id", score.alias("score"))
     )

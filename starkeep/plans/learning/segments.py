@@ -1,6 +1,6 @@
 """Segment customers by how recently, how often and how much they buy."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,11 @@ from starkeep.functions.clock import day_of
 from starkeep.model.table import MONEY_SUM
 from starkeep.plans.sales.orders import shipped_orders
 from starkeep.sources.readers import Source
-from starkeep.sources.scratch import materialize_counted
+from starkeep.sources.scratch import materialize
 
 MEASURES = ("recency_days", "order_count", "spend")
+
+# How often k-means is started afresh if it leaves a segment empty.
 RESTARTS = 5
 
 
@@ -28,21 +30,27 @@ def _scaled_features(profiles: DataFrame) -> Column:
     return F.array(*scaled)
 
 
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """K-means on distinct weighted points, started afresh if it leaves a segment empty."""
+def _with_segments(located: DataFrame, segments: int) -> DataFrame:
+    """Cluster rows by their ``point``: k-means on the distinct points, weighted by their rows."""
+    points = located.groupBy("point").count()
+    first_points = sorted(row.point for row in points.take(segments + 1))
+    if len(first_points) <= segments:
+        own_place = F.array_position(F.lit(first_points), F.col("point")) - 1
+        return located.withColumn("segment", own_place.cast("int"))
+
+    vector = array_to_vector("point")
+    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.02, maxIter=50)
     for attempt in range(RESTARTS):
-        model = KMeans(
-            k=segments, weightCol="count", seed=attempt, initSteps=2 + attempt, tol=0.02, maxIter=50
-        ).fit(points)
-        sizes = model.summary.clusterSizes
-        if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
+        kmeans.setParams(seed=attempt, initSteps=2 + attempt)
+        model = kmeans.fit(points.withColumn("features", vector))
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
-    return model
+    return model.transform(located.withColumn("features", vector))
 
 
 def customer_segments(source: Source, segments: int) -> DataFrame:
     """Every buyer's MEASURES and ``segment``. Recency counts back from the newest order of all."""
-    buyers, buyer_count = materialize_counted(
+    buyers = materialize(
         shipped_orders(source)
         .groupBy("customer_id")
         .agg(
@@ -51,14 +59,10 @@ def customer_segments(source: Source, segments: int) -> DataFrame:
             F.sum("subtotal").cast(MONEY_SUM).alias("spend"),
         )
     )
-    newest = F.lit(buyers.agg(F.max("last_day")).first()[0]).cast("date")
-    profiles = buyers.withColumn("recency_days", F.datediff(newest, "last_day"))
-    if not buyer_count:
+    (newest,) = buyers.agg(F.max("last_day")).first()
+    profiles = buyers.withColumn("recency_days", F.datediff(F.lit(newest), "last_day"))
+    if newest is None:
         return profiles.select("customer_id", *MEASURES, F.lit(0).alias("segment"))
 
     located = profiles.withColumn("point", _scaled_features(profiles))
-    vector = array_to_vector("point")
-    model = _fit(located.groupBy("point").count().withColumn("features", vector), segments)
-    return model.transform(located.withColumn("features", vector)).select(
-        "customer_id", *MEASURES, F.col("prediction").alias("segment")
-    )
+    return _with_segments(located, segments).select("customer_id", *MEASURES, "segment")

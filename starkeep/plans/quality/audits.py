@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.changes import INSERT, closes_version, opens_version
-from starkeep.functions.clock import OPEN_END, instant
+from starkeep.functions.clock import OPEN_END, instant, local_now
 from starkeep.functions.labels import labels_where
 from starkeep.functions.text import is_code
 from starkeep.model.dimension import (
@@ -19,15 +19,16 @@ from starkeep.model.source import (
     ADDRESS_LINKS,
     ADDRESSES,
     CATEGORIES,
+    CHANGE_LOG,
     CUSTOMERS,
     ENGLISH,
-    MAIN_OFFICE,
     MODELS,
     ORDER_HEADERS,
     ORDER_LINES,
     PRODUCTS,
 )
 from starkeep.model.table import ID
+from starkeep.operators.changes import changes_between
 from starkeep.operators.constraints import (
     duplicate_keys,
     length_rules,
@@ -36,11 +37,12 @@ from starkeep.operators.constraints import (
     violations,
 )
 from starkeep.operators.grouping import summarize
-from starkeep.operators.history import CHANGE_KEY, RUN
+from starkeep.operators.history import CHANGE_KEY, RUN, rejected_changes
 from starkeep.operators.ordered import OrderedGroups
 from starkeep.operators.sets import labelled_union
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
-from starkeep.plans.dimensions.customer import address_links
+from starkeep.plans.dimensions.customer import office_links
+from starkeep.plans.dimensions.extracts import differences_from, hit_entities, snapshot_extract
 from starkeep.plans.dimensions.product import linked_descriptions
 from starkeep.sources.readers import Source
 
@@ -92,12 +94,11 @@ def repeated_keys(
             F.col(key).alias("key_id"), run.alias("run_version"), "row_count", "distinct_rows"
         )
 
-    offices = address_links(source).where(is_code("address_type", MAIN_OFFICE))
     english = linked_descriptions(source).where(is_code("culture", ENGLISH))
     checks = {
         "order": check(source.read(ORDER_HEADERS), "sales_order_id"),
         "staged_product": check(staged, "ct_key", within_run=True),
-        "main_office": check(offices, "customer_id"),
+        "main_office": check(office_links(source), "customer_id"),
         "english_description": check(english, "product_model_id"),
         "current_customer": check(customer_history.where(CURRENT), CUSTOMER.key),
         "current_product": check(product_history.where(CURRENT), PRODUCT.key),
@@ -119,6 +120,25 @@ def orphans(source: Source) -> DataFrame:
     return labelled_union("reference_name", checks)
 
 
+def unlogged_changes(
+    dimension: Dimension, source: Source, history: DataFrame, since: int
+) -> DataFrame:
+    """The entities that differ from their current version although no pending change says so.
+
+    An incremental load will never see these; they call for a full resync. Entities that no load
+    would accept, such as a customer with two main offices, are left out.
+    """
+    key = dimension.key
+    snapshot = snapshot_extract(dimension, source, since, local_now())
+    rejected = rejected_changes(snapshot, dimension)
+    differences = differences_from(dimension, history, snapshot, rejected)
+    pending = hit_entities(dimension, source, changes_between(source.read(CHANGE_LOG), since))
+    explained = pending.where("ct_operation IS NOT NULL").select(F.col("ct_key").alias(key))
+    return differences.join(explained, key, "left_anti").select(
+        F.col(key).alias("entity_id"), "change_operation", "changed_columns"
+    )
+
+
 def history_findings(history: DataFrame, key: str) -> DataFrame:
     """One row per version and way in which its span or its current flag is unsound.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.model.source import CUSTOMERS
 from starkeep.operators.sets import labelled_union
+from starkeep.plans.defaults import LAST_SYNC_VERSION
 from starkeep.plans.dimensions import DIMENSIONS, PRODUCT
 from starkeep.plans.quality import audits
 from starkeep.plans.quality.duplicates import customer_groups
@@ -38,6 +39,18 @@ def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_union("dimension_name", findings)
 
 
+def unlogged_source_changes(
+    spark: SparkSession, folder: str, since: int = LAST_SYNC_VERSION
+) -> DataFrame:
+    """The customers and products that changed in the source without a trace in the change log."""
+    source = ParquetSource(spark, folder)
+    findings = {
+        each.name: audits.unlogged_changes(each, source, source.read(each.history_table), since)
+        for each in DIMENSIONS
+    }
+    return labelled_union("dimension_name", findings)
+
+
 def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records grouped into buyers by chains of shared e-mail addresses or phones."""
     return customer_groups(ParquetSource(spark, folder).read(CUSTOMERS))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.clock import day_of, month_of, open_end_as_null
+from starkeep.functions.clock import open_end_as_null
 from starkeep.functions.labels import differing_fields
 from starkeep.functions.money import or_zero
 from starkeep.model.dimension import (
@@ -19,8 +19,8 @@ from starkeep.model.dimension import (
 from starkeep.model.table import COUNT, TIME
 from starkeep.operators.history import number_stretches, stretch_bounds
 from starkeep.operators.ordered import OrderedGroups
-from starkeep.operators.scd import present
-from starkeep.operators.timeline import covers
+from starkeep.operators.scd import entity_values
+from starkeep.operators.timeline import Timeline
 
 
 def sales_person_tenures(history: DataFrame) -> DataFrame:
@@ -52,16 +52,16 @@ def monthly_customer_base(history: DataFrame, first: date, last: date) -> DataFr
     ``since_deleted`` counts those among them who no longer exist today.
     """
     group = ["main_office_country_region", "sales_person"]
-    begins = F.greatest(month_of(EFFECTIVE), F.lit(first.replace(day=1)))
-    ends = F.least(day_of(EXPIRATION), F.lit(last))
-    months = F.when(begins <= ends, F.sequence(begins, ends, F.expr("INTERVAL 1 MONTH")))
-    return (
-        present(history, "customer_id", {})
+    months = F.sequence(F.lit(first.replace(day=1)), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    customer_months = (
+        entity_values(history, "customer_id", {})
         .withColumn("snapshot_date", F.explode(months))
-        .where(covers(F.col("snapshot_date").cast(TIME)))
-        .groupBy("snapshot_date", "customer_id")
-        .agg(F.max_by(F.struct(*group, DELETED), SURROGATE_KEY).alias("version"))
-        .select("snapshot_date", "version.*")
+        .withColumn("midnight", F.col("snapshot_date").cast(TIME))
+    )
+    timeline = Timeline.of(history, "customer_id", {name: name for name in (SURROGATE_KEY, *group)})
+    return (
+        timeline.attach(customer_months, "midnight")
+        .where(F.isnotnull(SURROGATE_KEY))
         .groupBy("snapshot_date", *group)
         .agg(F.count("*").alias("customer_count"), F.count_if(DELETED).alias("since_deleted"))
     )

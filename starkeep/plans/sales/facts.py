@@ -13,7 +13,7 @@ from starkeep.model.source import ADDRESSES, ORDER_LINES
 from starkeep.operators.conform import cut_text
 from starkeep.operators.grouping import summarize
 from starkeep.operators.timeline import Timeline
-from starkeep.plans.sales.orders import ORDER_ID, shipped_orders, with_shipping_address
+from starkeep.plans.sales.orders import ORDER_ID, dated_lines, shipped_orders, with_shipping_address
 from starkeep.session import side_by_side
 from starkeep.sources.readers import Source
 
@@ -59,18 +59,18 @@ class KeyedOrders:
 
     @classmethod
     def of(cls, headers: DataFrame, lines: DataFrame, lookups: KeyLookups) -> "KeyedOrders":
-        """Look up the keys for staged headers, one per order, and for their lines."""
-        dated = lines.join(headers.select(ORDER_ID, "order_date"), ORDER_ID)
+        """Look up the keys for staged headers, one per order, and for their staged lines."""
         return cls(
             lookups.customers.attach(headers, "order_date"),
-            lookups.products.attach(dated, "order_date").drop("order_date"),
+            lookups.products.attach(lines, "order_date").drop("order_date"),
         )
 
     @classmethod
     def from_source(cls, source: Source, lookups: KeyLookups) -> "KeyedOrders":
         """All shipped orders, straight from the source and without staging them."""
-        headers = with_shipping_address(shipped_orders(source), source.read(ADDRESSES))
-        return cls.of(headers, source.read(ORDER_LINES), lookups)
+        orders = shipped_orders(source)
+        headers = with_shipping_address(orders, source.read(ADDRESSES))
+        return cls.of(headers, dated_lines(orders, source.read(ORDER_LINES)), lookups)
 
     def faults(self) -> DataFrame:
         """One row per order and reason why it cannot be loaded.
@@ -115,6 +115,6 @@ class KeyedOrders:
             "line_total": line_total(*pricing),
             "line_total_due": line_total_due(*pricing, *shares),
         }
-        sound = headers.join(summarize(faults, [ORDER_ID]), ORDER_ID, "left_anti")
-        rows = self.lines.join(sound, ORDER_ID).withColumns(shares).withColumns(totals)
+        sound = self.lines.join(summarize(faults, [ORDER_ID]), ORDER_ID, "left_anti")
+        rows = sound.join(headers, ORDER_ID).withColumns(shares).withColumns(totals)
         return rows.select(FACTS.columns)

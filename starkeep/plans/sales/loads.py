@@ -4,31 +4,73 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from starkeep.functions.clock import local_now
-from starkeep.model.sales import ORDER_FAULTS, SALES_JOB, STAGED_HEADERS, STAGED_LINES
+from starkeep.model.dimension import Dimension
+from starkeep.model.sales import (
+    FACTS,
+    ORDER_FAULTS,
+    SALES_JOB,
+    STAGED_HEADERS,
+    STAGED_LINES,
+    WORK_LIST,
+)
 from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
+from starkeep.operators.conform import as_declared
 from starkeep.operators.grouping import summarize
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
-from starkeep.plans.sales.orders import ORDER_ID, pending_orders, shipped, with_shipping_address
+from starkeep.plans.sales.orders import (
+    ORDER_ID,
+    dated_lines,
+    pending_order_ids,
+    shipped,
+    with_shipping_address,
+)
 from starkeep.sources.readers import ParquetSource, Source
 from starkeep.sources.scratch import materialize
 from starkeep.sources.sinks import Publication
 from starkeep.sources.staging import Staged, StagingArea
 from starkeep.warehouse import Run, RunKind, Warehouse
 
+# A history with this many times the rows of a run is narrowed before keys are looked up in it.
+SMALL_RUN_RATIO = 10
+
 
 def stage_orders(
-    work_list: DataFrame, source: Source, staging: StagingArea, run_id: str
+    orders: DataFrame, source: Source, staging: StagingArea, run_id: str
 ) -> tuple[Staged, Staged]:
-    """Stage the headers on the work list with their shipping address, and then their lines.
+    """Stage the given headers, one per order, with their shipping address, and then their lines.
 
     The lines are chosen by the staged headers, so the two file sets always belong together.
     """
-    addressed = with_shipping_address(work_list, source.read(ADDRESSES))
+    addressed = with_shipping_address(orders, source.read(ADDRESSES))
     headers = staging.stage(addressed, STAGED_HEADERS, run_id)
-    their_lines = source.read(ORDER_LINES).join(headers.rows, ORDER_ID, "left_semi")
-    return headers, staging.stage(their_lines, STAGED_LINES, run_id)
+    lines = dated_lines(headers.rows, source.read(ORDER_LINES))
+    return headers, staging.stage(lines, STAGED_LINES, run_id)
+
+
+def _history_for(rows: DataFrame, dimension: Dimension, warehouse: Warehouse) -> DataFrame:
+    """A history, narrowed to the entities in ``rows`` if those are few beside it."""
+    history = warehouse.history(dimension)
+    if rows.count() * SMALL_RUN_RATIO > warehouse.log.last(dimension.job).table_rows:
+        return history
+    return history.join(summarize(rows, [dimension.key]), dimension.key, "left_semi")
+
+
+def _append_orders(
+    orders: DataFrame, source: Source, warehouse: Warehouse, run_id: str
+) -> tuple[int, int]:
+    """Stage, validate and write orders; return the numbers of fact rows and of faults."""
+    headers, lines = stage_orders(orders, source, warehouse.staging, run_id)
+    lookups = KeyLookups.of(
+        _history_for(headers.rows, CUSTOMER, warehouse),
+        _history_for(lines.rows, PRODUCT, warehouse),
+    )
+    keyed = KeyedOrders.of(headers.rows, lines.rows, lookups)
+    faults = warehouse.write_set_aside(ORDER_FAULTS, run_id, keyed.faults())
+    facts = warehouse.write_facts(run_id, keyed.facts(faults.rows))
+    headers.clear()
+    lines.clear()
+    return facts.count(), faults.row_count
 
 
 def load_sales(
@@ -45,21 +87,19 @@ def load_sales(
     """
     if done := warehouse.log.find(SALES_JOB, run_id):
         return done
-    last, now = warehouse.log.last(SALES_JOB), now or local_now()
-    work_list = pending_orders(source.read(ORDER_HEADERS), warehouse.facts())
-    headers, lines = stage_orders(work_list, source, warehouse.staging, run_id)
-    if not headers.row_count:
-        return warehouse.finish(last.followed_by(run_id, kind, now), headers, lines)
-
-    lookups = KeyLookups.of(warehouse.history(CUSTOMER), warehouse.history(PRODUCT))
-    orders = KeyedOrders.of(headers.rows, lines.rows, lookups)
-    rows_set_aside = warehouse.write(ORDER_FAULTS, run_id, orders.faults())
-    facts = orders.facts(warehouse.read(ORDER_FAULTS, [run_id]))
-    rows = warehouse.write_facts(run_id, facts)
+    last, now = warehouse.log.last(SALES_JOB), now or warehouse.now()
+    headers = source.read(ORDER_HEADERS)
+    pending = pending_order_ids(headers, warehouse.facts())
+    work_list = warehouse.staging.stage(pending, WORK_LIST, run_id)
+
+    rows = faults = 0
+    if not work_list.rows.isEmpty():
+        orders = shipped(headers.join(work_list.rows, ORDER_ID, "left_semi"))
+        rows, faults = _append_orders(orders, source, warehouse, run_id)
     run = last.followed_by(
-        run_id, kind, now, rows_added=rows, rows_set_aside=rows_set_aside, wrote_table=rows > 0
+        run_id, kind, now, rows_added=rows, rows_set_aside=faults, wrote_table=rows > 0
     )
-    return warehouse.finish(run, headers, lines)
+    return warehouse.finish(run, work_list)
 
 
 def adopt_facts(facts: DataFrame, warehouse: Warehouse, run_id: str = "adopted") -> Run:
@@ -67,9 +107,9 @@ def adopt_facts(facts: DataFrame, warehouse: Warehouse, run_id: str = "adopted")
     if done := warehouse.log.find(SALES_JOB, run_id):
         return done
     warehouse.require_empty(SALES_JOB)
-    rows = warehouse.write_facts(run_id, facts)
+    rows = warehouse.write_facts(run_id, as_declared(facts, FACTS)).count()
     run = warehouse.log.last(SALES_JOB).followed_by(
-        run_id, RunKind.ADOPTED, local_now(), rows_added=rows, wrote_table=rows > 0
+        run_id, RunKind.ADOPTED, warehouse.now(), rows_added=rows, wrote_table=rows > 0
     )
     return warehouse.finish(run)
 

@@ -46,13 +46,18 @@ def shipped_totals(source: Source) -> DataFrame:
     return shipped_orders(source).join(order_totals(source.read(ORDER_LINES)), ORDER_ID)
 
 
-def pending_orders(headers: DataFrame, facts: DataFrame) -> DataFrame:
-    """The shipped orders that the facts lack, once each.
+def pending_order_ids(headers: DataFrame, facts: DataFrame) -> DataFrame:
+    """The work list: the ids of the shipped orders that the facts lack.
 
     Orders are compared by id, not by date, because one may ship months after it was placed.
     """
-    candidates = headers.where(has_status(OrderStatus.SHIPPED)).dropDuplicates([ORDER_ID])
-    return candidates.join(facts.select(ORDER_ID).distinct(), ORDER_ID, "left_anti")
+    shipped_ids = headers.where(has_status(OrderStatus.SHIPPED)).select(ORDER_ID).distinct()
+    return shipped_ids.join(facts.select(ORDER_ID).distinct(), ORDER_ID, "left_anti")
+
+
+def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the given orders as they are staged: with their order's date."""
+    return lines.join(headers.select(ORDER_ID, "order_date"), ORDER_ID)
 
 
 def with_shipping_address(headers: DataFrame, addresses: DataFrame) -> DataFrame:

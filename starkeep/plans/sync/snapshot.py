@@ -15,7 +15,7 @@ from starkeep.model.table import COUNT, ID, TEXT, Field, Table
 from starkeep.operators.changes import changes_between, current_version
 from starkeep.session import side_by_side
 from starkeep.sources.readers import ParquetSource, Source
-from starkeep.sources.scratch import small_frame, write_parquet
+from starkeep.sources.scratch import small_frame
 from starkeep.sources.sinks import Publication
 
 MANIFEST = Table(
@@ -39,12 +39,13 @@ _OPTIONAL = (tables.ADDRESS_LINKS, tables.DESCRIPTION_LINKS, tables.CHANGE_RETEN
 
 def _copy(source: Source, draft: ParquetSource, wanted: Iterable[Table]) -> dict[str, int]:
     """Copy tables into the draft, in place of this job's earlier copies; return their sizes."""
-    copies = {
-        table.name: partial(write_parquet, source.read(table), draft.path(table.name), "overwrite")
-        for table in wanted
-        if table not in _OPTIONAL or source.has(table)
-    }
-    return dict(zip(copies, side_by_side(source.spark, *copies.values()), strict=True))
+
+    def copy(table: Table) -> tuple[str, int]:
+        source.read(table).write.parquet(draft.path(table.name), "overwrite")
+        return table.name, draft.read(table).count()
+
+    present = [table for table in wanted if table not in _OPTIONAL or source.has(table)]
+    return dict(side_by_side(source.spark, *(partial(copy, table) for table in present)))
 
 
 def _changed_since(source: Source, version: int) -> dict[str, int]:

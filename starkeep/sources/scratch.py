@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,32 +25,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def write_parquet(
-    frame: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
-) -> int:
-    """Write Snappy Parquet and return the number of rows, counted in the same pass."""
-    written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.parquet(
-        path, mode=mode, partitionBy=list(partition_by) or None, compression="snappy"
-    )
-    return written.get["rows"]
-
-
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Cut a frame's lineage by writing it to the shared folder; also return its row count.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage by writing it to the shared folder and reading it back.
 
     Unlike a cached frame, the copy survives the loss of executors, lets later steps read only
-    the columns they need, and gives the optimizer its true size.
+    the columns they need, and gives the optimizer its true size. Counting it reads only footers.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
-    rows = write_parquet(frame, path)
-    return spark.read.schema(frame.schema).parquet(path), rows
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """As ``materialize_counted``, where the count is of no interest."""
-    return materialize_counted(frame)[0]
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.model.table import Table
 from starkeep.sources.folders import Folder, plain_name
-from starkeep.sources.scratch import write_parquet
 
 
 def read_staged(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -19,7 +18,6 @@ class Staged:
     """An extract that this run has written, as read back from its files."""
 
     rows: DataFrame
-    row_count: int
     folder: Folder
 
     def clear(self) -> None:
@@ -41,8 +39,8 @@ class StagingArea:
     def stage(self, frame: DataFrame, table: Table, run_id: str) -> Staged:
         """Write an extract. Another attempt of the same run replaces only that run's files."""
         folder = self.folder / table.name / f"run_id={plain_name(run_id)}"
-        row_count = write_parquet(frame.select(table.columns), folder.path, mode="overwrite")
-        return Staged(read_staged(self.spark, folder.path, table), row_count, folder)
+        frame.select(table.columns).write.parquet(folder.path, "overwrite", compression="snappy")
+        return Staged(read_staged(self.spark, folder.path, table), folder)
 
     def pending(self) -> list[str]:
         """The extracts that are lying in the area, as ``<entity>/<run folder>``."""

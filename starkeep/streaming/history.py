@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.changes import opens_version
-from starkeep.functions.clock import local_now
 from starkeep.model.dimension import CURRENT, SURROGATE_KEY, Dimension
 from starkeep.model.table import ID, Field, Table
 from starkeep.operators.grouping import summarize
@@ -27,6 +26,7 @@ from starkeep.operators.history import (
     row_fault,
 )
 from starkeep.operators.numbering import assign_keys
+from starkeep.session import side_by_side
 from starkeep.sources.scratch import materialize
 from starkeep.streaming.runner import batch_run_id, start
 from starkeep.warehouse import Run, RunKind, Warehouse
@@ -38,7 +38,7 @@ def _journal(dimension: Dimension) -> Table:
     return Table(f"{dimension.name}_journal", fields)
 
 
-def _judge(journal: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
+def _screen(journal: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
     """The distinct journal rows of the entities in this batch, whose keys are above ``last_key``.
 
     ``reason`` says why a row is rejected now. ``is_new`` and ``was_accepted`` say how it stood
@@ -64,18 +64,18 @@ def _judge(journal: DataFrame, dimension: Dimension, last_key: int) -> DataFrame
     )
 
 
-def _revised_versions(judged: DataFrame, original: DataFrame, dimension: Dimension) -> DataFrame:
+def _revised_versions(screened: DataFrame, original: DataFrame, dimension: Dimension) -> DataFrame:
     """The history rows that the batch may have added, closed, reopened or taken back."""
     key, columns = dimension.key, dimension.history_table.columns
-    accepted = judged.where("reason IS NULL")
-    mentioned = summarize(judged.withColumn(key, F.col("ct_key")), [key, "earliest_run"])
+    accepted = screened.where("reason IS NULL")
+    mentioned = summarize(screened.withColumn(key, F.col("ct_key")), [key, "earliest_run"])
     closings = first_closings(accepted, key)
     inherited = original.where(CURRENT).join(mentioned, key).join(closings, key, "left")
     chain = open_versions(chain_runs(accepted), dimension).select(inherited.columns)
     # A version that was closed before the batch's earliest run is as it was.
     unsettled = chain.union(inherited).where("closed_by IS NULL OR closed_by.run >= earliest_run")
     revised = expire(unsettled, F.col("closed_by.time")).select(*columns, F.lit(False))
-    taken_back = open_versions(judged.where("was_accepted AND reason IS NOT NULL"), dimension)
+    taken_back = open_versions(screened.where("was_accepted AND reason IS NOT NULL"), dimension)
     return revised.union(taken_back.select(*columns, F.lit(True))).toDF(*columns, WITHDRAWN)
 
 
@@ -93,25 +93,25 @@ def load_extract_batch(
     received = assign_keys(changes.distinct(), SURROGATE_KEY, changes.columns, last.last_key)
     warehouse.write(journal, run_id, received.rows)
     everything = warehouse.read(journal, [*(run.run_id for run in earlier), run_id])
-    judged = materialize(_judge(everything, dimension, last.last_key))
-
-    newly_rejected = judged.where("reason IS NOT NULL AND (is_new OR was_accepted)")
-    table = dimension.set_aside_table
-    rows_set_aside = warehouse.write(table, run_id, newly_rejected.select(table.columns))
-    written = warehouse.write_versions(
-        dimension, run_id, _revised_versions(judged, original, dimension)
+    screened = materialize(_screen(everything, dimension, last.last_key))
+
+    newly_rejected = screened.where("reason IS NOT NULL AND (is_new OR was_accepted)")
+    revised = _revised_versions(screened, original, dimension)
+    net_growth = F.expr("count_if(reason IS NULL) - count_if(was_accepted)")
+    _, set_aside, rows_added = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.write_versions(dimension, run_id, revised),
+        lambda: warehouse.write_set_aside(dimension.set_aside_table, run_id, newly_rejected),
+        lambda: screened.where(opens_version()).agg(net_growth).first()[0],
     )
-    (growth,) = judged.where(opens_version()).selectExpr(
-        "count_if(reason IS NULL) - count_if(was_accepted)"
-    ).first()
     run = last.followed_by(
         run_id,
         RunKind.JOURNAL,
-        local_now(),
-        rows_added=growth,
-        rows_set_aside=rows_set_aside,
+        warehouse.now(),
+        rows_added=rows_added,
+        rows_set_aside=set_aside.row_count,
         last_key=received.last_key,
-        wrote_table=written > 0,
+        wrote_table=True,
     )
     return warehouse.finish(run)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.changes import DELETE, UPDATE
-from starkeep.functions.clock import local_now, utc_to_local
+from starkeep.functions.clock import utc_to_local
 from starkeep.model.dimension import CURRENT, EFFECTIVE, Dimension
 from starkeep.model.sales import SALES_JOB
 from starkeep.model.source import ORDER_HEADERS
@@ -14,7 +14,7 @@ from starkeep.operators.conform import cut_text
 from starkeep.operators.edits import delete_where
 from starkeep.operators.grouping import summarize
 from starkeep.operators.history import accepted_changes
-from starkeep.plans.dimensions.extracts import as_extract, hit_entities
+from starkeep.plans.dimensions.extracts import as_extract, hit_entities, with_values
 from starkeep.plans.dimensions.loads import DimensionLoad
 from starkeep.plans.sales.loads import load_sales
 from starkeep.sources.readers import Source
@@ -29,12 +29,10 @@ def _hit_extract(load: DimensionLoad, source: Source, log: DataFrame) -> DataFra
     if the source has it and as deleted if not.
     """
     dimension = load.dimension
-    changes = (
-        hit_entities(dimension, source, changes_between(log, load.version))
-        .join(dimension.entity(source), F.col("ct_key") == F.col(dimension.key), "left")
-        .withColumn("ct_operation", F.when(F.isnull(dimension.key), DELETE).otherwise(UPDATE))
-    )
-    hit_at = utc_to_local("last_commit")
+    hits = hit_entities(dimension, source, changes_between(log, load.version))
+    operation = F.when(F.isnull(dimension.key), DELETE).otherwise(UPDATE)
+    changes = with_values(hits, dimension, source).withColumn("ct_operation", operation)
+    hit_at = utc_to_local("last_commit", load.warehouse.zone)
     return as_extract(changes, dimension, load.version, load.now, hit_at, hit_at)
 
 
@@ -72,14 +70,15 @@ def load_log_batch(
     if done := warehouse.log.find(dimension.job, run_id):
         return done
     since = warehouse.log.synced_version(dimension.job)
-    load = DimensionLoad(dimension, warehouse, run_id, RunKind.STREAM, since, local_now())
+    load = DimensionLoad(dimension, warehouse, run_id, RunKind.STREAM, since, warehouse.now())
     staged = load.stage(_hit_extract(load, source, log))
-    if not staged.row_count:
-        return warehouse.finish(load.merge(staged), staged)
-    rejected, rows_set_aside = load.set_aside(staged.rows)
-    accepted = accepted_changes(staged.rows, rejected)
-    changes = _allow_for_lateness(accepted, warehouse.history(dimension), dimension)
-    return warehouse.finish(load.apply(changes, rows_set_aside), staged)
+    if staged.rows.isEmpty():
+        return warehouse.finish(load.idle(), staged)
+    rejected = load.set_aside(staged.rows)
+    accepted = accepted_changes(staged.rows, rejected.rows)
+    history = warehouse.history(dimension)
+    changes = load.stage(_allow_for_lateness(accepted, history, dimension), "accepted")
+    return warehouse.finish(load.apply(changes.rows, rejected), staged, changes)
 
 
 def stream_change_log(
@@ -89,7 +88,10 @@ def stream_change_log(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a history current from a stream of change-log rows."""
+    """Keep a history current from a stream of change-log rows.
+
+    To go back to batch loads afterwards, run a full resync first; it logs a version to resume from.
+    """
 
     def load(batch: DataFrame, number: int) -> None:
         load_log_batch(dimension, batch, source, warehouse, batch_run_id(batch, number))

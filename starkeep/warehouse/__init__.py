@@ -1,6 +1,6 @@
 """The stored warehouse: its tables in a folder, and the run log that says what they consist of."""
 
 from starkeep.warehouse.run_log import Run, RunKind, RunLog
-from starkeep.warehouse.tables import Warehouse
+from starkeep.warehouse.tables import SetAside, Warehouse
 
-__all__ = ["Run", "RunKind", "RunLog", "Warehouse"]
+__all__ = ["Run", "RunKind", "RunLog", "SetAside", "Warehouse"]

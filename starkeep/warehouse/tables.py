@@ -10,17 +10,20 @@ its changes and not that of the history.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.errors import AlreadyInitializedError, SchemaMismatchError
+from starkeep.errors import AlreadyInitializedError, SchemaMismatchError, TooManyFaultsError
+from starkeep.functions.clock import WAREHOUSE_ZONE, local_now
 from starkeep.model.dimension import SURROGATE_KEY, Dimension
 from starkeep.model.sales import FACTS, SALES_JOB
 from starkeep.model.table import COUNT, FLAG, TEXT, Field, Table
 from starkeep.operators.grouping import latest_per_key
 from starkeep.sources.folders import Folder, plain_name
-from starkeep.sources.scratch import small_frame, write_parquet
+from starkeep.sources.scratch import small_frame
 from starkeep.sources.staging import Staged, StagingArea
 from starkeep.warehouse.run_log import RUN_LOG, Run, RunLog
 
@@ -31,15 +34,40 @@ ORDER_YEAR = "order_year"
 _SCHEMA_NOTE = "_schema.json"
 
 
-class Warehouse:
-    """Histories, facts, rows set aside, the staging area and the run log."""
+class SetAside(NamedTuple):
+    """The rows that a run could not load, as stored."""
+
+    rows: DataFrame
+    row_count: int
+
 
-    def __init__(self, spark: SparkSession, folder: str):
+class Warehouse:
+    """Histories, facts, rows set aside, the staging area and the run log.
+
+    Args:
+        zone: The clocks by which orders are dated, and so also versions and runs.
+        max_set_aside: The most rows that one run may set aside; with more it fails before it
+            loads anything. 0 makes every fault fatal, None none.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        zone: str = WAREHOUSE_ZONE,
+        max_set_aside: int | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self.zone = zone
+        self.max_set_aside = max_set_aside
         self.log = RunLog(self.folder / RUN_LOG.name)
         self.staging = StagingArea(spark, (self.folder / "staging").path)
 
+    def now(self) -> datetime:
+        """The time on the warehouse's clocks."""
+        return local_now(self.zone)
+
     def declare(self, stored: Sequence[Table], staged: Sequence[Table]) -> None:
         """Create the tables that are missing, and check that the others have their schema."""
         places = [(self.folder, table) for table in (RUN_LOG, *stored)]
@@ -72,10 +100,11 @@ class Warehouse:
         return (self.folder / table.name / f"run_id={plain_name(run_id)}").path
 
     def write(
-        self, table: Table, run_id: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> int:
-        """Write a run's share of a table, in place of an earlier attempt's, and count its rows."""
-        return write_parquet(rows, self._path(table, run_id), "overwrite", partition_by)
+        self, table: Table, run_id: str, rows: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
+        """Write a run's share of a table, in place of an earlier attempt's, and read it back."""
+        rows.write.parquet(self._path(table, run_id), "overwrite", partition_by, "snappy")
+        return self.read(table, [run_id])
 
     def read(self, table: Table, run_ids: Sequence[str], *extra: Field) -> DataFrame:
         """What the given runs wrote to a table, with any ``extra`` bookkeeping columns."""
@@ -89,12 +118,20 @@ class Warehouse:
             .select(stored.columns)
         )
 
+    def write_set_aside(self, table: Table, run_id: str, rows: DataFrame) -> SetAside:
+        """Store the rows that a run cannot load, and stop the run if they are too many."""
+        stored = self.write(table, run_id, rows.select(table.columns))
+        count = stored.count()
+        if self.max_set_aside is not None and count > self.max_set_aside:
+            raise TooManyFaultsError(f"{count} faults; see {self._path(table, run_id)}")
+        return SetAside(stored, count)
+
     def set_aside(self, job: str, table: Table) -> DataFrame:
         """The rows that a job's logged runs could not load, with their ``run_id``."""
         run_ids = [run.run_id for run in self.log.runs(job) if run.rows_set_aside]
         return self.read(table, run_ids, Field("run_id", TEXT))
 
-    def write_versions(self, dimension: Dimension, run_id: str, versions: DataFrame) -> int:
+    def write_versions(self, dimension: Dimension, run_id: str, versions: DataFrame) -> DataFrame:
         """Write history rows for the job's next run. A true ``withdrawn`` takes a row back."""
         number = self.log.last(dimension.job).run_number + 1
         stamped = versions.withColumn(LOAD_RUN, F.lit(number).cast(COUNT))
@@ -118,7 +155,7 @@ class Warehouse:
         kept = newest.where(f"{WITHDRAWN} IS NOT TRUE").select(table.columns)
         return versions.join(copies, SURROGATE_KEY, "left_anti").unionByName(kept)
 
-    def write_facts(self, run_id: str, facts: DataFrame) -> int:
+    def write_facts(self, run_id: str, facts: DataFrame) -> DataFrame:
         """Write the fact rows of the next sales run, partitioned by the year of the order."""
         number = self.log.last(SALES_JOB).run_number + 1
         stamped = facts.select(FACTS.columns).withColumns(

@@ -6,6 +6,7 @@ import pytest
 from starkeep.session import build_session
 from starkeep.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
+from tests.shop import Shop, opened_shop
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +44,8 @@ def folder(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def shop(spark) -> Shop:
+    return opened_shop(spark)

@@ -15,6 +15,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(folder, sql).to_pylist()]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def type_name(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

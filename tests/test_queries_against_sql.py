@@ -26,12 +26,14 @@ FULLY_STATED = [
     dimensions.category_tree,
     dimensions.conform_staged_extract,
     dimensions.customer_entity,
+    dimensions.customer_key_map,
     dimensions.customer_snapshot_diff,
     dimensions.dim_customer,
     dimensions.dim_customer_custom_rules,
     dimensions.dim_product,
     dimensions.localized_model_descriptions,
     dimensions.product_entity,
+    dimensions.product_key_map,
     dimensions.product_load_restart,
     dimensions.product_version_lookup,
     learning.discount_response,
@@ -46,6 +48,7 @@ FULLY_STATED = [
     quality.history_integrity_audit,
     quality.orphan_reference_report,
     quality.staged_constraint_violations,
+    quality.unlogged_source_changes,
     reports.category_subtree_revenue,
     reports.column_change_frequency,
     reports.customer_cohort_retention,
@@ -111,6 +114,7 @@ def test_extract_matches_statement_and_has_one_clock_time(spark, folder, query):
         (dimensions.product_initial_load, None, True),
         (dimensions.customer_incremental_load, "customer_history", True),
         (dimensions.product_incremental_load, "product_history", True),
+        (dimensions.customer_full_resync, "customer_history", True),
         (dimensions.product_full_resync, "product_history", True),
         (dimensions.staged_product_merge, "product_history", True),
         (streaming.stream_product_history, "product_history", False),
