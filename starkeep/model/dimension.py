@@ -50,6 +50,7 @@ class Dimension:
 
     Attributes:
         name: Names its tables and its job, and is its own table's name in the change log.
+        own_table: The source table that has one row per entity.
         fields: The flat entity, business key first.
         rules: The presentation rule per column; other columns are historical.
         entity: Builds the flat, current entity rows from a source.
@@ -60,6 +61,7 @@ class Dimension:
     """
 
     name: str
+    own_table: Table
     fields: tuple[Field, ...]
     rules: Mapping[str, Rule]
     entity: Callable[[Source], DataFrame]

@@ -72,6 +72,7 @@ def customer_dependencies(source: Source) -> DataFrame:
 
 CUSTOMER = Dimension(
     name="customer",
+    own_table=CUSTOMERS,
     fields=(*CUSTOMER_FIELDS, *prefixed(OFFICE_PREFIX, PLACE_FIELDS)),
     # Names and contacts are corrected in place. Sales person and office keep their history.
     rules={

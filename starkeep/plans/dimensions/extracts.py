@@ -21,7 +21,6 @@ from starkeep.operators.changes import (
     tracked_columns,
 )
 from starkeep.operators.conform import cut_text
-from starkeep.operators.grouping import with_children
 from starkeep.operators.history import accepted_changes, current_versions
 from starkeep.sources.readers import Source
 
@@ -70,10 +69,17 @@ def hit_entities(dimension: Dimension, source: Source, log: DataFrame) -> DataFr
 def with_values(
     hits: DataFrame, dimension: Dimension, source: Source, where: Column | None = None
 ) -> DataFrame:
-    """Add the entity's current rows to all hits, or to those ``where`` picks; nulls otherwise."""
-    wanted = F.col("ct_key") if where is None else F.when(where, F.col("ct_key"))
-    entities = dimension.entity(source).withColumn("_wanted", F.col(dimension.key))
-    return with_children(hits.withColumn("_wanted", wanted), entities, ["_wanted"]).drop("_wanted")
+    """Add the entity's current rows to all hits, or to those ``where`` picks; nulls otherwise.
+
+    Hits with and without rows are found separately, because an outer join could not be split for
+    an entity with very many rows.
+    """
+    matches = F.col("ct_key") == F.col(dimension.key)
+    if where is not None:
+        matches &= where
+    without = hits.join(source.read(dimension.own_table), matches, "left_anti")
+    found = hits.join(dimension.entity(source), matches)
+    return found.unionByName(without, allowMissingColumns=True)
 
 
 def change_extract(

@@ -124,6 +124,7 @@ def with_categories(rows: DataFrame, history: DataFrame, *more: str) -> DataFram
 
 PRODUCT = Dimension(
     name="product",
+    own_table=PRODUCTS,
     fields=_FIELDS,
     # Labels and end dates apply to all sales ever made. Prices and make-up keep their history.
     rules={

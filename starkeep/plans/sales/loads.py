@@ -31,7 +31,7 @@ from starkeep.sources.sinks import Publication
 from starkeep.sources.staging import Staged, StagingArea
 from starkeep.warehouse import Run, RunKind, Warehouse
 
-# A history with this many times the rows of a run is narrowed before keys are looked up in it.
+# A history with this many rows per order of a run is first narrowed to the entities in that run.
 SMALL_RUN_RATIO = 10
 
 
@@ -48,23 +48,19 @@ def stage_orders(
     return headers, staging.stage(lines, STAGED_LINES, run_id)
 
 
-def _history_for(rows: DataFrame, dimension: Dimension, warehouse: Warehouse) -> DataFrame:
-    """A history, narrowed to the entities in ``rows`` if those are few beside it."""
-    history = warehouse.history(dimension)
-    if rows.count() * SMALL_RUN_RATIO > warehouse.log.last(dimension.job).table_rows:
-        return history
-    return history.join(summarize(rows, [dimension.key]), dimension.key, "left_semi")
-
-
 def _append_orders(
-    orders: DataFrame, source: Source, warehouse: Warehouse, run_id: str
+    orders: DataFrame, order_count: int, source: Source, warehouse: Warehouse, run_id: str
 ) -> tuple[int, int]:
     """Stage, validate and write orders; return the numbers of fact rows and of faults."""
+
+    def history_for(rows: DataFrame, dimension: Dimension) -> DataFrame:
+        history = warehouse.history(dimension)
+        if order_count * SMALL_RUN_RATIO > warehouse.log.last(dimension.job).table_rows:
+            return history
+        return history.join(summarize(rows, [dimension.key]), dimension.key, "left_semi")
+
     headers, lines = stage_orders(orders, source, warehouse.staging, run_id)
-    lookups = KeyLookups.of(
-        _history_for(headers.rows, CUSTOMER, warehouse),
-        _history_for(lines.rows, PRODUCT, warehouse),
-    )
+    lookups = KeyLookups.of(history_for(headers.rows, CUSTOMER), history_for(lines.rows, PRODUCT))
     keyed = KeyedOrders.of(headers.rows, lines.rows, lookups)
     faults = warehouse.write_set_aside(ORDER_FAULTS, run_id, keyed.faults())
     facts = warehouse.write_facts(run_id, keyed.facts(faults.rows))
@@ -93,9 +89,9 @@ def load_sales(
     work_list = warehouse.staging.stage(pending, WORK_LIST, run_id)
 
     rows = faults = 0
-    if not work_list.rows.isEmpty():
+    if order_count := work_list.rows.count():
         orders = shipped(headers.join(work_list.rows, ORDER_ID, "left_semi"))
-        rows, faults = _append_orders(orders, source, warehouse, run_id)
+        rows, faults = _append_orders(orders, order_count, source, warehouse, run_id)
     run = last.followed_by(
         run_id, kind, now, rows_added=rows, rows_set_aside=faults, wrote_table=rows > 0
     )

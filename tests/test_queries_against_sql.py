@@ -1,8 +1,10 @@
 """Every query with a stated result, on the sample tables and on the awkward ones."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.plans.changes import queries as changes
@@ -13,6 +15,7 @@ from starkeep.plans.quality import queries as quality
 from starkeep.plans.reports import queries as reports
 from starkeep.plans.sales import queries as sales
 from starkeep.plans.sync import queries as sync
+from starkeep.sources.scratch import materialize
 from starkeep.statements import duckdb_sql
 from starkeep.streaming import queries as streaming
 from tests.duck import assert_matches_sql, run_sql
@@ -93,18 +96,40 @@ def statement_of(query: Callable) -> str:
     return duckdb_sql(SHARED_STATEMENTS.get(query.__name__, query.__name__))
 
 
+@pytest.fixture(scope="module")
+def started(spark, request):
+    """The selected queries, running a few at a time; alone, each would leave most cores idle."""
+
+    def compute(query: Callable, folder: str) -> DataFrame:
+        return materialize(query(spark, folder))
+
+    futures = {}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for test in request.session.items:
+            if test.module is request.module and "result" in test.fixturenames:
+                query, tables = test.callspec.params["query"], test.callspec.params["folder"]
+                folder = request.getfixturevalue(f"{tables}_folder")
+                futures[query, folder] = pool.submit(compute, query, folder)
+        yield futures
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, query, folder) -> DataFrame:
+    return started[query, folder].result()
+
+
 @pytest.mark.parametrize("query", FULLY_STATED)
-def test_result_matches_statement(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, statement_of(query))
+def test_result_matches_statement(result, folder, query):
+    assert_matches_sql(result, folder, statement_of(query))
 
 
 @pytest.mark.parametrize(
     "query", [dimensions.customer_change_extract, dimensions.product_change_extract]
 )
-def test_extract_matches_statement_and_has_one_clock_time(spark, folder, query):
-    extract = query(spark, folder)
-    assert_matches_sql(extract.drop("extraction_time"), folder, statement_of(query))
-    assert extract.agg(F.count_distinct("extraction_time")).first()[0] == 1
+def test_extract_matches_statement_and_has_one_clock_time(result, folder, query):
+    assert_matches_sql(result.drop("extraction_time"), folder, statement_of(query))
+    assert result.agg(F.count_distinct("extraction_time")).first()[0] == 1
 
 
 @pytest.mark.parametrize(
@@ -121,7 +146,7 @@ def test_extract_matches_statement_and_has_one_clock_time(spark, folder, query):
     ],
 )
 def test_history_matches_statement_and_has_fresh_keys(
-    spark, folder, query, earlier_history, without_gaps
+    result, folder, query, earlier_history, without_gaps
 ):
     last_key = 0
     if earlier_history:
@@ -133,10 +158,9 @@ def test_history_matches_statement_and_has_fresh_keys(
             nullif(row_expiration_date, TIMESTAMP '9999-12-31') AS row_expiration_date)
         FROM ({statement_of(query)})
     """
-    history = query(spark, folder)
-    assert_matches_sql(history.withColumn("surrogate_key", F.expr(old_key)), folder, expected)
+    assert_matches_sql(result.withColumn("surrogate_key", F.expr(old_key)), folder, expected)
 
-    keys = history.select("surrogate_key").toArrow()[0].to_pylist()
+    keys = result.select("surrogate_key").toArrow()[0].to_pylist()
     new_keys = [key for key in keys if key > last_key]
     assert len(set(keys)) == len(keys)
     assert not without_gaps or max(new_keys) == last_key + len(new_keys)
