@@ -53,7 +53,8 @@ class Dimension:
         own_table: The source table that has one row per entity.
         fields: The flat entity, business key first.
         rules: The presentation rule per column; other columns are historical.
-        entity: Builds the flat, current entity rows from a source.
+        entity: Builds the flat, current entity rows from a source. Given a frame of keys as
+            well, it builds only those.
         dependencies: Lists the rows of other source tables that each entity depends on.
         related_tables: The names of those tables in the change log.
         lineage: Says, under the dimension's view, which columns of its own table it uses.
@@ -64,7 +65,7 @@ class Dimension:
     own_table: Table
     fields: tuple[Field, ...]
     rules: Mapping[str, Rule]
-    entity: Callable[[Source], DataFrame]
+    entity: Callable[..., DataFrame]
     dependencies: Callable[[Source], DataFrame]
     related_tables: tuple[str, ...]
     lineage: Lineage

@@ -68,17 +68,20 @@ CUSTOMERS = Table(
     "src_customer",
     (
         *CUSTOMER_FIELDS,
-        Field("password_hash", TEXT, required=True),
-        Field("password_salt", TEXT, required=True),
+        Field("password_hash", TEXT, required=True, may_be_absent=True),
+        Field("password_salt", TEXT, required=True, may_be_absent=True),
     ),
 )
 
+# The customers as they are copied for the warehouse: without their credentials.
+CUSTOMER_PROFILES = Table(CUSTOMERS.name, CUSTOMER_FIELDS)
+
 ADDRESSES = Table(
     "src_address",
     (
         Field("address_id", ID, required=True),
-        Field("customer_id", ID),
-        Field("address_type", TEXT),
+        Field("customer_id", ID, may_be_absent=True),
+        Field("address_type", TEXT, may_be_absent=True),
         *PLACE_FIELDS,
     ),
 )
@@ -111,8 +114,8 @@ DESCRIPTIONS = Table(
     "src_description",
     (
         Field("product_description_id", ID, required=True),
-        Field("product_model_id", ID),
-        Field("culture", TEXT),
+        Field("product_model_id", ID, may_be_absent=True),
+        Field("culture", TEXT, may_be_absent=True),
         Field("description_text", TEXT, 400, required=True),
     ),
 )

@@ -18,12 +18,19 @@ AMOUNT = T.DecimalType(38, 6)
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``max_length`` counts Unicode code points."""
+    """One column.
+
+    Attributes:
+        max_length: The most Unicode code points that the warehouse stores.
+        required: Whether it must not be null.
+        may_be_absent: Whether a source may lack the column altogether; it then reads as null.
+    """
 
     name: str
     data_type: T.DataType
     max_length: int | None = None
     required: bool = False
+    may_be_absent: bool = False
 
 
 @dataclass(frozen=True)

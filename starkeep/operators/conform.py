@@ -13,6 +13,8 @@ from starkeep.model.table import Field, Table
 
 def _conversion(field: Field, source: str, found: DataType | None) -> str:
     """The SQL expression that fills a field from a source column of the type ``found``."""
+    if found is None and field.may_be_absent:
+        return f"CAST(NULL AS {field.data_type.simpleString()}) AS `{field.name}`"
     if found is None:
         raise SchemaMismatchError(f"no column {source!r} to fill {field.name!r} from")
     types = (found, field.data_type)

@@ -13,6 +13,11 @@ def labelled_union(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def restricted(frame: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in its columns; all rows without ``keys``."""
+    return frame if keys is None else frame.join(keys, keys.columns, "left_semi")
+
+
 def one_sided_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that only one of two tables has, once each; ``in_left`` says which."""
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(

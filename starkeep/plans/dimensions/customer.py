@@ -9,7 +9,7 @@ from starkeep.model.source import (
     ADDRESSES,
     COLUMN_LINEAGE,
     CUSTOMER_FIELDS,
-    CUSTOMERS,
+    CUSTOMER_PROFILES,
     MAIN_OFFICE,
     PLACE_COLUMNS,
     PLACE_FIELDS,
@@ -17,6 +17,7 @@ from starkeep.model.source import (
 from starkeep.model.table import prefixed
 from starkeep.operators.changes import depends_on
 from starkeep.operators.grouping import with_children
+from starkeep.operators.sets import restricted
 from starkeep.sources.readers import Source
 
 OFFICE_PREFIX = "main_office_"
@@ -40,13 +41,11 @@ def main_offices(source: Source) -> DataFrame:
     )
 
 
-def customer_entity(source: Source) -> DataFrame:
-    """One row per customer and main office; a customer without one has null office columns.
-
-    Only the declared fields are read, so the password columns never leave the source.
-    """
-    customers = source.read(CUSTOMERS).select(*(field.name for field in CUSTOMER_FIELDS))
-    return with_children(customers, main_offices(source), ["customer_id"])
+def customer_entity(source: Source, keys: DataFrame | None = None) -> DataFrame:
+    """One row per customer and main office; a customer without one has null office columns."""
+    customers = source.read(CUSTOMER_PROFILES)
+    offices = restricted(main_offices(source), keys)
+    return with_children(restricted(customers, keys), offices, ["customer_id"])
 
 
 def office_links(source: Source) -> DataFrame:
@@ -56,7 +55,7 @@ def office_links(source: Source) -> DataFrame:
 
 def customer_key_map(source: Source) -> DataFrame:
     """Each customer with the ``address_id`` of each main office, or once with null."""
-    customers = source.read(CUSTOMERS).select("customer_id")
+    customers = source.read(CUSTOMER_PROFILES).select("customer_id")
     return with_children(customers, office_links(source), ["customer_id"]).drop("address_type")
 
 
@@ -72,7 +71,7 @@ def customer_dependencies(source: Source) -> DataFrame:
 
 CUSTOMER = Dimension(
     name="customer",
-    own_table=CUSTOMERS,
+    own_table=CUSTOMER_PROFILES,
     fields=(*CUSTOMER_FIELDS, *prefixed(OFFICE_PREFIX, PLACE_FIELDS)),
     # Names and contacts are corrected in place. Sales person and office keep their history.
     rules={

@@ -23,6 +23,7 @@ from starkeep.operators.changes import (
 from starkeep.operators.conform import cut_text
 from starkeep.operators.history import accepted_changes, current_versions
 from starkeep.sources.readers import Source
+from starkeep.sources.scratch import materialize
 
 
 def as_extract(
@@ -71,15 +72,17 @@ def with_values(
 ) -> DataFrame:
     """Add the entity's current rows to all hits, or to those ``where`` picks; nulls otherwise.
 
-    Hits with and without rows are found separately, because an outer join could not be split for
-    an entity with very many rows.
+    The hits are written out first. Spark then knows how few they are and picks their rows from
+    the source tables where these lie, instead of shuffling the tables whole. Hits without rows
+    are found separately, because an outer join could not be split for an entity with very many.
     """
+    hits = materialize(hits)
+    entities = dimension.entity(source, hits.select(F.col("ct_key").alias(dimension.key)))
     matches = F.col("ct_key") == F.col(dimension.key)
     if where is not None:
         matches &= where
     without = hits.join(source.read(dimension.own_table), matches, "left_anti")
-    found = hits.join(dimension.entity(source), matches)
-    return found.unionByName(without, allowMissingColumns=True)
+    return hits.join(entities, matches).unionByName(without, allowMissingColumns=True)
 
 
 def change_extract(

@@ -25,6 +25,7 @@ from starkeep.plans.dimensions.extracts import (
     snapshot_extract,
 )
 from starkeep.sources.readers import Source
+from starkeep.sources.scratch import temporary_steps
 from starkeep.sources.staging import Staged
 from starkeep.warehouse import Run, RunKind, SetAside, Warehouse
 
@@ -123,6 +124,7 @@ def initial_load(
     return warehouse.finish(load.merge(staged), staged)
 
 
+@temporary_steps()
 def stage_changes(
     dimension: Dimension,
     source: Source,

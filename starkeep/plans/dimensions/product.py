@@ -22,6 +22,7 @@ from starkeep.model.table import TEXT, Field
 from starkeep.operators.changes import depends_on
 from starkeep.operators.grouping import with_children
 from starkeep.operators.scd import latest_values
+from starkeep.operators.sets import restricted
 from starkeep.plans.dimensions.categories import category_parents
 from starkeep.sources.readers import Source
 
@@ -64,20 +65,22 @@ def localized_descriptions(
     )
 
 
-def _with_models(source: Source) -> DataFrame:
+def _with_models(source: Source, keys: DataFrame | None = None) -> DataFrame:
     """Products with the name and the English descriptions of their model, if that exists."""
-    models = localized_descriptions(source, [ENGLISH])
-    return source.read(PRODUCTS).join(models, "product_model_id", "left")
+    products = restricted(source.read(PRODUCTS), keys)
+    described = products.join(localized_descriptions(source, [ENGLISH]), "product_model_id")
+    without_model = products.join(source.read(MODELS), "product_model_id", "left_anti")
+    return described.unionByName(without_model, allowMissingColumns=True)
 
 
-def product_entity(source: Source) -> DataFrame:
+def product_entity(source: Source, keys: DataFrame | None = None) -> DataFrame:
     """One row per product and English description of its model.
 
     A model without one gets the default text. A product with no known model has neither model
     nor description, and one whose category has no known parent has neither category name.
     """
     return (
-        _with_models(source)
+        _with_models(source, keys)
         .join(category_parents(source.read(CATEGORIES)), "product_category_id", "left")
         .withColumnsRenamed(
             {"model_name": "product_model", "description_text": "product_model_description"}

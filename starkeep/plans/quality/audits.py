@@ -19,7 +19,6 @@ from starkeep.model.source import (
     ADDRESS_LINKS,
     ADDRESSES,
     CATEGORIES,
-    CHANGE_LOG,
     CUSTOMERS,
     ENGLISH,
     MODELS,
@@ -28,7 +27,6 @@ from starkeep.model.source import (
     PRODUCTS,
 )
 from starkeep.model.table import ID
-from starkeep.operators.changes import changes_between
 from starkeep.operators.constraints import (
     duplicate_keys,
     length_rules,
@@ -42,9 +40,11 @@ from starkeep.operators.ordered import OrderedGroups
 from starkeep.operators.sets import labelled_union
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.dimensions.customer import office_links
-from starkeep.plans.dimensions.extracts import differences_from, hit_entities, snapshot_extract
+from starkeep.plans.dimensions.extracts import change_extract, differences_from, snapshot_extract
+from starkeep.plans.dimensions.loads import source_version
 from starkeep.plans.dimensions.product import linked_descriptions
 from starkeep.sources.readers import Source
+from starkeep.sources.scratch import materialize
 
 # (child table, column, parent table); the column points to the parent's first column.
 FOREIGN_KEYS = (
@@ -128,13 +128,12 @@ def unlogged_changes(
     An incremental load will never see these; they call for a full resync. Entities that no load
     would accept, such as a customer with two main offices, are left out.
     """
-    key = dimension.key
-    snapshot = snapshot_extract(dimension, source, since, local_now())
+    key, until, now = dimension.key, source_version(source), local_now()
+    snapshot = materialize(snapshot_extract(dimension, source, until, now))
     rejected = rejected_changes(snapshot, dimension)
     differences = differences_from(dimension, history, snapshot, rejected)
-    pending = hit_entities(dimension, source, changes_between(source.read(CHANGE_LOG), since))
-    explained = pending.where("ct_operation IS NOT NULL").select(F.col("ct_key").alias(key))
-    return differences.join(explained, key, "left_anti").select(
+    pending = change_extract(dimension, source, since, until, now).selectExpr(f"ct_key AS {key}")
+    return differences.join(pending, key, "left_anti").select(
         F.col(key).alias("entity_id"), "change_operation", "changed_columns"
     )
 

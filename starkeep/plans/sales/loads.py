@@ -26,7 +26,7 @@ from starkeep.plans.sales.orders import (
     with_shipping_address,
 )
 from starkeep.sources.readers import ParquetSource, Source
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import materialize, temporary_steps
 from starkeep.sources.sinks import Publication
 from starkeep.sources.staging import Staged, StagingArea
 from starkeep.warehouse import Run, RunKind, Warehouse
@@ -69,6 +69,7 @@ def _append_orders(
     return facts.count(), faults.row_count
 
 
+@temporary_steps()
 def load_sales(
     source: Source,
     warehouse: Warehouse,
@@ -110,6 +111,7 @@ def adopt_facts(facts: DataFrame, warehouse: Warehouse, run_id: str = "adopted")
     return warehouse.finish(run)
 
 
+@temporary_steps()
 def quarantine_orders(source: Source, lookups: KeyLookups, folder: str) -> ParquetSource:
     """Publish the shipped orders that cannot be loaded, whole, together with their reasons."""
     faults = materialize(KeyedOrders.from_source(source, lookups).faults())

@@ -52,7 +52,9 @@ def pending_order_ids(headers: DataFrame, facts: DataFrame) -> DataFrame:
     Orders are compared by id, not by date, because one may ship months after it was placed.
     """
     shipped_ids = headers.where(has_status(OrderStatus.SHIPPED)).select(ORDER_ID).distinct()
-    return shipped_ids.join(facts.select(ORDER_ID).distinct(), ORDER_ID, "left_anti")
+    # For a small batch of headers, Spark applies the semi-join in the scan of the facts.
+    loaded_ids = facts.select(ORDER_ID).distinct().join(shipped_ids, ORDER_ID, "left_semi")
+    return shipped_ids.join(loaded_ids, ORDER_ID, "left_anti")
 
 
 def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:

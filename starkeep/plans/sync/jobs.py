@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from starkeep.functions.money import or_zero
 from starkeep.model.dimension import Dimension
 from starkeep.model.sales import FACTS, ORDER_FAULTS, STAGED_HEADERS, STAGED_LINES
-from starkeep.model.source import COLUMN_LINEAGE, ORDER_HEADERS, ORDER_LINES
+from starkeep.model.source import (
+    COLUMN_LINEAGE,
+    CUSTOMER_PROFILES,
+    CUSTOMERS,
+    ORDER_HEADERS,
+    ORDER_LINES,
+)
 from starkeep.model.table import AMOUNT
 from starkeep.operators.changes import lineage_table
 from starkeep.plans.dimensions import DIMENSIONS
@@ -56,6 +62,7 @@ def clean_source(source: Source, folder: str) -> Source:
     """
     headers = repair_subtotals(source.read(ORDER_HEADERS), source.read(ORDER_LINES))
     tables = {ORDER_HEADERS: headers, **prune_customers(source)}
+    tables[CUSTOMER_PROFILES] = tables.pop(CUSTOMERS)
     copies = Publication(source.spark, folder)
     edition = copies.latest() or copies.publish(tables)
     return source.replacing({table: edition.read(table) for table in tables})

@@ -25,7 +25,7 @@ MANIFEST = Table(
 
 # Each tracked table with the names under which the change log reports its changes.
 _LOGGED_AS = {
-    tables.CUSTOMERS: {"customer"},
+    tables.CUSTOMER_PROFILES: {"customer"},
     tables.ADDRESSES: {"address", "customer_address"},
     tables.ADDRESS_LINKS: {"customer_address"},
     tables.PRODUCTS: {"product"},

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 
     Every job runs to its end before the first failure, if any, is raised.
     """
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -1,7 +1,9 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -10,9 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starkeep.errors import StarkeepError
+from starkeep.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEPS: ContextVar[list[Folder]] = ContextVar("steps")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that ``spark.checkpoint.dir`` names."""
@@ -34,9 +39,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
     frame.write.parquet(path)
+    _STEPS.get([]).append(Folder(spark, path))
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, at its end, what a block or a decorated job has materialized.
+
+    For jobs that store their results. Elsewhere the copies must stay, since a returned frame is
+    only read later.
+    """
+    steps: list[Folder] = []
+    token = _STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _STEPS.reset(token)
+        for step in steps:
+            step.remove()
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few rows of settings or bookkeeping that needs no Python worker to scan."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -27,7 +27,7 @@ from starkeep.operators.history import (
 )
 from starkeep.operators.numbering import assign_keys
 from starkeep.session import side_by_side
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import materialize, temporary_steps
 from starkeep.streaming.runner import batch_run_id, start
 from starkeep.warehouse import Run, RunKind, Warehouse
 from starkeep.warehouse.tables import WITHDRAWN
@@ -38,13 +38,14 @@ def _journal(dimension: Dimension) -> Table:
     return Table(f"{dimension.name}_journal", fields)
 
 
-def _screen(journal: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
-    """The distinct journal rows of the entities in this batch, whose keys are above ``last_key``.
+def _screen(
+    journal: DataFrame, arrived: DataFrame, dimension: Dimension, last_key: int
+) -> DataFrame:
+    """The distinct journal rows of the entities that ``arrived`` with keys above ``last_key``.
 
     ``reason`` says why a row is rejected now. ``is_new`` and ``was_accepted`` say how it stood
     before the batch. ``earliest_run`` is the entity's first run that the batch has a row of.
     """
-    arrived = journal.where(F.col(SURROGATE_KEY) > last_key)
     mentioned = summarize(arrived, ["ct_key"], F.min(RUN).alias("earliest_run"))
     rows = (
         journal.join(mentioned, "ct_key")
@@ -79,6 +80,7 @@ def _revised_versions(screened: DataFrame, original: DataFrame, dimension: Dimen
     return revised.union(taken_back.select(*columns, F.lit(True))).toDF(*columns, WITHDRAWN)
 
 
+@temporary_steps()
 def load_extract_batch(
     dimension: Dimension, changes: DataFrame, warehouse: Warehouse, run_id: str
 ) -> Run:
@@ -91,9 +93,9 @@ def load_extract_batch(
     original = warehouse.history(dimension, as_of_run=before_journal)
 
     received = assign_keys(changes.distinct(), SURROGATE_KEY, changes.columns, last.last_key)
-    warehouse.write(journal, run_id, received.rows)
+    arrived = warehouse.write(journal, run_id, received.rows)
     everything = warehouse.read(journal, [*(run.run_id for run in earlier), run_id])
-    screened = materialize(_screen(everything, dimension, last.last_key))
+    screened = materialize(_screen(everything, arrived, dimension, last.last_key))
 
     newly_rejected = screened.where("reason IS NOT NULL AND (is_new OR was_accepted)")
     revised = _revised_versions(screened, original, dimension)

@@ -18,6 +18,7 @@ from starkeep.plans.dimensions.extracts import as_extract, hit_entities, with_va
 from starkeep.plans.dimensions.loads import DimensionLoad
 from starkeep.plans.sales.loads import load_sales
 from starkeep.sources.readers import Source
+from starkeep.sources.scratch import temporary_steps
 from starkeep.streaming.runner import batch_run_id, start
 from starkeep.warehouse import Run, RunKind, Warehouse
 
@@ -60,6 +61,7 @@ def _allow_for_lateness(changes: DataFrame, history: DataFrame, dimension: Dimen
     )
 
 
+@temporary_steps()
 def load_log_batch(
     dimension: Dimension, log: DataFrame, source: Source, warehouse: Warehouse, run_id: str
 ) -> Run:

@@ -34,6 +34,7 @@ class Shop:
 
     def source(self) -> FrameSource:
         frames = {table: table_of(self.spark, table, rows) for table, rows in self.rows.items()}
+        frames[tables.ADDRESSES] = frames[tables.ADDRESSES].drop("customer_id", "address_type")
         return FrameSource(self.spark, frames)
 
     def _log(self, table: Table, row: dict, operation: str, columns=None) -> None:

@@ -15,8 +15,10 @@ from starkeep.model.table import FLAG, ID, MONEY, TEXT, TIME, Field, Table
 from starkeep.operators.conform import as_declared, conform
 from starkeep.plans.dimensions.backlog import load_staging_table
 from starkeep.plans.sync.snapshot import MANIFEST, snapshot_source
+from starkeep.session import side_by_side
+from starkeep.sources.folders import Folder
 from starkeep.sources.readers import CatalogSource, FrameSource, JdbcSource, Source
-from starkeep.sources.scratch import scratch_folder
+from starkeep.sources.scratch import materialize, scratch_folder, temporary_steps
 from starkeep.sources.sinks import FolderTarget, JdbcTarget, Publication, copy_query
 from starkeep.sources.staging import StagingArea
 from tests.rows import frame_of, same_rows, table_of, values
@@ -129,6 +131,17 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     assert scratch_folder(local, "step").startswith(local.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_job_removes_its_own_steps_and_no_others(spark):
+    def exists(frame) -> bool:
+        return Folder(spark, frame.inputFiles()[0]).exists()
+
+    earlier = materialize(items(spark, 1))
+    with temporary_steps():
+        (own,) = side_by_side(spark, lambda: materialize(earlier))
+        assert exists(own)
+    assert exists(earlier) and not exists(own)
+
+
 class BusySource(Source):
     """A live shop in which a customer changes just after each of the first reads of customers."""
 
@@ -151,7 +164,9 @@ class BusySource(Source):
 def test_snapshot_copies_again_what_changed_under_it(shop, tmp_path):
     live = BusySource(shop, changes=2)
     snapshot = snapshot_source(live, str(tmp_path))
-    assert all(same_rows(snapshot.read(table), shop.source().read(table)) for table in shop.rows)
+    for table in shop.rows:
+        expected = shop.source().read(table).drop("password_hash", "password_salt")
+        assert same_rows(snapshot.scan(table.name), expected)
     assert (live.reads.count("src_customer"), live.reads.count("src_product")) == (3, 1)
     assert values(snapshot.read(MANIFEST)) == sorted(
         (table.name, len(rows), shop.version) for table, rows in shop.rows.items()

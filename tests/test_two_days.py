@@ -2,7 +2,9 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starkeep.model import source as tables
@@ -81,6 +83,13 @@ def test_staging_is_left_empty(story):
     assert warehouse.staging.pending() == []
 
 
+def test_no_file_in_the_warehouse_has_a_password_column(story):
+    warehouse, _ = story
+    files = Path(warehouse.folder.path).rglob("part-*.parquet")
+    columns = {name for file in files for name in pq.read_schema(file).names}
+    assert "phone" in columns and not columns & {"password_hash", "password_salt"}
+
+
 def test_new_customer_has_one_version_although_three_tables_changed(ask):
     assert versions(ask, "customer", 6, "row_current_flag, row_deleted_flag") == [(True, False)]
 
