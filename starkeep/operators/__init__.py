@@ -1 +1 @@
-"""DataFrame operators that know nothing of customers, products or orders."""
+"""DataFrame operators that are the same for every entity."""

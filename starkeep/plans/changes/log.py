@@ -1,4 +1,4 @@
-"""Reports on the change log, and its retention."""
+"""How far the change log reaches, what is in it, and its retention."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
@@ -6,12 +6,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.errors import ChangesExpiredError
 from starkeep.functions.clock import EPOCH, instant, utc_to_local
 from starkeep.functions.money import or_zero
 from starkeep.model.dimension import Dimension
 from starkeep.model.source import CHANGE_IDENTITY, CHANGE_LOG, CHANGE_RETENTION
 from starkeep.model.table import COUNT, ID, TIME, Field, Table
-from starkeep.operators.changes import changed_rows, changes_between
+from starkeep.operators.changes import changed_rows, changes_between, current_version
+from starkeep.operators.numbering import greatest_id
 from starkeep.sources.readers import ParquetSource, Source
 from starkeep.sources.sinks import Publication
 
@@ -30,6 +32,27 @@ RETENTION_REPORT = Table(
 )
 
 
+def source_version(source: Source) -> int:
+    """The source's newest change version, even if retention has since emptied its log."""
+    version = current_version(source.read(CHANGE_LOG))
+    if source.has(CHANGE_RETENTION):
+        return max(version, greatest_id(source.read(CHANGE_RETENTION).select("min_valid_version")))
+    return version
+
+
+def require_changes_since(dimension: Dimension, source: Source, since: int) -> None:
+    """Refuse to go on if retention has dropped changes that the dimension has not seen."""
+    if not source.has(CHANGE_RETENTION):
+        return
+    used = F.col("source_table").isin(*dimension.tracked_tables)
+    oldest = greatest_id(source.read(CHANGE_RETENTION).where(used).select("min_valid_version"))
+    if since < oldest:
+        raise ChangesExpiredError(
+            f"{dimension.job} stands at version {since}, but changes up to {oldest} are gone; "
+            "run a full resync"
+        )
+
+
 def distinct_changes(log: DataFrame) -> DataFrame:
     """The log without its redelivered rows. Works on a stream as well."""
     return log.dropDuplicates(list(CHANGE_IDENTITY))

@@ -11,13 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.errors import ChangesExpiredError
 from starkeep.model.dimension import SURROGATE_KEY, Dimension
-from starkeep.model.source import CHANGE_LOG, CHANGE_RETENTION
-from starkeep.operators.changes import current_version
 from starkeep.operators.conform import as_declared
 from starkeep.operators.history import accepted_changes, merge_changes, rejected_changes
-from starkeep.operators.numbering import greatest_id
+from starkeep.plans.changes.log import require_changes_since, source_version
 from starkeep.plans.dimensions.extracts import (
     change_extract,
     difference_extract,
@@ -30,27 +27,6 @@ from starkeep.sources.staging import Staged
 from starkeep.warehouse import Run, RunKind, SetAside, Warehouse
 
 
-def source_version(source: Source) -> int:
-    """The source's newest change version, even if retention has since emptied its log."""
-    version = current_version(source.read(CHANGE_LOG))
-    if source.has(CHANGE_RETENTION):
-        return max(version, greatest_id(source.read(CHANGE_RETENTION).select("min_valid_version")))
-    return version
-
-
-def require_changes_since(dimension: Dimension, source: Source, since: int) -> None:
-    """Refuse to go on if retention has dropped changes that the dimension has not seen."""
-    if not source.has(CHANGE_RETENTION):
-        return
-    used = F.col("source_table").isin(*dimension.tracked_tables)
-    oldest = greatest_id(source.read(CHANGE_RETENTION).where(used).select("min_valid_version"))
-    if since < oldest:
-        raise ChangesExpiredError(
-            f"{dimension.job} stands at version {since}, but changes up to {oldest} are gone; "
-            "run a full resync"
-        )
-
-
 @dataclass(frozen=True)
 class DimensionLoad:
     """The steps of one run, for the jobs below and for schedulers that call them one by one.

@@ -17,6 +17,7 @@ from starkeep.model.source import CATEGORIES, COLUMN_LINEAGE, CUSTOMER_FIELDS, C
 from starkeep.operators.changes import compare_snapshots
 from starkeep.operators.history import current_versions
 from starkeep.operators.scd import for_display, present
+from starkeep.plans.changes.log import source_version
 from starkeep.plans.defaults import BASE_INSTANT, LAST_SYNC_VERSION, SNAPSHOT_TIME
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT, categories, customer, loads, product
 from starkeep.plans.dimensions.backlog import load_staging_table, merge_backlog
@@ -47,7 +48,7 @@ def _initial_load(dimension: Dimension, source: Source) -> DataFrame:
 def _change_extract(
     dimension: Dimension, source: Source, since: int, lineage: Lineage
 ) -> DataFrame:
-    until = loads.source_version(source)
+    until = source_version(source)
     extract = change_extract(replace(dimension, lineage=lineage), source, since, until, local_now())
     staging = StagingArea(source.spark, scratch_folder(source.spark, "staging"))
     return staging.stage(extract, dimension.extract_table, f"up-to-{until}").rows

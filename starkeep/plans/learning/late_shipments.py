@@ -44,17 +44,21 @@ def order_features(orders: DataFrame, source: Source) -> DataFrame:
 def fit(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression to ``order_features`` rows whose outcome is known.
 
-    One late and one punctual order without features are added as a prior, which keeps the fit
-    finite when all examples agree or there are none.
+    Equal examples become one weighted row, so the iterations run over the distinct combinations
+    of features and not over the orders. One late and one punctual order without features are
+    added as a prior, which keeps the fit finite when all examples agree or there are none.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     labelled = examples.selectExpr("double(is_late) AS label", *FEATURES)
     training = labelled.unionByName(prior, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
-        regParam=1 / (PRIOR_VARIANCE * training.count()), standardization=False, tol=1e-4
+        weightCol="count",
+        regParam=1 / (PRIOR_VARIANCE * training.count()),
+        standardization=False,
+        tol=1e-4,
     )
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    return Pipeline(stages=[hasher, regression]).fit(training.groupBy(training.columns).count())
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ alike. So a customer's best ``n`` are among the top ``n`` of those few rankings,
 product they already own. That finds the exact best without scoring the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.operators.grouping import over_all_tasks, summarize
@@ -24,6 +24,7 @@ PRIOR_WEIGHT = 5.0
 
 # Rankings are named by text: a category's id, the products without one, or the whole catalogue.
 _NO_CATEGORY, _CATALOGUE = "none", "all"
+_HABIT, _PLACE = ["customer_id", "ranking"], ["ranking", "position"]
 
 
 def _in_both_rankings(rows: DataFrame) -> DataFrame:
@@ -32,18 +33,35 @@ def _in_both_rankings(rows: DataFrame) -> DataFrame:
 
 def _rankings(owned: DataFrame) -> DataFrame:
     """The products on sale, with their ``position`` by buyers in each ``ranking``."""
-    totals = summarize(owned, ["category"], F.count("*").alias("category_buyers"))
-    popularity = (
-        owned.where("on_sale")
-        .groupBy("product_id", "category")
-        .agg(F.count("*").alias("buyers"))
-        .join(totals, "category")
+    popularity = materialize(
+        owned.groupBy("product_id", "category", "on_sale").agg(F.count("*").alias("buyers"))
     )
-    listed = _in_both_rankings(popularity).withColumn("rarity", -F.col("buyers"))
+    totals = summarize(popularity, ["category"], F.sum("buyers").alias("category_buyers"))
+    offered = popularity.where("on_sale").join(totals, "category")
+    listed = _in_both_rankings(offered).withColumn("rarity", -F.col("buyers"))
     ordered = OrderedGroups.of(listed, "ranking", ["rarity", "product_id"])
     return materialize(ordered.with_running_sum("position", F.lit(1)).rows)
 
 
+def _candidates(habits: DataFrame, rankings: DataFrame, weight: Column, count: int) -> DataFrame:
+    """Per customer, products with their ``weight`` that include the ``count`` best new ones.
+
+    Down to its ``depth``, a ranking holds ``count`` products that are new to the customer. The
+    weight there is thus a floor for their best, and rules out lighter products in all rankings.
+    """
+    reach = habits.withColumn("depth", F.col("count") + count)
+    at_depth = reach.withColumn("position", F.col("depth")).join(rankings, _PLACE, "left")
+    # A customer has one row per category here.
+    floor = F.max(F.coalesce(weight, F.lit(0.0))).over(Window.partitionBy("customer_id"))
+    return (
+        over_all_tasks(at_depth.select(*reach.columns, floor.alias("floor")), *_HABIT)
+        .withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+        .join(rankings, _PLACE)
+        .withColumn("weight", weight)
+        .where("weight >= floor")
+    )
+
+
 def recommend(
     lines: DataFrame, products: DataFrame, count: int, prior_weight: float = PRIOR_WEIGHT
 ) -> DataFrame:
@@ -60,7 +78,7 @@ def recommend(
     owned = materialize(
         lines.select("customer_id", "product_id").distinct().join(catalogue, "product_id")
     )
-    habits = _in_both_rankings(owned).groupBy("customer_id", "ranking").count()
+    habits = _in_both_rankings(owned).groupBy(_HABIT).count()
     in_catalogue = F.col("ranking") == _CATALOGUE
 
     # The catalogue's ranking scores by the prior alone. That is too little for a product of a
@@ -68,10 +86,7 @@ def recommend(
     by_habit = F.when(in_catalogue, 0).otherwise(F.col("count") / F.col("category_buyers"))
     by_prior = prior_weight / max(owned.count(), 1)
     candidates = (
-        over_all_tasks(habits, "customer_id", "ranking")
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("count") + count)))
-        .join(_rankings(owned), ["ranking", "position"])
-        .withColumn("weight", F.col("buyers") * (by_habit + by_prior))
+        _candidates(habits, _rankings(owned), F.col("buyers") * (by_habit + by_prior), count)
         .join(owned, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")
         .agg(F.max("weight").alias("weight"))

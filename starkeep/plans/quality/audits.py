@@ -38,10 +38,10 @@ from starkeep.operators.grouping import summarize
 from starkeep.operators.history import CHANGE_KEY, RUN, rejected_changes
 from starkeep.operators.ordered import OrderedGroups
 from starkeep.operators.sets import labelled_union
+from starkeep.plans.changes.log import source_version
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.dimensions.customer import office_links
 from starkeep.plans.dimensions.extracts import change_extract, differences_from, snapshot_extract
-from starkeep.plans.dimensions.loads import source_version
 from starkeep.plans.dimensions.product import linked_descriptions
 from starkeep.sources.readers import Source
 from starkeep.sources.scratch import materialize

@@ -9,7 +9,8 @@ from starkeep.functions.labels import labels_where
 from starkeep.functions.money import allocate, line_total, line_total_due
 from starkeep.model.dimension import SURROGATE_KEY
 from starkeep.model.sales import FACTS, ORDER_FAULTS
-from starkeep.model.source import ADDRESSES, ORDER_LINES
+from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
+from starkeep.model.table import Table
 from starkeep.operators.conform import cut_text
 from starkeep.operators.grouping import summarize
 from starkeep.operators.timeline import Timeline
@@ -46,6 +47,10 @@ def _header_faults() -> dict[str, Column]:
     }
 
 
+def _lacks_value(table: Table) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in table.required))
+
+
 @dataclass(frozen=True)
 class KeyedOrders:
     """Orders with the surrogate keys of their order date, null where no version covers it.
@@ -80,11 +85,13 @@ class KeyedOrders:
         per_order = self.lines.groupBy(ORDER_ID).agg(
             F.count("*").alias("line_count"),
             F.count_if(F.isnull("product_sk")).alias("uncovered"),
+            F.bool_or(_lacks_value(ORDER_LINES)).alias("incomplete"),
         )
         reasons = {
             "no_lines": F.isnull("line_count"),
             **_header_faults(),
             NO_PRODUCT_VERSION: F.col("uncovered") > 0,
+            "missing_value": _lacks_value(ORDER_HEADERS) | F.col("incomplete"),
         }
         uncovered = F.when(F.col("reason") == NO_PRODUCT_VERSION, F.col("uncovered"))
         return (
@@ -98,7 +105,8 @@ class KeyedOrders:
         """The fact rows of the sound orders, with tax and freight spread over their lines.
 
         An order loads whole or not at all: one that is partly in the facts would count as
-        loaded and never be completed. Pass stored ``faults`` to save finding them again.
+        loaded and never be completed. A load passes its stored ``faults``. Without them, required
+        values are taken on trust, so that a report reads only the columns that it shows.
         """
         if faults is None:
             faults = self.lines.where(F.isnull("product_sk"))

@@ -7,15 +7,18 @@ newer values would be filed under an older version's date, so loads should run o
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.errors import SourceUnsettledError
 from starkeep.model import source as tables
 from starkeep.model.table import COUNT, ID, TEXT, Field, Table
-from starkeep.operators.changes import changes_between, current_version
+from starkeep.operators.changes import changes_between
+from starkeep.operators.edits import delete_where
+from starkeep.plans.changes.log import source_version
 from starkeep.session import side_by_side
 from starkeep.sources.readers import ParquetSource, Source
-from starkeep.sources.scratch import small_frame
+from starkeep.sources.scratch import materialize, small_frame, temporary_steps
 from starkeep.sources.sinks import Publication
 
 MANIFEST = Table(
@@ -23,6 +26,9 @@ MANIFEST = Table(
     (Field("table_name", TEXT), Field("row_count", COUNT), Field("change_version", ID)),
 )
 
+# Up to this many changed rows of a table are fetched by id, which a database does by index.
+MAX_REREAD_IDS = 1000
+
 # Each tracked table with the names under which the change log reports its changes.
 _LOGGED_AS = {
     tables.CUSTOMER_PROFILES: {"customer"},
@@ -48,18 +54,43 @@ def _copy(source: Source, draft: ParquetSource, wanted: Iterable[Table]) -> dict
     return dict(side_by_side(source.spark, *(partial(copy, table) for table in present)))
 
 
-def _changed_since(source: Source, version: int) -> dict[str, int]:
-    """The newest version of every table that has changed after ``version``."""
-    newer = changes_between(source.read(tables.CHANGE_LOG), version)
-    return dict(newer.groupBy("source_table").agg(F.max("change_version")).collect())
+def _refreshed(copy: DataFrame, table: Table, source: Source, changes: DataFrame) -> DataFrame:
+    """A table's copy with the changed rows read again, or the whole table if they are many."""
+    key = table.columns[0]
+    own = changes.where(F.col("source_table").isin(*_LOGGED_AS[table]))
+    ids = [row[key] for row in own.select(key).distinct().take(MAX_REREAD_IDS + 1)]
+    if len(ids) > MAX_REREAD_IDS or None in ids:
+        return materialize(source.read(table))
+    changed = F.col(key).isin(ids)
+    return delete_where(copy, changed).union(materialize(source.read(table).where(changed)))
 
 
-def snapshot_source(source: Source, folder: str, attempts: int = 5) -> ParquetSource:
+def _catch_up(
+    source: Source, draft: ParquetSource, version: int, attempts: int
+) -> tuple[int, dict[Table, DataFrame]]:
+    """Follow the log from ``version`` until it rests; return where, and the tables that moved."""
+    moved: dict[Table, DataFrame] = {}
+    for _ in range(attempts):
+        changes = changes_between(source.read(tables.CHANGE_LOG), version)
+        newest = dict(changes.groupBy("source_table").agg(F.max("change_version")).collect())
+        if not newest:
+            return version, moved
+        version = max(newest.values())
+        for table, names in _LOGGED_AS.items():
+            if names & newest.keys() and draft.has(table):
+                copy = moved.get(table, draft.read(table))
+                moved[table] = _refreshed(copy, table, source, changes)
+    raise SourceUnsettledError(f"the source was still changing after {attempts} attempts")
+
+
+@temporary_steps()
+def snapshot_source(source: Source, folder: str, attempts: int = 20) -> ParquetSource:
     """Publish a consistent copy of all source tables, with a manifest, and return it.
 
     Parallel readers cannot share a database transaction, so the change log vouches for the copy
-    instead: a table without a logged change since its copy began is still as it was copied. The
-    others are copied again, until no table has moved.
+    instead: a row without a logged change since the copy began is still as it was copied. The
+    other rows are read again, which is quick, until a moment passes without any change. A source
+    that never has such a moment must be read from a paused replica.
 
     Orders are not tracked. Their headers are copied first and their lines next, so a shipped
     order has all its lines and is no newer than the customers and products.
@@ -67,22 +98,14 @@ def snapshot_source(source: Source, folder: str, attempts: int = 5) -> ParquetSo
     publication = Publication(source.spark, folder)
     draft = publication.draft()
     sizes = _copy(source, draft, [tables.ORDER_HEADERS])
-    version = current_version(source.read(tables.CHANGE_LOG))
-
-    stale = [tables.ORDER_LINES, *_LOGGED_AS]
-    for _ in range(attempts):
-        sizes |= _copy(source, draft, stale)
-        changed = _changed_since(source, version)
-        version = max(changed.values(), default=version)
-        stale = [table for table, names in _LOGGED_AS.items() if names & changed.keys()]
-        if not stale:
-            break
-    else:
-        raise SourceUnsettledError(f"the source was still changing after {attempts} attempts")
-
-    log = source.read(tables.CHANGE_LOG).where(F.col("change_version") <= version)
-    bounded = source.replacing({tables.CHANGE_LOG: log})
-    sizes |= _copy(bounded, draft, [tables.CHANGE_LOG, tables.CHANGE_RETENTION])
+    start = source_version(source)
+    sizes |= _copy(source, draft, [tables.ORDER_LINES, *_LOGGED_AS])
+    version, moved = _catch_up(source, draft, start, attempts)
+
+    # These rows come from the files that they are about to replace.
+    final = {table: materialize(rows) for table, rows in moved.items()}
+    final[tables.CHANGE_LOG] = source.read(tables.CHANGE_LOG).where(f"change_version <= {version}")
+    sizes |= _copy(source.replacing(final), draft, [*final, tables.CHANGE_RETENTION])
 
     entries = [(name, rows, version) for name, rows in sorted(sizes.items())]
     manifest = small_frame(source.spark, entries, MANIFEST.schema)

@@ -7,6 +7,9 @@ import pytest
 
 from starkeep import errors
 from starkeep.model import source as tables
+from starkeep.model.dimension import Dimension, Rule
+from starkeep.operators.changes import depends_on
+from starkeep.operators.sets import restricted
 from starkeep.plans.changes.log import trim_log
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.dimensions.backlog import merge_backlog
@@ -147,6 +150,29 @@ def test_versions_are_dated_by_the_warehouse_zone(spark, shop, seeded):
     assert values(staged.rows, "ct_last_mod_time") == [(datetime(2024, 7, 1, 7),)]
 
 
+def test_a_further_dimension_needs_only_its_declaration(shop, warehouse):
+    model = Dimension(
+        name="model",
+        own_table=tables.MODELS,
+        fields=tables.MODELS.fields,
+        rules={"model_name": Rule.ORIGINAL},
+        entity=lambda source, keys=None: restricted(source.read(tables.MODELS), keys),
+        dependencies=lambda source: depends_on(
+            source.read(tables.DESCRIPTION_LINKS),
+            "product_model_id",
+            ("description", ["product_description_id"]),
+        ),
+        related_tables=("description",),
+        lineage={"dim_model": {"model": ["model_name"]}},
+    )
+    initial_load(model, shop.source(), warehouse, "first")
+    shop.update(tables.MODELS, {"product_model_id": 2}, model_name="Short Rake")
+    shop.update(tables.DESCRIPTIONS, {"product_description_id": 1}, description_text="new")
+    incremental_load(model, shop.source(), warehouse, "next")
+    names = presented(model, warehouse.history(model)).groupBy("model_name").count()
+    assert values(names) == [("Long Rake", 2), ("Plain Apron", 2), ("Sundries", 1)]
+
+
 @pytest.mark.parametrize("runs_per_pass", [2, 32])
 def test_backlog_is_merged_in_run_order_and_only_once(spark, warehouse, tmp_path, runs_per_pass):
     def deliver(name, *rows):

@@ -41,6 +41,7 @@ def add_faulty_orders(shop):
     shop.add_order(6, 1, [LINE], subtotal=Decimal(0), ship_to_address_id=None)
     shop.add_order(7, 1, [LINE, (99, 1, "1", "0")])
     shop.add_order(8, 1, [LINE], order_date=datetime(1899, 1, 1))
+    shop.add_order(9, 1, [LINE], tax_amt=None)
 
 
 def test_faulty_orders_are_set_aside_whole_and_tried_again(shop, loaded):
@@ -54,6 +55,7 @@ def test_faulty_orders_are_set_aside_whole_and_tried_again(shop, loaded):
         (7, "no_product_version", 1),
         (8, "no_customer_version", 1),
         (8, "no_product_version", 1),
+        (9, "missing_value", 1),
     ]
 
     shop.update(tables.ORDER_LINES, {"product_id": 99}, product_id=12)
@@ -70,8 +72,9 @@ def test_quarantine_keeps_the_orders_whole(shop, original, tmp_path):
     add_faulty_orders(shop)
     lookups = KeyLookups.of(original.history(CUSTOMER), original.history(PRODUCT))
     kept = quarantine_orders(shop.source(), lookups, str(tmp_path))
-    assert values(kept.read(tables.ORDER_HEADERS), "sales_order_id") == [(5,), (6,), (7,), (8,)]
-    assert values(kept.read(tables.ORDER_LINES), "sales_order_id") == [(6,), (7,), (7,), (8,)]
+    expected = {tables.ORDER_HEADERS: [5, 6, 7, 8, 9], tables.ORDER_LINES: [6, 7, 7, 8, 9]}
+    for table, order_ids in expected.items():
+        assert values(kept.read(table), "sales_order_id") == [(id_,) for id_ in order_ids]
 
 
 def test_sync_that_stops_before_logging_the_facts_goes_on_from_there(

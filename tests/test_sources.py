@@ -143,7 +143,7 @@ def test_a_job_removes_its_own_steps_and_no_others(spark):
 
 
 class BusySource(Source):
-    """A live shop in which a customer changes just after each of the first reads of customers."""
+    """A live shop whose customers change just after each of the first times that they are read."""
 
     def __init__(self, shop, changes: int):
         super().__init__(shop.spark)
@@ -158,10 +158,13 @@ class BusySource(Source):
         rows = table_of(self.spark, table, self.shop.rows[table])
         if table is tables.CUSTOMERS and self.reads.count(name) <= self.changes:
             self.shop.update(table, {"customer_id": 1}, phone=f"after {len(self.reads)} reads")
+            self.shop.delete(table, customer_id=1 + self.reads.count(name))
         return rows
 
 
-def test_snapshot_copies_again_what_changed_under_it(shop, tmp_path):
+@pytest.mark.parametrize("max_ids", [0, 1000], ids=["whole table", "by id"])
+def test_snapshot_reads_again_what_changed_under_it(shop, tmp_path, monkeypatch, max_ids):
+    monkeypatch.setattr("starkeep.plans.sync.snapshot.MAX_REREAD_IDS", max_ids)
     live = BusySource(shop, changes=2)
     snapshot = snapshot_source(live, str(tmp_path))
     for table in shop.rows:
