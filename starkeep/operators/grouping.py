@@ -6,7 +6,7 @@ lie, and adaptive execution splits the hot key when the result is joined back.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows of a few numbers each; this many take some tens of megabytes as a hash table.
@@ -20,10 +20,7 @@ def summarize(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     plain ``groupBy`` would hand its partitioning on to the join and so prevent the split.
     Grouping by a redundant hash as well gives the small result a shuffle of its own.
     """
-    spread = F.hash(*keys).alias("_spread")
-    if not aggregates:
-        return frame.select(*keys, spread).distinct().drop("_spread")
-    return frame.groupBy(*keys, spread).agg(*aggregates).drop("_spread")
+    return frame.groupBy(*keys, F.hash(*keys).alias("_spread")).agg(*aggregates).drop("_spread")
 
 
 def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,6 +29,11 @@ def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread.dropDuplicates([*keys, "_spread"]).drop("_spread")
 
 
+def distinct_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key once, and no other column; joinable like ``summarize``."""
+    return drop_copies(frame.select(*keys), keys)
+
+
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that sorts last by ``order`` for each key, nulls and all."""
     values = [name for name in frame.columns if name not in keys]
@@ -45,14 +47,18 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     Adaptive execution cannot split the optional side of an outer join, but it can split either
     side of an inner one. So the parents without children are found separately.
     """
-    childless = parents.join(summarize(children, keys), list(keys), "left_anti")
+    childless = parents.join(distinct_keys(children, keys), list(keys), "left_anti")
     return parents.join(children, list(keys)).unionByName(childless, allowMissingColumns=True)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session's shuffles are sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def over_all_tasks(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, which adaptive execution would pack too tight."""
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(shuffle_tasks(frame.sparkSession), *keys)
 
 
 def broadcast_if_small(frame: DataFrame, row_count: int) -> DataFrame:

@@ -20,7 +20,7 @@ from starkeep.model.dimension import (
     Dimension,
 )
 from starkeep.operators.conform import cut_text
-from starkeep.operators.grouping import latest_per_key, summarize
+from starkeep.operators.grouping import distinct_keys, latest_per_key, summarize
 from starkeep.operators.numbering import Numbered, assign_keys
 from starkeep.operators.ordered import OrderedGroups
 
@@ -60,7 +60,7 @@ def rejected_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
 
 def accepted_changes(changes: DataFrame, rejected: DataFrame) -> DataFrame:
     """The changes that are left: at most one per run and entity."""
-    return changes.join(summarize(rejected, CHANGE_KEY), CHANGE_KEY, "left_anti")
+    return changes.join(distinct_keys(rejected, CHANGE_KEY), CHANGE_KEY, "left_anti")
 
 
 def _closing() -> Column:

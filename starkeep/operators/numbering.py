@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkeep.operators.grouping import broadcast_if_small
+from starkeep.operators.grouping import broadcast_if_small, shuffle_tasks
 from starkeep.sources.scratch import small_frame
 
-BUCKETS = 2048
+# Several buckets per task even out the chance in which task a bucket lands.
+BUCKETS_PER_TASK = 4
 
 
 class Numbered(NamedTuple):
@@ -20,6 +21,11 @@ class Numbered(NamedTuple):
     last_key: int
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """How many buckets, and so collected sizes, ``assign_keys`` uses for each batch."""
+    return BUCKETS_PER_TASK * shuffle_tasks(spark)
+
+
 def assign_keys(
     rows: DataFrame,
     column: str,
@@ -30,15 +36,17 @@ def assign_keys(
     """Number the rows ``after + 1``, ``after + 2``, ... in a new column.
 
     Rows are hashed into buckets and numbered within each; a bucket starts where the ones before
-    it end. Only the bucket sizes are collected. A row's key depends on the data alone, never on
-    partitioning, so a task that is run again hands out the same keys.
+    it end. Only the bucket sizes are collected. A row's key does not depend on where or in what
+    order the rows lie, so a task that is run again hands out the same keys. The rows are read
+    twice and must not change in between.
 
     Args:
         identity: Columns that tell the rows of one batch apart.
         batch: Columns with few values; a later batch gets greater keys than all earlier ones.
     """
     groups = [*batch, "_bucket"]
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(BUCKETS)))
+    bucket = F.pmod(F.xxhash64(*identity), F.lit(bucket_count(rows.sparkSession)))
+    bucketed = rows.withColumn("_bucket", bucket)
     sizes = bucketed.groupBy(groups).agg(F.count("*").alias("_offset"))
 
     offsets, last_key = [], after

@@ -13,12 +13,14 @@ from starkeep.model.dimension import Dimension
 from starkeep.model.table import TEXT, Field, Table
 from starkeep.operators.conform import conform
 from starkeep.operators.history import RUN, accepted_changes, merge_changes, rejected_changes
+from starkeep.operators.numbering import bucket_count
 from starkeep.sources.sinks import FolderTarget
 from starkeep.sources.staging import read_staged
 from starkeep.warehouse import Run, RunKind, Warehouse
 
-# Runs merged in one pass over the history. A longer backlog takes several passes.
-RUNS_PER_PASS = 32
+# Giving out keys collects one number per run and bucket. A backlog that would need more than
+# this many is merged in several passes.
+MAX_BUCKETS_PER_PASS = 200_000
 
 
 def _run_id(version: int) -> str:
@@ -26,7 +28,7 @@ def _run_id(version: int) -> str:
 
 
 def merge_backlog(
-    dimension: Dimension, path: str, warehouse: Warehouse, runs_per_pass: int = RUNS_PER_PASS
+    dimension: Dimension, path: str, warehouse: Warehouse, runs_per_pass: int | None = None
 ) -> list[Run]:
     """Apply the runs staged below ``path`` in the order of their versions, and log each.
 
@@ -40,10 +42,11 @@ def merge_backlog(
     if waiting and logged and waiting[0] < max(logged):
         raise OutOfOrderError(f"run {waiting[0]} is older than the history, at {max(logged)}")
 
+    runs_per_pass = runs_per_pass or max(MAX_BUCKETS_PER_PASS // bucket_count(warehouse.spark), 1)
     runs = []
     for start in range(0, len(waiting), runs_per_pass):
         versions = waiting[start : start + runs_per_pass]
-        changes = staged.where(F.col(RUN).isin(versions)).distinct()
+        changes = staged.where(F.col(RUN).between(versions[0], versions[-1])).distinct()
         runs += _merge_runs(dimension, changes, warehouse, versions, times)
     return runs
 

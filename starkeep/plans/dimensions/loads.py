@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.errors import StarkeepError
 from starkeep.model.dimension import SURROGATE_KEY, Dimension
 from starkeep.operators.conform import as_declared
 from starkeep.operators.history import accepted_changes, merge_changes, rejected_changes
@@ -43,6 +44,10 @@ class DimensionLoad:
     version: int
     now: datetime
 
+    def __post_init__(self) -> None:
+        if self.warehouse.log.find(self.dimension.job, self.run_id):
+            raise StarkeepError(f"run {self.run_id} is logged; its files must not be written again")
+
     def stage(self, extract: DataFrame, step: str = "extract") -> Staged:
         """Write an extract to the staging area and read it back; each ``step`` has its folder."""
         table = self.dimension.extract_table.renamed(f"{self.dimension.name}_{step}")

@@ -9,7 +9,7 @@ from starkeep.functions.clock import add_days, instant
 from starkeep.model.source import OPEN_STATUSES, ORDER_HEADERS, ORDER_LINES, OrderStatus
 from starkeep.model.table import MONEY, Table
 from starkeep.operators.edits import update_where
-from starkeep.operators.grouping import summarize
+from starkeep.operators.grouping import distinct_keys
 from starkeep.plans.sales.orders import ORDER_ID, has_status, order_totals
 from starkeep.sources.readers import Source
 
@@ -45,7 +45,7 @@ def cancel_orders(source: Source, which: Column) -> dict[Table, DataFrame]:
     """Cancel the chosen orders and delete their lines."""
     headers = source.read(ORDER_HEADERS)
     cancelled = {"order_status": F.lit(OrderStatus.CANCELLED.value)}
-    chosen_ids = summarize(headers.where(which), [ORDER_ID])
+    chosen_ids = distinct_keys(headers.where(which), [ORDER_ID])
     return {
         ORDER_HEADERS: update_where(headers.dropDuplicates([ORDER_ID]), which, cancelled),
         ORDER_LINES: source.read(ORDER_LINES).join(chosen_ids, ORDER_ID, "left_anti"),

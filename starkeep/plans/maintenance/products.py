@@ -9,7 +9,7 @@ from starkeep.functions.money import scale_money
 from starkeep.model.source import CATEGORIES, PRODUCTS
 from starkeep.model.table import Table
 from starkeep.operators.edits import remap_keys, update_where, with_generated_ids
-from starkeep.operators.grouping import summarize
+from starkeep.operators.grouping import distinct_keys, summarize
 from starkeep.operators.numbering import greatest_id
 from starkeep.sources.readers import Source
 
@@ -19,7 +19,7 @@ CATEGORY_ID = "product_category_id"
 def underpriced_models(products: DataFrame, markup: Decimal) -> DataFrame:
     """The ids of the models with a product on sale for less than ``markup`` times its cost."""
     cheap = F.isnull("sell_end_date") & (F.col("list_price") < F.col("standard_cost") * markup)
-    return summarize(products.where(cheap & F.isnotnull("product_model_id")), ["product_model_id"])
+    return distinct_keys(products.where(cheap), ["product_model_id"]).dropna()
 
 
 def reprice_models(products: DataFrame, model_ids: DataFrame, factor: Decimal) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.clock import add_days
 from starkeep.functions.money import ratio
 from starkeep.model.dimension import EFFECTIVE, EXPIRATION, SURROGATE_KEY, VERSION_ORDER
-from starkeep.operators.grouping import summarize
+from starkeep.operators.grouping import distinct_keys, summarize
 from starkeep.operators.ordered import OrderedGroups
 from starkeep.operators.pairs import frequent_pairs
 from starkeep.plans.dimensions.product import CATEGORY_COLUMNS, with_categories
@@ -110,7 +110,7 @@ def price_change_impact(source: Source, history: DataFrame, days: int) -> DataFr
     ).withColumns({"is_sale": F.lit(False), "units": F.lit(0)})
     sales = (
         shipped_lines(source, "order_date")
-        .join(summarize(changes, ["product_id"]), "product_id", "left_semi")
+        .join(distinct_keys(changes, ["product_id"]), "product_id", "left_semi")
         .groupBy("product_id", F.col("order_date").alias("time"))
         .agg(F.lit(True).alias("is_sale"), F.sum("order_qty").alias("units"))
     )

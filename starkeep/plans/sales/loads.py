@@ -15,7 +15,7 @@ from starkeep.model.sales import (
 )
 from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
 from starkeep.operators.conform import as_declared
-from starkeep.operators.grouping import summarize
+from starkeep.operators.grouping import distinct_keys
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
 from starkeep.plans.sales.orders import (
@@ -57,7 +57,7 @@ def _append_orders(
         history = warehouse.history(dimension)
         if order_count * SMALL_RUN_RATIO > warehouse.log.last(dimension.job).table_rows:
             return history
-        return history.join(summarize(rows, [dimension.key]), dimension.key, "left_semi")
+        return history.join(distinct_keys(rows, [dimension.key]), dimension.key, "left_semi")
 
     headers, lines = stage_orders(orders, source, warehouse.staging, run_id)
     lookups = KeyLookups.of(history_for(headers.rows, CUSTOMER), history_for(lines.rows, PRODUCT))
@@ -115,7 +115,7 @@ def adopt_facts(facts: DataFrame, warehouse: Warehouse, run_id: str = "adopted")
 def quarantine_orders(source: Source, lookups: KeyLookups, folder: str) -> ParquetSource:
     """Publish the shipped orders that cannot be loaded, whole, together with their reasons."""
     faults = materialize(KeyedOrders.from_source(source, lookups).faults())
-    faulty = summarize(faults, [ORDER_ID])
+    faulty = distinct_keys(faults, [ORDER_ID])
     return Publication(source.spark, folder).publish(
         {
             ORDER_FAULTS: faults,

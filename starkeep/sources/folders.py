@@ -43,6 +43,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """How many Parquet files lie directly in the folder."""
+        return len(self._system.globStatus((self / "*.parquet")._location) or ())
+
     def write_note(self, name: str, text: str = "") -> None:
         """Put a small text file into the folder, which is created if need be."""
         stream = self._system.create((self / name)._location)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starkeep.functions.changes import opens_version
 from starkeep.model.dimension import CURRENT, SURROGATE_KEY, Dimension
 from starkeep.model.table import ID, Field, Table
-from starkeep.operators.grouping import summarize
+from starkeep.operators.grouping import distinct_keys, summarize
 from starkeep.operators.history import (
     CHANGE_KEY,
     RUN,
@@ -69,7 +69,7 @@ def _revised_versions(screened: DataFrame, original: DataFrame, dimension: Dimen
     """The history rows that the batch may have added, closed, reopened or taken back."""
     key, columns = dimension.key, dimension.history_table.columns
     accepted = screened.where("reason IS NULL")
-    mentioned = summarize(screened.withColumn(key, F.col("ct_key")), [key, "earliest_run"])
+    mentioned = distinct_keys(screened.withColumn(key, F.col("ct_key")), [key, "earliest_run"])
     closings = first_closings(accepted, key)
     inherited = original.where(CURRENT).join(mentioned, key).join(closings, key, "left")
     chain = open_versions(chain_runs(accepted), dimension).select(inherited.columns)
@@ -121,7 +121,10 @@ def load_extract_batch(
 def stream_history(
     dimension: Dimension, changes: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain a history from a stream of staged change rows."""
+    """Maintain a history from a stream of staged change rows.
+
+    If another kind of load changes the history, a new journal begins from what that load left.
+    """
 
     def load(batch: DataFrame, number: int) -> None:
         load_extract_batch(dimension, batch, warehouse, batch_run_id(batch, number))

@@ -103,7 +103,7 @@ class RunLog:
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
-        self._known: dict[str, tuple[list[str], list[Run]]] = {}
+        self._known: dict[str, tuple[int, list[Run]]] = {}
 
     def frame(self, *jobs: str) -> DataFrame:
         """The entries of the given jobs, or of all."""
@@ -117,9 +117,9 @@ class RunLog:
         return self.frame().orderBy("job_name", "run_number")
 
     def runs(self, job: str) -> list[Run]:
-        """A job's entries, oldest first. They are read again only if its files have changed."""
-        files = (self.folder / job).names()
-        known_files, runs = self._known.get(job, ([], []))
+        """A job's entries, oldest first. They are read again only if files have been added."""
+        files = (self.folder / job).file_count()
+        known_files, runs = self._known.get(job, (0, []))
         if files != known_files:
             entries = (Run(**row) for row in self.frame(job).toArrow().to_pylist())
             runs = sorted(entries, key=lambda run: run.run_number)
@@ -160,4 +160,4 @@ class RunLog:
             raise StarkeepError(f"another run of {job} was logged while this one was working")
         entries = small_frame(self.spark, [astuple(run) for run in runs], RUN_LOG.schema)
         entries.coalesce(1).write.parquet((self.folder / job).path, mode="append")
-        self._known[job] = ((self.folder / job).names(), [*earlier, *runs])
+        self._known[job] = ((self.folder / job).file_count(), [*earlier, *runs])

@@ -103,6 +103,8 @@ def test_stopped_run_is_invisible_and_its_restart_takes_in_newer_changes(spark,
     assert values(first, "phone", "row_current_flag") == [(None, False), ("late", True)]
     assert (run.table_rows, run.last_key) == (6, 6)
     assert reopened.staging.pending() == []
+    with pytest.raises(errors.StarkeepError, match="is logged"):
+        stage_changes(CUSTOMER, shop.source(), reopened, "next")
 
 
 def test_a_run_writes_only_the_versions_it_touches_until_they_are_consolidated(spark, shop, seeded):
