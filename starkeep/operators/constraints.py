@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starkeep.functions.labels import labels_where
 from starkeep.model.table import Table
 from starkeep.operators.conform import overlong
-from starkeep.operators.grouping import summarize
 
 # (column name, rule name) -> the condition under which a row breaks the rule.
 Rules = Mapping[tuple[str, str], Column]
@@ -41,16 +40,15 @@ def violations(frame: DataFrame, rules: Rules) -> DataFrame:
 def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys with several rows, with their ``row_count`` and ``distinct_rows``.
 
-    One distinct row means a redelivery, more mean a conflict. Keys are counted first, so that
-    whole rows are compared only for the few keys that repeat.
+    One distinct row means a redelivery, more mean a conflict.
     """
-    counts = summarize(frame, keys, F.count("*").alias("_rows"))
     return (
-        frame.join(counts.where("_rows > 1"), list(keys), "left_semi")
+        frame.dropna(subset=list(keys))
         .groupBy(frame.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where("row_count > 1")
     )
 
 

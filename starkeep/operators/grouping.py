@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
+def _spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return frame.withColumn("_spread", F.hash(*keys))
+
+
 def summarize(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, fit to be joined to a table that is skewed on that key.
 
@@ -20,13 +24,12 @@ def summarize(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     plain ``groupBy`` would hand its partitioning on to the join and so prevent the split.
     Grouping by a redundant hash as well gives the small result a shuffle of its own.
     """
-    return frame.groupBy(*keys, F.hash(*keys).alias("_spread")).agg(*aggregates).drop("_spread")
+    return _spread(frame, keys).groupBy(*keys, "_spread").agg(*aggregates).drop("_spread")
 
 
 def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key where rows with equal keys are copies; joinable like ``summarize``."""
-    spread = frame.withColumn("_spread", F.hash(*keys))
-    return spread.dropDuplicates([*keys, "_spread"]).drop("_spread")
+    return _spread(frame, keys).dropDuplicates([*keys, "_spread"]).drop("_spread")
 
 
 def distinct_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,6 +37,12 @@ def distinct_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return drop_copies(frame.select(*keys), keys)
 
 
+def without_keys(frame: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``; joinable like ``summarize``."""
+    excluded = _spread(unwanted.select(*keys).distinct(), keys)
+    return _spread(frame, keys).join(excluded, [*keys, "_spread"], "left_anti").drop("_spread")
+
+
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that sorts last by ``order`` for each key, nulls and all."""
     values = [name for name in frame.columns if name not in keys]

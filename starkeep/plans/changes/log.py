@@ -54,7 +54,7 @@ def require_changes_since(dimension: Dimension, source: Source, since: int) -> N
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
-    """The log without its redelivered rows. Works on a stream as well."""
+    """The log without its redelivered rows."""
     return log.dropDuplicates(list(CHANGE_IDENTITY))
 
 

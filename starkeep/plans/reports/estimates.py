@@ -80,19 +80,18 @@ def shipping_delays(source: Source) -> DataFrame:
 def heavy_products(lines: DataFrame, share: float) -> DataFrame:
     """All products on at least ``share`` of the lines, and none on less than half of that.
 
-    Each task keeps a frequent-items sketch, so no count per product is shuffled, and the sketches
-    are merged in two steps. One that tracks ``k`` items is off by less than ``3 / k`` of the
-    lines, which is here a quarter of ``share``; the cut-off lies that far from both limits.
+    Each task keeps a frequent-items sketch, so no count per product is shuffled. The sketches are
+    merged in groups, whose estimates add up. One that tracks ``k`` items is off by less than
+    ``3 / k`` of its lines, here a quarter of ``share``; the cut-off lies that far from both limits.
     """
     total, tracked = lines.count(), ceil(12 / share)
-    if not total:
-        return lines.selectExpr("product_id", "0L AS estimated_lines", "0L AS total_lines")
     return (
         lines.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"))
-        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {tracked}) AS top"))
-        .select(F.inline("top").alias("product_id", "estimated_lines"))
+        .agg(F.expr(f"approx_top_k(product_id, {tracked}, {tracked}) AS top"))
+        .select(F.inline("top").alias("product_id", "lines"))
+        .groupBy("product_id")
+        .agg(F.sum("lines").alias("estimated_lines"))
         .where(F.col("estimated_lines") >= 0.75 * share * total)
         .withColumn("total_lines", F.lit(total).cast(COUNT))
     )

@@ -12,7 +12,7 @@ from starkeep.model.sales import FACTS, ORDER_FAULTS
 from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
 from starkeep.model.table import Table
 from starkeep.operators.conform import cut_text
-from starkeep.operators.grouping import distinct_keys
+from starkeep.operators.grouping import without_keys
 from starkeep.operators.timeline import Timeline
 from starkeep.plans.sales.orders import ORDER_ID, dated_lines, shipped_orders, with_shipping_address
 from starkeep.session import side_by_side
@@ -123,6 +123,6 @@ class KeyedOrders:
             "line_total": line_total(*pricing),
             "line_total_due": line_total_due(*pricing, *shares),
         }
-        sound = self.lines.join(distinct_keys(faults, [ORDER_ID]), ORDER_ID, "left_anti")
-        rows = sound.join(headers, ORDER_ID).withColumns(shares).withColumns(totals)
+        sound = without_keys(headers, faults, [ORDER_ID])
+        rows = self.lines.join(sound, ORDER_ID).withColumns(shares).withColumns(totals)
         return rows.select(FACTS.columns)

@@ -21,8 +21,8 @@ from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
 from starkeep.plans.sales.orders import (
     ORDER_ID,
     dated_lines,
+    listed_orders,
     pending_order_ids,
-    shipped,
     with_shipping_address,
 )
 from starkeep.sources.readers import ParquetSource, Source
@@ -91,7 +91,7 @@ def load_sales(
 
     rows = faults = 0
     if order_count := work_list.rows.count():
-        orders = shipped(headers.join(work_list.rows, ORDER_ID, "left_semi"))
+        orders = listed_orders(headers, work_list.rows)
         rows, faults = _append_orders(orders, order_count, source, warehouse, run_id)
     run = last.followed_by(
         run_id, kind, now, rows_added=rows, rows_set_aside=faults, wrote_table=rows > 0
@@ -119,7 +119,7 @@ def quarantine_orders(source: Source, lookups: KeyLookups, folder: str) -> Parqu
     return Publication(source.spark, folder).publish(
         {
             ORDER_FAULTS: faults,
-            ORDER_HEADERS: shipped(source.read(ORDER_HEADERS).join(faulty, ORDER_ID, "left_semi")),
+            ORDER_HEADERS: listed_orders(source.read(ORDER_HEADERS), faulty),
             ORDER_LINES: source.read(ORDER_LINES).join(faulty, ORDER_ID, "left_semi"),
         }
     )

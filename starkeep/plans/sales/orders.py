@@ -16,14 +16,15 @@ def has_status(*statuses: OrderStatus) -> Column:
     return F.col("order_status").isin(*(status.value for status in statuses))
 
 
-def shipped(headers: DataFrame) -> DataFrame:
-    """The shipped orders among ``headers``, once each."""
+def shipped_orders(source: Source) -> DataFrame:
+    """The source's shipped orders, once each."""
+    headers = source.read(ORDER_HEADERS)
     return drop_copies(headers.where(has_status(OrderStatus.SHIPPED)), [ORDER_ID])
 
 
-def shipped_orders(source: Source) -> DataFrame:
-    """The source's shipped orders, once each."""
-    return shipped(source.read(ORDER_HEADERS))
+def listed_orders(headers: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The headers of the given orders, once each."""
+    return headers.dropDuplicates([ORDER_ID]).join(order_ids, ORDER_ID, "left_semi")
 
 
 def shipped_lines(source: Source, *header_columns: str) -> DataFrame:

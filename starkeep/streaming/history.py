@@ -48,14 +48,14 @@ def _screen(
     """
     mentioned = summarize(arrived, ["ct_key"], F.min(RUN).alias("earliest_run"))
     rows = (
-        journal.join(mentioned, "ct_key")
-        .groupBy(*dimension.extract_table.columns, "earliest_run")
+        journal.groupBy(dimension.extract_table.columns)
         .agg(F.min(SURROGATE_KEY).alias(SURROGATE_KEY))
+        .join(mentioned, "ct_key", "left_semi")
         .withColumn("is_new", F.col(SURROGATE_KEY) > last_key)
     )
     counts = summarize(
         rows, CHANGE_KEY, F.expr("count(*) AS now"), F.expr("count_if(NOT is_new) AS before")
-    )
+    ).join(mentioned, "ct_key")
     fault = row_fault(dimension)
     return rows.join(counts, CHANGE_KEY).withColumns(
         {

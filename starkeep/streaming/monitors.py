@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.clock import day_of, hour_of
-from starkeep.model.source import CHANGED_ROW, ORDER_HEADERS, OrderStatus
+from starkeep.model.source import CHANGE_IDENTITY, CHANGED_ROW, ORDER_HEADERS, OrderStatus
 from starkeep.model.table import MONEY_SUM, Table
 from starkeep.operators.changes import changes_between, fold_changes
 from starkeep.operators.grouping import latest_per_key
 from starkeep.operators.timeline import Timeline
-from starkeep.plans.changes.log import distinct_changes
 from starkeep.plans.sales.orders import ORDER_ID, has_status
+from starkeep.session import changed_settings
 from starkeep.sources.staging import StagingArea
 from starkeep.streaming import runner
 
@@ -26,6 +26,22 @@ _NEW_ORDERS = Table(
 )
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    A stream's ``dropDuplicates`` would send all copies of a row to one task. An aggregation
+    combines them where they lie, and a row is new as long as it has only one arrival time.
+    """
+    is_new = F.min("_arrived") == F.max("_arrived")
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(is_new.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class Monitor(ABC):
     """A stored result together with the progress of the stream that keeps it current."""
 
@@ -33,9 +49,18 @@ class Monitor(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume taking in rows; see ``runner.start`` for ``interval``."""
-        return runner.start(self._track(stream), self._store, f"{self.folder}/progress", interval)
+    def start(
+        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume taking in rows; see ``runner.start`` for ``interval``.
+
+        The first start fixes the number of state ``partitions``, by default that of the session's
+        shuffles. Every batch visits each of them, however few rows it has.
+        """
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        tracked = self._track(stream)
+        with changed_settings(self.spark, sizing):
+            return runner.start(tracked, self._store, f"{self.folder}/progress", interval)
 
     def result(self) -> DataFrame:
         """The result as of the last stored batch."""
@@ -73,15 +98,20 @@ class ChangeActivity(Monitor):
     _GROUP = ("hour_start", "source_table", "change_operation")
 
     def _track(self, stream: DataFrame) -> DataFrame:
-        return (
-            distinct_changes(stream)
-            .withColumn("hour_start", hour_of("commit_time"))
-            .groupBy(*self._GROUP)
-            .agg(F.count("*").alias("change_count"), F.max("change_version").alias("last_version"))
-        )
+        return first_arrivals(stream.select(*CHANGE_IDENTITY, "commit_time", "change_operation"))
+
+    def _store(self, rows: DataFrame, number: int) -> None:
+        each_change = {
+            "hour_start": hour_of("commit_time"),
+            "change_count": F.lit(1),
+            "last_version": F.col("change_version"),
+        }
+        super()._store(self._combine(rows.withColumns(each_change)), number)
 
     def _combine(self, stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored, self._GROUP, ["batch"]).drop("batch")
+        return stored.groupBy(*self._GROUP).agg(
+            F.sum("change_count").alias("change_count"), F.max("last_version").alias("last_version")
+        )
 
 
 class DailyRevenue(Monitor):
@@ -100,7 +130,7 @@ class DailyRevenue(Monitor):
 
     def _track(self, stream: DataFrame) -> DataFrame:
         shipped = stream.where(has_status(OrderStatus.SHIPPED))
-        return shipped.select(ORDER_ID, *_NEW_ORDERS.columns).dropDuplicates([ORDER_ID])
+        return first_arrivals(shipped.select(ORDER_ID, *_NEW_ORDERS.columns))
 
     def _store(self, rows: DataFrame, number: int) -> None:
         staging = StagingArea(self.spark, f"{self.folder}/staging")

@@ -1,5 +1,7 @@
 """The streams, fed from a folder of Parquet tables in several deliveries with stops between."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.model.dimension import CURRENT
@@ -18,7 +20,8 @@ from starkeep.streaming.runner import replay
 
 
 def _watch(monitor: Monitor, folder: str, table: Table) -> DataFrame:
-    replay(ParquetSource(monitor.spark, folder), table, monitor.start)
+    start = partial(monitor.start, partitions=monitor.spark.sparkContext.defaultParallelism)
+    replay(ParquetSource(monitor.spark, folder), table, start)
     return monitor.result()
 
 

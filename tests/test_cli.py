@@ -1,11 +1,13 @@
 """The command line, from landing the source to querying the warehouse."""
 
 import json
+import shutil
 
 import pytest
 
 from starkeep.cli import main
 from starkeep.plans.defaults import LAST_SYNC_VERSION
+from starkeep.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -37,6 +39,30 @@ def test_snapshot_adopt_sync_and_query(spark, run, small_folder, tmp_path):
     assert f"|{synced[-1]['table_rows']} " in shown
 
 
+def test_first_loads_one_by_one_and_then_streams(spark, run, small_folder, tmp_path):
+    source, warehouse = f"--source={small_folder}", f"--warehouse={tmp_path}/warehouse"
+
+    def arrived(table: str) -> str:
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{small_folder}/{table}.parquet", tmp_path / table)
+        return f"--input={tmp_path / table}"
+
+    for dimension in ("--dimension=customer", "--dimension=product"):
+        run("load-dimension", dimension, "--mode=initial", "--run-id=first", source, warehouse)
+    run("stream-changes", "--dimension=customer", arrived("change_log"), source, warehouse)
+    run("stream-extracts", "--dimension=product", arrived("product_extract"), warehouse)
+    run("stream-orders", arrived("order_header"), source, warehouse)
+
+    log = Warehouse(spark, f"{tmp_path}/warehouse").log.report().collect()
+    assert [(entry.run_kind, entry.rows_added > 0) for entry in log] == [
+        ("initial", True),
+        ("stream", False),
+        ("initial", True),
+        ("journal", True),
+        ("stream", True),
+    ]
+
+
 def test_refusal_is_a_message_and_a_status(spark, small_folder, tmp_path, capsys):
     assert main(["sync", f"--source={small_folder}", f"--warehouse={tmp_path}", "--run-id=a"]) == 1
     assert "run its initial load first" in capsys.readouterr().err

@@ -53,6 +53,6 @@ def test_heavy_products_are_found_among_far_more_than_the_sketch_tracks(spark):
     """Ten products lie exactly on the limit and ten just below half of it; the rest sell once."""
     product = """CASE WHEN id % 500 < 10 THEN -1 - id % 500
                       WHEN id % 1001 < 10 THEN -100 - id % 1001 ELSE id END"""
-    lines = spark.range(400_000, numPartitions=8).selectExpr(f"{product} AS product_id")
+    lines = spark.range(400_000, numPartitions=5).selectExpr(f"{product} AS product_id")
     counts = lines.groupBy("product_id").count().toArrow().to_pydict()
     assert_heavy(heavy_products(lines, 0.002), dict(zip(*counts.values(), strict=True)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starkeep.functions import clock
 from starkeep.functions.changes import changed_column_count, column_changed
 from starkeep.functions.money import allocate, line_total, line_total_due, scale_money
-from tests.rows import frame_of, settings, values
+from starkeep.session import changed_settings
+from tests.rows import frame_of, values
 
 MONEY = "decimal(19,4)"
 
@@ -73,7 +74,7 @@ def test_scaled_money_rounds_half_away_from_zero(spark):
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
 def test_wall_clock_arithmetic_ignores_the_session_zone(spark, zone):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 0, 1)
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         row = (
             spark.range(1)
             .select(clock.instant(skipped_in_new_york).alias("time"))

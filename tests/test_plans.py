@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.model import source as tables
-from starkeep.operators.grouping import drop_copies, latest_per_key, summarize, with_children
+from starkeep.operators.grouping import (
+    drop_copies,
+    latest_per_key,
+    summarize,
+    with_children,
+    without_keys,
+)
 from starkeep.operators.timeline import Timeline
 from starkeep.plans.changes.queries import net_changes
 from starkeep.plans.dimensions import PRODUCT
 from starkeep.plans.dimensions import queries as dimensions
 from starkeep.plans.reports import queries as reports
 from starkeep.plans.sales import queries as sales
+from starkeep.session import changed_settings
 from starkeep.sources.readers import ParquetSource
-from tests.rows import settings
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a skewed partition.
 AS_IF_LARGE = {
@@ -33,7 +39,7 @@ def plan_of(spark, capsys):
         frame.explain()
         return capsys.readouterr().out
 
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         yield explain
 
 
@@ -61,9 +67,12 @@ def test_no_forced_broadcast_nested_loop_single_task_or_python(spark, small_fold
         lambda rows: rows.join(summarize(rows, ["key"], F.count("*")), "key"),
         lambda rows: rows.join(latest_per_key(rows, ["key"], ["id"]).toDF("last", "key"), "key"),
         lambda rows: rows.join(drop_copies(rows, ["key"]).toDF("any", "key"), "key"),
+        lambda rows: rows.join(
+            without_keys(rows.selectExpr("id AS key"), rows.where("key = 1"), ["key"]), "key"
+        ),
         lambda rows: with_children(rows.selectExpr("id AS key"), rows, ["key"]),
     ],
-    ids=["summarize", "latest_per_key", "drop_copies", "with_children"],
+    ids=["summarize", "latest_per_key", "drop_copies", "without_keys", "with_children"],
 )
 def test_join_on_a_key_with_half_the_rows_is_split(spark, plan_of, join):
     rows = spark.range(40_000, numPartitions=8).withColumn("key", F.expr("id * (id & 1)"))
