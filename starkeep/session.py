@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so their partition is more skewed than its bytes show.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Spare wide fact rows two sorts: before a join whose partitions are measured to be small,
     # and before being written to a folder per year.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
