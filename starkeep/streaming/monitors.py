@@ -5,6 +5,7 @@ changed, to a folder of its own, so a replayed batch replaces its own output and
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +27,18 @@ _NEW_ORDERS = Table(
 )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, in the batch in which the key first arrives.
 
     A stream's ``dropDuplicates`` would send all copies of a row to one task. An aggregation
-    combines them where they lie, and a row is new as long as it has only one arrival time.
+    combines them where they lie, and a key is new as long as it has only one arrival time.
     """
     is_new = F.min("_arrived") == F.max("_arrived")
+    values = [F.first(name).alias(name) for name in stream.columns if name not in keys]
     return (
         stream.withColumn("_arrived", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg(is_new.alias("_is_new"))
+        .groupBy(*keys)
+        .agg(*values, is_new.alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )
@@ -98,7 +100,7 @@ class ChangeActivity(Monitor):
     _GROUP = ("hour_start", "source_table", "change_operation")
 
     def _track(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select(*CHANGE_IDENTITY, "commit_time", "change_operation"))
+        return first_arrivals(stream.drop("changed_columns"), CHANGE_IDENTITY)
 
     def _store(self, rows: DataFrame, number: int) -> None:
         each_change = {
@@ -130,7 +132,7 @@ class DailyRevenue(Monitor):
 
     def _track(self, stream: DataFrame) -> DataFrame:
         shipped = stream.where(has_status(OrderStatus.SHIPPED))
-        return first_arrivals(shipped.select(ORDER_ID, *_NEW_ORDERS.columns))
+        return first_arrivals(shipped.select(ORDER_ID, *_NEW_ORDERS.columns), [ORDER_ID])
 
     def _store(self, rows: DataFrame, number: int) -> None:
         staging = StagingArea(self.spark, f"{self.folder}/staging")

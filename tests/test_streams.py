@@ -1,6 +1,7 @@
 """Streams give the same tables whatever arrives late, twice, or is replayed after a crash."""
 
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -150,6 +151,6 @@ def test_daily_revenue_adds_a_late_order_to_its_own_day_once(spark, shop, tmp_pa
     inbox = Inbox(spark, tmp_path, tables.ORDER_HEADERS, monitor.start)
     first, second, *_ = shop.rows[tables.ORDER_HEADERS]
     inbox.deliver(first)
-    inbox.deliver(first, second)
+    inbox.deliver(first | {"freight": Decimal(99)}, second)
     inbox.replay_last_batch()
     assert values(monitor.result()) == [(first["order_date"].date(), None, 2, 24)]
