@@ -102,8 +102,8 @@ def _merge_backlog(args: Namespace) -> None:
 
 
 def _consolidate(args: Namespace) -> None:
-    """Rewrite a history as one folder, which makes it cheaper to read."""
-    _print_runs(loads.consolidate_history(args.dimension, args.warehouse, args.run_id))
+    """Gather the folders of many runs, which makes the tables cheaper to read."""
+    _print_runs(*jobs.consolidate(args.warehouse, args.run_id))
 
 
 def _stream_changes(args: Namespace) -> None:
@@ -152,7 +152,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "load-dimension": (_load_dimension, ("dimension", "mode", "source", "run-id", *_WAREHOUSE)),
     "load-sales": (_load_sales, ("source", "run-id", *_WAREHOUSE)),
     "merge-backlog": (_merge_backlog, ("dimension", "input", *_WAREHOUSE)),
-    "consolidate": (_consolidate, ("dimension", "run-id", *_WAREHOUSE)),
+    "consolidate": (_consolidate, ("run-id", *_WAREHOUSE)),
     "stream-changes": (_stream_changes, ("dimension", "input", "source", "interval", *_WAREHOUSE)),
     "stream-extracts": (_stream_extracts, ("dimension", "input", "interval", *_WAREHOUSE)),
     "stream-orders": (_stream_orders, ("input", "source", "interval", *_WAREHOUSE)),

@@ -30,6 +30,7 @@ from starkeep.sources.scratch import materialize, temporary_steps
 from starkeep.sources.sinks import Publication
 from starkeep.sources.staging import Staged, StagingArea
 from starkeep.warehouse import Run, RunKind, Warehouse
+from starkeep.warehouse.tables import LOAD_RUN
 
 # A history with this many rows per order of a run is first narrowed to the entities in that run.
 SMALL_RUN_RATIO = 10
@@ -111,6 +112,17 @@ def adopt_facts(facts: DataFrame, warehouse: Warehouse, run_id: str = "adopted")
     return warehouse.finish(run)
 
 
+def consolidate_facts(warehouse: Warehouse, run_id: str) -> Run:
+    """Gather the many small folders that a stream has left into one; no other facts are touched."""
+    if done := warehouse.log.find(SALES_JOB, run_id):
+        return done
+    gathered = warehouse.write_facts(run_id, warehouse.facts(LOAD_RUN, streamed_only=True))
+    run = warehouse.log.last(SALES_JOB).followed_by(
+        run_id, RunKind.CONSOLIDATED, warehouse.now(), wrote_table=not gathered.isEmpty()
+    )
+    return warehouse.finish(run)
+
+
 @temporary_steps()
 def quarantine_orders(source: Source, lookups: KeyLookups, folder: str) -> ParquetSource:
     """Publish the shipped orders that cannot be loaded, whole, together with their reasons."""

@@ -1,7 +1,7 @@
 """Set the warehouse up and keep it in step with the source.
 
-Both jobs give the same run id to their three loads. Started again under that id after a stop,
-they skip the loads that are logged and go on with the others.
+Each job gives the same run id to its three loads. Started again under that id after a stop, it
+skips the loads that are logged and goes on with the others.
 """
 
 from collections.abc import Callable, Mapping
@@ -24,11 +24,16 @@ from starkeep.model.source import (
 from starkeep.model.table import AMOUNT
 from starkeep.operators.changes import lineage_table
 from starkeep.plans.dimensions import DIMENSIONS
-from starkeep.plans.dimensions.loads import adopt_history, incremental_load, initial_load
+from starkeep.plans.dimensions.loads import (
+    adopt_history,
+    consolidate_history,
+    incremental_load,
+    initial_load,
+)
 from starkeep.plans.dimensions.presentation import register_view
 from starkeep.plans.maintenance.customers import prune_customers
 from starkeep.plans.maintenance.orders import repair_subtotals
-from starkeep.plans.sales.loads import adopt_facts, load_sales
+from starkeep.plans.sales.loads import adopt_facts, consolidate_facts, load_sales
 from starkeep.session import side_by_side
 from starkeep.sources.readers import Source
 from starkeep.sources.sinks import Publication
@@ -109,6 +114,12 @@ def daily_sync(
     return _load_all(incremental_load, source, warehouse, run_id, now)
 
 
+def consolidate(warehouse: Warehouse, run_id: str) -> list[Run]:
+    """Make the histories and the streamed facts one folder each. No row changes."""
+    histories = [partial(consolidate_history, each, warehouse, run_id) for each in DIMENSIONS]
+    return side_by_side(warehouse.spark, *histories, partial(consolidate_facts, warehouse, run_id))
+
+
 def summary(warehouse: Warehouse) -> DataFrame:
     """One row with the sizes of the stored tables, and the orders and money in the facts."""
 

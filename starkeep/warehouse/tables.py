@@ -25,7 +25,7 @@ from starkeep.operators.grouping import latest_per_key
 from starkeep.sources.folders import Folder, plain_name
 from starkeep.sources.scratch import small_frame
 from starkeep.sources.staging import Staged, StagingArea
-from starkeep.warehouse.run_log import RUN_LOG, Run, RunLog
+from starkeep.warehouse.run_log import RUN_LOG, Run, RunKind, RunLog
 
 LOAD_RUN = "load_run"
 WITHDRAWN = "withdrawn"
@@ -156,14 +156,27 @@ class Warehouse:
         return versions.join(copies, SURROGATE_KEY, "left_anti").unionByName(kept)
 
     def write_facts(self, run_id: str, facts: DataFrame) -> DataFrame:
-        """Write the fact rows of the next sales run, partitioned by the year of the order."""
-        number = self.log.last(SALES_JOB).run_number + 1
-        stamped = facts.select(FACTS.columns).withColumns(
-            {LOAD_RUN: F.lit(number).cast(COUNT), ORDER_YEAR: F.year("order_date")}
-        )
-        return self.write(FACTS, run_id, stamped, partition_by=[ORDER_YEAR])
-
-    def facts(self, *bookkeeping: str) -> DataFrame:
-        """The fact table. ``LOAD_RUN`` and the partition column ``ORDER_YEAR`` come on request."""
-        run_ids = [run.run_id for run in self.log.runs(SALES_JOB) if run.wrote_table]
+        """Write the fact rows of the next sales run, partitioned by the year of the order.
+
+        Rows that already have a ``LOAD_RUN`` keep it.
+        """
+        if LOAD_RUN not in facts.columns:
+            number = self.log.last(SALES_JOB).run_number + 1
+            facts = facts.withColumn(LOAD_RUN, F.lit(number).cast(COUNT))
+        rows = facts.select(*FACTS.columns, LOAD_RUN, F.year("order_date").alias(ORDER_YEAR))
+        return self.write(FACTS, run_id, rows, partition_by=ORDER_YEAR)
+
+    def facts(self, *bookkeeping: str, streamed_only: bool = False) -> DataFrame:
+        """The fact table. ``LOAD_RUN`` and the partition column ``ORDER_YEAR`` come on request.
+
+        A consolidation takes the place of all stream batches before it. With ``streamed_only``,
+        only the rows of the batches since then are returned.
+        """
+        settled, streamed = [], []
+        for run in self.log.runs(SALES_JOB):
+            if run.run_kind == RunKind.CONSOLIDATED:
+                streamed = []
+            if run.wrote_table:
+                (streamed if run.run_kind == RunKind.STREAM else settled).append(run.run_id)
+        run_ids = streamed if streamed_only else settled + streamed
         return self.read(FACTS, run_ids, *(Field(name, COUNT) for name in bookkeeping))

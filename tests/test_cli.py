@@ -32,7 +32,7 @@ def test_snapshot_adopt_sync_and_query(spark, run, small_folder, tmp_path):
 
     staged = f"--input={small_folder}/product_extract.parquet"
     merged = entries(run("merge-backlog", "--dimension=product", staged, warehouse))
-    run("consolidate", "--dimension=product", "--run-id=tidy", warehouse)
+    run("consolidate", "--run-id=tidy", warehouse)
     run("sql", warehouse, "--query=SELECT * FROM dim_product", f"--save-to={tmp_path}/products")
     assert spark.read.parquet(f"{tmp_path}/products").count() == merged[-1]["table_rows"]
     shown = run("sql", warehouse, "--query=SELECT count(*) FROM fact_sales")

@@ -11,10 +11,12 @@ from starkeep.model.sales import SALES_JOB
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.dimensions.loads import adopt_history, consolidate_history, initial_load
 from starkeep.plans.quality.audits import history_findings
+from starkeep.plans.sales.loads import consolidate_facts
 from starkeep.streaming.history import stream_history
 from starkeep.streaming.loads import stream_change_log, stream_facts
 from starkeep.streaming.monitors import ChangeActivity, DailyRevenue, PendingChanges
 from starkeep.streaming.runner import file_stream
+from starkeep.warehouse.tables import LOAD_RUN
 from tests.rows import table_of, values
 from tests.staged import VERSION_COLUMNS, change, version
 
@@ -110,6 +112,13 @@ def test_order_loads_once_when_its_header_at_last_says_shipped(spark, shop, ware
     assert values(warehouse.facts(), "sales_order_id") == [(1,), (2,)]
     assert [run.rows_added for run in warehouse.log.runs(SALES_JOB)] == [1, 1]
 
+    for run_id in ("tidy", "nothing-left"):
+        consolidate_facts(warehouse, run_id)
+    inbox.deliver(first)
+    facts = warehouse.facts(LOAD_RUN)
+    assert values(facts, "sales_order_id", LOAD_RUN) == [(1, 1), (2, 2)]
+    assert all("run_id=tidy" in file for file in facts.inputFiles())
+
 
 def log_row(change_version: int, operation: str, columns=None) -> dict:
     return {
