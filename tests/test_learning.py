@@ -1,9 +1,11 @@
 """The models, measured on data that they have not seen or against brute force."""
 
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starkeep.plans.learning.segments import MEASURES, customer_segments
 from starkeep.plans.sales.orders import shipped_lines, shipped_orders
 from starkeep.sources.readers import ParquetSource
 from starkeep.statements import duckdb_sql
+from tests.awkward import write_table
 from tests.duck import assert_matches_sql, sql_rows
 from tests.rows import values
 
@@ -38,6 +41,20 @@ def test_late_risk_beats_the_rate_of_the_shipping_method(spark, sample_folder):
     assert log_loss(scored.collect()) < log_loss(sql_rows(sample_folder, baseline))
 
 
+def test_scores_do_not_depend_on_when_the_scored_orders_shipped(spark, awkward_folder, tmp_path):
+    shutil.copytree(awkward_folder, tmp_path, dirs_exist_ok=True)
+    headers = pq.read_table(tmp_path / "order_header.parquet").to_pylist()
+    for header in headers:
+        if header["ship_date"] and header["order_date"] >= datetime(2024, 7, 1):
+            header["ship_date"] = datetime(2030, 1, 1)
+    write_table(tmp_path, tables.ORDER_HEADERS, headers)
+    before, after = (
+        values(learning.late_shipment_model(spark, folder), "sales_order_id", "late_probability")
+        for folder in (awkward_folder, str(tmp_path))
+    )
+    assert before and np.allclose(before, after, rtol=0, atol=1e-9)
+
+
 def test_open_orders_are_scored_even_by_a_model_without_examples(shop):
     shop.add_order(9, 1, [], ship_to_address_id=None)
     features = late_shipments.order_features(shipped_orders(shop.source()), shop.source())
@@ -120,6 +137,14 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, awkward_fold
         assert found[customer] == pytest.approx(sorted(scores, reverse=True)[:3])
 
 
+def test_only_products_on_sale_are_offered_and_no_more_than_asked(spark, small_folder):
+    products = ParquetSource(spark, small_folder).read(tables.PRODUCTS)
+    offered = learning.product_recommendations(spark, small_folder, count=2)
+    described = offered.join(products, "product_id")
+    kinds = set(values(described, "recommendation_rank", "sell_end_date", "discontinued_date"))
+    assert kinds == {(1, None, None), (2, None, None)}
+
+
 def test_recommendations_foresee_more_purchases_than_the_best_sellers(spark, sample_folder):
     source = ParquetSource(spark, sample_folder)
     lines = shipped_lines(source, "customer_id", "order_date")

@@ -14,6 +14,7 @@ from starkeep.model import source as tables
 from starkeep.model.table import FLAG, ID, MONEY, TEXT, TIME, Field, Table
 from starkeep.operators.conform import as_declared, conform
 from starkeep.plans.dimensions.backlog import load_staging_table
+from starkeep.plans.sync.queries import source_database_snapshot
 from starkeep.plans.sync.snapshot import MANIFEST, snapshot_source
 from starkeep.session import side_by_side
 from starkeep.sources.folders import Folder
@@ -21,6 +22,7 @@ from starkeep.sources.readers import CatalogSource, FrameSource, JdbcSource, Sou
 from starkeep.sources.scratch import materialize, scratch_folder, temporary_steps
 from starkeep.sources.sinks import FolderTarget, JdbcTarget, Publication, copy_query
 from starkeep.sources.staging import StagingArea
+from tests.duck import sql_rows
 from tests.rows import frame_of, same_rows, table_of, values
 
 ITEMS = Table(
@@ -142,6 +144,14 @@ def test_a_job_removes_its_own_steps_and_no_others(spark):
     assert exists(earlier) and not exists(own)
 
 
+def test_manifest_of_a_quiet_source_has_its_row_counts_and_version(spark, awkward_folder):
+    ((version,),) = sql_rows(awkward_folder, "SELECT max(change_version) FROM change_log")
+    manifest = values(source_database_snapshot(spark, awkward_folder))
+    assert len(manifest) == 9
+    for name, *entry in manifest:
+        assert [tuple(entry)] == sql_rows(awkward_folder, f"SELECT count(*), {version} FROM {name}")
+
+
 class BusySource(Source):
     """A live shop whose customers change just after each of the first times that they are read."""
 
