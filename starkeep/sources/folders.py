@@ -47,14 +47,17 @@ class Folder:
         """How many Parquet files lie directly in the folder."""
         return len(self._system.globStatus((self / "*.parquet")._location) or ())
 
-    def write_note(self, name: str, text: str = "") -> None:
-        """Put a small text file into the folder, which is created if need be."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Put a small file into the folder, which is created if need be."""
         stream = self._system.create((self / name)._location)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, text: str = "") -> None:
+        self.write_bytes(name, text.encode())
+
     def read_note(self, name: str) -> str | None:
         """The text of a small file in the folder, or None if there is no such file."""
         note = self / name
