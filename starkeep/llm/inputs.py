@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.operators.grouping import summarize
+from starkeep.operators.grouping import broadcast_if_small, summarize
 
 
 def one_per_id(frame: DataFrame, key: str, content: str) -> DataFrame:
@@ -40,16 +40,25 @@ def texts(docs: DataFrame) -> DataFrame:
     return documents(docs.select(F.col("doc_id").cast("long"), text))
 
 
+def with_edits(docs: DataFrame, edits: DataFrame, how: str = "left") -> DataFrame:
+    """Join a stored table of ``doc_id`` and a list of a few numbers each, as column ``edit``."""
+    edits = edits.toDF("doc_id", "edit")
+    entries = edits.select(F.sum(F.size("edit"))).first()[0] or 0
+    return docs.join(broadcast_if_small(edits, entries), "doc_id", how)
+
+
 def edit_texts(docs: DataFrame, edits: DataFrame, apply: Callable[..., Column]) -> DataFrame:
-    """The documents with ``apply(text, edit)`` as text where ``edits`` has an ``edit`` for them."""
-    packed = documents(docs).select("doc_id", F.struct("*").alias("row"))
+    """The documents with ``apply(text, edit)`` as text where ``edits`` has a list for them.
+
+    A document that its edit leaves blank is dropped.
+    """
+    packed = with_edits(documents(docs).select("doc_id", F.struct("*").alias("row")), edits)
     text, edit = F.col("row.text"), F.col("edit")
     edited = F.when(edit.isNull(), text).otherwise(apply(text, edit))
-    return (
-        packed.join(edits, "doc_id", "left")
-        .select(F.col("row").withField("text", edited).alias("row"))
-        .select("row.*")
-    )
+    # Unlike a filter on a computed column, a generator computes the new text only once.
+    left = F.filter(F.array(edited), lambda new: edit.isNull() | new.rlike(r"\S"))
+    rows = packed.select("row", F.explode(left).alias("text"))
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def has_direction(vector: str) -> Column:

@@ -3,24 +3,33 @@
 Where an operator yields ids or bytes, the query reports their checksum.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.llm.bpe import decode_ids, encode_texts
+from starkeep.llm.lines import cut_repeated_lines
+from starkeep.llm.minhash import MinHash, near_duplicate_groups
 from starkeep.llm.packing import cut_into_pieces, place_pieces
+from starkeep.llm.repeats import cut_repeats
 from starkeep.llm.token_files import read_token_files, write_token_files
 from starkeep.llm.tokens import tokenizer_file
+from starkeep.llm.toxicity import fit_toxicity, toxicity_scores
 from starkeep.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 1
+
+
 def huffman_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back."""
     folder = scratch_folder(spark, "tokens")
@@ -45,3 +54,37 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def minhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked at a Jaccard similarity of 0.85."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), MinHash(threshold=0.85))
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses to strings of 400 bytes that occur twice."""
+    return cut_repeats(read_table(spark, sf_dir, "documents"), length=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed",
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one up to one word."""
+    cleaned = cut_repeated_lines(read_table(spark, sf_dir, "documents"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
+def kneser_ney_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt without the labels of a held-out third."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~_held_out(3)))
+    return toxicity_scores(docs, model).select(
+        "doc_id",
+        _held_out(3).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
