@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.llm.ragged import Ragged
 from starkeep.operators.grouping import broadcast_if_small, summarize
 
 
@@ -68,8 +69,11 @@ def has_direction(vector: str) -> Column:
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
-    """A column of at least one vector, all of one length, in double precision."""
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    """A column of vectors in double precision, shorter ones filled up with zeros."""
+    rows = Ragged.from_list(vectors)
+    filled = np.zeros((len(rows), rows.lengths.max()))
+    filled[np.arange(filled.shape[1]) < rows.lengths[:, None]] = rows.values
+    return filled
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -7,13 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.llm.bpe import decode_ids, encode_texts
+from starkeep.llm.embedding_dedup import near_duplicate_vectors
+from starkeep.llm.execution import stored
+from starkeep.llm.id_tables import tokenized
 from starkeep.llm.lines import cut_repeated_lines
+from starkeep.llm.lm_scoring import fit_language_model, language_model_scores
 from starkeep.llm.minhash import MinHash, near_duplicate_groups
+from starkeep.llm.neighbours import nearest_neighbours
 from starkeep.llm.packing import cut_into_pieces, place_pieces
 from starkeep.llm.repeats import cut_repeats
 from starkeep.llm.token_files import read_token_files, write_token_files
 from starkeep.llm.tokens import tokenizer_file
 from starkeep.llm.toxicity import fit_toxicity, toxicity_scores
+from starkeep.llm.word_counts import word_count_scores
 from starkeep.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -88,3 +94,25 @@ def kneser_ney_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+@stored
+def attention_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's score by word counts and by attention, learnt without a held-out fifth."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _held_out(5)
+    base = word_count_scores(docs, docs.where(~held_out))
+    corpus = tokenized(docs, tokenizer_file(BYTE_TOKENIZER))
+    scores = language_model_scores(corpus, fit_language_model(corpus.where(~held_out)))
+    columns = [*base.columns[1:], *scores.columns[1:]]
+    return base.join(scores, "doc_id").select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def posting_list_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth vector."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and group, at a cosine of 0.93 within its label."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.93)

@@ -9,44 +9,20 @@ A folder of token files holds two Parquet tables, so Spark commits and reads the
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkeep.llm.execution import Batches, Columns, map_batches, slices, store
+from starkeep.llm.execution import Batches, Columns, map_batches, slices
 from starkeep.llm.huffman import HuffmanCode, limited_code_lengths
-from starkeep.llm.inputs import texts
+from starkeep.llm.id_tables import IdBatches, tokenized
 from starkeep.llm.ragged import Ragged, offsets_of
-from starkeep.llm.tokens import ID, load_tokenizer, share_tokenizer, worker_encoder
+from starkeep.llm.tokens import ID
 from starkeep.sources.scratch import temporary_steps
 
 # A file of this many ids takes about a hundred megabytes.
 IDS_PER_FILE = 1 << 26
 
 
-def _tokenize(batches: Batches, tokenizer: Broadcast, end_id: int, dtype: np.dtype) -> Columns:
-    for batch, ids in worker_encoder(tokenizer.value).encode(batches):
-        ids = ids.holding(ids.values.astype(dtype)).ended_with(end_id)
-        yield batch["doc_id"], ids.lengths, ids.to_binary()
-
-
-def _count_ids(batches: Batches, dtype: np.dtype, id_count: int) -> Columns:
-    counts = np.zeros(id_count, np.int64)
-    for batch in slices(batches, "ids"):
-        counts += np.bincount(Ragged.from_binary(batch["ids"], dtype).values, minlength=id_count)
-    seen = np.flatnonzero(counts)
-    yield seen, counts[seen]
-
-
-def id_counts(ids: DataFrame, dtype: np.dtype, id_count: int) -> np.ndarray:
-    """How often each id below ``id_count`` occurs in the binary column ``ids``."""
-    partial = map_batches(ids.select("ids"), _count_ids, "id long, n long", dtype, id_count)
-    totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(id_count, np.int64)
-    counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
-    return counts
-
-
 def _plan_files(ids: DataFrame, files: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``doc_id`` of each file, and the number of ids in the files before it."""
     planned = (
@@ -61,9 +37,9 @@ def _plan_files(ids: DataFrame, files: int) -> tuple[np.ndarray, np.ndarray]:
     return planned["first"].to_numpy(), offsets_of(planned["size"].to_numpy())
 
 
-def _encode(batches: Batches, dtype: np.dtype, code: HuffmanCode, firsts, starts) -> Columns:
-    for batch in slices(batches, "ids"):
-        bits, checkpoints = code.encode(Ragged.from_binary(batch["ids"], dtype))
+def _encode(batches: IdBatches, code: HuffmanCode, firsts, starts) -> Columns:
+    for batch, ids in batches:
+        bits, checkpoints = code.encode(ids)
         files = np.searchsorted(firsts, batch["doc_id"].to_numpy(), "right") - 1
         coded = bits.to_binary(), checkpoints.to_list()
         yield files, starts[files], batch["doc_id"], batch["n_tokens"], *coded
@@ -86,19 +62,14 @@ def write_token_files(
     An empty table gives files without rows. Token files already in the folder are an error.
     """
     spark = docs.sparkSession
-    tokenizer = share_tokenizer(spark, tokenizer_path)
-    greatest = max(end_id, *load_tokenizer(tokenizer.value).get_vocab().values())
-    dtype = np.min_scalar_type(greatest)
-    schema = "doc_id long, n_tokens long, ids binary"
-    ids = store(map_batches(texts(docs), _tokenize, schema, tokenizer, end_id, dtype), "zstd")
-
-    counts = id_counts(ids, dtype, greatest + 1)
+    corpus = tokenized(docs, tokenizer_path, end_id)
+    counts = corpus.counts()
     used = np.flatnonzero(counts)
     code = HuffmanCode(used, limited_code_lengths(counts[used], max_code_length), block_size)
 
     files = max(2 * spark.sparkContext.defaultParallelism, int(counts.sum()) // IDS_PER_FILE)
     schema = "file int, base long, doc_id long, n_tokens long, bits binary, checkpoints array<long>"
-    coded = map_batches(ids, _encode, schema, dtype, code, *_plan_files(ids, files))
+    coded = corpus.map(_encode, schema, code, *_plan_files(corpus.rows, files))
     so_far = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("base") + F.sum("n_tokens").over(so_far) - F.col("n_tokens")
     ordered = coded.repartitionById(files, "file").withColumn("start", start)
