@@ -156,7 +156,7 @@ class Network:
 
 
 class Adam:
-    """Updates ``parameters`` in place (Kingma and Ba, 2015)."""
+    """Updates ``parameters`` in place. A slight decay keeps the logits away from their bound."""
 
     def __init__(self, parameters: np.ndarray, rate: float):
         self.parameters, self.rate, self.steps = parameters, rate, 0
@@ -169,4 +169,5 @@ class Adam:
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient * gradient - self._square)
         rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        self.parameters *= 1 - 0.01 * self.rate
         self.parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-2)

@@ -36,7 +36,7 @@ class Schedule:
     """
 
     shares: tuple[int, ...] = (1, 3, 12)
-    rates: tuple[float, ...] = (0.02, 0.01, 0.003)
+    rates: tuple[float, ...] = (0.005, 0.005, 0.003)
     least_steps: int = 200
     seed: int = 1
 
