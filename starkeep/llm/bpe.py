@@ -36,7 +36,7 @@ class MergeTable:
         self._results = [vocabulary[a + b] for a, b in pairs]
 
     def merge_short(self, parts: list[int]) -> list[int]:
-        """Merge in place. ``ranks[i]`` belongs to the boundary between parts ``i`` and ``i + 1``."""
+        """Merge in place. ``ranks[i]`` belongs to the boundary after ``parts[i]``."""
         rank_of, results = self._ranks.get, self._results
         ranks = [rank_of(pair, NO_MERGE) for pair in pairwise(parts)]
         while ranks and (least := min(ranks)) != NO_MERGE:
@@ -103,7 +103,7 @@ def _share(frame: DataFrame, path: str) -> Broadcast:
     tokenizer = share_tokenizer(frame.sparkSession, path)
     settings = json.loads(tokenizer.value)
     model, decoder = settings["model"], settings["decoder"] or {"type": "ByteLevel"}
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in settings["added_tokens"]:
         options += [token["single_word"], token["lstrip"], token["rstrip"]]
         options.append(token["normalized"] and settings["normalizer"])

@@ -18,7 +18,8 @@ def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
     if count == 1:
         return points.mean(axis=0, keepdims=True)
     centred = points - points.mean(axis=0)
-    direction, cut = centred[np.argmax((centred**2).sum(axis=1))], len(points) * (count // 2) // count
+    direction = centred[np.argmax((centred**2).sum(axis=1))]
+    cut = len(points) * (count // 2) // count
     for _ in range(8):
         order = np.argpartition(centred @ direction, cut)
         direction = centred[order[cut:]].mean(axis=0)
@@ -82,6 +83,7 @@ class CentroidGraph:
         count = len(self.centroids)
         width, points = min(width, count), points.astype(np.float32)
         step = 1 + SEARCHED_AT_ONCE // (count + width * self.edges.shape[1])
-        found = [self._beam_search(points[n : n + step], width) for n in range(0, len(points), step)]
+        parts = (points[first : first + step] for first in range(0, len(points), step))
+        found = [self._beam_search(part, width) for part in parts]
         beams, distances = zip(*found, strict=True)
         return np.concatenate(beams), np.concatenate(distances)

@@ -138,7 +138,8 @@ def near_duplicate_vectors(
         "xxhash64(label, size(embedding)) AS label",
         "array(xxhash64(label, embedding), xxhash64(1, embedding, label)) AS digest",
     )
-    columns = "min(vec_id) id", "count(*) copies", "first(label) label", "first(embedding) embedding"
+    columns = ["min(vec_id) AS id", "count(*) AS copies"]
+    columns += [f"first({name}) AS {name}" for name in ("label", "embedding")]
     distinct = store(summarize(usable, ["digest"], *map(F.expr, columns)))
 
     largest = distinct.groupBy("label").count().select(F.max("count")).first()[0] or 0

@@ -39,7 +39,7 @@ class IdTable:
         return map_batches(self.rows, run, schema)
 
     def total(self, task: Callable[..., np.ndarray], size: int, *args) -> np.ndarray:
-        """The sum, made by Spark, of the arrays of ``size`` that ``task`` makes of the partitions."""
+        """The sum, by Spark, of the arrays of ``size`` that ``task`` makes of the partitions."""
 
         def cells(batches: IdBatches) -> Columns:
             values = task(batches, *args)

@@ -87,7 +87,8 @@ class LineMatch:
         """
         hashes, edits = _StretchHashes(lines.values), self.max_edits
         owners = np.repeat(np.flatnonzero(lines.lengths >= self.min_symbols), 2)
-        shorter = np.maximum(lines.lengths[owners] - np.resize([0, edits], len(owners)), self.min_symbols)
+        shorter = lines.lengths[owners] - np.resize([0, edits], len(owners))
+        shorter = np.maximum(shorter, self.min_symbols)
         sizes = 1 << np.log2(shorter // (edits + 1)).astype(np.int64)
         needed = np.resize([True, False], len(owners)) | (sizes != np.roll(sizes, 1))
         owners, sizes = owners[needed], sizes[needed]
@@ -104,7 +105,8 @@ class LineMatch:
 
         Of a run of equal symbols the first ones are deleted, and the deletions say so.
         """
-        hashes, owners, resumes = _StretchHashes(lines.values), np.arange(len(lines)), lines.offsets[:-1]
+        hashes = _StretchHashes(lines.values)
+        owners, resumes = np.arange(len(lines)), lines.offsets[:-1]
         heads = deletions = np.zeros(len(lines), np.uint64)
         echoes = np.append(lines.values == np.roll(lines.values, 1), False)
         echoes[lines.offsets] = False

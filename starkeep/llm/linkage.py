@@ -76,7 +76,7 @@ def _blocks_with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _sides(solved: DataFrame, block_bytes: int) -> DataFrame:
-    """Members dealt to ``loose`` blocks or, in the main component, to the ``blocks`` after those."""
+    """Members dealt to the first ``loose`` of the ``blocks``, the main component to the others."""
     sizes = solved.groupBy("group", "root").agg(F.count("*").alias("size"))
     mains = summarize(sizes, ["group"], F.expr("max(struct(size, root)).root AS main"))
     members = summarize(

@@ -147,7 +147,8 @@ def fit_language_model(
     parameters, bounds = network.initial(schedule.seed), offsets_of(schedule.shares).tolist()
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(bounds[-1]))
     for (first, end), rate in zip(pairwise(bounds), schedule.rates, strict=True):
-        share, model = training.where(ticket.between(first, end - 1)), (network, parameters, alphabet)
+        share = training.where(ticket.between(first, end - 1))
+        model = network, parameters, alphabet
         sums = share.total(_train, len(parameters) + 1, model, rate, schedule)
         if sums[-1]:
             parameters = (sums[:-1] / sums[-1]).astype(np.float32)

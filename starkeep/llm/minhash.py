@@ -79,7 +79,7 @@ class MinHash:
         return int(np.searchsorted(chances, self.miss, "right"))
 
     def signatures(self, sets: Ragged) -> np.ndarray:
-        """Each set's minima under strongly universal multiply-add-shift hashes; 0 if it is empty."""
+        """Each set's minima under universal multiply-add-shift hashes; 0 if it is empty."""
         functions = np.random.default_rng(self.seed).integers(
             1 << 64, size=(self.hash_count, 2), dtype=np.uint64
         )

@@ -35,7 +35,7 @@ _FOUND = "query_id long, vec_id long, score double"
 
 
 class Probing(NamedTuple):
-    """The centroids that a query looks for, the distance ratio it keeps, and the recall measured."""
+    """How many centroids a query finds, the distance ratio it keeps, and the recall measured."""
 
     width: int
     ratio: float
@@ -159,7 +159,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probing: Probing) ->
     every_block = F.expr("explode(sequence(0, blocks - 1))")
     postings = index.postings.join(loads, "shard").withColumn("block", every_block)
     rows = askers.unionByName(postings, allowMissingColumns=True).drop("blocks", "replica")
-    return _ranked(map_batches(grouped(rows, ["shard", "block"], "list"), _search_shards, _FOUND, k), k)
+    meetings = grouped(rows, ["shard", "block"], "list")
+    return _ranked(map_batches(meetings, _search_shards, _FOUND, k), k)
 
 
 @stored

@@ -97,7 +97,7 @@ def place_pieces(pieces: DataFrame, capacity: int, open_bins: int = 8192) -> Dat
         ValueError: A piece is longer than ``capacity`` or has no length.
     """
     rows = pieces.drop("sequence_id", "offset")
-    named = store(rows.select(F.monotonically_increasing_id().alias("name"), F.struct("*").alias("row")))
+    named = store(rows.selectExpr("monotonically_increasing_id() AS name", "struct(*) AS row"))
     length = F.col("row.length")
     short_count, misfits = named.select(
         F.count_if(length < capacity), F.count_if(length.isNull() | ~length.between(1, capacity))
@@ -126,7 +126,7 @@ def sequences(placed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            F.expr("aggregate(parts.ids, X'', (head, ids) -> head || ids) AS ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

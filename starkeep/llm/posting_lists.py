@@ -106,4 +106,5 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> VectorIndex |
     postings = store(map_batches(rows, _post, schema, graph, longest, layout))
     used, lengths = postings.groupBy("list").count().toArrow().columns
     sizes = np.bincount(used.to_numpy(), lengths.to_numpy(), len(centroids)).astype(np.int64)
-    return VectorIndex(_sharded(postings, sizes, layout.shard_size), graph, sizes, dimension, layout)
+    sharded = _sharded(postings, sizes, layout.shard_size)
+    return VectorIndex(sharded, graph, sizes, dimension, layout)

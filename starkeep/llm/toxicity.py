@@ -1,10 +1,10 @@
 """Toxicity as the contest of a toxic and an ordinary Kneser-Ney language model.
 
-Both models have one vocabulary: the commonest words, and the telling words and stems, which toxic texts
-use far more often. Any other word counts as its stem, or else as one rare word. Only
-telling expressions are counted by class; the others share their counts, so that chance among rare
-ones does not drown the evidence. A logistic curve, fitted on texts that the models had not
-counted, turns the difference of the log-likelihoods per word into a probability.
+Both models have one vocabulary: the commonest words, and the telling words and stems, which toxic
+texts use far more often. Any other word counts as its stem, or else as one rare word. Only telling
+expressions are counted by class; the others share their counts, so that chance among rare ones does
+not drown the evidence. A logistic curve, fitted on texts that the models had not counted, turns the
+difference of the log-likelihoods per word into a probability.
 """
 
 from dataclasses import dataclass, replace
@@ -105,7 +105,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(column: pa.Array) -> pa.Array:
-            parts = slices([pa.record_batch({"text": column.fill_null("")})], "text", NORMALISED_BYTES)
+            batch = pa.record_batch({"text": column.fill_null("")})
+            parts = slices([batch], "text", NORMALISED_BYTES)
             margins = [self.margins(self.vocabulary.bigrams(part["text"])) for part in parts]
             return pa.array(_logistic(self.slope * np.concatenate([[], *margins]) + self.intercept))
 
@@ -119,7 +120,8 @@ def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     sizes = known.select(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
     size = F.lit([max(1, count) for count in sizes])[F.col("toxic")]
     sample = known.where(F.pmod(F.xxhash64("doc_id"), size) < per_class)
-    rows = texts(docs).join(broadcast_if_small(sample, sum(min(n, per_class) for n in sizes)), "doc_id")
+    expected = sum(min(count, per_class) for count in sizes)
+    rows = texts(docs).join(broadcast_if_small(sample, expected), "doc_id")
     spread = rows.repartition(2 * docs.sparkSession.sparkContext.defaultParallelism, "text")
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
     return spread.select("text", "toxic").distinct().withColumn("fold", fold)
@@ -210,7 +212,7 @@ def _unseen_margins(batches: Batches, models: list[ToxicityModel]) -> Columns:
 
 
 def _calibrate(margins: DataFrame) -> tuple[float, float]:
-    """Slope and intercept of a logistic fit with a weak ridge, by Newton's method on a histogram."""
+    """Slope and intercept of a logistic fit with a weak ridge, by Newton steps on a histogram."""
     bins = margins.groupBy(F.round("margin", 3), "toxic").count().toArrow()
     margin, toxic, weight = (column.to_numpy() for column in bins.columns)
     order = np.lexsort((margin, toxic))
@@ -246,7 +248,8 @@ def fit_toxicity(
 
     total = counts.sum(axis=0)
     others = [model(total - fold) for fold in counts]
-    slope, intercept = _calibrate(map_batches(rows, _unseen_margins, "margin double, toxic int", others))
+    margins = map_batches(rows, _unseen_margins, "margin double, toxic int", others)
+    slope, intercept = _calibrate(margins)
     if slope <= 0 or not all(sizes):
         slope, intercept = 0.0, float(np.log((sizes[1] + 1) / (sizes[0] + 1)))
     return replace(model(total), slope=slope, intercept=intercept)

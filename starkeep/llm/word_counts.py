@@ -49,7 +49,9 @@ def _score_common_words(batches: Batches, common: Broadcast) -> Columns:
 
 
 @stored
-def word_count_scores(docs: DataFrame, training: DataFrame, common_words: int = 1 << 20) -> DataFrame:
+def word_count_scores(
+    docs: DataFrame, training: DataFrame, common_words: int = 1 << 20
+) -> DataFrame:
     """Each document's ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     Tokens are the words, with A-Z lowered, and one end. The score is the sum over them of

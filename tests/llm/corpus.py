@@ -28,7 +28,8 @@ def prose(seed: int, words: int) -> str:
     """Words of random syllables; two seeds share no passage."""
     chance = random.Random(seed)
     syllables = ["ka", "lo", "mi", "ré", "su", "ten", "vö", "wa", "the", "ing", "zu", "pa"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def with_oddities(frame: DataFrame, key: str) -> DataFrame:

@@ -42,7 +42,8 @@ def test_only_usable_vectors_of_one_label_and_length_link(spark):
     vectors += unusable_vectors(2) * 2
     frame = vectors_of(spark, vectors, [1, 1, 2, None, None] + [1] * 13)
     alone = [(n, 0, n, True) for n in range(2, len(vectors))]
-    assert in_order(near_duplicate_vectors(frame, 0.93)) == [(0, 1, 0, True), (1, 1, 0, False), *alone]
+    found = in_order(near_duplicate_vectors(frame, 0.93))
+    assert found == [(0, 1, 0, True), (1, 1, 0, False), *alone]
 
 
 def test_a_cosine_of_exactly_the_threshold_links(spark):

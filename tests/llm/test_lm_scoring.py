@@ -95,7 +95,8 @@ def test_attention_learns_what_word_pairs_cannot(spark, model):
 def test_odd_and_long_texts_are_scored_whole(spark, model):
     texts = [echoes(1), echoes(1), *ODD_TEXTS, prose(1, 200_000)]
     rows = in_order(language_model_scores(ids_of(odd_docs_of(spark, texts)), model))
-    assert [row.n_subwords - 1 for row in rows] == list(map(len, library_ids(BYTE_TOKENIZER, texts)))
+    expected = [len(ids) + 1 for ids in library_ids(BYTE_TOKENIZER, texts)]
+    assert [row.n_subwords for row in rows] == expected
     assert all(-np.inf < row.score < 0 for row in rows)
     assert (rows[0].score, rows[2].score) == pytest.approx((rows[1].score, rows[3].score))
 

@@ -56,7 +56,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 def test_signatures_estimate_the_similarity():
     texts = near_copies(40)
-    minima, sets = MinHash().signatures(shingle_sets(pa.array(texts), 5)), list(map(shingles, texts))
+    minima, sets = MinHash().signatures(shingle_sets(pa.array(texts), 5)), [*map(shingles, texts)]
     for m, n in combinations(range(len(texts)), 2):
         similarity = len(sets[m] & sets[n]) / len(sets[m] | sets[n])
         assert (minima[m] == minima[n]).mean() == pytest.approx(similarity, abs=0.15)

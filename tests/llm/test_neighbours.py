@@ -13,7 +13,8 @@ SMALL_LISTS = Layout(list_size=40, shard_size=500)
 def clustered(count: int) -> np.ndarray:
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(30, 16))
-    return (centres[chance.integers(30, size=count)] + 0.3 * chance.normal(size=(count, 16))).astype("f")
+    points = centres[chance.integers(30, size=count)] + 0.3 * chance.normal(size=(count, 16))
+    return points.astype("f")
 
 
 def brute_force(points: np.ndarray, query: int, k: int) -> list[int]:

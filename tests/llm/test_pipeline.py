@@ -28,7 +28,8 @@ def corpus(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     odd_docs_of(spark, TEXTS).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(text in TOXIC)) for n, text in enumerate(TEXTS) if n % 5]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -14,7 +14,8 @@ from starkeep.llm.token_files import read_token_files, read_token_range, write_t
 from starkeep.llm.tokens import ID, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, docs_of, in_order, library_ids, odd_docs_of, prose, unpack
 
-TEXTS = [prose(1, 40), prose(1, 40), *ODD_TEXTS, prose(2, 200_000), *(prose(n, n) for n in range(40))]
+TEXTS = [prose(1, 40), prose(1, 40), *ODD_TEXTS, prose(2, 200_000)]
+TEXTS += [prose(n, n) for n in range(40)]
 
 
 @pytest.fixture(scope="module")
