@@ -36,6 +36,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def is_written(self) -> bool:
+        """Whether a Spark job has finished writing to the folder."""
+        return (self / "_SUCCESS").exists()
+
     def names(self) -> list[str]:
         """The entries that Spark would not treat as hidden, sorted."""
         if not self.exists():
@@ -69,6 +73,17 @@ class Folder:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> list[str]:
+        """The columns that the footer of the Parquet file at this path names."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        settings = self.spark._jsc.hadoopConfiguration()
+        file = parquet.util.HadoopInputFile.fromPath(self._location, settings)
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+        finally:
+            reader.close()
+
     def remove(self) -> None:
         """Delete the folder. Only for folders that the running job has itself written."""
         self._system.delete(self._location, True)

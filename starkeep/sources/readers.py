@@ -4,15 +4,30 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime
 from string import Formatter
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.errors import SchemaMismatchError
 from starkeep.functions.clock import instant
 from starkeep.model.table import ID, Table
 from starkeep.operators.conform import as_declared
 from starkeep.sources.folders import Folder, plain_name
 
 
+def require_columns(rows: DataFrame, table: Table) -> None:
+    """Refuse Parquet files that lack a column, which a declared schema would read as null.
+
+    The first and the last file by name are looked at, so that the check costs no job.
+    """
+    files = sorted(rows.inputFiles())
+    for file in {*files[:1], *files[-1:]}:
+        found = set(map(str.lower, Folder(rows.sparkSession, unquote(file)).parquet_columns()))
+        needed = (field.name for field in table.fields if not field.may_be_absent)
+        if missing := [name for name in needed if name.lower() not in found]:
+            raise SchemaMismatchError(f"{file} has no column {', '.join(missing)}")
+
+
 class Source(ABC):
     """A set of named tables."""
 
@@ -55,6 +70,7 @@ class ParquetSource(Source):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = Folder(spark, folder)
+        self._checked: set[Table] = set()
 
     def path(self, name: str) -> str:
         return (self.folder / f"{plain_name(name)}.parquet").path
@@ -66,7 +82,11 @@ class ParquetSource(Source):
         return Folder(self.spark, self.path(table.name)).exists()
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table.name))
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table.name))
+        if table not in self._checked:
+            require_columns(rows, table)
+            self._checked.add(table)
+        return rows
 
 
 class CatalogSource(Source):

@@ -1,5 +1,6 @@
 """Working space that every executor can reach and that outlives any of them."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,8 +26,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise StarkeepError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="starkeep-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        own = tempfile.TemporaryDirectory(prefix="starkeep-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        spark.conf.set(CHECKPOINT_SETTING, root := own.name)
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 

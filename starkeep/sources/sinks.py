@@ -1,7 +1,7 @@
 """Targets whose contents are replaced as a whole."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,23 @@ from starkeep.sources.readers import ParquetSource, Source
 
 _EDITION = "edition-"
 _COMPLETE = "_COMPLETE"
+_WHOLE = "whole"
+
+
+class Edition(ParquetSource):
+    """The tables of one edition; one that it lacks comes from the newest edition that has it."""
+
+    def __init__(self, folder: Folder, earlier: Sequence[Folder]):
+        super().__init__(folder.spark, folder.path)
+        self._earlier = earlier
+
+    def path(self, name: str) -> str:
+        for edition in (self.folder, *self._earlier):
+            marker = edition.read_note(_COMPLETE)
+            path = ParquetSource(self.spark, edition.path).path(name)
+            if marker == _WHOLE or (marker is not None and Folder(self.spark, path).exists()):
+                return path
+        return super().path(name)
 
 
 class Publication:
@@ -23,6 +40,7 @@ class Publication:
     Each replacement goes into a new numbered edition and ends by writing a marker file. Readers
     take the newest marked edition, so they see all of a change or none of it, a failed write
     leaves the earlier contents in force, and a job may read the tables that it is replacing.
+    Tables that an edition does not hold stay in force as they were.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,9 +52,10 @@ class Publication:
 
     def latest(self) -> ParquetSource | None:
         """The tables in force, or None before the first edition is complete."""
-        for name in reversed(self._editions()):
-            if (self.folder / name / _COMPLETE).exists():
-                return ParquetSource(self.spark, (self.folder / name).path)
+        editions = [self.folder / name for name in reversed(self._editions())]
+        for age, edition in enumerate(editions):
+            if (edition / _COMPLETE).exists():
+                return Edition(edition, editions[age + 1 :])
         return None
 
     def draft(self) -> ParquetSource:
@@ -45,10 +64,10 @@ class Publication:
         edition = self.folder / f"{_EDITION}{max(numbers, default=0) + 1:08d}"
         return ParquetSource(self.spark, edition.path)
 
-    def release(self, draft: ParquetSource) -> ParquetSource:
-        """Make all tables of a draft visible at once."""
-        draft.folder.write_note(_COMPLETE)
-        return draft
+    def release(self, draft: ParquetSource, whole: bool = False) -> ParquetSource:
+        """Make all tables of a draft visible at once. A ``whole`` one ends all earlier tables."""
+        draft.folder.write_note(_COMPLETE, _WHOLE if whole else "")
+        return self.latest()
 
     def publish(self, frames: Mapping[Table, DataFrame]) -> ParquetSource:
         """Write the tables as a new edition, matching columns by name, and return it."""

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.model.table import Table
 from starkeep.sources.folders import Folder, plain_name
+from starkeep.sources.readers import require_columns
+
+
+def _read(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def read_staged(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read all staged files below ``path``, nested folders included, with a declared schema."""
-    return spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(path)
+    rows = _read(spark, path, table)
+    require_columns(rows, table)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,7 @@ class StagingArea:
         """Write an extract. Another attempt of the same run replaces only that run's files."""
         folder = self.folder / table.name / f"run_id={plain_name(run_id)}"
         frame.select(table.columns).write.parquet(folder.path, "overwrite", compression="snappy")
-        return Staged(read_staged(self.spark, folder.path, table), folder)
+        return Staged(_read(self.spark, folder.path, table), folder)
 
     def pending(self) -> list[str]:
         """The extracts that are lying in the area, as ``<entity>/<run folder>``."""
