@@ -20,11 +20,16 @@ OPEN_END = datetime(9999, 12, 31)
 EPOCH = datetime(1970, 1, 1)
 
 
-def instant(value: datetime) -> Column:
-    """A wall-clock time as a literal."""
+def instant_sql(value: datetime) -> str:
+    """A wall-clock time as an SQL literal."""
     if value.tzinfo is not None:
         raise ValueError(f"expected a wall-clock time without a zone, got {value}")
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+
+
+def instant(value: datetime) -> Column:
+    """A wall-clock time as a literal."""
+    return F.expr(instant_sql(value))
 
 
 def local_now(zone: str = WAREHOUSE_ZONE) -> datetime:

@@ -50,6 +50,22 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return summarize(frame, keys, latest).select(*keys, "_latest.*").select(frame.columns)
 
 
+def split_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join whose hot key is split even if the next step groups or joins by that key again."""
+    return unpartitioned(rows.join(other, list(keys), how), keys)
+
+
+def unpartitioned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, but the planner no longer sees that they lie partitioned by ``keys``.
+
+    Adaptive execution leaves a skewed join whole if a later step relies on its partitioning. With
+    the keys computed anew, that step gets a shuffle of its own, after its partial aggregation.
+    """
+    return frame.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which one parent may have a large share of the children.
 

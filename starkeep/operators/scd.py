@@ -7,25 +7,42 @@ choose others without reloading anything.
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.clock import OPEN_END, instant, open_end_as_null
-from starkeep.model.dimension import DELETED, EXPIRATION, SURROGATE_KEY, VERSION_ORDER, Rule
+from starkeep.functions.clock import OPEN_END, instant_sql, open_end_as_null
+from starkeep.model.dimension import (
+    DELETED,
+    EFFECTIVE,
+    EXPIRATION,
+    SURROGATE_KEY,
+    VERSION_ORDER,
+    Rule,
+)
 from starkeep.operators.grouping import summarize
-from starkeep.operators.timeline import covers
 
 
-def _chosen_version(rule: Rule, columns: Sequence[str], at: datetime | None) -> Column:
-    """The columns as one struct, so that a null in the chosen version is shown, not skipped."""
-    values = F.struct(*columns)
+def _chosen_version(rule: Rule, columns: Sequence[str], at: datetime | None) -> str:
+    """SQL for the columns as one struct, so that a null in the chosen version is not skipped."""
+    values, order = (f"struct({', '.join(names)})" for names in (columns, VERSION_ORDER))
     if rule == Rule.ORIGINAL:
-        return F.min_by(values, F.struct(*VERSION_ORDER))
+        return f"min_by({values}, {order})"
     if rule == Rule.LATEST:
-        return F.max_by(values, F.struct(*VERSION_ORDER))
+        return f"max_by({values}, {order})"
     if at is None:
         raise ValueError(f"the fixed rule for {', '.join(columns)} needs an instant")
-    return F.max_by(values, F.when(covers(instant(at)), F.col(SURROGATE_KEY)))
+    covering = f"{instant_sql(at)} BETWEEN {EFFECTIVE} AND {EXPIRATION}"
+    return f"max_by({values}, if({covering}, {SURROGATE_KEY}, NULL))"
+
+
+def _entity_aggregates(rules: Mapping[str, Rule], at: datetime | None) -> dict[str, str]:
+    """SQL for the deleted flag and, under each rule's name, for a struct of its columns."""
+    by_rule: dict[Rule, list[str]] = {}
+    for column, rule in rules.items():
+        if rule != Rule.HISTORICAL:
+            by_rule.setdefault(Rule(rule), []).append(f"`{column}`")
+    chosen = {rule.name: _chosen_version(rule, names, at) for rule, names in by_rule.items()}
+    return chosen | {DELETED: f"max({EXPIRATION}) <> {instant_sql(OPEN_END)}"}
 
 
 def entity_values(
@@ -35,15 +52,9 @@ def entity_values(
 
     An entity is deleted if its greatest expiration is not the open end.
     """
-    by_rule: dict[Rule, list[str]] = {}
-    for column, rule in rules.items():
-        if rule != Rule.HISTORICAL:
-            by_rule.setdefault(Rule(rule), []).append(column)
-    chosen = [_chosen_version(rule, names, at).alias(rule.name) for rule, names in by_rule.items()]
-    deleted = (F.max(EXPIRATION) != instant(OPEN_END)).alias(DELETED)
-    return summarize(history, [key], deleted, *chosen).select(
-        key, *(f"{rule.name}.*" for rule in by_rule), DELETED
-    )
+    aggregates = _entity_aggregates(rules, at)
+    entities = summarize(history, [key], *(F.expr(sql).alias(n) for n, sql in aggregates.items()))
+    return entities.select(key, *(name if name == DELETED else f"{name}.*" for name in aggregates))
 
 
 def latest_values(history: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -68,3 +79,13 @@ def present(
 def for_display(versions: DataFrame) -> DataFrame:
     """History or dimension rows with the open end shown as null."""
     return versions.withColumn(EXPIRATION, open_end_as_null(EXPIRATION))
+
+
+def displayed_sql(history: str, columns: Sequence[str], key: str, rules: Mapping[str, Rule]) -> str:
+    """``for_display`` of ``present`` as a query over the relation ``history``, to define a view."""
+    aggregates = ", ".join(f"{sql} AS {n}" for n, sql in _entity_aggregates(rules, None).items())
+    shown = {c: f"{Rule(r).name}.`{c}`" for c, r in rules.items() if r != Rule.HISTORICAL}
+    shown[EXPIRATION] = f"nullif({EXPIRATION}, {instant_sql(OPEN_END)})"
+    values = ", ".join(f"{shown.get(name, name)} AS `{name}`" for name in (*columns, DELETED))
+    entities = f"SELECT {key}, {aggregates} FROM {history} GROUP BY {key}, hash({key})"
+    return f"SELECT {values} FROM {history} JOIN ({entities}) USING ({key})"

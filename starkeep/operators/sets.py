@@ -3,9 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A scan is asked for at most this many ranges of ids, however many ids there are.
+ID_RANGES = 32
+
 
 def labelled_union(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all frames, led by a column that names the frame each came from."""
@@ -18,6 +21,20 @@ def restricted(frame: DataFrame, keys: DataFrame | None) -> DataFrame:
     return frame if keys is None else frame.join(keys, keys.columns, "left_semi")
 
 
+def id_ranges(ids: DataFrame, key: str) -> Column:
+    """A condition that holds for all the given ids and that a scan can use to skip the others.
+
+    The span of the ids is cut into even parts, and each part is narrowed to the ids in it.
+    """
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    part = F.expr(f"`{key}` div {(high - low) // (ID_RANGES - 1) + 1}")
+    extents = ids.groupBy(part).agg(F.min(key), F.max(key)).collect()
+    tests = (f"(`{key}` >= {first} AND `{key}` <= {last})" for _, first, last in sorted(extents))
+    return F.expr(" OR ".join(tests))
+
+
 def one_sided_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that only one of two tables has, once each; ``in_left`` says which."""
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(

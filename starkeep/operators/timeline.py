@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.clock import BEGINNING, EPOCH, OPEN_END, epoch_micros
 from starkeep.model.dimension import EFFECTIVE, EXPIRATION, SURROGATE_KEY
-from starkeep.operators.grouping import broadcast_if_small, summarize
+from starkeep.operators.grouping import broadcast_if_small, summarize, unpartitioned
 from starkeep.sources.scratch import materialize
 
 MAX_SPANS = 256
@@ -44,11 +44,6 @@ _PLACEHOLDERS = (
 )
 
 
-def covers(at: Column) -> Column:
-    """Whether a history row is valid at an instant."""
-    return at.between(F.col(EFFECTIVE), F.col(EXPIRATION))
-
-
 def _whole_axis() -> Column:
     """The id of the one cell that every entity starts with."""
     return F.expr("1L")
@@ -103,15 +98,17 @@ def _segments(spans: DataFrame, key: str) -> DataFrame:
     steps = f"transform({bounds}, bound -> struct(bound AS _from, {winner} AS _version))"
     turns = "filter(_steps, (step, i) -> NOT (step._version <=> get(_steps, i - 1)._version))"
     segment = "struct(turn._from, get(_turns, i + 1)._from AS _until, turn._version)"
+    several = f"transform(_turns, (turn, i) -> {segment})"
+    only = "struct(_spans[0]._first AS _from, _spans[0]._last + 1 AS _until, _spans[0]._version)"
     cell_spans = F.expr("collect_list(struct(_first, _last, _version)) AS _spans")
     return (
         summarize(spans, [key, "_cell"], cell_spans)
-        .withColumn("_steps", F.expr(steps))
+        .withColumn("_steps", F.expr(f"if(size(_spans) > 1, {steps}, NULL)"))
         .withColumn("_turns", F.expr(turns))
         .selectExpr(
             f"`{key}` AS _segment_key",
             "_cell AS _segment_cell",
-            f"inline(transform(_turns, (turn, i) -> {segment}))",
+            f"inline(coalesce({several}, array({only})))",
         )
         .where("_version IS NOT NULL")
     )
@@ -177,6 +174,5 @@ class Timeline:
             f"`{self.key}` = _segment_key AND _cell = _segment_cell "
             "AND _from <= _at AND _at < _until"
         )
-        return probes.join(self.segments, within, "left").select(
-            *frame.columns, *(f"_version.{name}" for name in self.outputs)
-        )
+        found = unpartitioned(probes.join(self.segments, within, "left"), [self.key])
+        return found.select(*frame.columns, *(f"_version.{name}" for name in self.outputs))

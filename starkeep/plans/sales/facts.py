@@ -12,11 +12,12 @@ from starkeep.model.sales import FACTS, ORDER_FAULTS
 from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
 from starkeep.model.table import Table
 from starkeep.operators.conform import cut_text
-from starkeep.operators.grouping import without_keys
+from starkeep.operators.grouping import split_join, without_keys
 from starkeep.operators.timeline import Timeline
 from starkeep.plans.sales.orders import ORDER_ID, dated_lines, shipped_orders, with_shipping_address
 from starkeep.session import side_by_side
 from starkeep.sources.readers import Source
+from starkeep.sources.scratch import materialize
 
 NO_PRODUCT_VERSION = "no_product_version"
 
@@ -51,6 +52,11 @@ def _lacks_value(table: Table) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in table.required))
 
 
+def _keyed_lines(lines: DataFrame, lookups: KeyLookups) -> DataFrame:
+    """Lines with their product version, written out because both faults and facts need them."""
+    return materialize(lookups.products.attach(lines, "order_date").drop("order_date"))
+
+
 @dataclass(frozen=True)
 class KeyedOrders:
     """Orders with the surrogate keys of their order date, null where no version covers it.
@@ -64,18 +70,21 @@ class KeyedOrders:
 
     @classmethod
     def of(cls, headers: DataFrame, lines: DataFrame, lookups: KeyLookups) -> "KeyedOrders":
-        """Look up the keys for staged headers, one per order, and for their staged lines."""
-        return cls(
-            lookups.customers.attach(headers, "order_date"),
-            lookups.products.attach(lines, "order_date").drop("order_date"),
+        """Look up, once, the keys for staged headers, one per order, and for their lines."""
+        keyed = side_by_side(
+            headers.sparkSession,
+            lambda: materialize(lookups.customers.attach(headers, "order_date")),
+            lambda: _keyed_lines(lines, lookups),
         )
+        return cls(*keyed)
 
     @classmethod
     def from_source(cls, source: Source, lookups: KeyLookups) -> "KeyedOrders":
-        """All shipped orders, straight from the source and without staging them."""
+        """All shipped orders, straight from the source. The wide headers are not written out."""
         orders = shipped_orders(source)
         headers = with_shipping_address(orders, source.read(ADDRESSES))
-        return cls.of(headers, dated_lines(orders, source.read(ORDER_LINES)), lookups)
+        lines = _keyed_lines(dated_lines(orders, source.read(ORDER_LINES)), lookups)
+        return cls(lookups.customers.attach(headers, "order_date"), lines)
 
     def faults(self) -> DataFrame:
         """One row per order and reason why it cannot be loaded.
@@ -124,5 +133,5 @@ class KeyedOrders:
             "line_total_due": line_total_due(*pricing, *shares),
         }
         sound = without_keys(headers, faults, [ORDER_ID])
-        rows = self.lines.join(sound, ORDER_ID).withColumns(shares).withColumns(totals)
+        rows = split_join(self.lines, sound, [ORDER_ID]).withColumns(shares).withColumns(totals)
         return rows.select(FACTS.columns)

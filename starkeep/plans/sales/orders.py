@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starkeep.model.sales import STAGED_HEADERS
 from starkeep.model.source import ORDER_HEADERS, ORDER_LINES, PLACE_COLUMNS, OrderStatus
-from starkeep.operators.grouping import drop_copies
+from starkeep.operators.grouping import drop_copies, split_join
 from starkeep.sources.readers import Source
 
 ORDER_ID = "sales_order_id"
@@ -23,14 +23,15 @@ def shipped_orders(source: Source) -> DataFrame:
 
 
 def listed_orders(headers: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """The headers of the given orders, once each."""
-    return headers.dropDuplicates([ORDER_ID]).join(order_ids, ORDER_ID, "left_semi")
+    """The headers of the given shipped orders, once each."""
+    shipped = headers.where(has_status(OrderStatus.SHIPPED))
+    return split_join(shipped, order_ids, [ORDER_ID], "left_semi").dropDuplicates([ORDER_ID])
 
 
 def shipped_lines(source: Source, *header_columns: str) -> DataFrame:
     """The lines of the shipped orders, with the given columns of their header."""
     headers = shipped_orders(source).select(ORDER_ID, *header_columns)
-    return source.read(ORDER_LINES).join(headers, ORDER_ID)
+    return split_join(source.read(ORDER_LINES), headers, [ORDER_ID])
 
 
 def order_totals(lines: DataFrame) -> DataFrame:

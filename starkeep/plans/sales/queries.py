@@ -24,7 +24,7 @@ def _histories(source: Source) -> tuple[DataFrame, DataFrame]:
 
 
 def sales_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that a first sales load would write, computed without writing anything."""
+    """The rows that a first sales load would write, computed without a warehouse."""
     source = ParquetSource(spark, folder)
     return KeyedOrders.from_source(source, KeyLookups.of(*_histories(source))).facts()
 

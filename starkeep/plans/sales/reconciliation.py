@@ -8,6 +8,7 @@ from starkeep.functions.money import allocate, or_zero
 from starkeep.model.dimension import EFFECTIVE, SURROGATE_KEY, Dimension
 from starkeep.model.source import ORDER_LINES, OrderStatus
 from starkeep.model.table import AMOUNT, COUNT, MONEY_SUM
+from starkeep.operators.grouping import split_join
 from starkeep.operators.sets import labelled_union, one_sided_keys
 from starkeep.operators.timeline import Timeline
 from starkeep.plans.sales.orders import (
@@ -107,7 +108,7 @@ def dangling_fact_keys(facts: DataFrame, histories: dict[Dimension, DataFrame])
         {dimension.name: history.select(SURROGATE_KEY) for dimension, history in histories.items()},
     )
     return (
-        used.join(known, ["dimension_name", SURROGATE_KEY], "left_anti")
+        split_join(used, known, ["dimension_name", SURROGATE_KEY], "left_anti")
         .groupBy("dimension_name", SURROGATE_KEY)
         .agg(
             F.count("*").alias("fact_rows"),
