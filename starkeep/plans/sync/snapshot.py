@@ -14,7 +14,7 @@ from starkeep.errors import SourceUnsettledError
 from starkeep.model import source as tables
 from starkeep.model.table import COUNT, ID, TEXT, Field, Table
 from starkeep.operators.changes import changes_between
-from starkeep.operators.edits import delete_where
+from starkeep.operators.sets import id_ranges
 from starkeep.plans.changes.log import source_version
 from starkeep.session import side_by_side
 from starkeep.sources.readers import ParquetSource, Source
@@ -26,9 +26,6 @@ MANIFEST = Table(
     (Field("table_name", TEXT), Field("row_count", COUNT), Field("change_version", ID)),
 )
 
-# Up to this many changed rows of a table are fetched by id, which a database does by index.
-MAX_REREAD_IDS = 1000
-
 # Each tracked table with the names under which the change log reports its changes.
 _LOGGED_AS = {
     tables.CUSTOMER_PROFILES: {"customer"},
@@ -55,14 +52,17 @@ def _copy(source: Source, draft: ParquetSource, wanted: Iterable[Table]) -> dict
 
 
 def _refreshed(copy: DataFrame, table: Table, source: Source, changes: DataFrame) -> DataFrame:
-    """A table's copy with the changed rows read again, or the whole table if they are many."""
+    """A table's copy with the changed rows read again, by ranges of ids that an index can serve.
+
+    A change that names no id may be to any row, so then all are read.
+    """
     key = table.columns[0]
     own = changes.where(F.col("source_table").isin(*_LOGGED_AS[table]))
-    ids = [row[key] for row in own.select(key).distinct().take(MAX_REREAD_IDS + 1)]
-    if len(ids) > MAX_REREAD_IDS or None in ids:
+    ids = materialize(own.select(key).distinct())
+    if not ids.where(F.isnull(key)).isEmpty():
         return materialize(source.read(table))
-    changed = F.col(key).isin(ids)
-    return delete_where(copy, changed).union(materialize(source.read(table).where(changed)))
+    fresh = source.read(table).where(id_ranges(ids, key)).join(ids, key, "left_semi")
+    return copy.join(ids, key, "left_anti").union(materialize(fresh))
 
 
 def _catch_up(
@@ -110,4 +110,4 @@ def snapshot_source(source: Source, folder: str, attempts: int = 20) -> ParquetS
     entries = [(name, rows, version) for name, rows in sorted(sizes.items())]
     manifest = small_frame(source.spark, entries, MANIFEST.schema)
     manifest.coalesce(1).write.parquet(draft.path(MANIFEST.name))
-    return publication.release(draft)
+    return publication.release(draft, whole=True)

@@ -1,6 +1,6 @@
 """Readers, the staging area, publications and snapshots."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from types import SimpleNamespace
 from uuid import uuid4
@@ -13,15 +13,16 @@ from starkeep import errors
 from starkeep.model import source as tables
 from starkeep.model.table import FLAG, ID, MONEY, TEXT, TIME, Field, Table
 from starkeep.operators.conform import as_declared, conform
+from starkeep.plans.changes.log import trim_log
 from starkeep.plans.dimensions.backlog import load_staging_table
 from starkeep.plans.sync.queries import source_database_snapshot
 from starkeep.plans.sync.snapshot import MANIFEST, snapshot_source
 from starkeep.session import side_by_side
 from starkeep.sources.folders import Folder
-from starkeep.sources.readers import CatalogSource, FrameSource, JdbcSource, Source
+from starkeep.sources.readers import CatalogSource, FrameSource, JdbcSource, ParquetSource, Source
 from starkeep.sources.scratch import materialize, scratch_folder, temporary_steps
 from starkeep.sources.sinks import FolderTarget, JdbcTarget, Publication, copy_query
-from starkeep.sources.staging import StagingArea
+from starkeep.sources.staging import StagingArea, read_staged
 from tests.duck import sql_rows
 from tests.rows import frame_of, same_rows, table_of, values
 
@@ -172,9 +173,7 @@ class BusySource(Source):
         return rows
 
 
-@pytest.mark.parametrize("max_ids", [0, 1000], ids=["whole table", "by id"])
-def test_snapshot_reads_again_what_changed_under_it(shop, tmp_path, monkeypatch, max_ids):
-    monkeypatch.setattr("starkeep.plans.sync.snapshot.MAX_REREAD_IDS", max_ids)
+def test_snapshot_reads_again_what_changed_under_it(shop, tmp_path):
     live = BusySource(shop, changes=2)
     snapshot = snapshot_source(live, str(tmp_path))
     for table in shop.rows:
@@ -190,3 +189,52 @@ def test_snapshot_of_a_source_that_never_rests_is_not_published(spark, shop, tmp
     with pytest.raises(errors.SourceUnsettledError):
         snapshot_source(BusySource(shop, changes=99), str(tmp_path), attempts=2)
     assert Publication(spark, str(tmp_path)).latest() is None
+
+
+class RenamedModels(FrameSource):
+    """A shop with 50,000 models, of which 5,000 are renamed right after the first reading."""
+
+    def __init__(self, shop):
+        super().__init__(shop.spark, {}, fallback=shop.source())
+        self.version, self.readings = shop.version + 1, []
+        self.renamed = (F.col("id") < 2500) | (F.col("id") >= 47_500)
+
+    def read(self, table):
+        ids = self.spark.range(50_000).withColumn("product_model_id", F.col("id"))
+        if table is tables.MODELS:
+            self.readings.append(f"reading {len(self.readings) + 1}")
+            return ids.select("product_model_id", F.lit(self.readings[-1]).alias("model_name"))
+        if table is tables.CHANGE_LOG and self.readings:
+            entry = {"change_version": F.lit(self.version), "source_table": F.lit("model")}
+            changes = ids.where(self.renamed).withColumns(entry).drop("id")
+            return super().read(table).unionByName(changes, allowMissingColumns=True)
+        return super().read(table)
+
+
+def test_snapshot_copies_only_the_changed_rows_again_however_many(shop, tmp_path):
+    snapshot = snapshot_source(RenamedModels(shop), str(tmp_path))
+    names = snapshot.read(tables.MODELS).groupBy("model_name").count()
+    assert values(names) == [("reading 1", 45_000), ("reading 2", 5000)]
+
+
+def test_a_missing_parquet_column_is_refused_unless_it_may_be_absent(spark, shop, tmp_path):
+    source = ParquetSource(spark, str(tmp_path / "a b"))
+    customers = shop.source().read(tables.CUSTOMERS)
+    path = source.path(tables.CUSTOMERS.name)
+    customers.withColumnRenamed("email_address", "email").write.parquet(path)
+    with pytest.raises(errors.SchemaMismatchError, match="email_address"):
+        source.read(tables.CUSTOMERS)
+    with pytest.raises(errors.SchemaMismatchError, match="email_address"):
+        read_staged(spark, path, tables.CUSTOMERS)
+    customers.drop("password_hash").write.parquet(path, mode="overwrite")
+    assert source.read(tables.CUSTOMERS).count() == 5
+
+
+def test_a_partial_edition_leaves_other_tables_in_force_and_a_snapshot_none(spark, shop, tmp_path):
+    landed = snapshot_source(shop.source(), str(tmp_path))
+    Publication(spark, str(tmp_path)).draft().folder.write_note("src_customer.parquet", "broken")
+    trim_log(landed, str(tmp_path), now=shop.clock + timedelta(days=3))
+    trimmed = Publication(spark, str(tmp_path)).latest()
+    assert trimmed.read(tables.CUSTOMERS).count() == 5
+    assert trimmed.read(tables.CHANGE_LOG).isEmpty() and trimmed.has(tables.CHANGE_RETENTION)
+    assert not snapshot_source(shop.source(), str(tmp_path)).has(tables.CHANGE_RETENTION)
