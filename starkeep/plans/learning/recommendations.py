@@ -22,6 +22,9 @@ from starkeep.sources.scratch import materialize
 
 PRIOR_WEIGHT = 5.0
 
+# A customer's way down a ranking is dealt to the tasks in stretches of so many positions.
+POSITIONS_PER_BLOCK = 256
+
 # Rankings are named by text: a category's id, the products without one, or the whole catalogue.
 _NO_CATEGORY, _CATALOGUE = "none", "all"
 _HABIT, _PLACE = ["customer_id", "ranking"], ["ranking", "position"]
@@ -53,9 +56,12 @@ def _candidates(habits: DataFrame, rankings: DataFrame, weight: Column, count: i
     at_depth = reach.withColumn("position", F.col("depth")).join(rankings, _PLACE, "left")
     # A customer has one row per category here.
     floor = F.max(F.coalesce(weight, F.lit(0.0))).over(Window.partitionBy("customer_id"))
+    starts = F.explode(F.sequence(F.lit(1), "depth", F.lit(POSITIONS_PER_BLOCK)))
+    blocks = at_depth.select(*reach.columns, floor.alias("floor")).withColumn("start", starts)
+    end = F.least("depth", F.col("start") + POSITIONS_PER_BLOCK - 1)
     return (
-        over_all_tasks(at_depth.select(*reach.columns, floor.alias("floor")), *_HABIT)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+        over_all_tasks(blocks, *_HABIT, "start")
+        .withColumn("position", F.explode(F.sequence("start", end)))
         .join(rankings, _PLACE)
         .withColumn("weight", weight)
         .where("weight >= floor")
@@ -67,6 +73,8 @@ def recommend(
 ) -> DataFrame:
     """Each buyer's ``count`` best new products among those on sale, ranked from 1.
 
+    A buyer whose products have all been deleted gets the general best sellers.
+
     Args:
         lines: What was bought, as ``customer_id`` and ``product_id``.
     """
@@ -75,10 +83,11 @@ def recommend(
         f"coalesce(string(product_category_id), '{_NO_CATEGORY}') AS category",
         "sell_end_date IS NULL AND discontinued_date IS NULL AS on_sale",
     )
-    owned = materialize(
-        lines.select("customer_id", "product_id").distinct().join(catalogue, "product_id")
-    )
-    habits = _in_both_rankings(owned).groupBy(_HABIT).count()
+    bought = materialize(lines.select("customer_id", "product_id").distinct())
+    owned = materialize(bought.join(catalogue, "product_id"))
+    everyone = bought.select("customer_id", F.lit(_CATALOGUE).alias("ranking"))
+    entries = _in_both_rankings(owned).unionByName(everyone, allowMissingColumns=True)
+    habits = entries.groupBy(_HABIT).agg(F.count("product_id").alias("count"))
     in_catalogue = F.col("ranking") == _CATALOGUE
 
     # The catalogue's ranking scores by the prior alone. That is too little for a product of a

@@ -13,8 +13,7 @@ from starkeep.sources.scratch import materialize
 
 MEASURES = ("recency_days", "order_count", "spend")
 
-# How often k-means is started afresh if it leaves a segment empty.
-RESTARTS = 5
+Centres = list[list[float]]
 
 
 def _scaled_features(profiles: DataFrame) -> Column:
@@ -30,6 +29,35 @@ def _scaled_features(profiles: DataFrame) -> Column:
     return F.array(*scaled)
 
 
+def _nearest(centres: Centres) -> Column:
+    """The squared ``distance`` from a row's point to its nearest centre, and that ``segment``."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+
+    choices = (
+        F.struct(distance(centre).alias("distance"), F.lit(segment).alias("segment"))
+        for segment, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*choices))
+
+
+def occupied_centres(points: DataFrame, centres: Centres, count: int) -> Centres:
+    """``count`` centres that are each the nearest of some point, given at least so many points.
+
+    A centre without points gives way to the point farthest from its own centre. That one can never
+    lose its last point, so this ends after ``count`` replacements at the latest.
+    """
+    while True:
+        nearest = _nearest(centres)
+        farthest = F.max(F.struct(nearest["distance"], "point"))
+        occupied = dict(points.groupBy(nearest["segment"]).agg(farthest).collect())
+        centres = [centres[segment] for segment in sorted(occupied)]
+        if len(centres) == count:
+            return centres
+        centres.append(max(occupied.values()).point)
+
+
 def _with_segments(located: DataFrame, segments: int) -> DataFrame:
     """Cluster rows by their ``point``: k-means on the distinct points, weighted by their rows."""
     points = located.groupBy("point").count()
@@ -38,14 +66,10 @@ def _with_segments(located: DataFrame, segments: int) -> DataFrame:
         own_place = F.array_position(F.lit(first_points), F.col("point")) - 1
         return located.withColumn("segment", own_place.cast("int"))
 
-    vector = array_to_vector("point")
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.02, maxIter=50)
-    for attempt in range(RESTARTS):
-        kmeans.setParams(seed=attempt, initSteps=2 + attempt)
-        model = kmeans.fit(points.withColumn("features", vector))
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model.transform(located.withColumn("features", vector))
+    kmeans = KMeans(k=segments, weightCol="count", tol=0.02, maxIter=50, seed=0)
+    model = kmeans.fit(points.withColumn("features", array_to_vector("point")))
+    centres = occupied_centres(points, [each.tolist() for each in model.clusterCenters()], segments)
+    return located.withColumn("segment", _nearest(centres)["segment"])
 
 
 def customer_segments(source: Source, segments: int) -> DataFrame:

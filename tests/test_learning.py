@@ -16,13 +16,13 @@ from starkeep.plans.learning import late_shipments
 from starkeep.plans.learning import queries as learning
 from starkeep.plans.learning.demand import weekly_forecast
 from starkeep.plans.learning.recommendations import PRIOR_WEIGHT, recommend
-from starkeep.plans.learning.segments import MEASURES, customer_segments
+from starkeep.plans.learning.segments import MEASURES, customer_segments, occupied_centres
 from starkeep.plans.sales.orders import shipped_lines, shipped_orders
 from starkeep.sources.readers import ParquetSource
 from starkeep.statements import duckdb_sql
 from tests.awkward import write_table
 from tests.duck import assert_matches_sql, sql_rows
-from tests.rows import values
+from tests.rows import frame_of, values
 
 
 def without(column: str, statement: str) -> str:
@@ -82,6 +82,11 @@ def test_buyers_who_are_all_alike_share_one_segment(shop):
     assert customer_segments(shop.source(), 5).isEmpty()
 
 
+def test_an_empty_segment_is_reseeded_from_the_farthest_point(spark):
+    points = frame_of(spark, "point array<double>", [([x],) for x in (0.0, 1.0, 2.0, 9.0, 20.0)])
+    assert occupied_centres(points, [[1.0], [1.0], [99.0]], 3) == [[1.0], [20.0], [9.0]]
+
+
 def test_forecast_is_about_as_good_as_the_recent_mean(spark, sample_folder):
     baseline = duckdb_sql("weekly_demand_baseline")
     forecast = learning.weekly_demand_forecast(spark, sample_folder)
@@ -106,18 +111,19 @@ def test_forecast_does_not_look_ahead(spark, awkward_folder):
     assert np.allclose(forecasts, values(without_future, "forecast_units"))
 
 
-def test_recommendations_are_the_best_of_the_whole_catalogue(spark, awkward_folder):
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr("starkeep.plans.learning.recommendations.POSITIONS_PER_BLOCK", 2)
     source = ParquetSource(spark, awkward_folder)
     withdrawn = F.when(F.col("product_id") < 6, F.col("sell_start_date"))
     products = source.read(tables.PRODUCTS).withColumns(
         {"sell_end_date": withdrawn, "discontinued_date": withdrawn}
     )
-    lines = shipped_lines(source, "customer_id")
+    only_deleted = frame_of(spark, "customer_id long, product_id long", [(-1, -1)])
+    lines = shipped_lines(source, "customer_id").unionByName(only_deleted, allowMissingColumns=True)
     category = dict(values(products, "product_id", "product_category_id"))
     owned = defaultdict(set)
     for customer, product in values(lines, "customer_id", "product_id"):
-        if product in category:
-            owned[customer].add(product)
+        owned[customer] |= {product} & category.keys()
     buyers = Counter(product for mine in owned.values() for product in mine)
     in_category = Counter(category[product] for product in buyers.elements())
 
