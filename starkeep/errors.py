@@ -21,6 +21,10 @@ class OutOfOrderError(StarkeepError):
     """The changes on offer are older than those that the history already holds."""
 
 
+class RunIdTakenError(StarkeepError):
+    """The run id is logged for another kind of run."""
+
+
 class TooManyFaultsError(StarkeepError):
     """A run would have set aside more rows than the warehouse allows."""
 

@@ -109,6 +109,10 @@ class Dimension:
     def set_aside_table(self) -> Table:
         return Table(f"{self.name}_set_aside", (*self.extract_table.fields, Field("reason", TEXT)))
 
+    @property
+    def journal_table(self) -> Table:
+        return Table(f"{self.name}_journal", (Field(SURROGATE_KEY, ID), *self.extract_table.fields))
+
     @property
     def history_table(self) -> Table:
         return Table(

@@ -130,6 +130,10 @@ DESCRIPTION_LINKS = Table(
     DESCRIPTIONS.pick("product_model_id", "product_description_id", "culture"),
 )
 
+# Copies of the links as they stood at the last sync, since the log does not say what a link was.
+SYNCED_ADDRESS_LINKS = ADDRESS_LINKS.renamed("synced_address_link")
+SYNCED_DESCRIPTION_LINKS = DESCRIPTION_LINKS.renamed("synced_description_link")
+
 ORDER_HEADERS = Table(
     "order_header",
     (
@@ -178,6 +182,17 @@ TRACKED_TABLES = {
     "description": ("product_description_id",),
     "model_description": ("product_model_id", "product_description_id"),
 }
+# Those of them whose rows have one id, and those whose updates list the columns that they set.
+LOG_NAMES = {
+    CUSTOMERS: "customer",
+    ADDRESSES: "address",
+    PRODUCTS: "product",
+    CATEGORIES: "category",
+    MODELS: "model",
+    DESCRIPTIONS: "description",
+}
+COLUMN_TRACKED = ("customer", "product")
+
 CHANGE_IDS = tuple(dict.fromkeys(name for ids in TRACKED_TABLES.values() for name in ids))
 
 # One source row, and one change to it. Log rows that agree in CHANGE_IDENTITY are redeliveries.

@@ -5,6 +5,7 @@ Values are never compared, an insert closes nothing, and a delete leaves no row
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,35 +104,42 @@ def open_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
     return cut_text(opened, dimension.entity_table)
 
 
-def close_versions(history: DataFrame, closings: DataFrame, key: str) -> DataFrame:
-    """The current versions of the entities in ``closings``, ended at their ``closed_by``."""
-    current = history.where(CURRENT).join(closings.where("closed_by IS NOT NULL"), key)
-    return expire(current, F.col("closed_by.time")).select(history.columns)
+def _numbered_versions(changes: DataFrame, dimension: Dimension, last_key: int, *more: str):
+    """The versions that the changes open, keyed after ``last_key`` without gaps, run by run."""
+    columns = [name for name in dimension.history_table.columns if name != SURROGATE_KEY]
+    opened = open_versions(changes, dimension).select(RUN, *columns, *more)
+    return assign_keys(opened, SURROGATE_KEY, [dimension.key], last_key, batch=[RUN])
+
+
+def _closed(versions: DataFrame) -> DataFrame:
+    """Those current versions that have a ``closed_by``, as that run leaves them."""
+    closing = versions.where("closed_by IS NOT NULL").withColumn(RUN, F.col("closed_by.run"))
+    return expire(closing, F.col("closed_by.time"))
 
 
 def merge_changes(
-    history: DataFrame,
-    changes: DataFrame,
-    dimension: Dimension,
-    last_key: int,
-    several_runs: bool = False,
+    history: DataFrame, changes: DataFrame, dimension: Dimension, last_key: int
 ) -> Numbered:
-    """The history rows that accepted changes add or alter; all other rows stay as they are.
+    """The history rows that one run's accepted changes add or alter; all others stay as they are.
 
-    New surrogate keys follow ``last_key`` without gaps. With ``several_runs``, one pass gives
-    what applying the runs one after another would.
+    New surrogate keys follow ``last_key`` without gaps.
     """
     key, columns = dimension.key, dimension.history_table.columns
-    if several_runs:
-        opened = expire(open_versions(chain_runs(changes), dimension), F.col("closed_by.time"))
-        closings = first_closings(changes, key)
-    else:
-        opened = open_versions(changes, dimension)
-        closings = changes.select(F.col("ct_key").alias(key), _closing().alias("closed_by"))
-    opened = opened.select(RUN, *(name for name in columns if name != SURROGATE_KEY))
-    added = assign_keys(opened, SURROGATE_KEY, [key], last_key, batch=[RUN])
-    closed = close_versions(history, closings, key)
-    return Numbered(added.rows.select(columns).unionByName(closed), added.last_key)
+    added = _numbered_versions(changes, dimension, last_key)
+    closings = changes.select(F.col("ct_key").alias(key), _closing().alias("closed_by"))
+    closed = _closed(history.where(CURRENT).join(closings, key))
+    return Numbered(added.rows.select(columns).union(closed.select(columns)), added.last_key)
+
+
+def merge_runs(
+    history: DataFrame, changes: DataFrame, dimension: Dimension, last_key: int
+) -> DataFrame:
+    """In one pass, the rows that ``merge_changes`` would give run by run, each with its ``RUN``."""
+    key, columns = dimension.key, [RUN, *dimension.history_table.columns]
+    added = _numbered_versions(chain_runs(changes), dimension, last_key, "closed_by").rows
+    inherited = history.where(CURRENT).join(first_closings(changes, key), key)
+    parts = (rows.select(columns) for rows in (added, _closed(added), _closed(inherited)))
+    return reduce(DataFrame.union, parts)
 
 
 def current_versions(history: DataFrame, key: str) -> DataFrame:

@@ -12,19 +12,18 @@ from starkeep.functions.changes import opens_version
 from starkeep.model.dimension import Dimension
 from starkeep.model.table import TEXT, Field, Table
 from starkeep.operators.conform import conform
-from starkeep.operators.history import RUN, accepted_changes, merge_changes, rejected_changes
+from starkeep.operators.history import RUN, accepted_changes, merge_runs, rejected_changes
 from starkeep.operators.numbering import bucket_count
 from starkeep.sources.sinks import FolderTarget
 from starkeep.sources.staging import read_staged
 from starkeep.warehouse import Run, RunKind, Warehouse
+from starkeep.warehouse.tables import LOAD_RUN
 
 # Giving out keys collects one number per run and bucket. A backlog that would need more than
-# this many is merged in several passes.
+# this many is merged in several passes, which store just the same.
 MAX_BUCKETS_PER_PASS = 200_000
 
-
-def _run_id(version: int) -> str:
-    return f"staged-{version}"
+_RUN_PREFIX = "staged-"
 
 
 def merge_backlog(
@@ -58,35 +57,40 @@ def _merge_runs(
     versions: Sequence[int],
     times: Mapping[int, datetime],
 ) -> list[Run]:
-    """Merge several runs at once. What they write is filed under the last of them."""
-    owner = _run_id(versions[-1])
-    run = warehouse.log.last(dimension.job)
-    staged = warehouse.staging.stage(changes, dimension.extract_table, owner)
-
-    table = dimension.set_aside_table
-    rejected = warehouse.write_set_aside(table, owner, rejected_changes(staged.rows, dimension))
-    accepted = accepted_changes(staged.rows, rejected.rows)
-    history = warehouse.history(dimension)
-    merged = merge_changes(history, accepted, dimension, run.last_key, several_runs=True)
-    warehouse.write_versions(dimension, owner, merged.rows)
+    """Merge several runs at once, and file what each of them did under its own id."""
+    run, run_ids = warehouse.log.last(dimension.job), [f"{_RUN_PREFIX}{n}" for n in versions]
+    run_id = F.concat(F.lit(_RUN_PREFIX), F.col(RUN)).alias("run_id")
+    staged = warehouse.staging.stage(changes, dimension.extract_table, run_ids[-1])
+
+    rejected = rejected_changes(staged.rows, dimension)
+    set_aside = warehouse.write_runs(dimension.set_aside_table, rejected.select("*", run_id))
+    for name, count in sorted(set_aside.items()):
+        warehouse.limit_set_aside(dimension.set_aside_table, name, count)
+
+    stored_faults = warehouse.read(dimension.set_aside_table, list(set_aside))
+    accepted = accepted_changes(staged.rows, stored_faults)
+    rows = merge_runs(warehouse.history(dimension), accepted, dimension, run.last_key)
+    number = (F.array_position(F.lit(list(versions)), F.col(RUN)) + run.run_number).alias(LOAD_RUN)
+    stamped = rows.select(*dimension.history_table.columns, number, run_id)
+    written = warehouse.write_runs(dimension.history_table, stamped)
 
     added = dict(accepted.where(opens_version()).groupBy(RUN).count().collect())
     runs = []
-    for version in versions:
-        is_owner = version == versions[-1]
+    for version, name in zip(versions, run_ids, strict=True):
         run = run.followed_by(
-            _run_id(version),
+            name,
             RunKind.BACKLOG,
             times[version],
             version=version,
             rows_added=added.get(version, 0),
-            rows_set_aside=rejected.row_count if is_owner else 0,
+            rows_set_aside=set_aside.get(name, 0),
             last_key=run.last_key + added.get(version, 0),
-            wrote_table=is_owner,
+            wrote_table=name in written,
         )
         runs.append(run)
     staged.clear()
     warehouse.log.append(*runs)
+    warehouse.views.refresh(dimension.job)
     return runs
 
 

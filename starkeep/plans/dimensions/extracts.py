@@ -46,11 +46,11 @@ def as_extract(
 
 
 def snapshot_extract(
-    dimension: Dimension, source: Source, version: int, now: datetime
+    dimension: Dimension, source: Source, version: int, now: datetime, keys: DataFrame | None = None
 ) -> DataFrame:
-    """The whole source as inserts."""
+    """The whole source, or the entities with the given keys, as inserts."""
     start = F.col(dimension.start_column) if dimension.start_column else instant(BEGINNING)
-    inserts = dimension.entity(source).withColumns(
+    inserts = dimension.entity(source, keys).withColumns(
         {"ct_key": F.col(dimension.key), "ct_operation": F.lit(INSERT)}
     )
     return as_extract(inserts, dimension, version, now, start, F.lit(None))

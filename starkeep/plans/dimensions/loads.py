@@ -11,9 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.errors import StarkeepError
+from starkeep.errors import OutOfOrderError, StarkeepError
+from starkeep.functions.changes import INSERT, UPDATE
 from starkeep.model.dimension import SURROGATE_KEY, Dimension
+from starkeep.model.source import CHANGE_LOG
 from starkeep.operators.conform import as_declared
+from starkeep.operators.edits import update_where
+from starkeep.operators.grouping import summarize
 from starkeep.operators.history import accepted_changes, merge_changes, rejected_changes
 from starkeep.plans.changes.log import require_changes_since, source_version
 from starkeep.plans.dimensions.extracts import (
@@ -23,9 +27,10 @@ from starkeep.plans.dimensions.extracts import (
     snapshot_extract,
 )
 from starkeep.sources.readers import Source
-from starkeep.sources.scratch import temporary_steps
+from starkeep.sources.scratch import materialize, temporary_steps
 from starkeep.sources.staging import Staged
 from starkeep.warehouse import Run, RunKind, SetAside, Warehouse
+from starkeep.warehouse.run_log import run_ids
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class DimensionLoad:
     warehouse: Warehouse
     run_id: str
     kind: RunKind
-    version: int
+    version: int | None
     now: datetime
 
     def __post_init__(self) -> None:
@@ -96,7 +101,7 @@ def initial_load(
     now: datetime | None = None,
 ) -> Run:
     """Seed an empty history with one version for each entity in the source."""
-    if done := warehouse.log.find(dimension.job, run_id):
+    if done := warehouse.finished(dimension.job, run_id, RunKind.INITIAL):
         return done
     warehouse.require_empty(dimension.job)
     version, now = source_version(source), now or warehouse.now()
@@ -105,6 +110,44 @@ def initial_load(
     return warehouse.finish(load.merge(staged), staged)
 
 
+@temporary_steps()
+def backfill_load(
+    dimension: Dimension,
+    source: Source,
+    warehouse: Warehouse,
+    run_id: str,
+    now: datetime | None = None,
+) -> Run:
+    """Give each entity that the history has never held the version that a first load would.
+
+    Unlike a resync's, that version is backdated, so it covers the entity's earlier orders. The
+    change version from which loads resume stays where it was.
+    """
+    if done := warehouse.finished(dimension.job, run_id, RunKind.BACKFILL):
+        return done
+    version, now = warehouse.log.last(dimension.job).sync_ct_version, now or warehouse.now()
+    load = DimensionLoad(dimension, warehouse, run_id, RunKind.BACKFILL, version, now)
+    known = warehouse.history(dimension).select(dimension.key).distinct()
+    ids = source.read(dimension.own_table).select(dimension.key)
+    missing = materialize(ids.join(known, dimension.key, "left_anti"))
+    staged = load.stage(snapshot_extract(dimension, source, version or 0, now, missing))
+    return warehouse.finish(load.merge(staged), staged)
+
+
+def _allowing_for_backfills(dimension: Dimension, source: Source, warehouse: Warehouse) -> Source:
+    """The source with the pending inserts of backfilled entities read as updates."""
+    backfills = warehouse.log.since_synced_version(dimension.job, RunKind.BACKFILL)
+    if not backfills:
+        return source
+    versions = warehouse.read(dimension.history_table, run_ids(backfills))
+    present = summarize(versions, [dimension.key], F.lit(True).alias("backfilled"))
+    log = source.read(CHANGE_LOG).join(present, dimension.key, "left")
+    own_insert = (F.col("source_table") == dimension.name) & (F.col("change_operation") == INSERT)
+    as_update = {"change_operation": F.lit(UPDATE), "changed_columns": F.lit(None)}
+    log = update_where(log, own_insert & F.col("backfilled"), as_update)
+    return source.replacing({CHANGE_LOG: log})
+
+
 @temporary_steps()
 def stage_changes(
     dimension: Dimension,
@@ -116,6 +159,12 @@ def stage_changes(
     """The first step of an incremental load: stage what changed since the last logged run."""
     since = warehouse.log.synced_version(dimension.job)
     require_changes_since(dimension, source, since)
+    if warehouse.log.since_synced_version(dimension.job, RunKind.STREAM, RunKind.JOURNAL):
+        raise OutOfOrderError(
+            f"a stream has loaded changes after version {since} of {dimension.job}, which would "
+            "be loaded again; run a full resync"
+        )
+    source = _allowing_for_backfills(dimension, source, warehouse)
     until, now = max(since, source_version(source)), now or warehouse.now()
     load = DimensionLoad(dimension, warehouse, run_id, RunKind.INCREMENTAL, until, now)
     extract = change_extract(dimension, source, since, until, now, zone=warehouse.zone)
@@ -130,7 +179,7 @@ def incremental_load(
     now: datetime | None = None,
 ) -> Run:
     """Bring a history up to date with the changes logged since its last run."""
-    if done := warehouse.log.find(dimension.job, run_id):
+    if done := warehouse.finished(dimension.job, run_id, RunKind.INCREMENTAL):
         return done
     load, staged = stage_changes(dimension, source, warehouse, run_id, now)
     return warehouse.finish(load.merge(staged), staged)
@@ -148,7 +197,7 @@ def full_resync(
     This is the way back when the change log has gaps or no longer reaches the last sync. Nobody
     knows when the differences arose, so they take effect ``now``.
     """
-    if done := warehouse.log.find(dimension.job, run_id):
+    if done := warehouse.finished(dimension.job, run_id, RunKind.RESYNC):
         return done
     version, now = source_version(source), now or warehouse.now()
     load = DimensionLoad(dimension, warehouse, run_id, RunKind.RESYNC, version, now)
@@ -169,7 +218,7 @@ def adopt_history(
     run_id: str = "adopted",
 ) -> Run:
     """Start from a copy of a history that was kept elsewhere and is synced up to ``version``."""
-    if done := warehouse.log.find(dimension.job, run_id):
+    if done := warehouse.finished(dimension.job, run_id, RunKind.ADOPTED):
         return done
     warehouse.require_empty(dimension.job)
     copy = warehouse.write_versions(
@@ -192,10 +241,14 @@ def consolidate_history(dimension: Dimension, warehouse: Warehouse, run_id: str)
     """Write a history out as one folder, so that reading it is a plain scan again.
 
     Worth running whenever the runs since the last such write add up to a good part of the table.
+    A stream's journal is gathered too, in order of entity, and so is the job's run log.
     """
-    if done := warehouse.log.find(dimension.job, run_id):
+    if done := warehouse.finished(dimension.job, run_id, RunKind.CONSOLIDATED):
         return done
     warehouse.write_versions(dimension, run_id, warehouse.history(dimension))
+    if warehouse.log.latest_streak(dimension.job, RunKind.JOURNAL):
+        journal = warehouse.journal(dimension).repartitionByRange("ct_key", SURROGATE_KEY)
+        warehouse.write(dimension.journal_table, run_id, journal.sortWithinPartitions("ct_key"))
     last = warehouse.log.last(dimension.job)
     return warehouse.finish(
         last.followed_by(run_id, RunKind.CONSOLIDATED, warehouse.now(), wrote_table=True)

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starkeep.model.dimension import Dimension
 from starkeep.model.sales import (
@@ -16,6 +17,7 @@ from starkeep.model.sales import (
 from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
 from starkeep.operators.conform import as_declared
 from starkeep.operators.grouping import distinct_keys
+from starkeep.operators.sets import id_ranges
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
 from starkeep.plans.sales.orders import (
@@ -82,17 +84,22 @@ def load_sales(
 
     Orders that cannot be loaded are set aside with their reasons and tried again by the next
     run. Loaded facts never change. A run can be restarted or repeated under its id.
+
+    After the first load, facts and orders are read only in the id ranges that the run deals with.
     """
-    if done := warehouse.log.find(SALES_JOB, run_id):
+    if done := warehouse.finished(SALES_JOB, run_id, kind):
         return done
     last, now = warehouse.log.last(SALES_JOB), now or warehouse.now()
-    headers = source.read(ORDER_HEADERS)
-    pending = pending_order_ids(headers, warehouse.facts())
-    work_list = warehouse.staging.stage(pending, WORK_LIST, run_id)
+    headers, loaded = source.read(ORDER_HEADERS), warehouse.facts()
+    if last.table_rows:
+        loaded = loaded.where(id_ranges(headers, ORDER_ID))
+    work_list = warehouse.staging.stage(pending_order_ids(headers, loaded), WORK_LIST, run_id)
 
     rows = faults = 0
     if order_count := work_list.rows.count():
-        orders = listed_orders(headers, work_list.rows)
+        nearby = id_ranges(work_list.rows, ORDER_ID) if last.table_rows else F.lit(True)
+        orders = listed_orders(headers.where(nearby), work_list.rows)
+        source = source.replacing({ORDER_LINES: source.read(ORDER_LINES).where(nearby)})
         rows, faults = _append_orders(orders, order_count, source, warehouse, run_id)
     run = last.followed_by(
         run_id, kind, now, rows_added=rows, rows_set_aside=faults, wrote_table=rows > 0
@@ -102,7 +109,7 @@ def load_sales(
 
 def adopt_facts(facts: DataFrame, warehouse: Warehouse, run_id: str = "adopted") -> Run:
     """Start from a copy of a fact table that was kept elsewhere."""
-    if done := warehouse.log.find(SALES_JOB, run_id):
+    if done := warehouse.finished(SALES_JOB, run_id, RunKind.ADOPTED):
         return done
     warehouse.require_empty(SALES_JOB)
     rows = warehouse.write_facts(run_id, as_declared(facts, FACTS)).count()
@@ -114,7 +121,7 @@ def adopt_facts(facts: DataFrame, warehouse: Warehouse, run_id: str = "adopted")
 
 def consolidate_facts(warehouse: Warehouse, run_id: str) -> Run:
     """Gather the many small folders that a stream has left into one; no other facts are touched."""
-    if done := warehouse.log.find(SALES_JOB, run_id):
+    if done := warehouse.finished(SALES_JOB, run_id, RunKind.CONSOLIDATED):
         return done
     gathered = warehouse.write_facts(run_id, warehouse.facts(LOAD_RUN, streamed_only=True))
     run = warehouse.log.last(SALES_JOB).followed_by(

@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.changes import opens_version
 from starkeep.model.dimension import CURRENT, SURROGATE_KEY, Dimension
-from starkeep.model.table import ID, Field, Table
-from starkeep.operators.grouping import distinct_keys, summarize
+from starkeep.operators.grouping import distinct_keys, split_join, summarize
 from starkeep.operators.history import (
     CHANGE_KEY,
     RUN,
@@ -26,6 +25,7 @@ from starkeep.operators.history import (
     row_fault,
 )
 from starkeep.operators.numbering import assign_keys
+from starkeep.operators.sets import id_ranges
 from starkeep.session import side_by_side
 from starkeep.sources.scratch import materialize, temporary_steps
 from starkeep.streaming.runner import batch_run_id, start
@@ -33,11 +33,6 @@ from starkeep.warehouse import Run, RunKind, Warehouse
 from starkeep.warehouse.tables import WITHDRAWN
 
 
-def _journal(dimension: Dimension) -> Table:
-    fields = (Field(SURROGATE_KEY, ID), *dimension.extract_table.fields)
-    return Table(f"{dimension.name}_journal", fields)
-
-
 def _screen(
     journal: DataFrame, arrived: DataFrame, dimension: Dimension, last_key: int
 ) -> DataFrame:
@@ -48,9 +43,9 @@ def _screen(
     """
     mentioned = summarize(arrived, ["ct_key"], F.min(RUN).alias("earliest_run"))
     rows = (
-        journal.groupBy(dimension.extract_table.columns)
+        split_join(journal, mentioned, ["ct_key"], "left_semi")
+        .groupBy(dimension.extract_table.columns)
         .agg(F.min(SURROGATE_KEY).alias(SURROGATE_KEY))
-        .join(mentioned, "ct_key", "left_semi")
         .withColumn("is_new", F.col(SURROGATE_KEY) > last_key)
     )
     counts = summarize(
@@ -85,17 +80,17 @@ def load_extract_batch(
     dimension: Dimension, changes: DataFrame, warehouse: Warehouse, run_id: str
 ) -> Run:
     """Take in some staged rows, leaving the history as if all runs so far had come in order."""
-    if done := warehouse.log.find(dimension.job, run_id):
+    if done := warehouse.finished(dimension.job, run_id, RunKind.JOURNAL):
         return done
-    last, journal = warehouse.log.last(dimension.job), _journal(dimension)
+    last = warehouse.log.last(dimension.job)
     earlier = warehouse.log.latest_streak(dimension.job, RunKind.JOURNAL)
     before_journal = earlier[0].run_number - 1 if earlier else last.run_number
     original = warehouse.history(dimension, as_of_run=before_journal)
 
     received = assign_keys(changes.distinct(), SURROGATE_KEY, changes.columns, last.last_key)
-    arrived = warehouse.write(journal, run_id, received.rows)
-    everything = warehouse.read(journal, [*(run.run_id for run in earlier), run_id])
-    screened = materialize(_screen(everything, arrived, dimension, last.last_key))
+    arrived = warehouse.write(dimension.journal_table, run_id, received.rows)
+    nearby = warehouse.journal(dimension).where(id_ranges(arrived, "ct_key"))
+    screened = materialize(_screen(nearby.union(arrived), arrived, dimension, last.last_key))
 
     newly_rejected = screened.where("reason IS NOT NULL AND (is_new OR was_accepted)")
     revised = _revised_versions(screened, original, dimension)

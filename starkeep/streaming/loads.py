@@ -69,7 +69,7 @@ def load_log_batch(
 
     Earlier rows may still be under way, so the logged version stays where it was.
     """
-    if done := warehouse.log.find(dimension.job, run_id):
+    if done := warehouse.finished(dimension.job, run_id, RunKind.STREAM):
         return done
     since = warehouse.log.synced_version(dimension.job)
     load = DimensionLoad(dimension, warehouse, run_id, RunKind.STREAM, since, warehouse.now())
@@ -92,7 +92,7 @@ def stream_change_log(
 ) -> StreamingQuery:
     """Keep a history current from a stream of change-log rows.
 
-    To go back to batch loads afterwards, run a full resync first; it logs a version to resume from.
+    Batch loads refuse to follow it until a full resync has logged a version to resume from.
     """
 
     def load(batch: DataFrame, number: int) -> None:

@@ -2,15 +2,19 @@
 
 Spark's state store remembers what has been seen. Each batch writes only the groups that it
 changed, to a folder of its own, so a replayed batch replaces its own output and nothing else.
+Every so often those folders are gathered into one, so reading the result stays cheap.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count, islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starkeep.errors import NotInitializedError
 from starkeep.functions.clock import day_of, hour_of
 from starkeep.model.source import CHANGE_IDENTITY, CHANGED_ROW, ORDER_HEADERS, OrderStatus
 from starkeep.model.table import MONEY_SUM, Table
@@ -19,9 +23,12 @@ from starkeep.operators.grouping import latest_per_key
 from starkeep.operators.timeline import Timeline
 from starkeep.plans.sales.orders import ORDER_ID, has_status
 from starkeep.session import changed_settings
+from starkeep.sources.folders import Folder
 from starkeep.sources.staging import StagingArea
 from starkeep.streaming import runner
 
+BATCHES_PER_GATHERING = 32
+
 _NEW_ORDERS = Table(
     "new_orders", ORDER_HEADERS.pick("customer_id", "order_date", "subtotal", "tax_amt", "freight")
 )
@@ -66,9 +73,28 @@ class Monitor(ABC):
 
     def result(self) -> DataFrame:
         """The result as of the last stored batch."""
-        return self._combine(self.spark.read.parquet(f"{self.folder}/result"))
+        return self._combine(self._stored())
+
+    def _stored(self, before: int | None = None) -> DataFrame:
+        """The newest gathering and the complete batches after it, up to the one ``before``."""
+        folder = Folder(self.spark, self.folder)
+        gatherings, batches = folder / "gathered", folder / "result"
+        complete = (name for name in gatherings.names()[::-1] if (gatherings / name).is_written())
+        gathered = next(complete, None)
+        numbers = islice(count(), int(gathered or 0), before)
+        following = (batches / f"batch={number}" for number in numbers)
+        parts = [self.spark.read.parquet((gatherings / gathered).path)] if gathered else []
+        if paths := [batch.path for batch in takewhile(Folder.is_written, following)]:
+            parts.append(self.spark.read.option("basePath", batches.path).parquet(*paths))
+        if not parts:
+            raise NotInitializedError(f"{self.folder} holds no result yet")
+        return reduce(DataFrame.unionByName, parts)
 
     def _store(self, rows: DataFrame, number: int) -> None:
+        gathering = Folder(self.spark, f"{self.folder}/gathered/{number:012d}")
+        if number and number % BATCHES_PER_GATHERING == 0 and not gathering.is_written():
+            earlier = self._combine(self._stored(before=number)).withColumn("batch", F.lit(-1))
+            earlier.write.parquet(gathering.path, mode="overwrite")
         rows.write.parquet(f"{self.folder}/result/batch={number}", mode="overwrite")
 
     @abstractmethod

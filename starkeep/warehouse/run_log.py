@@ -1,12 +1,14 @@
 """The run log. A run has happened when, and only when, it has an entry here."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 from enum import StrEnum
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
-from starkeep.errors import NotInitializedError, StarkeepError
+from starkeep.errors import NotInitializedError, RunIdTakenError, StarkeepError
 from starkeep.model.table import COUNT, FLAG, ID, TEXT, TIME, Field, Table
 from starkeep.sources.folders import Folder
 from starkeep.sources.scratch import small_frame
@@ -38,10 +40,15 @@ class RunKind(StrEnum):
     INCREMENTAL = "incremental"
     RESYNC = "resync"
     BACKLOG = "backlog"
+    BACKFILL = "backfill"
     STREAM = "stream"
     JOURNAL = "journal"
 
 
+# These runs load rows without moving the change version from which the next load resumes.
+_UNVERSIONED = (RunKind.CONSOLIDATED, RunKind.BACKFILL, RunKind.STREAM, RunKind.JOURNAL)
+
+
 @dataclass(frozen=True)
 class Run:
     """One log entry. With only a job name, it is the state before that job's first run.
@@ -98,16 +105,25 @@ class Run:
 
 
 class RunLog:
-    """An append-only Parquet table with a folder per job. Each job has one writer at a time."""
+    """An append-only Parquet table with a folder per job. Each job has one writer at a time.
+
+    Gathering a job's entries starts the folder ``<job>.<run number>``, which takes over from the
+    earlier ones.
+    """
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
         self._known: dict[str, tuple[int, list[Run]]] = {}
 
+    def _home(self, job: str) -> Folder:
+        names = (name for name in reversed(self.folder.names()) if name.startswith(f"{job}."))
+        return self.folder / next((n for n in names if (self.folder / n).file_count()), job)
+
     def frame(self, *jobs: str) -> DataFrame:
         """The entries of the given jobs, or of all."""
-        paths = [(self.folder / job).path for job in self.folder.names() if job in jobs or not jobs]
+        logged = (name for name in self.folder.names() if "." not in name)
+        paths = [self._home(job).path for job in logged if job in jobs or not jobs]
         if not paths:
             return small_frame(self.spark, [], RUN_LOG.schema)
         return self.spark.read.schema(RUN_LOG.schema).parquet(*paths)
@@ -118,17 +134,20 @@ class RunLog:
 
     def runs(self, job: str) -> list[Run]:
         """A job's entries, oldest first. They are read again only if files have been added."""
-        files = (self.folder / job).file_count()
-        known_files, runs = self._known.get(job, (0, []))
-        if files != known_files:
+        home = self._home(job)
+        known_files, runs = self._known.get(home.path, (0, []))
+        if (files := home.file_count()) != known_files:
             entries = (Run(**row) for row in self.frame(job).toArrow().to_pylist())
             runs = sorted(entries, key=lambda run: run.run_number)
-            self._known[job] = (files, runs)
+            self._known[home.path] = (files, runs)
         return runs
 
-    def find(self, job: str, run_id: str) -> Run | None:
-        """The entry of a run id, if that run has finished."""
-        return next((run for run in self.runs(job) if run.run_id == run_id), None)
+    def find(self, job: str, run_id: str, kind: RunKind | None = None) -> Run | None:
+        """The entry of a run id, if that run has finished. It must be of ``kind``, if given."""
+        found = next((run for run in self.runs(job) if run.run_id == run_id), None)
+        if found and kind and found.run_kind != kind:
+            raise RunIdTakenError(f"{job} has logged {run_id} as {found.run_kind}, not as {kind}")
+        return found
 
     def last(self, job: str) -> Run:
         """A job's newest entry, or its state before any run."""
@@ -145,6 +164,31 @@ class RunLog:
                 streak = []
         return streak
 
+    def since_synced_version(self, job: str, *kinds: RunKind) -> list[Run]:
+        """The runs of these kinds that wrote rows which the logged version does not cover."""
+        recent = takewhile(lambda run: run.run_kind in _UNVERSIONED, reversed(self.runs(job)))
+        return [run for run in recent if run.run_kind in kinds and run.wrote_table]
+
+    def history_runs(self, job: str, as_of_run: int | None = None) -> tuple[list[Run], list[Run]]:
+        """The run, if any, that last wrote a history whole, and those that wrote to it later."""
+        base, later = [], []
+        for run in self.runs(job)[:as_of_run]:
+            if run.wrote_table and run.wrote_whole_table:
+                base, later = [run], []
+            elif run.wrote_table:
+                later.append(run)
+        return base, later
+
+    def fact_runs(self, job: str) -> tuple[list[Run], list[Run]]:
+        """The runs whose facts are settled, and the stream batches not yet consolidated."""
+        settled, streamed = [], []
+        for run in self.runs(job):
+            if run.run_kind == RunKind.CONSOLIDATED:
+                streamed = []
+            if run.wrote_table:
+                (streamed if run.run_kind == RunKind.STREAM else settled).append(run)
+        return settled, streamed
+
     def synced_version(self, job: str) -> int:
         """The change version from which a job resumes."""
         version = self.last(job).sync_ct_version
@@ -158,6 +202,19 @@ class RunLog:
         earlier = self.runs(job)
         if runs[0].run_number != len(earlier) + 1:
             raise StarkeepError(f"another run of {job} was logged while this one was working")
+        self._write(self._home(job), runs, [*earlier, *runs])
+
+    def gather(self, job: str) -> None:
+        """Put a job's entries into one file, so that reading them no longer takes one per run."""
+        runs = self.runs(job)
+        if self._home(job).file_count() > 1:
+            self._write(self.folder / f"{job}.{len(runs):010d}", runs, runs)
+
+    def _write(self, home: Folder, runs: Sequence[Run], all_runs: list[Run]) -> None:
         entries = small_frame(self.spark, [astuple(run) for run in runs], RUN_LOG.schema)
-        entries.coalesce(1).write.parquet((self.folder / job).path, mode="append")
-        self._known[job] = ((self.folder / job).file_count(), [*earlier, *runs])
+        entries.coalesce(1).write.parquet(home.path, mode="append")
+        self._known[home.path] = (home.file_count(), all_runs)
+
+
+def run_ids(runs: Iterable[Run]) -> list[str]:
+    return [run.run_id for run in runs]

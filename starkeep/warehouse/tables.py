@@ -23,13 +23,10 @@ from starkeep.model.sales import FACTS, SALES_JOB
 from starkeep.model.table import COUNT, FLAG, TEXT, Field, Table
 from starkeep.operators.grouping import latest_per_key
 from starkeep.sources.folders import Folder, plain_name
-from starkeep.sources.scratch import small_frame
+from starkeep.sources.scratch import materialize, small_frame, temporary_steps
 from starkeep.sources.staging import Staged, StagingArea
-from starkeep.warehouse.run_log import RUN_LOG, Run, RunKind, RunLog
-
-LOAD_RUN = "load_run"
-WITHDRAWN = "withdrawn"
-ORDER_YEAR = "order_year"
+from starkeep.warehouse.run_log import RUN_LOG, Run, RunKind, RunLog, run_ids
+from starkeep.warehouse.views import LOAD_RUN, ORDER_YEAR, WITHDRAWN, CatalogViews
 
 _SCHEMA_NOTE = "_schema.json"
 
@@ -63,6 +60,7 @@ class Warehouse:
         self.max_set_aside = max_set_aside
         self.log = RunLog(self.folder / RUN_LOG.name)
         self.staging = StagingArea(spark, (self.folder / "staging").path)
+        self.views = CatalogViews(self.folder, self.log)
 
     def now(self) -> datetime:
         """The time on the warehouse's clocks."""
@@ -90,8 +88,20 @@ class Warehouse:
         for extract in staged:
             extract.clear()
         self.log.append(run)
+        if run.run_kind == RunKind.CONSOLIDATED:
+            self.log.gather(run.job_name)
+        self.views.refresh(run.job_name)
         return run
 
+    def finished(self, job: str, run_id: str, kind: RunKind) -> Run | None:
+        """The entry of a run that is started again although it is logged, or else None.
+
+        Its view is refreshed, in case the earlier attempt stopped just before that.
+        """
+        if done := self.log.find(job, run_id, kind):
+            self.views.refresh(job)
+        return done
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream into this warehouse saves how far it has read."""
         return (self.folder / "stream_progress" / plain_name(stream)).path
@@ -106,15 +116,23 @@ class Warehouse:
         rows.write.parquet(self._path(table, run_id), "overwrite", partition_by, "snappy")
         return self.read(table, [run_id])
 
-    def read(self, table: Table, run_ids: Sequence[str], *extra: Field) -> DataFrame:
+    def write_runs(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """Like ``write`` for each ``run_id`` among the rows; returns how many each of them has."""
+        with temporary_steps():
+            rows = materialize(rows)
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet((self.folder / table.name).path, "overwrite", "run_id", "snappy")
+            return dict(rows.groupBy("run_id").count().collect())
+
+    def read(self, table: Table, ids: Sequence[str], *extra: Field) -> DataFrame:
         """What the given runs wrote to a table, with any ``extra`` bookkeeping columns."""
         stored = Table(table.name, (*table.fields, *extra))
-        if not run_ids:
+        if not ids:
             return small_frame(self.spark, [], stored.schema)
         return (
             self.spark.read.schema(stored.schema)
             .option("basePath", (self.folder / table.name).path)
-            .parquet(*(self._path(table, run_id) for run_id in run_ids))
+            .parquet(*(self._path(table, run_id) for run_id in ids))
             .select(stored.columns)
         )
 
@@ -122,14 +140,17 @@ class Warehouse:
         """Store the rows that a run cannot load, and stop the run if they are too many."""
         stored = self.write(table, run_id, rows.select(table.columns))
         count = stored.count()
+        self.limit_set_aside(table, run_id, count)
+        return SetAside(stored, count)
+
+    def limit_set_aside(self, table: Table, run_id: str, count: int) -> None:
         if self.max_set_aside is not None and count > self.max_set_aside:
             raise TooManyFaultsError(f"{count} faults; see {self._path(table, run_id)}")
-        return SetAside(stored, count)
 
     def set_aside(self, job: str, table: Table) -> DataFrame:
         """The rows that a job's logged runs could not load, with their ``run_id``."""
-        run_ids = [run.run_id for run in self.log.runs(job) if run.rows_set_aside]
-        return self.read(table, run_ids, Field("run_id", TEXT))
+        faulty = (run for run in self.log.runs(job) if run.rows_set_aside)
+        return self.read(table, run_ids(faulty), Field("run_id", TEXT))
 
     def write_versions(self, dimension: Dimension, run_id: str, versions: DataFrame) -> DataFrame:
         """Write history rows for the job's next run. A true ``withdrawn`` takes a row back."""
@@ -139,13 +160,7 @@ class Warehouse:
 
     def history(self, dimension: Dimension, as_of_run: int | None = None) -> DataFrame:
         """A dimension's versions, now or as they were after the run with the given number."""
-        base, later = [], []
-        for run in self.log.runs(dimension.job)[:as_of_run]:
-            if run.wrote_table and run.wrote_whole_table:
-                base, later = [run.run_id], []
-            elif run.wrote_table:
-                later.append(run.run_id)
-
+        base, later = map(run_ids, self.log.history_runs(dimension.job, as_of_run))
         table = dimension.history_table
         versions = self.read(table, base)
         if not later:
@@ -155,6 +170,14 @@ class Warehouse:
         kept = newest.where(f"{WITHDRAWN} IS NOT TRUE").select(table.columns)
         return versions.join(copies, SURROGATE_KEY, "left_anti").unionByName(kept)
 
+    def journal(self, dimension: Dimension) -> DataFrame:
+        """Every row that the present stream of staged changes has delivered to a dimension."""
+        streak = self.log.latest_streak(dimension.job, RunKind.JOURNAL)
+        base, _ = self.log.history_runs(dimension.job)
+        if streak and base and base[0].run_number > streak[0].run_number:
+            streak = base + [run for run in streak if run.run_number > base[0].run_number]
+        return self.read(dimension.journal_table, run_ids(streak))
+
     def write_facts(self, run_id: str, facts: DataFrame) -> DataFrame:
         """Write the fact rows of the next sales run, partitioned by the year of the order.
 
@@ -172,11 +195,6 @@ class Warehouse:
         A consolidation takes the place of all stream batches before it. With ``streamed_only``,
         only the rows of the batches since then are returned.
         """
-        settled, streamed = [], []
-        for run in self.log.runs(SALES_JOB):
-            if run.run_kind == RunKind.CONSOLIDATED:
-                streamed = []
-            if run.wrote_table:
-                (streamed if run.run_kind == RunKind.STREAM else settled).append(run.run_id)
-        run_ids = streamed if streamed_only else settled + streamed
-        return self.read(FACTS, run_ids, *(Field(name, COUNT) for name in bookkeeping))
+        settled, streamed = map(run_ids, self.log.fact_runs(SALES_JOB))
+        wanted = streamed if streamed_only else settled + streamed
+        return self.read(FACTS, wanted, *(Field(name, COUNT) for name in bookkeeping))

@@ -1,6 +1,7 @@
 """What the history loads store, what they refuse, and how they come back from a stop."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,8 @@ from starkeep.plans.dimensions.loads import (
     stage_changes,
 )
 from starkeep.plans.dimensions.presentation import presented
+from starkeep.session import side_by_side
+from starkeep.streaming.loads import load_log_batch
 from starkeep.warehouse import Warehouse
 from tests.rows import same_rows, table_of, values
 from tests.staged import VERSION_COLUMNS, change, version
@@ -195,3 +198,38 @@ def test_backlog_is_merged_in_run_order_and_only_once(spark, warehouse, tmp_path
     ]
     with pytest.raises(errors.OutOfOrderError):
         deliver("late", change(3, "U", "late"))
+
+
+def test_the_size_of_a_pass_changes_neither_the_log_nor_any_earlier_state(spark, tmp_path):
+    rows = [change(run, "UUDI"[run % 4], str(run), key=run % 3) for run in range(1, 13)]
+    rows += [change(run, "U", "rival", key=run % 3) for run in (2, 9)]
+    table_of(spark, PRODUCT.extract_table, rows).write.parquet(inbox := str(tmp_path / "in"))
+
+    def merged(runs_per_pass: int) -> tuple:
+        warehouse = Warehouse(spark, str(tmp_path / str(runs_per_pass)))
+        runs = merge_backlog(PRODUCT, inbox, warehouse, runs_per_pass)
+        states = [values(warehouse.history(PRODUCT, run.run_number)) for run in runs]
+        assert list(map(len, states)) == [run.table_rows for run in runs]
+        assert [run.run_number for run in runs if run.rows_set_aside] == [2, 9]
+        return runs, states
+
+    one, six, twelve = side_by_side(spark, *(partial(merged, size) for size in (1, 6, 12)))
+    assert one == six == twelve
+
+
+def test_a_run_id_of_another_kind_of_run_is_refused(shop, seeded):
+    consolidate_history(CUSTOMER, seeded, "day2")
+    with pytest.raises(errors.RunIdTakenError):
+        incremental_load(CUSTOMER, shop.source(), seeded, "day2")
+
+
+def test_a_batch_load_waits_for_a_resync_after_a_stream(shop, seeded):
+    shop.add_customer(6)
+    source = shop.source()
+    load_log_batch(CUSTOMER, source.read(tables.CHANGE_LOG), source, seeded, "streamed")
+    consolidate_history(CUSTOMER, seeded, "tidy")
+    with pytest.raises(errors.OutOfOrderError):
+        incremental_load(CUSTOMER, source, seeded, "next")
+    full_resync(CUSTOMER, source, seeded, "resync")
+    incremental_load(CUSTOMER, source, seeded, "next")
+    assert seeded.history(CUSTOMER).where("customer_id = 6").count() == 1

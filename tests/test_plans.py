@@ -1,12 +1,17 @@
 """The physical plans have the shapes that a large, skewed input needs."""
 
 import re
+import shutil
 
+import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.model import source as tables
+from starkeep.model.sales import STAGED_LINES, WORK_LIST
 from starkeep.operators.grouping import (
     drop_copies,
     latest_per_key,
@@ -16,15 +21,22 @@ from starkeep.operators.grouping import (
 )
 from starkeep.operators.timeline import Timeline
 from starkeep.plans.changes.queries import net_changes
-from starkeep.plans.dimensions import PRODUCT
+from starkeep.plans.dimensions import DIMENSIONS, PRODUCT
 from starkeep.plans.dimensions import queries as dimensions
+from starkeep.plans.dimensions.loads import initial_load
 from starkeep.plans.reports import queries as reports
 from starkeep.plans.sales import queries as sales
+from starkeep.plans.sales.loads import load_sales
+from starkeep.plans.sales.orders import ORDER_ID, shipped_lines
+from starkeep.plans.sales.reconciliation import dangling_fact_keys
 from starkeep.session import changed_settings
 from starkeep.sources.readers import ParquetSource
+from starkeep.sources.staging import StagingArea
 
-# Nothing is small enough to broadcast, and a few kilobytes count as a skewed partition.
+# Nothing is small enough to broadcast, and a few kilobytes count as a skewed partition. As in a
+# plain session, a join is not split if that takes one more shuffle.
 AS_IF_LARGE = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -111,3 +123,80 @@ def test_unneeded_columns_are_never_read(spark, small_folder, plan_of):
 def test_top_products_are_cut_before_their_shuffle(spark, small_folder, plan_of):
     plan = plan_of(reports.top_products_per_subcategory(spark, small_folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.fixture(scope="module")
+def hot_folder(sample_folder, tmp_path_factory) -> str:
+    """The sample tables with one product in half of the lines, and one order in another half."""
+    folder = tmp_path_factory.mktemp("hot") / "tables"
+    shutil.copytree(sample_folder, folder, ignore=shutil.ignore_patterns("order_detail.*"))
+    folder.chmod(0o755)
+    lines = pq.read_table(f"{sample_folder}/order_detail.parquet")
+    headers = pq.read_table(f"{sample_folder}/order_header.parquet")
+    shipped, numbers = headers.filter(pc.field("order_status") == 5), np.arange(len(lines))
+    for bit, (name, column) in enumerate((("product_id", lines), (ORDER_ID, shipped))):
+        heated = pc.if_else(numbers >> bit & 1 == 1, column[name][0], lines[name])
+        lines = lines.set_column(lines.schema.get_field_index(name), name, heated)
+    pq.write_to_dataset(
+        lines, folder / "order_detail.parquet", max_rows_per_file=3000, row_group_size=3000
+    )
+    return str(folder)
+
+
+def _basket_entries(spark, folder: str) -> DataFrame:
+    return shipped_lines(ParquetSource(spark, folder)).select(ORDER_ID, "product_id").distinct()
+
+
+def _fact_key_check(spark, folder: str) -> DataFrame:
+    source = ParquetSource(spark, folder)
+    keys = "product_id AS product_sk", "product_id AS customer_sk", "line_total AS line_total_due"
+    histories = {each: source.read(each.history_table) for each in DIMENSIONS}
+    facts = source.read(tables.ORDER_LINES).selectExpr(ORDER_ID, *keys)
+    return dangling_fact_keys(facts, histories)
+
+
+@pytest.mark.parametrize(
+    ("query", "key", "joins"),
+    [
+        (reports.gross_margin_by_month, "product_id", 1),
+        (reports.revenue_at_constant_prices, "product_id", 2),
+        (sales.allocation_residue_audit, ORDER_ID, 1),
+        (sales.sales_load_reconciliation, ORDER_ID, 1),
+        (_basket_entries, ORDER_ID, 1),
+        (_fact_key_check, "surrogate_key", 1),
+    ],
+)
+def test_reports_split_their_hot_key(spark, hot_folder, plan_of, query, key, joins):
+    result = query(spark, hot_folder)
+    result.toArrow()
+    assert len(re.findall(rf"Join\(skew=true\) \[[^]]*{key}", plan_of(result))) >= joins
+
+
+def test_the_revenue_report_looks_products_up_only_once(spark, small_folder, plan_of):
+    plan = plan_of(sales.revenue_by_category_and_sales_person(spark, small_folder))
+    assert "order_detail.parquet" not in plan
+
+
+def test_a_later_sales_run_reads_only_nearby_facts_and_lines(
+    spark, small_folder, warehouse, plan_of, monkeypatch
+):
+    source, stage, plans = ParquetSource(spark, small_folder), StagingArea.stage, {}
+    for dimension in DIMENSIONS:
+        initial_load(dimension, source, warehouse, "first")
+    headers = source.read(tables.ORDER_HEADERS)
+    (late,) = shipped_lines(source).agg(F.min(ORDER_ID)).first()
+
+    def load(which: str, run_id: str) -> None:
+        arrived = source.replacing({tables.ORDER_HEADERS: headers.where(which)})
+        load_sales(arrived, warehouse, run_id)
+
+    def watched(area, frame, table, run_id):
+        plans[table] = plan_of(frame)
+        return stage(area, frame, table, run_id)
+
+    load(f"{ORDER_ID} <> {late}", "first")
+    monkeypatch.setattr(StagingArea, "stage", watched)
+    load(f"{ORDER_ID} = {late}", "late")
+    pushed = rf".*PushedFilters.*GreaterThanOrEqual\({ORDER_ID},{late}\)"
+    assert re.search(f"fact_sales{pushed}", plans[WORK_LIST])
+    assert re.search(f"order_detail.parquet{pushed}", plans[STAGED_LINES])

@@ -6,13 +6,15 @@ from functools import partial
 from itertools import count
 from pathlib import Path
 
+import pytest
+
 from starkeep.model import source as tables
 from starkeep.model.sales import SALES_JOB
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.dimensions.loads import adopt_history, consolidate_history, initial_load
 from starkeep.plans.quality.audits import history_findings
 from starkeep.plans.sales.loads import consolidate_facts
-from starkeep.streaming.history import stream_history
+from starkeep.streaming.history import load_extract_batch, stream_history
 from starkeep.streaming.loads import stream_change_log, stream_facts
 from starkeep.streaming.monitors import ChangeActivity, DailyRevenue, PendingChanges
 from starkeep.streaming.runner import file_stream
@@ -163,3 +165,36 @@ def test_daily_revenue_adds_a_late_order_to_its_own_day_once(spark, shop, tmp_pa
     inbox.deliver(first | {"freight": Decimal(99)}, second)
     inbox.replay_last_batch()
     assert values(monitor.result()) == [(first["order_date"].date(), None, 2, 24)]
+
+
+def test_consolidation_stops_the_files_that_a_batch_reads_from_growing(spark, warehouse):
+    def files_read() -> int:
+        return len(warehouse.journal(PRODUCT).inputFiles() + warehouse.log.frame().inputFiles())
+
+    counts = []
+    for run in (4, 2, 3):
+        rows = table_of(spark, PRODUCT.extract_table, [change(run, "U", str(run))])
+        load_extract_batch(PRODUCT, rows, warehouse, f"batch-{run}")
+        consolidate_history(PRODUCT, warehouse, f"tidy-{run}")
+        counts.append(files_read())
+    assert counts == [2, 2, 2] and warehouse.log.frame().count() == 6
+    expected = [version("2", 2, 3), version("3", 3, 4), version("4", 4)]
+    assert values(warehouse.history(PRODUCT), *VERSION_COLUMNS) == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [
+        (ChangeActivity, "change_count", [(1,)] * 5),
+        (partial(PendingChanges, since=0), "last_version", [(5,)]),
+    ],
+)
+def test_a_monitor_gathers_earlier_batches(spark, tmp_path, monkeypatch, kind, column, expected):
+    monkeypatch.setattr("starkeep.streaming.monitors.BATCHES_PER_GATHERING", 2)
+    monitor = kind(spark, str(tmp_path / "monitor"))
+    inbox = Inbox(spark, tmp_path, tables.CHANGE_LOG, partial(monitor.start, partitions=1))
+    for change_version in (1, 5, 2, 4, 3):
+        inbox.deliver(log_row(change_version, "U"))
+    inbox.replay_last_batch()
+    assert values(monitor.result(), column) == expected
+    assert len({Path(file).parent for file in monitor.result().inputFiles()}) == 2
