@@ -16,6 +16,7 @@ from starkeep.model.source import CHANGE_LOG, ORDER_HEADERS
 from starkeep.plans.changes.log import trim_log
 from starkeep.plans.dimensions import DIMENSIONS, loads
 from starkeep.plans.dimensions.backlog import merge_backlog
+from starkeep.plans.maintenance.repair import publish_repairs
 from starkeep.plans.sales.loads import load_sales
 from starkeep.plans.sync import jobs
 from starkeep.plans.sync.snapshot import snapshot_source
@@ -48,6 +49,7 @@ _OPTIONS = {
     "version": {"required": True, "type": int, "help": "the change version the tables stand at"},
     "input": {"required": True, "help": "the folder in which the files arrive"},
     "output": {"required": True, "help": "the folder to publish to"},
+    "database": {"required": True, "help": "the catalog database that holds the views"},
     "interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
     "query": {"required": True, "help": "Spark SQL over the warehouse's views"},
     "save-to": {"help": "write the result to this new folder instead of showing its first rows"},
@@ -86,6 +88,22 @@ def _sync(args: Namespace) -> None:
     _print_runs(*jobs.daily_sync(args.source, args.warehouse, args.run_id))
 
 
+def _backfill(args: Namespace) -> None:
+    """Give never-loaded customers and products a first version, and load their orders."""
+    _print_runs(*jobs.backfill(args.source, args.warehouse, args.run_id))
+
+
+def _publish(args: Namespace) -> None:
+    """Offer the dimensions and facts as catalog views that every later run keeps current."""
+    jobs.publish_warehouse(args.warehouse, args.database)
+
+
+def _repair(args: Namespace) -> None:
+    """Publish both histories without overlaps, with the mapping of their surrogate keys."""
+    histories = {each: args.warehouse.history(each) for each in DIMENSIONS}
+    print(publish_repairs(histories, Publication(args.warehouse.spark, args.output)).folder.path)
+
+
 def _load_dimension(args: Namespace) -> None:
     """Run one load of one dimension."""
     _print_runs(_LOADS[args.mode](args.dimension, args.source, args.warehouse, args.run_id))
@@ -149,6 +167,9 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "bootstrap": (_bootstrap, ("source", *_WAREHOUSE)),
     "adopt": (_adopt, ("source", "version", *_WAREHOUSE)),
     "sync": (_sync, ("source", "run-id", *_WAREHOUSE)),
+    "backfill": (_backfill, ("source", "run-id", *_WAREHOUSE)),
+    "publish": (_publish, ("database", *_WAREHOUSE)),
+    "repair": (_repair, ("output", *_WAREHOUSE)),
     "load-dimension": (_load_dimension, ("dimension", "mode", "source", "run-id", *_WAREHOUSE)),
     "load-sales": (_load_sales, ("source", "run-id", *_WAREHOUSE)),
     "merge-backlog": (_merge_backlog, ("dimension", "input", *_WAREHOUSE)),

@@ -25,6 +25,12 @@ def customers_without_orders(source: Source) -> DataFrame:
     return source.read(CUSTOMERS).select("customer_id").join(buyers, "customer_id", "left_anti")
 
 
+def busiest_sales_people(customers: DataFrame) -> DataFrame:
+    """The ``sales_person`` with the most customers, or all who tie for that."""
+    sizes = customers.where("sales_person IS NOT NULL").groupBy("sales_person").count()
+    return sizes.where(F.col("count") == sizes.agg(F.max("count")).scalar()).drop("count")
+
+
 def prune_customers(source: Source) -> dict[Table, DataFrame]:
     """Delete the customers who never ordered, and their links. The addresses themselves stay."""
     idle = summarize(customers_without_orders(source), ["customer_id"], F.lit(True).alias("idle"))

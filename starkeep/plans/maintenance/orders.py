@@ -1,20 +1,32 @@
-"""Bulk changes to orders. Each leaves one header per order, however often it was delivered."""
+"""Bulk changes to orders. An update leaves one header per order, however often it came."""
 
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.clock import add_days, instant
+from starkeep.functions.money import line_total
 from starkeep.model.source import OPEN_STATUSES, ORDER_HEADERS, ORDER_LINES, OrderStatus
-from starkeep.model.table import MONEY, Table
-from starkeep.operators.edits import update_where
+from starkeep.model.table import ID, MONEY, Field, Table
+from starkeep.operators.conform import as_declared
+from starkeep.operators.edits import update_where, with_generated_ids
 from starkeep.operators.grouping import distinct_keys
+from starkeep.operators.numbering import greatest_id
 from starkeep.plans.sales.orders import ORDER_ID, has_status, order_totals
 from starkeep.sources.readers import Source
 
 PAYMENT_TERM_DAYS = 7
 
+LINE_ID = "sales_order_detail_id"
+_REQUEST_IDS = {ORDER_ID: "request_order_id", LINE_ID: "request_line_id"}
+
+# Tells whoever sent the requests which ids each of their lines got.
+PLACEMENTS = Table(
+    "placements", tuple(Field(name, ID) for name in (*_REQUEST_IDS.values(), *_REQUEST_IDS))
+)
+
 
 def repair_subtotals(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Set every subtotal to the sum of the order's lines, or to null if it has none."""
@@ -50,3 +62,48 @@ def cancel_orders(source: Source, which: Column) -> dict[Table, DataFrame]:
         ORDER_HEADERS: update_where(headers.dropDuplicates([ORDER_ID]), which, cancelled),
         ORDER_LINES: source.read(ORDER_LINES).join(chosen_ids, ORDER_ID, "left_anti"),
     }
+
+
+def _with_order_numbers(new: DataFrame, existing: DataFrame) -> DataFrame:
+    """Number new orders by their ids, in the first series in which no number is taken yet."""
+    taken = existing.select("sales_order_number")
+    for series in count():
+        prefix = f"SO{series}-" if series else "SO"
+        numbered = new.withColumn("sales_order_number", F.concat(F.lit(prefix), ORDER_ID))
+        if taken.join(numbered, "sales_order_number", "left_semi").isEmpty():
+            return numbered
+
+
+def place_orders(
+    source: Source, headers: DataFrame, lines: DataFrame, now: datetime
+) -> dict[Table, DataFrame]:
+    """Insert requested orders, in process as of ``now``, with all their lines under new ids.
+
+    The requests have the columns of the order tables; their own ids only tie lines to headers. A
+    repeated header counts once, and a header without lines or a line without header is ignored.
+    New order ids also lie above those of orphaned lines, which a new order must not adopt.
+    """
+    old_headers, old_lines = source.read(ORDER_HEADERS), source.read(ORDER_LINES)
+    request, request_line = _REQUEST_IDS.values()
+    wanted = headers.dropDuplicates([ORDER_ID]).join(distinct_keys(lines, [ORDER_ID]), ORDER_ID)
+    last_order = greatest_id(old_headers.select(ORDER_ID), old_lines.select(ORDER_ID))
+    requests = wanted.withColumnsRenamed(_REQUEST_IDS)
+    orders = with_generated_ids(requests, [request], {ORDER_ID: last_order})
+    opened = {
+        "order_status": F.lit(OrderStatus.IN_PROCESS.value),
+        "order_date": instant(now),
+        "due_date": add_days(instant(now), PAYMENT_TERM_DAYS),
+        "ship_date": F.lit(None),
+    }
+    new_headers = _with_order_numbers(orders, old_headers).withColumns(opened)
+
+    adopted = lines.withColumnsRenamed(_REQUEST_IDS).join(orders.select(request, ORDER_ID), request)
+    total = line_total("unit_price", "unit_price_discount", "order_qty")
+    priced = adopted.withColumn("line_total", total)
+    last_line = greatest_id(old_lines.select(LINE_ID))
+    new_lines = with_generated_ids(priced, [request_line], {LINE_ID: last_line})
+    return {
+        ORDER_HEADERS: old_headers.union(as_declared(new_headers, ORDER_HEADERS)),
+        ORDER_LINES: old_lines.union(as_declared(new_lines, ORDER_LINES)),
+        PLACEMENTS: new_lines.select(PLACEMENTS.columns),
+    }

@@ -10,7 +10,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.functions.clock import open_end_as_null
 from starkeep.functions.money import or_zero
+from starkeep.model.dimension import CURRENT, EFFECTIVE, EXPIRATION, SURROGATE_KEY
 from starkeep.model.source import (
     ADDRESSES,
     CATEGORIES,
@@ -22,10 +24,11 @@ from starkeep.model.source import (
 )
 from starkeep.model.table import COUNT, Table
 from starkeep.operators.sets import labelled_union
-from starkeep.plans.dimensions import PRODUCT
+from starkeep.plans.dimensions import DIMENSIONS, PRODUCT
 from starkeep.plans.maintenance import orders, products
 from starkeep.plans.maintenance.compaction import compaction_map
 from starkeep.plans.maintenance.customers import prune_customers
+from starkeep.plans.maintenance.repair import REPAIRED_KEY, key_mapping_table, publish_repairs
 from starkeep.plans.sales.orders import ORDER_ID, has_status
 from starkeep.plans.workspace import stored_history
 from starkeep.sources.readers import ParquetSource, Source
@@ -164,3 +167,22 @@ def split_subcategories(
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """For every product version, the version it would be merged into."""
     return compaction_map(stored_history(spark, folder, PRODUCT), PRODUCT)
+
+
+def history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """For every customer and product version, what a repair made of it, as written."""
+    histories = {each: stored_history(spark, folder, each) for each in DIMENSIONS}
+    repaired = publish_repairs(histories, Publication(spark, scratch_folder(spark, "repaired")))
+    reports = {}
+    for dimension in DIMENSIONS:
+        versions = repaired.read(dimension.history_table).select(
+            F.col(SURROGATE_KEY).alias(REPAIRED_KEY),
+            F.col(EFFECTIVE).alias("repaired_effective_date"),
+            open_end_as_null(EXPIRATION).alias("repaired_expiration_date"),
+            F.col(CURRENT).alias("repaired_current_flag"),
+        )
+        mapping = repaired.read(key_mapping_table(dimension)).join(versions, REPAIRED_KEY, "left")
+        entity = F.col(dimension.key).alias("entity_id")
+        shown = SURROGATE_KEY, entity, "outcome", *versions.columns
+        reports[dimension.name] = mapping.select(*shown)
+    return labelled_union("dimension_name", reports)

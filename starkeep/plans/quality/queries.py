@@ -8,6 +8,7 @@ from starkeep.plans.defaults import LAST_SYNC_VERSION
 from starkeep.plans.dimensions import DIMENSIONS, PRODUCT
 from starkeep.plans.quality import audits
 from starkeep.plans.quality.duplicates import customer_groups
+from starkeep.plans.quality.links import removed_links
 from starkeep.plans.workspace import stored_history
 from starkeep.sources.readers import ParquetSource
 
@@ -51,6 +52,13 @@ def unlogged_source_changes(
     return labelled_union("dimension_name", findings)
 
 
+def removed_link_changes(
+    spark: SparkSession, folder: str, since: int = LAST_SYNC_VERSION
+) -> DataFrame:
+    """The customers and products that lost their main office or English description."""
+    return removed_links(ParquetSource(spark, folder), since)
+
+
 def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records grouped into buyers by chains of shared e-mail addresses or phones."""
     return customer_groups(ParquetSource(spark, folder).read(CUSTOMERS))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.money import or_zero
 from starkeep.model.dimension import Dimension
-from starkeep.model.sales import FACTS, ORDER_FAULTS, STAGED_HEADERS, STAGED_LINES
+from starkeep.model.sales import FACTS, ORDER_FAULTS, SALES_JOB, STAGED_HEADERS, STAGED_LINES
 from starkeep.model.source import (
     COLUMN_LINEAGE,
     CUSTOMER_PROFILES,
@@ -23,9 +23,11 @@ from starkeep.model.source import (
 )
 from starkeep.model.table import AMOUNT
 from starkeep.operators.changes import lineage_table
+from starkeep.operators.scd import displayed_sql
 from starkeep.plans.dimensions import DIMENSIONS
 from starkeep.plans.dimensions.loads import (
     adopt_history,
+    backfill_load,
     consolidate_history,
     incremental_load,
     initial_load,
@@ -39,7 +41,7 @@ from starkeep.sources.readers import Source
 from starkeep.sources.sinks import Publication
 from starkeep.warehouse import Run, Warehouse
 from starkeep.warehouse.run_log import RUN_LOG
-from starkeep.warehouse.tables import ORDER_YEAR
+from starkeep.warehouse.views import ORDER_YEAR, quoted
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -60,6 +62,24 @@ def register_views(warehouse: Warehouse) -> None:
     lineage_table(warehouse.spark, COLUMN_LINEAGE).createOrReplaceTempView("column_lineage")
 
 
+def publish_warehouse(warehouse: Warehouse, database: str) -> None:
+    """Offer the dimensions, their histories and the facts as views in a database of the catalog.
+
+    Every session that shares the catalog can query them by name, and every later run that is made
+    from such a session keeps them current. Publishing again changes nothing.
+    """
+    home = (warehouse.folder / "published").path
+    creation = f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :home"
+    warehouse.spark.sql(creation, {"home": home})
+    warehouse.views.publish(SALES_JOB, FACTS, f"{quoted(database)}.{FACTS.name}")
+    for dimension in DIMENSIONS:
+        table = dimension.history_table
+        history = f"{quoted(database)}.{table.name}"
+        warehouse.views.publish(dimension.job, table, history)
+        query = displayed_sql(history, table.columns, dimension.key, dimension.rules)
+        warehouse.views.define(f"{quoted(database)}.{dimension.view}", query)
+
+
 def clean_source(source: Source, folder: str) -> Source:
     """The source with repaired subtotals and without customers who never ordered.
 
@@ -114,8 +134,15 @@ def daily_sync(
     return _load_all(incremental_load, source, warehouse, run_id, now)
 
 
+def backfill(
+    source: Source, warehouse: Warehouse, run_id: str, now: datetime | None = None
+) -> list[Run]:
+    """Give never-loaded customers and products a first version, then load their stranded orders."""
+    return _load_all(backfill_load, source, warehouse, run_id, now)
+
+
 def consolidate(warehouse: Warehouse, run_id: str) -> list[Run]:
-    """Make the histories and the streamed facts one folder each. No row changes."""
+    """Gather the histories, journals, streamed facts and run log. No row changes."""
     histories = [partial(consolidate_history, each, warehouse, run_id) for each in DIMENSIONS]
     return side_by_side(warehouse.spark, *histories, partial(consolidate_facts, warehouse, run_id))
 

@@ -1,16 +1,29 @@
 """The whole-warehouse jobs on a folder of Parquet tables."""
 
 from datetime import datetime
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.model.source import ORDER_HEADERS, OrderStatus
+from starkeep.functions.clock import instant, utc_to_local
+from starkeep.functions.money import scale_money
+from starkeep.model.dimension import CURRENT, DELETED, EFFECTIVE, EXPIRATION
+from starkeep.model.source import CUSTOMERS, MODELS, ORDER_HEADERS, PRODUCTS, OrderStatus
 from starkeep.model.table import Table
+from starkeep.plans.defaults import LAST_SYNC_VERSION
+from starkeep.plans.dimensions import DIMENSIONS
+from starkeep.plans.dimensions.loads import incremental_load
+from starkeep.plans.dimensions.presentation import presented
+from starkeep.plans.maintenance.customers import busiest_sales_people
+from starkeep.plans.maintenance.products import underpriced_models
+from starkeep.plans.maintenance.updates import Update, edit_source
 from starkeep.plans.sync.jobs import bootstrap, summary
 from starkeep.plans.sync.snapshot import MANIFEST, snapshot_source
-from starkeep.plans.workspace import scratch_warehouse
-from starkeep.sources.readers import ParquetSource
+from starkeep.plans.workspace import scratch_warehouse, warehouse_with_histories
+from starkeep.session import side_by_side
+from starkeep.sources.readers import ParquetSource, Source
 from starkeep.sources.scratch import scratch_folder
 from starkeep.sources.sinks import FolderTarget, copy_query
 
@@ -46,3 +59,53 @@ def copy_query_to_table(spark: SparkSession, folder: str) -> DataFrame:
         parameters = {"status": F.expr(f"{status.value}S"), "since": datetime(year, 1, 1)}
         copy_query(source, ORDERS_IN_STATUS_SINCE, parameters, target)
     return target.read()
+
+
+def season_edits(
+    source: Source,
+    committed: datetime,
+    factor: Decimal = Decimal("1.05"),
+    markup: Decimal = Decimal("1.5"),
+    successor: str = "desk@sales.example",
+    launched_before: datetime = datetime(2020, 1, 1),
+    renaming: tuple[str, str] = ("Mk", "Mark"),
+) -> list[Update]:
+    """Reprice cheap models, relieve the busiest sales person, end old sales, and rename models."""
+    cheap = underpriced_models(source.read(PRODUCTS), markup)
+    busiest = busiest_sales_people(source.read(CUSTOMERS))
+    aged = F.isnull("sell_end_date") & (F.col("sell_start_date") < instant(launched_before))
+    name, (old, new) = F.col("model_name"), map(F.lit, renaming)
+    return [
+        Update(PRODUCTS, cheap, {"list_price": scale_money("list_price", factor)}),
+        Update(CUSTOMERS, busiest, {"sales_person": F.lit(successor)}),
+        Update(PRODUCTS, aged, {"sell_end_date": utc_to_local(instant(committed))}),
+        Update(MODELS, name.contains(old), {"model_name": F.replace(name, old, new)}),
+    ]
+
+
+def edit_and_sync(
+    spark: SparkSession,
+    folder: str,
+    committed: datetime = datetime(2024, 11, 4, 14, 30),
+    since: int = LAST_SYNC_VERSION,
+) -> DataFrame:
+    """The edited columns of both dimensions, after ``season_edits`` and an ordinary sync."""
+    given = ParquetSource(spark, folder)
+    edits, copy = season_edits(given, committed), scratch_folder(spark, "source")
+    source, warehouse = side_by_side(
+        spark,
+        partial(edit_source, given, edits, copy, committed, after=since),
+        partial(warehouse_with_histories, given, *DIMENSIONS, version=since),
+    )
+    loads = [partial(incremental_load, each, source, warehouse, "edits") for each in DIMENSIONS]
+    side_by_side(spark, *loads)
+    customers, products = (
+        presented(each, warehouse.history(each)).withColumns(
+            {"dimension_name": F.lit(each.name), "entity_id": F.col(each.key)}
+        )
+        for each in DIMENSIONS
+    )
+    return customers.unionByName(products, allowMissingColumns=True).select(
+        *("dimension_name", "entity_id", "sales_person", "list_price", "sell_end_date"),
+        *("product_model", EFFECTIVE, EXPIRATION, CURRENT, DELETED),
+    )

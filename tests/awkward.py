@@ -160,6 +160,13 @@ class _Rows:
                 row[self.random.choice(PRODUCT.entity_table.required)] = None
         return self.redelivered(rows)
 
+    def former_links(self, table: Table, present: list[dict], role: str) -> list[dict]:
+        """Links that are gone, and present ones that had ``role`` whatever they have now."""
+        owner, linked, kind = table.columns
+        same = [{owner: row[owner], linked: row[linked], kind: role} for row in present]
+        links = self.of(table, 40) + same
+        return self.redelivered([link for link in links if None not in link.values()])
+
 
 def write_table(folder: Path, table: Table, rows: list[dict]) -> None:
     content = pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
@@ -178,6 +185,11 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         tables.CHANGE_LOG: rows.log(),
         PRODUCT.extract_table: rows.extract(),
     }
+    for links, holders, role in (
+        (tables.SYNCED_ADDRESS_LINKS, tables.ADDRESSES, "MAIN OFFICE "),
+        (tables.SYNCED_DESCRIPTION_LINKS, tables.DESCRIPTIONS, "en"),
+    ):
+        contents[links] = rows.former_links(links, contents[holders], role)
     for table, content in contents.items():
         write_table(folder, table, content)
     return str(folder)

@@ -42,6 +42,7 @@ FULLY_STATED = [
     learning.discount_response,
     maintenance.cancel_stale_orders,
     maintenance.history_compaction,
+    maintenance.history_repair,
     maintenance.prune_customers_without_orders,
     maintenance.repair_order_subtotals,
     maintenance.reprice_products,
@@ -50,6 +51,7 @@ FULLY_STATED = [
     quality.duplicate_key_report,
     quality.history_integrity_audit,
     quality.orphan_reference_report,
+    quality.removed_link_changes,
     quality.staged_constraint_violations,
     quality.unlogged_source_changes,
     reports.category_subtree_revenue,
@@ -81,6 +83,7 @@ FULLY_STATED = [
     streaming.stream_net_changes,
     streaming.stream_sales_facts,
     sync.copy_query_to_table,
+    sync.edit_and_sync,
     sync.warehouse_bootstrap,
 ]
 
