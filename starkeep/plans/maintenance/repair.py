@@ -69,8 +69,9 @@ def repair_history(dimension: Dimension, history: DataFrame) -> dict[Table, Data
     spans = history.select(SURROGATE_KEY, dimension.key, EFFECTIVE, EXPIRATION, CURRENT)
     ends = materialize(_new_ends(spans, dimension.key))
     mended = {EXPIRATION: F.col("end"), CURRENT: F.col("end") == instant(OPEN_END)}
+    repaired = history.join(ends, SURROGATE_KEY).withColumns(mended)
     return {
-        dimension.history_table: history.join(ends, SURROGATE_KEY).withColumns(mended),
+        dimension.history_table: repaired.select(history.columns),
         key_mapping_table(dimension): _key_mapping(spans, ends, dimension.key),
     }
 

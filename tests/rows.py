@@ -23,12 +23,16 @@ def _filler(field: Field):
     return _FILLERS.get(type(field.data_type), 1) if field.required else None
 
 
+def filled(table: Table, row: dict) -> dict:
+    """A value for each column of a table; required columns that are not given get a filler."""
+    return {field.name: row.get(field.name, _filler(field)) for field in table.fields}
+
+
 def table_of(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
-    """Rows of a declared table; required columns that are not given get a filler."""
+    """The ``filled`` rows of a declared table."""
     rows = list(rows)
     assert all(set(row) <= set(table.columns) for row in rows)
-    values = [[row.get(field.name, _filler(field)) for field in table.fields] for row in rows]
-    return small_frame(spark, values, table.schema)
+    return small_frame(spark, [list(filled(table, row).values()) for row in rows], table.schema)
 
 
 def frame_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
