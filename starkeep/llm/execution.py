@@ -1,16 +1,17 @@
 """How the operators put Python to work on Spark and keep their intermediate tables."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import copy_context
-from functools import cache, wraps
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,8 +19,7 @@ from pyspark.sql.types import StructType
 import starkeep
 from starkeep.llm.ragged import offsets_of, run_offsets
 from starkeep.session import changed_settings
-from starkeep.sources.folders import Folder
-from starkeep.sources.scratch import materialize, scratch_folder, temporary_steps
+from starkeep.sources.scratch import materialize, temporary_steps
 
 Batches = Iterable[pa.RecordBatch]
 # What a task yields: the columns of one batch after another, as Arrow or numpy arrays or lists.
@@ -28,25 +28,23 @@ Columns = Iterator[Sequence]
 # The arrays made from this much text stay close to the processor's cache.
 SLICE_BYTES = 1 << 20
 
-
-@cache
-def _package_archive() -> bytes:
-    root = Path(starkeep.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path in sorted(root.rglob("*.py")):
-            archive.writestr(str(path.relative_to(root.parent)), path.read_bytes())
-    return content.getvalue()
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed there."""
-    name = "starkeep-tasks.zip"
-    unpacked = Path(starkeep.__file__).is_file()
-    if unpacked and not any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        folder = Folder(spark, scratch_folder(spark, "code"))
-        folder.write_bytes(name, _package_archive())
-        spark.sparkContext.addPyFile((folder / name).path)
+    """Let the executors import this package, whether or not it is installed there.
+
+    The archive lies among the application's own files, which Spark serves for as long as it runs.
+    """
+    root = Path(starkeep.__file__).parent
+    path = Path(SparkFiles.getRootDirectory(), "shipped", "starkeep-tasks.zip")
+    with _SHIPPING:
+        if root.is_dir() and not path.exists():
+            path.parent.mkdir(exist_ok=True)
+            with ZipFile(path, "w", strict_timestamps=False) as archive:
+                for module in sorted(root.rglob("*.py")):
+                    archive.write(module, module.relative_to(root.parent))
+            spark.sparkContext.addPyFile(str(path))
 
 
 def map_batches(frame: DataFrame, task: Callable[..., Columns], schema: str, *args) -> DataFrame:
