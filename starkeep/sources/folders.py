@@ -72,14 +72,10 @@ class Folder:
 
     def parquet_columns(self) -> list[str]:
         """The columns that the footer of the Parquet file at this path names."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        settings = self.spark._jsc.hadoopConfiguration()
-        file = parquet.util.HadoopInputFile.fromPath(self._location, settings)
-        reader = parquet.ParquetFileReader.open(file)
-        try:
-            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
-        finally:
-            reader.close()
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), self._location)
+        schema = footer.getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the running job has itself written."""

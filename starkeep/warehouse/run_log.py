@@ -30,6 +30,9 @@ RUN_LOG = Table(
     ),
 )
 
+# A stream logs a run for every batch; beyond so many files, a job's entries are gathered.
+MAX_LOG_FILES = 64
+
 
 class RunKind(StrEnum):
     """What a run did to its table."""
@@ -202,7 +205,9 @@ class RunLog:
         earlier = self.runs(job)
         if runs[0].run_number != len(earlier) + 1:
             raise StarkeepError(f"another run of {job} was logged while this one was working")
-        self._write(self._home(job), runs, [*earlier, *runs])
+        self._write(home := self._home(job), runs, [*earlier, *runs])
+        if home.file_count() > MAX_LOG_FILES:
+            self.gather(job)
 
     def gather(self, job: str) -> None:
         """Put a job's entries into one file, so that reading them no longer takes one per run."""

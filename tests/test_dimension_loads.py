@@ -24,7 +24,7 @@ from starkeep.plans.dimensions.loads import (
 from starkeep.plans.dimensions.presentation import presented
 from starkeep.session import side_by_side
 from starkeep.streaming.loads import load_log_batch
-from starkeep.warehouse import Warehouse
+from starkeep.warehouse import RunKind, Warehouse
 from tests.rows import same_rows, table_of, values
 from tests.staged import VERSION_COLUMNS, change, version
 
@@ -233,3 +233,13 @@ def test_a_batch_load_waits_for_a_resync_after_a_stream(shop, seeded):
     full_resync(CUSTOMER, source, seeded, "resync")
     incremental_load(CUSTOMER, source, seeded, "next")
     assert seeded.history(CUSTOMER).where("customer_id = 6").count() == 1
+
+
+def test_a_long_run_log_gathers_itself(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starkeep.warehouse.run_log.MAX_LOG_FILES", 2)
+    log, job = warehouse.log, CUSTOMER.job
+    for number in range(6):
+        log.append(log.last(job).followed_by(str(number), RunKind.STREAM, warehouse.now()))
+        assert len(log.frame().inputFiles()) <= 2
+    reopened = Warehouse(spark, warehouse.folder.path).log
+    assert [run.run_number for run in reopened.runs(job)] == [1, 2, 3, 4, 5, 6]

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -217,6 +218,29 @@ def test_snapshot_copies_only_the_changed_rows_again_however_many(shop, tmp_path
     assert values(names) == [("reading 1", 45_000), ("reading 2", 5000)]
 
 
+def test_snapshot_of_a_database_table_that_changes_while_it_is_copied(spark, shop, tmp_path):
+    """The models lie in the in-memory Derby; the log stays outside, as Derby has no arrays."""
+    url, name = f"jdbc:derby:memory:{uuid4().hex};create=true", tables.MODELS.name
+    database, readings = JdbcSource(spark, url, {name: name}, connections=2), count()
+
+    def save_models() -> None:
+        models = shop.source().read(tables.MODELS)
+        models.toDF(*map(str.upper, models.columns)).write.jdbc(url, name, mode="overwrite")
+
+    class LiveShop(FrameSource):
+        def read(self, table):
+            if table is tables.CHANGE_LOG and next(readings) == 1:
+                shop.update(tables.MODELS, {"product_model_id": 1}, model_name="Short Apron")
+                shop.delete(tables.MODELS, product_model_id=3)
+                save_models()
+            return (database if table is tables.MODELS else shop.source()).read(table)
+
+    save_models()
+    snapshot = snapshot_source(LiveShop(spark, {}, shop.source()), str(tmp_path))
+    assert values(snapshot.read(tables.MODELS)) == [(1, "Short Apron"), (2, "Long Rake")]
+    assert set(values(snapshot.read(MANIFEST), "change_version")) == {(shop.version,)}
+
+
 def test_a_missing_parquet_column_is_refused_unless_it_may_be_absent(spark, shop, tmp_path):
     source = ParquetSource(spark, str(tmp_path / "a b"))
     customers = shop.source().read(tables.CUSTOMERS)
