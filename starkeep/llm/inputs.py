@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.ragged import Ragged
-from starkeep.operators.grouping import broadcast_if_small, summarize
+from starkeep.operators.grouping import summarize
 
 
 def one_per_id(frame: DataFrame, key: str, content: str) -> DataFrame:
@@ -42,10 +42,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def with_edits(docs: DataFrame, edits: DataFrame, how: str = "left") -> DataFrame:
-    """Join a stored table of ``doc_id`` and a list of a few numbers each, as column ``edit``."""
-    edits = edits.toDF("doc_id", "edit")
-    entries = edits.select(F.sum(F.size("edit"))).first()[0] or 0
-    return docs.join(broadcast_if_small(edits, entries), "doc_id", how)
+    """Join a table of ``doc_id`` and a list, as ``edit``, without sorting the texts."""
+    return docs.join(edits.toDF("doc_id", "edit").hint("shuffle_hash"), "doc_id", how)
 
 
 def edit_texts(docs: DataFrame, edits: DataFrame, apply: Callable[..., Column]) -> DataFrame:
