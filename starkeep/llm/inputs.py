@@ -49,15 +49,20 @@ def with_edits(docs: DataFrame, edits: DataFrame, how: str = "left") -> DataFram
 def edit_texts(docs: DataFrame, edits: DataFrame, apply: Callable[..., Column]) -> DataFrame:
     """The documents with ``apply(text, edit)`` as text where ``edits`` has a list for them.
 
-    A document that its edit leaves blank is dropped.
+    A document that its edit leaves blank is dropped. A column ``n_chars`` follows the new text.
     """
     packed = with_edits(documents(docs).select("doc_id", F.struct("*").alias("row")), edits)
     text, edit = F.col("row.text"), F.col("edit")
     edited = F.when(edit.isNull(), text).otherwise(apply(text, edit))
     # Unlike a filter on a computed column, a generator computes the new text only once.
     left = F.filter(F.array(edited), lambda new: edit.isNull() | new.rlike(r"\S"))
-    rows = packed.select("row", F.explode(left).alias("text"))
-    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    rows = packed.select("row", "edit", F.explode(left).alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        length = F.when(edit.isNull(), F.col("row.n_chars")).otherwise(length)
+        row = row.withField("n_chars", length)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def has_direction(vector: str) -> Column:

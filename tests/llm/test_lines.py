@@ -2,8 +2,9 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from starkeep.llm.lines import LineMatch, character_hashes, cut_repeated_lines
+from starkeep.llm.lines import LineMatch, character_hashes, cut_repeated_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, docs_of, in_order, odd_docs_of, prose
 
 
@@ -69,5 +70,10 @@ def test_a_shared_variant_is_not_enough(spark):
     assert [row.text for row in in_order(cut_repeated_lines(docs_of(spark, texts)))] == texts
 
 
+def test_only_an_edited_document_has_its_characters_counted_again(spark):
+    docs = docs_of(spark, ["same", "été\nsame", "same\n", None]).withColumn("n_chars", F.lit(99))
+    assert in_order(drop_repeated_lines(docs)) == [(0, "same", 99), (1, "été", 3), (3, None, 99)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cut_repeated_lines(docs_of(spark, [])).collect() == []
