@@ -16,8 +16,8 @@ PLANTED = {
     f"{prose(5, 30)}\n{LINE} again": prose(5, 30),
     f"{prose(6, 300)} first ending": f"{prose(6, 300)} first ending",
     f"{prose(6, 300)} another close": None,
-    f"one<{PASSAGE}>two": "one<>two",
-    f"three four [{PASSAGE}] five": "three four [] five",
+    f"one<{PASSAGE}>{prose(7, 40)}": f"one<>{prose(7, 40)}",
+    f"{prose(8, 40)} [{PASSAGE}] two": f"{prose(8, 40)} [] two",
     CLEAN[0]: None,
 }
 TEXTS = [*CLEAN, *TOXIC, *PLANTED]
