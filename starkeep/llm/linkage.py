@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.execution import Batches, Columns, grouped, map_batches, store, whole_groups
-from starkeep.operators.grouping import broadcast_if_small, summarize
+from starkeep.operators.grouping import split_join, summarize
 
 # Given a row and an array of other rows, says which of those it is linked with.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -51,11 +51,6 @@ def _solve(tiles: DataFrame, prepare: PrepareTest) -> DataFrame:
     return map_batches(grouped(rows, ["group", "tile"], "rank", "id"), _link_tiles, schema, prepare)
 
 
-def _with_payloads(members: DataFrame, payloads: DataFrame) -> DataFrame:
-    members = store(members)
-    return payloads.join(broadcast_if_small(members, members.count()), "id")
-
-
 def _sized(members: DataFrame, block_bytes: int) -> DataFrame:
     """Members of groups of two or more, with ``size`` and ``blocks``; equal groups count once."""
     sizes = members.groupBy("group").agg(
@@ -80,7 +75,7 @@ def _sides(solved: DataFrame, block_bytes: int) -> DataFrame:
     sizes = solved.groupBy("group", "root").agg(F.count("*").alias("size"))
     mains = summarize(sizes, ["group"], F.expr("max(struct(size, root)).root AS main"))
     members = summarize(
-        solved.join(mains, "group"),
+        split_join(solved, mains, ["group"]),
         ["group", "id", "weight"],
         F.expr("max(root = main) AS settled"),
         F.expr("if(max(root = main), min(main), min(root)) AS root"),
@@ -92,7 +87,7 @@ def _sides(solved: DataFrame, block_bytes: int) -> DataFrame:
         F.expr(f"ceil(sum(if(settled, weight, 0)) / {block_bytes}) AS firm"),
     )
     block = F.expr("if(settled, loose + pmod(xxhash64(id), firm), pmod(xxhash64(id), loose))")
-    return members.join(counts.where("loose > 0"), "group").select(
+    return split_join(members, counts.where("loose > 0"), ["group"]).select(
         *("group", "id", "root", "weight", "loose"),
         block.alias("block"),
         F.expr("loose + firm AS blocks"),
@@ -120,9 +115,11 @@ def spanning_links(
     """
     # A payload of the size of a block would otherwise open blocks that hold nothing but pivots.
     weighed = members.withColumn("weight", F.least("weight", F.lit(1 + block_bytes // PIVOTS)))
-    blocks = _blocks_with_pivots(_with_payloads(_sized(weighed, block_bytes), payloads))
-    solved = store(_solve(blocks, prepare).where("crowded OR id <> root"))
+    sized = store(_sized(weighed, block_bytes))
+    loaded = store(payloads.join(sized.hint("shuffle_hash"), "id"))
+    solved = store(_solve(_blocks_with_pivots(loaded), prepare).where("crowded OR id <> root"))
     if not (crowded := solved.where("crowded")).isEmpty():
-        pairs = _block_pairs(_with_payloads(_sides(crowded, block_bytes), payloads))
+        theirs = loaded.where("blocks > 1").select("group", "id", "payload")
+        pairs = _block_pairs(_sides(crowded, block_bytes).join(theirs, ["group", "id"]))
         solved = solved.unionByName(_solve(pairs, prepare))
     return solved.where("id <> root").select("id", "root")

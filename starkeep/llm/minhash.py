@@ -25,7 +25,7 @@ from starkeep.llm.inputs import documents, texts
 from starkeep.llm.linkage import LinkTest, spanning_links
 from starkeep.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from starkeep.llm.words import GOLDEN, digests, mix, word_hashes
-from starkeep.operators.grouping import broadcast_if_small, summarize
+from starkeep.operators.grouping import summarize
 
 # Every hash function passes over the shingles of this much text, which must stay in cache.
 SIGNED_BYTES = 1 << 18
@@ -162,19 +162,20 @@ def near_duplicate_groups(
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is
     linked with nothing. A similarity of exactly the threshold links. Rows without an id are left
-    out, and a repeated id counts once. A task holds two blocks of ``block_bytes`` at most.
+    out, and a repeated id counts once. Large groups are cut into blocks of ``block_bytes``.
     """
     schema = (
         "id long, weight long, n_shingles long, digest binary, signature binary, bands array<long>"
     )
     corpus = texts(docs)
     sketches = store(map_batches(corpus, _sketch, schema, scheme))
-    firsts = store(summarize(sketches.where("n_shingles > 0"), ["digest"], F.min("id").alias("id")))
-    distinct = sketches.join(firsts, "id", "left_semi")
+    shared = (F.first(name).alias(name) for name in ("weight", "signature", "bands"))
+    worded = sketches.where("n_shingles > 0")
+    distinct = store(summarize(worded, ["digest"], F.min("id").alias("id"), *shared))
 
-    members = _clusters(distinct, scheme, block_bytes).join(sketches.select("id", "weight"), "id")
+    members = _clusters(distinct, scheme, block_bytes).join(distinct.select("id", "weight"), "id")
     links = spanning_links(members, corpus.toDF("id", "payload"), scheme.set_test, block_bytes)
-    classes = firsts.join(components(links), "id", "left").selectExpr(
+    classes = distinct.join(components(links), "id", "left").selectExpr(
         "digest", "coalesce(component, id) AS component"
     )
     return (
@@ -187,5 +188,4 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The document with the least id of each group, with all its columns."""
     copies = near_duplicate_groups(docs, scheme).where("NOT kept").select("doc_id")
-    kept = documents(docs).join(broadcast_if_small(copies, copies.count()), "doc_id", "left_anti")
-    return kept.to(docs.schema)
+    return documents(docs).join(copies.hint("shuffle_hash"), "doc_id", "left_anti").to(docs.schema)
