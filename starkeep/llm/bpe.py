@@ -122,7 +122,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit integers) of every whole text.
 
     No token is added, and the string of a special token in a text becomes that token. A null or
-    empty text has no ids. Rows without an id are left out, and a repeated id counts once.
+    empty text has no ids. Rows without an id are left out, and a repeated id counts once. Other
+    columns are ignored, and an empty table gives no rows.
     """
     schema = "doc_id long, n_tokens long, ids binary"
     return map_batches(texts(docs), _encode, schema, _share(docs, tokenizer_path))

@@ -128,7 +128,8 @@ def near_duplicate_vectors(
     are equal and their cosine, in double precision, is at least ``threshold``. The passes are as
     many as it takes to overlook a pair at the threshold with a chance of about ``miss``. A null
     label links with nothing, nor does a vector that is null, zero or has a null or non-finite
-    component. Rows without an id are left out, and a repeated id counts once.
+    component. Rows without an id are left out, and a repeated id counts once. Other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     rows = one_per_id(rows, "vec_id", "embedding")

@@ -226,8 +226,9 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 def cut_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Every document's ``text`` without its ``repeated_lines``, which ``removed_lines`` lists.
 
-    A null text is empty, and so is one that loses all its lines. Rows without an id are left out;
-    a repeated id counts once and so does not repeat itself.
+    A null text is empty, and so is one that loses all its lines. Rows without an id are left out; a
+    repeated id counts once and so does not repeat itself. Texts of any length count whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     text, numbers = F.col("text"), F.col("edit")
     return with_edits(texts(docs), repeated_lines(docs, match)).select(

@@ -162,7 +162,8 @@ def near_duplicate_groups(
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is
     linked with nothing. A similarity of exactly the threshold links. Rows without an id are left
-    out, and a repeated id counts once. Large groups are cut into blocks of ``block_bytes``.
+    out, and a repeated id counts once. Large groups are cut into blocks of ``block_bytes``. Texts
+    of any length count whole. Other columns are ignored, and an empty table gives no rows.
     """
     schema = (
         "id long, weight long, n_shingles long, digest binary, signature binary, bands array<long>"
@@ -188,4 +189,5 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The document with the least id of each group, with all its columns."""
     copies = near_duplicate_groups(docs, scheme).where("NOT kept").select("doc_id")
-    return documents(docs).join(copies.hint("shuffle_hash"), "doc_id", "left_anti").to(docs.schema)
+    rows = documents(docs)
+    return rows.join(copies.hint("shuffle_hash"), rows["doc_id"] == copies["doc_id"], "left_anti")

@@ -171,9 +171,9 @@ def nearest_neighbours(
 
     Both frames have ``vec_id`` and ``embedding``. The score is the inner product in double
     precision, and ties go to the smaller id. The search is as wide as it must be to reach
-    ``recall`` on ``TUNING_QUERIES`` of the queries. A vector takes no part if it is null, zero,
-    has a null or non-finite component, is not of the commonest length, or has no id. A repeated
-    id counts once, and without queries or candidates the result is empty.
+    ``recall`` on ``TUNING_QUERIES`` of the queries. A vector takes no part if it is null, zero, has
+    a null or non-finite component, is not of the commonest length, or has no id. A repeated id
+    counts once, and without queries or candidates the result is empty. Other columns are ignored.
     """
     if index := build_index(vectors, layout):
         usable = usable_vectors(queries).where(F.size("embedding") == index.dimension)

@@ -37,7 +37,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     A document longer than ``capacity`` is cut so that only its first piece may be shorter. A null
     or empty text is the end id alone. Rows without an id are left out, and a repeated id counts
-    once.
+    once. Other columns are ignored, and an empty table gives no rows.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     schema = "doc_id long, piece int, start long, length long, ids binary"

@@ -202,7 +202,8 @@ def cut_repeats(docs: DataFrame, length: int, group_bytes: int = 1 << 20) -> Dat
     """Every document's ``n_bytes``, its ``repeated_spans``, and the bytes ``kept`` outside them.
 
     A null text has no bytes, and one shorter than ``length`` is kept whole. Rows without an id are
-    left out; a repeated id counts once and so does not repeat itself.
+    left out; a repeated id counts once and so does not repeat itself. Texts of any length count
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = with_edits(texts(docs), repeated_spans(docs, length, group_bytes))
     return rows.select(

@@ -57,7 +57,8 @@ def word_count_scores(
     Tokens are the words, with A-Z lowered, and one end. The score is the sum over them of
     ``log10((c + 0.5) / (N + 0.5 * (V + 1)))``, where ``training`` has the token ``c`` times among
     ``N`` tokens, ``V`` of them distinct. A null or empty text is the end alone. Rows without an id
-    are left out, and a repeated id counts once.
+    are left out, and a repeated id counts once. Texts of any length count whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     partial = map_batches(texts(training), _count_words, "word long, n long")
     counts = store(partial.groupBy("word").agg(F.sum("n").alias("n")))

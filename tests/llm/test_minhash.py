@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from starkeep.llm.components import components
-from starkeep.llm.minhash import MinHash, near_duplicate_groups, shingle_sets
+from starkeep.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, docs_of, in_order, odd_docs_of, prose, smallest_reachable
 
 
@@ -54,6 +54,12 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert [row.component_id for row in in_order(groups)] == [0, 0, 2, 3]
 
 
+def test_the_first_of_each_group_stays_with_its_columns_in_order(spark):
+    docs = odd_docs_of(spark, ["a b", "c", "A  b", None]).selectExpr("kept", "text", "doc_id")
+    expected = {("kept", "a b", 0), ("kept", "c", 1), ("kept", None, 3)}
+    assert set(rows := drop_near_duplicates(docs).collect()) == expected and len(rows) == 3
+
+
 def test_signatures_estimate_the_similarity():
     texts = near_copies(40)
     minima, sets = MinHash().signatures(shingle_sets(pa.array(texts), 5)), [*map(shingles, texts)]
