@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import IntEnum
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -44,6 +44,13 @@ class Rule(IntEnum):
     FIXED = 3
 
 
+class Dependency(NamedTuple):
+    """Source ``rows`` that entities depend on, directly or as ``users`` of something they share."""
+
+    rows: DataFrame
+    users: DataFrame | None
+
+
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """A dimension: its attributes, where they come from, and how they are presented.
@@ -66,7 +73,7 @@ class Dimension:
     fields: tuple[Field, ...]
     rules: Mapping[str, Rule]
     entity: Callable[..., DataFrame]
-    dependencies: Callable[[Source], DataFrame]
+    dependencies: Callable[[Source], list[Dependency]]
     related_tables: tuple[str, ...]
     lineage: Lineage
     start_column: str | None = None

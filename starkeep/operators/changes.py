@@ -1,6 +1,7 @@
 """Change data capture: from a log of changed source rows to the entities that they affect."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from starkeep.functions.changes import (
     net_operation,
 )
 from starkeep.functions.labels import differing_fields
+from starkeep.model.dimension import Dependency
 from starkeep.model.source import CHANGED_ROW, TRACKED_TABLES, Lineage
 from starkeep.operators.grouping import summarize
 from starkeep.sources.scratch import small_frame
@@ -114,16 +116,29 @@ def _per_table(values: Mapping[str, Column]) -> Column:
     return F.coalesce(*cases, F.lit(None))
 
 
-def depends_on(key_map: DataFrame, key: str, *paths: tuple[str, Sequence[str]]) -> DataFrame:
-    """Unfold a key map into one row per entity and source row that it depends on.
+def depends_on(
+    key_map: DataFrame, key: str, *paths: tuple[str, Sequence[str]], users: DataFrame | None = None
+) -> list[Dependency]:
+    """Unfold a key map into one row per ``key`` and source row that it depends on.
 
-    Each path is a tracked table with the key-map columns that hold the ids of its row.
+    Each path is a tracked table with the key-map columns that hold the ids of its row. The key is
+    the entity's, or that of something which the entities in ``users`` share.
     """
     rows = ", ".join(
         f"struct('{table}' AS source_table, array({', '.join(ids)}) AS row_ids)"
         for table, ids in paths
     )
-    return key_map.selectExpr(key, f"inline(array({rows}))")
+    return [Dependency(key_map.selectExpr(key, f"inline(array({rows}))"), users)]
+
+
+def dependents(dependencies: Sequence[Dependency], changed: DataFrame, key: str) -> DataFrame:
+    """Each of the ``changed_rows`` with the ``key`` of every entity that depends on it."""
+    reached = []
+    for rows, users in dependencies:
+        hits = rows.join(changed, ["source_table", "row_ids"])
+        hits = hits if users is None else users.join(hits, rows.columns[0])
+        reached.append(hits.select(key, *changed.columns))
+    return reduce(DataFrame.union, reached)
 
 
 def changed_rows(log: DataFrame, tables: Sequence[str]) -> DataFrame:
@@ -175,7 +190,7 @@ def touched_entities(
     log: DataFrame,
     table: str,
     tracked: Sequence[str],
-    dependencies: DataFrame,
+    dependencies: Sequence[Dependency],
     related_tables: Sequence[str],
 ) -> DataFrame:
     """One row per entity that the log hits, in its own table or through a related one.
@@ -189,7 +204,7 @@ def touched_entities(
     """
     (key,) = TRACKED_TABLES[table]
     related = (
-        dependencies.join(changed_rows(log, related_tables), ["source_table", "row_ids"])
+        dependents(dependencies, changed_rows(log, related_tables), key)
         .groupBy(key)
         .agg(F.max("last_commit").alias("related_last_commit"))
     )

@@ -12,7 +12,7 @@ from starkeep.functions.money import or_zero
 from starkeep.model.dimension import Dimension
 from starkeep.model.source import CHANGE_IDENTITY, CHANGE_LOG, CHANGE_RETENTION
 from starkeep.model.table import COUNT, ID, TIME, Field, Table
-from starkeep.operators.changes import changed_rows, changes_between, current_version
+from starkeep.operators.changes import changed_rows, changes_between, current_version, dependents
 from starkeep.operators.numbering import greatest_id
 from starkeep.sources.readers import ParquetSource, Source
 from starkeep.sources.sinks import Publication
@@ -75,13 +75,12 @@ def fan_out(dimension: Dimension, source: Source, since: int, tables: Sequence[s
     """
     row = ["source_table", "row_ids"]
     changed = changed_rows(changes_between(source.read(CHANGE_LOG), since), tables)
-    dependents = (
-        dimension.dependencies(source)
-        .join(changed, row, "left_semi")
+    counts = (
+        dependents(dimension.dependencies(source), changed, dimension.key)
         .groupBy(row)
         .agg(F.count_distinct(dimension.key).alias("dependents"))
     )
-    return changed.join(dependents, row, "left").select(
+    return changed.join(counts, row, "left").select(
         *row, "last_version", or_zero("dependents", COUNT).alias(f"{dimension.name}_count")
     )
 

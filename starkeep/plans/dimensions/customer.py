@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starkeep.functions.text import is_code
-from starkeep.model.dimension import Dimension, Rule
+from starkeep.model.dimension import Dependency, Dimension, Rule
 from starkeep.model.source import (
     ADDRESS_LINKS,
     ADDRESSES,
@@ -59,7 +59,7 @@ def customer_key_map(source: Source) -> DataFrame:
     return with_children(customers, office_links(source), ["customer_id"]).drop("address_type")
 
 
-def customer_dependencies(source: Source) -> DataFrame:
+def customer_dependencies(source: Source) -> list[Dependency]:
     """A customer depends on their main office's address and on the link to it."""
     return depends_on(
         office_links(source),

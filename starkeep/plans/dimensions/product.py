@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.text import folded
-from starkeep.model.dimension import Dimension, Rule
+from starkeep.model.dimension import Dependency, Dimension, Rule
 from starkeep.model.source import (
     CATEGORIES,
     COLUMN_LINEAGE,
@@ -104,17 +104,28 @@ def product_key_map(source: Source) -> DataFrame:
     )
 
 
-def product_dependencies(source: Source) -> DataFrame:
-    """A product depends on two categories, its model, the English text and the link to that."""
-    return depends_on(
-        product_key_map(source),
-        "product_id",
-        ("category", ["subcategory_id"]),
+def product_dependencies(source: Source) -> list[Dependency]:
+    """A product depends on two categories, its model, the English text and the link to that.
+
+    Changes are traced to categories and models first, so only the affected ones meet the products.
+    """
+    products = source.read(PRODUCTS)
+    through_category = depends_on(
+        source.read(CATEGORIES),
+        "product_category_id",
+        ("category", ["product_category_id"]),
         ("category", ["parent_category_id"]),
+        users=products,
+    )
+    through_model = depends_on(
+        localized_descriptions(source, [ENGLISH]),
+        "product_model_id",
         ("model", ["product_model_id"]),
         ("description", ["product_description_id"]),
         ("model_description", ["product_model_id", "product_description_id"]),
+        users=products,
     )
+    return through_category + through_model
 
 
 def with_categories(rows: DataFrame, history: DataFrame, *more: str) -> DataFrame:

@@ -76,7 +76,7 @@ def test_related_tables_hit_their_products(shop, extract, table, row, product_id
 def test_removed_link_is_noticed_only_with_the_earlier_dependencies(shop, extract):
     earlier = CUSTOMER.dependencies(shop.source())
     shop.delete(tables.ADDRESS_LINKS, **FIRST)
-    watchful = replace(CUSTOMER, dependencies=lambda now: CUSTOMER.dependencies(now).union(earlier))
+    watchful = replace(CUSTOMER, dependencies=lambda now: CUSTOMER.dependencies(now) + earlier)
     assert extract(CUSTOMER) == []
     assert extract(watchful, "main_office_city") == [(1, "U", None)]
 
