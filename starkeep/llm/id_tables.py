@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starkeep.llm.execution import Batches, Columns, map_batches, slices, store
 from starkeep.llm.inputs import texts
 from starkeep.llm.ragged import Ragged
-from starkeep.llm.tokens import load_tokenizer, share_tokenizer, worker_encoder
+from starkeep.llm.tokens import LOOKUP_BYTES, load_tokenizer, share_tokenizer, worker_encoder
+from starkeep.llm.words import plain_words
 
 IdBatches = Iterator[tuple[pa.RecordBatch, Ragged]]
 
@@ -61,18 +62,27 @@ def _count_ids(batches: IdBatches, id_count: int) -> np.ndarray:
     return sum(counts, np.zeros(id_count, np.int64))
 
 
-def _tokenize(batches: Batches, tokenizer: Broadcast, end_id: int, dtype: np.dtype) -> Columns:
+def _tokenize(batches: Batches, tokenizer: Broadcast, end_id: int, dtype, plain: bool) -> Columns:
+    if plain:
+        # Each text may grow by a space, and should still be looked up with the others.
+        parts = slices(batches, "text", LOOKUP_BYTES * 15 // 16)
+        batches = (part.set_column(1, "text", plain_words(part["text"])) for part in parts)
     for batch, ids in worker_encoder(tokenizer.value).encode(batches):
         ids = ids.holding(ids.values.astype(dtype)).ended_with(end_id)
         yield batch["doc_id"], ids.lengths, ids.to_binary()
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> IdTable:
-    """Store each document's ids followed by ``end_id``, by default an id that no text yields."""
+def tokenized(
+    docs: DataFrame, tokenizer_path: str, end_id: int | None = None, plain: bool = False
+) -> IdTable:
+    """Store each document's ids followed by ``end_id``, by default an id that no text yields.
+
+    With ``plain``, the ids are those of the text's ``plain_words``.
+    """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     greatest = max(load_tokenizer(tokenizer.value).get_vocab().values())
     end_id = greatest + 1 if end_id is None else end_id
     greatest = max(greatest, end_id)
     schema, dtype = "doc_id long, n_tokens long, ids binary", np.min_scalar_type(greatest)
-    rows = map_batches(texts(docs), _tokenize, schema, tokenizer, end_id, dtype)
+    rows = map_batches(texts(docs), _tokenize, schema, tokenizer, end_id, dtype, plain)
     return IdTable(store(rows, "zstd"), greatest + 1)

@@ -4,7 +4,7 @@ The softmax is factored by class (Goodman, 2001), since one over the whole vocab
 thousand times more. The network predicts the next token's frequency class from a window of tokens.
 The token within its class follows from the corpus's counts of what came after the previous token.
 
-Training makes one pass over all training tokens, in rounds. In each round every task runs Adam on
+Training makes one pass over all training tokens, in phases. In each phase every task runs Adam on
 its own windows, and Spark averages the resulting weights.
 """
 
@@ -29,9 +29,9 @@ SMOOTHING = 8.0
 
 @dataclass(frozen=True)
 class Schedule:
-    """Each round's share of the documents and its learning rate.
+    """Each phase's share of the documents and its learning rate.
 
-    Early rounds are short, so that the tasks agree on the features before they drift apart. A task
+    Early phases are short, so that the tasks agree on the features before they drift apart. A task
     with too few windows for ``least_steps`` goes over them again.
     """
 
@@ -169,7 +169,7 @@ def language_model_scores(corpus: IdTable, model: LanguageModel, overlap: int =
 
     Every token of a text of any length is scored once, and sees at least the ``overlap`` tokens
     before it. A null or empty text is the end token alone. Rows without an id are left out, and a
-    repeated id counts once.
+    repeated id counts once. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= overlap < model.network.window:
         raise ValueError("the overlap must be shorter than the network's window")

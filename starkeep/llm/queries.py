@@ -98,10 +98,13 @@ def kneser_ney_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @stored
 def attention_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's score by word counts and by attention, learnt without a held-out fifth."""
+    """Every document's score by word counts and by attention, learnt without a held-out fifth.
+
+    Both scores are of the same words, so that they can be compared.
+    """
     docs, held_out = read_table(spark, sf_dir, "documents"), _held_out(5)
     base = word_count_scores(docs, docs.where(~held_out))
-    corpus = tokenized(docs, tokenizer_file(BYTE_TOKENIZER))
+    corpus = tokenized(docs, tokenizer_file(BYTE_TOKENIZER), plain=True)
     scores = language_model_scores(corpus, fit_language_model(corpus.where(~held_out)))
     columns = [*base.columns[1:], *scores.columns[1:]]
     return base.join(scores, "doc_id").select("doc_id", held_out.alias("held_out"), *columns)

@@ -39,6 +39,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 
+def plain_words(texts: pa.Array) -> pa.Array:
+    """Each text as its words with A-Z lowered, and one space before each of them."""
+    words, offsets = split_words(pc.ascii_lower(texts))
+    spaced = Ragged.from_binary(pc.binary_replace_slice(words, 0, 0, " "))
+    return spaced.merged(offsets).to_binary().view(pa.large_string())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each non-empty string."""
     data = Ragged.from_binary(strings)

@@ -101,6 +101,13 @@ def test_odd_and_long_texts_are_scored_whole(spark, model):
     assert (rows[0].score, rows[2].score) == pytest.approx((rows[1].score, rows[3].score))
 
 
+def test_plain_ids_ignore_only_ascii_case_and_spacing(spark):
+    docs = docs_of(spark, ["  The\n\tEnd É ", "the end É", "the end é", " \n", None])
+    table = tokenized(docs, tokenizer_file(BYTE_TOKENIZER), end_id=0, plain=True)
+    ids = [row.ids for row in in_order(table.rows)]
+    assert ids[0] == ids[1] != ids[2] and ids[3] == ids[4] == bytes(2)
+
+
 @pytest.mark.parametrize("common_words", [0, 30, 1 << 20])
 def test_word_count_scores_equal_brute_force(spark, common_words):
     texts = ["A a É", "a é", *ODD_TEXTS, prose(1, 30_000), *(prose(n, n) for n in range(50))]
