@@ -29,6 +29,7 @@ class Weights(NamedTuple):
 class Activations(NamedTuple):
     embedded: np.ndarray
     queries: np.ndarray
+    keys: np.ndarray
     attention: np.ndarray
     normaliser: np.ndarray
     gathered: np.ndarray
@@ -55,13 +56,17 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-LOGIT_BOUND, LOGIT_BOUND, out=logits), out=logits)
 
 
-def _row_sums(rows: np.ndarray) -> np.ndarray:
-    return rows @ np.ones(rows.shape[1], rows.dtype)
+def _row_sums(rows: np.ndarray, *copies: int) -> np.ndarray:
+    """Each row's sum, repeated if asked; with rows this short, that is faster than broadcasting."""
+    return rows @ np.ones((rows.shape[1], *copies), rows.dtype)
 
 
 @dataclass(frozen=True)
 class Network:
-    """Predicts one of ``classes`` at each of ``window`` positions from the symbols up to it."""
+    """Predicts one of ``classes`` at each of ``window`` positions from the symbols up to it.
+
+    The ``width`` must be even.
+    """
 
     symbols: int = 2048
     classes: int = 16
@@ -82,6 +87,17 @@ class Network:
     def _causal_mask(self) -> np.ndarray:
         return np.tri(self.window, dtype=np.float32)
 
+    @cached_property
+    def _embedding_pairs(self) -> np.ndarray:
+        return np.arange(self.symbols * self.width // 2).reshape(self.symbols, -1)
+
+    def _sum_by_symbol(self, inputs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Neighbouring components are added as one complex number, which halves the scatter."""
+        pairs = rows.view(np.result_type(rows, np.complex64)).ravel()
+        sums = np.zeros(self._embedding_pairs.size, pairs.dtype)
+        np.add.at(sums, self._embedding_pairs.take(inputs, axis=0).ravel(), pairs)
+        return sums.view(rows.dtype)
+
     def weights(self, flat: np.ndarray) -> Weights:
         """The matrices as views of one vector of parameters."""
         parts = Ragged(flat, self._offsets)
@@ -98,9 +114,10 @@ class Network:
         stacked += weights.position
         embedded = stacked.reshape(-1, self.width)
         queries = self._stacked(embedded @ weights.query)
-        attention = _exp(queries @ stacked.mT)
+        keys = stacked.mT.copy()
+        attention = _exp(queries @ keys)
         attention *= self._causal_mask
-        normaliser = 1 / _row_sums(attention.reshape(-1, self.window))[:, None]
+        normaliser = 1 / _row_sums(attention.reshape(-1, self.window), self.width)
         gathered = (attention @ stacked).reshape(embedded.shape)
         gathered *= normaliser
         mixed = gathered @ weights.value
@@ -110,7 +127,7 @@ class Network:
         logits = hidden @ weights.hidden_out
         logits += mixed @ weights.direct_out
         return Activations(
-            embedded, queries, attention, normaliser, gathered, mixed, hidden, _exp(logits)
+            embedded, queries, keys, attention, normaliser, gathered, mixed, hidden, _exp(logits)
         )
 
     def log_probabilities(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray):
@@ -134,17 +151,16 @@ class Network:
         d_sums = d_mixed @ weights.value.T.copy()
         d_sums *= seen.normaliser
 
-        d_scores = self._stacked(d_sums) @ stacked.mT
-        d_scores -= _row_sums(d_sums * seen.gathered).reshape(-1, self.window, 1)
+        d_scores = self._stacked(d_sums) @ seen.keys
+        d_scores -= _row_sums(d_sums * seen.gathered, self.window).reshape(d_scores.shape)
         d_scores *= seen.attention
         d_queries = (d_scores @ stacked).reshape(d_mixed.shape)
         d_embedded = self._stacked(d_queries @ weights.query.T.copy() + d_mixed)
         d_embedded += seen.attention.mT @ self._stacked(d_sums)
         d_embedded += d_scores.mT @ seen.queries
 
-        cells = np.arange(weights.embedding.size).reshape(-1, self.width).take(inputs, axis=0)
         parts = Weights(
-            embedding=np.bincount(cells.ravel(), d_embedded.ravel(), weights.embedding.size),
+            embedding=self._sum_by_symbol(inputs, d_embedded),
             position=d_embedded.sum(axis=0),
             query=seen.embedded.T @ d_queries,
             value=seen.gathered.T @ d_mixed,
