@@ -122,9 +122,8 @@ def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     sample = known.where(F.pmod(F.xxhash64("doc_id"), size) < per_class)
     expected = sum(min(count, per_class) for count in sizes)
     rows = texts(docs).join(broadcast_if_small(sample, expected), "doc_id")
-    spread = rows.repartition(2 * docs.sparkSession.sparkContext.defaultParallelism, "text")
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
-    return spread.select("text", "toxic").distinct().withColumn("fold", fold)
+    return rows.select("text", "toxic").distinct().withColumn("fold", fold)
 
 
 def _uses(rows: Ragged, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -258,8 +257,9 @@ def fit_toxicity(
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's ``score`` from 0 to 1, which depends on its text alone.
 
-    A text without words gets the score of no evidence either way. Rows without an id are left
-    out, and a repeated id counts once.
+    A text without words gets the score of no evidence either way. Rows without an id are left out,
+    and a repeated id counts once. Texts of any length count whole. Other columns are ignored, and
+    an empty table gives no rows.
     """
     return texts(docs).select("doc_id", model.score(docs.sparkSession, "text").alias("score"))
 
