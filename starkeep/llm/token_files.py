@@ -17,6 +17,7 @@ from starkeep.llm.huffman import HuffmanCode, limited_code_lengths
 from starkeep.llm.id_tables import IdBatches, tokenized
 from starkeep.llm.ragged import Ragged, offsets_of
 from starkeep.llm.tokens import ID
+from starkeep.operators.grouping import shuffle_tasks
 from starkeep.sources.scratch import temporary_steps
 
 # A file of this many ids takes about a hundred megabytes.
@@ -56,10 +57,11 @@ def write_token_files(
 ) -> None:
     """Tokenize every document, append ``end_id``, and write the coded ids to a new folder.
 
-    The code is the best one of at most ``max_code_length`` bits for the counts of the whole
-    corpus. Texts are tokenized once, and only coded bits are shuffled into order. A null or empty
-    text is the end id alone; rows without an id are left out, and a repeated id is written once.
-    An empty table gives files without rows. Token files already in the folder are an error.
+    The code is the best one of at most ``max_code_length`` bits for the counts of the whole corpus.
+    Texts are tokenized once, and only coded bits are shuffled into order. A null or empty text is
+    the end id alone; rows without an id are left out, and a repeated id is written once. An empty
+    table gives files without rows. Token files already in the folder are an error. Texts of any
+    length are written whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     corpus = tokenized(docs, tokenizer_path, end_id)
@@ -67,7 +69,7 @@ def write_token_files(
     used = np.flatnonzero(counts)
     code = HuffmanCode(used, limited_code_lengths(counts[used], max_code_length), block_size)
 
-    files = max(2 * spark.sparkContext.defaultParallelism, int(counts.sum()) // IDS_PER_FILE)
+    files = max(shuffle_tasks(spark), int(counts.sum()) // IDS_PER_FILE)
     schema = "file int, base long, doc_id long, n_tokens long, bits binary, checkpoints array<long>"
     coded = corpus.map(_encode, schema, code, *_plan_files(corpus.rows, files))
     so_far = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
