@@ -5,7 +5,8 @@ its nearest list, and to further ones if it lies near their boundary. One more c
 all vectors to the same length, which makes the largest inner product the smallest distance.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ class Layout:
         list_size: The vectors to a list, before replication, until there are ``max_lists``.
         sample_per_list: With ``max_lists``, bounds the sample from which the centroids come.
         boundary: A vector is also posted to lists up to this many times as far as its nearest.
-        shard_size: The postings that one task searches. A longer list is spread over several.
+        shard_size: About the most postings that one task searches; a long list is spread out.
     """
 
     list_size: int = 256
@@ -96,7 +97,7 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> VectorIndex |
     dimension, count, longest = commonest
     rows = rows.where(F.size("embedding") == dimension)
 
-    lists = min(layout.max_lists, -(-count // layout.list_size))
+    lists = min(layout.max_lists, ceil(count / layout.list_size))
     sample = sample_rows(rows, count, lists * layout.sample_per_list)["embedding"]
     points = _lifted(np.unique(matrix(sample.combine_chunks()), axis=0), longest)
     centroids = balanced_centroids(points, min(lists, len(points)))
@@ -106,5 +107,7 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> VectorIndex |
     postings = store(map_batches(rows, _post, schema, graph, longest, layout))
     used, lengths = postings.groupBy("list").count().toArrow().columns
     sizes = np.bincount(used.to_numpy(), lengths.to_numpy(), len(centroids)).astype(np.int64)
+    total, cores = int(sizes.sum()), vectors.sparkSession.sparkContext.defaultParallelism
+    layout = replace(layout, shard_size=ceil(total / max(cores, ceil(total / layout.shard_size))))
     sharded = _sharded(postings, sizes, layout.shard_size)
     return VectorIndex(sharded, graph, sizes, dimension, layout)
