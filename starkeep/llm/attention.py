@@ -109,14 +109,15 @@ class Network:
     def _stacked(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(-1, self.window, self.width)
 
-    def _forward(self, weights: Weights, inputs: np.ndarray) -> Activations:
+    def _forward(self, weights: Weights, inputs: np.ndarray, context: int = 0) -> Activations:
+        """The first ``context`` positions of each window are attended to but predict nothing."""
         stacked = weights.embedding.take(inputs, axis=0)
         stacked += weights.position
-        embedded = stacked.reshape(-1, self.width)
-        queries = self._stacked(embedded @ weights.query)
+        embedded = stacked[:, context:].reshape(-1, self.width)
+        queries = (embedded @ weights.query).reshape(len(inputs), -1, self.width)
         keys = stacked.mT.copy()
         attention = _exp(queries @ keys)
-        attention *= self._causal_mask
+        attention *= self._causal_mask[context:]
         normaliser = 1 / _row_sums(attention.reshape(-1, self.window), self.width)
         gathered = (attention @ stacked).reshape(embedded.shape)
         gathered *= normaliser
@@ -131,8 +132,8 @@ class Network:
         )
 
     def log_probabilities(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray):
-        """For a batch of windows, the natural log of the probability of each target class."""
-        odds = self._forward(weights, inputs).odds
+        """The natural log of the probability of the target classes at the end of each window."""
+        odds = self._forward(weights, inputs, self.window - targets.shape[1]).odds
         chosen = odds.take(np.arange(0, odds.size, self.classes) + targets.ravel())
         return np.log(chosen / _row_sums(odds)).reshape(targets.shape)
 
@@ -179,11 +180,17 @@ class Adam:
         self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
 
     def step(self, gradient: np.ndarray) -> None:
+        """Uses ``gradient`` as working space. The moments are kept as sums, not as means."""
         self.steps += 1
         # The offset keeps the moments of unused embeddings from decaying into slow subnormals.
-        gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        gradient += 1e-15
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        change = np.sqrt(self._square, out=gradient)
+        change += 0.1
+        np.divide(self._mean, change, out=change)
+        change *= self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         self.parameters *= 1 - 0.01 * self.rate
-        self.parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-2)
+        self.parameters -= change

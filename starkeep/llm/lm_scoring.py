@@ -68,9 +68,12 @@ class LanguageModel:
         """The natural log of each token's probability, for texts that end with the end id."""
         before, own = self.alphabet.steps(ids)
         places, scored = windows(ids, self.network.window, stride)
-        weights = self.network.weights(self.parameters)
-        batches = _batched(before[places], self.alphabet.classes[own][places])
-        logs = np.concatenate([self.network.log_probabilities(weights, *b) for b in batches])
+        weights, logs = self.network.weights(self.parameters), np.zeros(places.shape, np.float32)
+        inputs, targets = before[places], self.alphabet.classes[own][places]
+        for context, which in ((0, scored[:, 0]), (self.network.window - stride, ~scored[:, 0])):
+            for (rows,) in _batched(np.flatnonzero(which)):
+                batch = inputs[rows], targets[rows, context:]
+                logs[rows, context:] = self.network.log_probabilities(weights, *batch)
         within = self.symbol_in_class.take(before * self.network.symbols + own)
         return ids.holding(logs[scored] + within + self.id_in_symbol[ids.values])
 

@@ -36,6 +36,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = parts.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     offsets = offsets_of(parts.value_lengths().to_numpy())
+    if filled.all():
+        return words, offsets
     return words.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 

@@ -85,6 +85,18 @@ def test_next_token_probabilities_sum_to_one(model):
     assert np.exp(logs.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_batched_windows_score_like_one_token_at_a_time(model):
+    ids = np.array([*library_ids(BYTE_TOKENIZER, [echoes(1)])[0], len(model.id_in_symbol) - 1])
+    text, network = Ragged.from_rows([ids], np.int64), model.network
+    before, own = (np.pad(symbols, (0, 32)) for symbols in model.alphabet.steps(text))
+    for place, found in enumerate(model.log_probabilities(text, stride=24).values):
+        start = max(place - 8, 0) // 24 * 24
+        window = before[None, start : start + 32], model.alphabet.classes[own[None, start:][:, :32]]
+        chance = network.log_probabilities(network.weights(model.parameters), *window)[0]
+        within = model.symbol_in_class[before[place], own[place]] + model.id_in_symbol[ids[place]]
+        assert found == pytest.approx(chance[place - start] + within, abs=1e-4)
+
+
 def test_attention_learns_what_word_pairs_cannot(spark, model):
     held_out = ids_of(docs_of(spark, list(map(echoes, range(500, 510)))))
     worst = language_model_scores(held_out, model).select(F.max("perplexity")).first()[0]
