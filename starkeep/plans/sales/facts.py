@@ -52,11 +52,6 @@ def _lacks_value(table: Table) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in table.required))
 
 
-def _keyed_lines(lines: DataFrame, lookups: KeyLookups) -> DataFrame:
-    """Lines with their product version, written out because both faults and facts need them."""
-    return materialize(lookups.products.attach(lines, "order_date").drop("order_date"))
-
-
 @dataclass(frozen=True)
 class KeyedOrders:
     """Orders with the surrogate keys of their order date, null where no version covers it.
@@ -68,23 +63,14 @@ class KeyedOrders:
     headers: DataFrame
     lines: DataFrame
 
-    @classmethod
-    def of(cls, headers: DataFrame, lines: DataFrame, lookups: KeyLookups) -> "KeyedOrders":
-        """Look up, once, the keys for staged headers, one per order, and for their lines."""
-        keyed = side_by_side(
-            headers.sparkSession,
-            lambda: materialize(lookups.customers.attach(headers, "order_date")),
-            lambda: _keyed_lines(lines, lookups),
-        )
-        return cls(*keyed)
-
     @classmethod
     def from_source(cls, source: Source, lookups: KeyLookups) -> "KeyedOrders":
-        """All shipped orders, straight from the source. The wide headers are not written out."""
+        """All shipped orders. The keyed lines are written out, as faults and facts need them."""
         orders = shipped_orders(source)
         headers = with_shipping_address(orders, source.read(ADDRESSES))
-        lines = _keyed_lines(dated_lines(orders, source.read(ORDER_LINES)), lookups)
-        return cls(lookups.customers.attach(headers, "order_date"), lines)
+        lines = lookups.products.attach(dated_lines(orders, source.read(ORDER_LINES)), "order_date")
+        keyed_lines = materialize(lines.drop("order_date"))
+        return cls(lookups.customers.attach(headers, "order_date"), keyed_lines)
 
     def faults(self) -> DataFrame:
         """One row per order and reason why it cannot be loaded.

@@ -15,6 +15,7 @@ from starkeep.model.sales import (
     WORK_LIST,
 )
 from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
+from starkeep.model.table import Table
 from starkeep.operators.conform import as_declared
 from starkeep.operators.grouping import distinct_keys
 from starkeep.operators.sets import id_ranges
@@ -37,18 +38,30 @@ from starkeep.warehouse.tables import LOAD_RUN
 # A history with this many rows per order of a run is first narrowed to the entities in that run.
 SMALL_RUN_RATIO = 10
 
+_KEYED_HEADERS = Table(STAGED_HEADERS.name, STAGED_HEADERS.fields + FACTS.pick("customer_sk"))
+_KEYED_LINES = Table(STAGED_LINES.name, STAGED_LINES.fields + FACTS.pick("product_sk"))
+
 
 def stage_orders(
-    orders: DataFrame, source: Source, staging: StagingArea, run_id: str
+    orders: DataFrame,
+    source: Source,
+    staging: StagingArea,
+    run_id: str,
+    lookups: KeyLookups | None = None,
 ) -> tuple[Staged, Staged]:
     """Stage the given headers, one per order, with their shipping address, and then their lines.
 
-    The lines are chosen by the staged headers, so the two file sets always belong together.
+    The lines are chosen by the staged headers, so the two file sets always belong together. With
+    ``lookups``, both are staged with their surrogate keys, which are thus looked up only once.
     """
-    addressed = with_shipping_address(orders, source.read(ADDRESSES))
-    headers = staging.stage(addressed, STAGED_HEADERS, run_id)
-    lines = dated_lines(headers.rows, source.read(ORDER_LINES))
-    return headers, staging.stage(lines, STAGED_LINES, run_id)
+    rows, table = with_shipping_address(orders, source.read(ADDRESSES)), STAGED_HEADERS
+    if lookups:
+        rows, table = lookups.customers.attach(rows, "order_date"), _KEYED_HEADERS
+    headers = staging.stage(rows, table, run_id)
+    rows, table = dated_lines(headers.rows, source.read(ORDER_LINES)), STAGED_LINES
+    if lookups:
+        rows, table = lookups.products.attach(rows, "order_date"), _KEYED_LINES
+    return headers, staging.stage(rows, table, run_id)
 
 
 def _append_orders(
@@ -60,11 +73,13 @@ def _append_orders(
         history = warehouse.history(dimension)
         if order_count * SMALL_RUN_RATIO > warehouse.log.last(dimension.job).table_rows:
             return history
-        return history.join(distinct_keys(rows, [dimension.key]), dimension.key, "left_semi")
+        keys = materialize(distinct_keys(rows, [dimension.key]))
+        return history.join(keys, dimension.key, "left_semi")
 
-    headers, lines = stage_orders(orders, source, warehouse.staging, run_id)
-    lookups = KeyLookups.of(history_for(headers.rows, CUSTOMER), history_for(lines.rows, PRODUCT))
-    keyed = KeyedOrders.of(headers.rows, lines.rows, lookups)
+    bought = dated_lines(orders, source.read(ORDER_LINES))
+    lookups = KeyLookups.of(history_for(orders, CUSTOMER), history_for(bought, PRODUCT))
+    headers, lines = stage_orders(orders, source, warehouse.staging, run_id, lookups)
+    keyed = KeyedOrders(headers.rows, lines.rows.drop("order_date"))
     faults = warehouse.write_set_aside(ORDER_FAULTS, run_id, keyed.faults())
     facts = warehouse.write_facts(run_id, keyed.facts(faults.rows))
     headers.clear()

@@ -191,12 +191,12 @@ def test_a_later_sales_run_reads_only_nearby_facts_and_lines(
         load_sales(arrived, warehouse, run_id)
 
     def watched(area, frame, table, run_id):
-        plans[table] = plan_of(frame)
+        plans[table.name] = plan_of(frame)
         return stage(area, frame, table, run_id)
 
     load(f"{ORDER_ID} > {late}", "first")
     monkeypatch.setattr(StagingArea, "stage", watched)
     load(f"{ORDER_ID} <= {late}", "late")
     pushed = rf".*PushedFilters.*GreaterThanOrEqual\({ORDER_ID},{late}\)"
-    assert re.search(f"fact_sales{pushed}", plans[WORK_LIST])
-    assert re.search(f"order_detail.parquet{pushed}", plans[STAGED_LINES])
+    assert re.search(f"fact_sales{pushed}", plans[WORK_LIST.name])
+    assert re.search(f"order_detail.parquet{pushed}", plans[STAGED_LINES.name])
