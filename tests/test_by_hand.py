@@ -35,7 +35,7 @@ def sale(at: datetime, amount: int = 10, **more) -> dict:
 
 @pytest.fixture
 def result(spark, tmp_path):
-    def run(query, sales=(), customers=(), products=()) -> list[tuple]:
+    def run(query, sales=(), customers=(), products=(), others=()) -> list[tuple]:
         orders = [
             {"sales_order_id": n, "sales_order_detail_id": n, "order_status": 5} | each
             for n, each in enumerate(sales, 1)
@@ -45,6 +45,7 @@ def result(spark, tmp_path):
             tables.ORDER_LINES: orders,
             CUSTOMER.history_table: customers,
             PRODUCT.history_table: products,
+            **dict(others),
         }
         for table, rows in contents.items():
             write_table(tmp_path, table, [filled(table, row) for row in rows])
@@ -158,6 +159,50 @@ def test_a_customer_deleted_at_the_start_of_a_month_still_counts_in_it(result):
     assert result(reports.monthly_customer_snapshot, [], customers) == [(JANUARY, "x", None, 1, 1)]
 
 
+def test_a_buyer_in_two_cities_counts_once_in_their_state(result):
+    addresses = {tables.ADDRESSES: [{"address_id": 1, "city": "A"}, {"address_id": 2, "city": "B"}]}
+    sales = [sale(NEW_YEAR, 2**n, ship_to_address_id=to) for n, to in enumerate((1, 2, 9, None))]
+    assert result(reports.shipping_geography_rollup, sales, others=addresses) == [
+        ("city", "x", "x", "A", 1, 1, 1, 1),
+        ("city", "x", "x", "B", 1, 1, 1, 2),
+        ("country", "x", None, None, 2, 1, 2, 3),
+        ("state", "x", "x", None, 2, 1, 2, 3),
+        ("total", None, None, None, 2, 1, 2, 3),
+    ]
+
+
+def test_an_order_in_two_categories_counts_once_for_their_root(result):
+    parents = {1: None, 2: 1, 3: 2, 4: 9}
+    catalogue = {
+        tables.CATEGORIES: [
+            {"product_category_id": n, "parent_category_id": above} for n, above in parents.items()
+        ],
+        tables.PRODUCTS: [{"product_id": n, "product_category_id": n} for n in (2, 3)],
+    }
+    sales = [sale(NEW_YEAR, sales_order_id=1, product_id=n) for n in (2, 3)]
+    assert result(reports.category_subtree_revenue, sales, others=catalogue) == [
+        (1, "x", 3, 0, 20, 1),
+        (2, "x", 2, 10, 20, 1),
+        (3, "x", 1, 10, 10, 1),
+        (4, "x", 1, 0, 0, 0),
+    ]
+
+
+def test_a_pair_needs_three_orders_however_many_lines_it_has(result):
+    baskets = enumerate([(1, 2, 3, 3), (1, 2, 3), (1, 2), (1,), (3,)])
+    sales = [sale(NEW_YEAR, sales_order_id=n, product_id=p) for n, own in baskets for p in own]
+    assert result(reports.products_bought_together, sales) == [(1, 2, 3, 4, 3, 0.75, 1.25)]
+
+
+def test_a_value_that_follows_null_is_a_change_and_null_after_null_is_none(result):
+    steps = [{}, {"phone": "1"}, {"phone": "1"}, {"sales_person": "bo"}]
+    customers = [span(n, NEW_YEAR + n * DAY, **step) for n, step in enumerate(steps)]
+    found = result(reports.column_change_frequency, customers=customers)
+    assert len(found) == len(CUSTOMER.attributes) + len(PRODUCT.attributes)
+    changed = [row for row in found if any(row[2:])]
+    assert changed == [("customer", "phone", 2, 1, 1), ("customer", "sales_person", 1, 1, 0)]
+
+
 def test_dropped_versions_map_to_the_kept_one_of_their_time(result):
     customers = [
         span(1, NEW_YEAR - DAY, BEGINNING),
