@@ -115,6 +115,12 @@ def grouped(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return frame.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal stored rows out evenly if their files give fewer tasks than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def store(frame: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write a frame to the shared folder, then free the shuffle files that it was made from."""
     settings = {

@@ -2,7 +2,8 @@
 
 A query finds its nearest centroids in the graph and keeps the lists that are not much farther than
 the first. How far that is follows from a few queries that are also answered by brute force. Queries
-then meet the shards of their lists, in blocks of bounded size.
+then meet the shards of their lists, in blocks of bounded size. Only distinct vectors are scored;
+their copies join the result at the end.
 """
 
 from itertools import pairwise
@@ -58,7 +59,6 @@ class _Contest:
         ids, vectors = self._ids[candidates], self._vectors[candidates]
         for rows in np.array_split(queries, 1 + len(queries) * len(ids) // SCORES_AT_ONCE):
             rough = self._queries[rows] @ vectors.T
-            rough[self._query_ids[rows, None] == ids] = -np.inf
             if len(ids) > self._k:
                 last = np.partition(rough, -self._k, axis=1)[:, -self._k]
                 self._bars[rows] = np.maximum(self._bars[rows], last - self._rounding[rows])
@@ -84,6 +84,20 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score").distinct()
 
 
+def _with_copies(nearest: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    """Each vector found as the rows it stands for; of ties, a top ``k`` holds only the first."""
+    place = F.row_number().over(Window.partitionBy("vec_id").orderBy("copy_id"))
+    leading = copies.withColumn("place", place).where(F.col("place") <= k)
+    ids = summarize(leading, ["vec_id"], F.collect_list("copy_id").alias("ids"))
+    each = F.explode(F.coalesce("ids", F.array("vec_id"))).alias("vec_id")
+    return nearest.join(ids, "vec_id", "left").select("query_id", each, "score")
+
+
+def _ranked_others(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest besides the query itself, for which ``found`` must hold one more."""
+    return _ranked(found.where("vec_id <> query_id"), k)
+
+
 def _brute_force(batches: Batches, queries: pa.RecordBatch, k: int) -> Columns:
     for batch in batches:
         contest = _Contest(queries, batch, k)
@@ -101,7 +115,7 @@ def _distance_ratios(graph: Broadcast, queries: pa.RecordBatch, width: int):
 def tune_probing(index: VectorIndex, queries: pa.RecordBatch, k: int, recall: float) -> Probing:
     """The narrowest search that reaches ``recall`` of these few queries' true neighbours."""
     vectors = index.postings.where("replica = 0").select("vec_id", "embedding")
-    true = _ranked(map_batches(vectors, _brute_force, _FOUND, queries, k), k)
+    true = _ranked_others(map_batches(vectors, _brute_force, _FOUND, queries, k + 1), k)
     homes = index.postings.join(F.broadcast(true), "vec_id").groupBy("query_id", "vec_id")
     homes = homes.agg(F.collect_list("list").alias("lists")).toArrow()
     if not len(homes):
@@ -160,7 +174,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probing: Probing) ->
     postings = index.postings.join(loads, "shard").withColumn("block", every_block)
     rows = askers.unionByName(postings, allowMissingColumns=True).drop("blocks", "replica")
     meetings = grouped(rows, ["shard", "block"], "list")
-    return _ranked(map_batches(meetings, _search_shards, _FOUND, k), k)
+    nearest = _ranked(map_batches(meetings, _search_shards, _FOUND, k + 1), k + 1)
+    return _ranked_others(_with_copies(nearest, index.copies, k + 1), k)
 
 
 @stored

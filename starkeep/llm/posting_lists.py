@@ -3,6 +3,8 @@
 The centroids come from a bounded sample and stay in memory as a graph. Every vector is posted to
 its nearest list, and to further ones if it lies near their boundary. One more coordinate brings
 all vectors to the same length, which makes the largest inner product the smallest distance.
+
+Equal vectors share their postings, so no number of copies makes a list longer.
 """
 
 from dataclasses import dataclass, replace
@@ -15,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.centroids import CentroidGraph, balanced_centroids
-from starkeep.llm.execution import Batches, Columns, map_batches, store
+from starkeep.llm.execution import Batches, Columns, map_batches, over_all_cores, store
 from starkeep.llm.inputs import has_direction, matrix, one_per_id
 from starkeep.llm.ragged import offsets_of
-from starkeep.operators.grouping import broadcast_if_small
+from starkeep.operators.grouping import broadcast_if_small, summarize
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,15 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has ``shard``, ``list``, ``replica`` (from 0), ``vec_id`` and ``embedding``."""
+    """Every usable row, either posted or as a copy of one that is.
+
+    Attributes:
+        postings: ``shard``, ``list``, ``replica`` (from 0), ``embedding`` and its least ``vec_id``.
+        copies: For a posted ``vec_id`` that stands for several rows, the ``copy_id`` of each.
+    """
 
     postings: DataFrame
+    copies: DataFrame
     graph: Broadcast
     sizes: np.ndarray
     dimension: int
@@ -63,6 +71,16 @@ def sample_rows(rows: DataFrame, count: int, wanted: int) -> pa.Table:
     return rows.where(ticket < 2 * wanted).orderBy(ticket, "vec_id").limit(wanted).toArrow()
 
 
+def _distinct_and_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct vector under its least id, and the ``copies`` of a ``VectorIndex``."""
+    keyed = rows.withColumn("digest", F.expr("array(xxhash64(embedding), xxhash64(1, embedding))"))
+    columns = "min(vec_id) AS vec_id", "first(embedding) AS embedding", "count(*) > 1 AS copied"
+    distinct = store(summarize(keyed, ["digest"], *map(F.expr, columns)))
+    members = keyed.selectExpr("digest", "vec_id AS copy_id")
+    copies = members.join(distinct.where("copied"), "digest").select("vec_id", "copy_id")
+    return over_all_cores(distinct.select(rows.columns)), copies
+
+
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     scaled = vectors / longest
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
@@ -94,9 +112,10 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> VectorIndex |
     )
     if not (commonest := lengths.orderBy(F.desc("count"), "dimension").first()):
         return None
-    dimension, count, longest = commonest
-    rows = rows.where(F.size("embedding") == dimension)
+    dimension, _, longest = commonest
+    rows, copies = _distinct_and_copies(rows.where(F.size("embedding") == dimension))
 
+    count = rows.count()
     lists = min(layout.max_lists, ceil(count / layout.list_size))
     sample = sample_rows(rows, count, lists * layout.sample_per_list)["embedding"]
     points = _lifted(np.unique(matrix(sample.combine_chunks()), axis=0), longest)
@@ -110,4 +129,4 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> VectorIndex |
     total, cores = int(sizes.sum()), vectors.sparkSession.sparkContext.defaultParallelism
     layout = replace(layout, shard_size=ceil(total / max(cores, ceil(total / layout.shard_size))))
     sharded = _sharded(postings, sizes, layout.shard_size)
-    return VectorIndex(sharded, graph, sizes, dimension, layout)
+    return VectorIndex(sharded, copies, graph, sizes, dimension, layout)

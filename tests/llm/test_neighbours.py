@@ -81,6 +81,23 @@ def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark, monkeypatch):
         assert [row.vec_id for row in rows] == brute_force(points, query, 5)
 
 
+def test_equal_vectors_are_posted_once_and_all_stay_in_the_index(spark):
+    points = clustered(900)
+    points[::3] = points[0]
+    index = build_index(vectors_of(spark, points.tolist()), SMALL_LISTS)
+    posted = sorted(row.vec_id for row in index.postings.where("replica = 0").collect())
+    assert posted == [n for n in range(900) if n % 3 or n == 0]
+    assert sorted(index.copies.collect()) == [(0, n) for n in range(0, 900, 3)]
+
+
+def test_copies_of_different_vectors_with_one_score_alternate_by_id(spark):
+    points = np.array([[1.0, 1.0], *[[2.0, 0.0], [0.0, 2.0]] * 6])
+    found = searched(spark, points.tolist(), k=3, every=1)
+    assert [[row.vec_id for row in found[n]] for n in range(13)] == [
+        brute_force(points, n, 3) for n in range(13)
+    ]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     vectors = [[1.0, 0.0], [-2.0, 1.0], [1.0, 0.0], [1.0, 1.0, 1.0], *unusable_vectors(2)]
     found = searched(spark, vectors, k=20, every=1)
