@@ -119,5 +119,7 @@ class KeyedOrders:
             "line_total_due": line_total_due(*pricing, *shares),
         }
         sound = without_keys(headers, faults, [ORDER_ID])
-        rows = split_join(self.lines, sound, [ORDER_ID]).withColumns(shares).withColumns(totals)
-        return rows.select(FACTS.columns)
+        # Never a broadcast: headers are far larger in memory than in their files, and the wide
+        # rows would all be made by the few tasks that scan the narrow lines.
+        rows = split_join(self.lines.hint("merge"), sound, [ORDER_ID])
+        return rows.withColumns(shares).withColumns(totals).select(FACTS.columns)
