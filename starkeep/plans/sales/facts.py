@@ -48,6 +48,27 @@ def _header_faults() -> dict[str, Column]:
     }
 
 
+def sound_headers(headers: DataFrame) -> DataFrame:
+    """The keyed headers that give no reason to set their order aside."""
+    for fault in _header_faults().values():
+        headers = headers.where(~fault)
+    return headers
+
+
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Give lines that are joined to their header their shares of tax and freight, and totals."""
+    pricing = ("unit_price", "unit_price_discount", "order_qty")
+    shares = {
+        "allocated_tax_amt": allocate("tax_amt", "line_total", "subtotal"),
+        "allocated_freight": allocate("freight", "line_total", "subtotal"),
+    }
+    totals = {
+        "line_total": line_total(*pricing),
+        "line_total_due": line_total_due(*pricing, *shares),
+    }
+    return lines.withColumns(shares).withColumns(totals)
+
+
 def _lacks_value(table: Table) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in table.required))
 
@@ -105,21 +126,8 @@ class KeyedOrders:
         """
         if faults is None:
             faults = self.lines.where(F.isnull("product_sk"))
-        headers = cut_text(self.headers, FACTS)
-        for fault in _header_faults().values():
-            headers = headers.where(~fault)
-
-        pricing = ("unit_price", "unit_price_discount", "order_qty")
-        shares = {
-            "allocated_tax_amt": allocate("tax_amt", "line_total", "subtotal"),
-            "allocated_freight": allocate("freight", "line_total", "subtotal"),
-        }
-        totals = {
-            "line_total": line_total(*pricing),
-            "line_total_due": line_total_due(*pricing, *shares),
-        }
-        sound = without_keys(headers, faults, [ORDER_ID])
+        sound = without_keys(sound_headers(cut_text(self.headers, FACTS)), faults, [ORDER_ID])
         # Never a broadcast: headers are far larger in memory than in their files, and the wide
         # rows would all be made by the few tasks that scan the narrow lines.
         rows = split_join(self.lines.hint("merge"), sound, [ORDER_ID])
-        return rows.withColumns(shares).withColumns(totals).select(FACTS.columns)
+        return with_amounts(rows).select(FACTS.columns)

@@ -80,8 +80,8 @@ def stale_customer_keys(
 
 def revenue_by_category_and_sales_person(spark: SparkSession, folder: str) -> DataFrame:
     """Shipped revenue by today's product category and the sales person at order time."""
-    histories = _histories(ParquetSource(spark, folder))
-    return star.revenue_by_category_and_sales_person(sales_facts(spark, folder), *histories)
+    source = ParquetSource(spark, folder)
+    return star.revenue_by_category_and_sales_person(source, *_histories(source))
 
 
 def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:

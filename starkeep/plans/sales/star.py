@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.model.dimension import DELETED, SURROGATE_KEY, Dimension
 from starkeep.model.sales import FACTS
+from starkeep.model.source import ADDRESSES, ORDER_LINES
 from starkeep.model.table import FLAG, MONEY_SUM, Field, Table
+from starkeep.operators.grouping import split_join, unpartitioned
 from starkeep.operators.scd import present
+from starkeep.operators.timeline import Timeline
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
-from starkeep.plans.sales.orders import ORDER_ID
+from starkeep.plans.sales.facts import sound_headers, with_amounts
+from starkeep.plans.sales.orders import ORDER_ID, shipped_orders, with_shipping_address
+from starkeep.session import side_by_side
+from starkeep.sources.readers import Source
 from starkeep.sources.sinks import Target
 
 _CUSTOMER_CONTEXT = (
@@ -41,6 +47,20 @@ STAR_EXPORT = Table(
 )
 
 
+def _versions(dimension: Dimension, history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    deleted = f"{dimension.name}_deleted"
+    rules = {name: rule for name, rule in dimension.rules.items() if name in columns}
+    versions = present(history, dimension.key, rules) if rules or deleted in columns else history
+    return versions.withColumnRenamed(DELETED, deleted)
+
+
+def _timeline(dimension: Dimension, history: DataFrame, column: str) -> Timeline:
+    """Finds the surrogate key of an instant together with a column under its rule."""
+    shown = {f"{dimension.name}_sk": SURROGATE_KEY, column: column}
+    versions = unpartitioned(_versions(dimension, history, [column]), [dimension.key])
+    return Timeline.of(versions, dimension.key, shown)
+
+
 def with_dimension(
     facts: DataFrame, dimension: Dimension, history: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
@@ -49,27 +69,52 @@ def with_dimension(
     The column ``<name>_deleted`` is the deleted flag. Purely historical columns are read from
     the history as it is, without looking at the entity's other versions.
     """
-    key, deleted = f"{dimension.name}_sk", f"{dimension.name}_deleted"
-    rules = {name: rule for name, rule in dimension.rules.items() if name in columns}
-    versions = present(history, dimension.key, rules) if rules or deleted in columns else history
-    context = versions.withColumnsRenamed({SURROGATE_KEY: key, DELETED: deleted})
+    key = f"{dimension.name}_sk"
+    context = _versions(dimension, history, columns).withColumnRenamed(SURROGATE_KEY, key)
     return facts.join(context.select(key, *columns), key)
 
 
 def revenue_by_category_and_sales_person(
-    facts: DataFrame, customer_history: DataFrame, product_history: DataFrame
+    source: Source, customer_history: DataFrame, product_history: DataFrame
 ) -> DataFrame:
-    """Revenue, tax and freight by today's category and the sales person at order time."""
-    facts = with_dimension(facts, CUSTOMER, customer_history, ["sales_person"])
-    facts = with_dimension(facts, PRODUCT, product_history, ["product_category"])
-    return facts.groupBy("product_category", "sales_person").agg(
-        F.count_distinct(ORDER_ID).alias("order_count"),
-        F.count("*").alias("line_count"),
-        F.sum("order_qty").alias("units"),
-        F.sum("line_total").alias("revenue"),
-        F.sum("allocated_tax_amt").cast(MONEY_SUM).alias("tax"),
-        F.sum("allocated_freight").cast(MONEY_SUM).alias("freight"),
-        F.sum("line_total_due").alias("total_due"),
+    """The loadable orders' amounts by today's category and the sales person at order time.
+
+    Both labels come with the key lookups, so the lines are read once and no fact row is built.
+    """
+    customers, products = side_by_side(
+        source.spark,
+        lambda: _timeline(CUSTOMER, customer_history, "sales_person"),
+        lambda: _timeline(PRODUCT, product_history, "product_category"),
+    )
+    headers = with_shipping_address(shipped_orders(source), source.read(ADDRESSES))
+    headers = sound_headers(customers.attach(headers, "order_date"))
+    lines = split_join(source.read(ORDER_LINES).hint("merge"), headers, [ORDER_ID])
+    labels = ("product_category", "sales_person")
+    parts = (
+        products.attach(with_amounts(lines), "order_date")
+        .groupBy(ORDER_ID, *labels)
+        .agg(
+            F.count_if(F.isnull("product_sk")).alias("uncovered"),
+            F.count("*").alias("line_count"),
+            F.sum("order_qty").alias("units"),
+            F.sum("line_total").alias("revenue"),
+            F.sum("allocated_tax_amt").alias("tax"),
+            F.sum("allocated_freight").alias("freight"),
+            F.sum("line_total_due").alias("total_due"),
+        )
+    )
+    # An order counts whole or not at all. However large it is, it has one row per category here.
+    uncovered = F.sum("uncovered").over(Window.partitionBy(ORDER_ID))
+    return (
+        parts.withColumn("uncovered", uncovered)
+        .where("uncovered = 0")
+        .groupBy(*labels)
+        .agg(
+            F.count("*").alias("order_count"),
+            *(F.sum(name).alias(name) for name in ("line_count", "units", "revenue")),
+            *(F.sum(name).cast(MONEY_SUM).alias(name) for name in ("tax", "freight")),
+            F.sum("total_due").alias("total_due"),
+        )
     )
 
 

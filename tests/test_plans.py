@@ -160,6 +160,8 @@ def _fact_key_check(spark, folder: str) -> DataFrame:
     [
         (reports.gross_margin_by_month, "product_id", 1),
         (reports.revenue_at_constant_prices, "product_id", 2),
+        (sales.revenue_by_category_and_sales_person, "product_id", 1),
+        (sales.revenue_by_category_and_sales_person, ORDER_ID, 1),
         (sales.allocation_residue_audit, ORDER_ID, 1),
         (sales.sales_load_reconciliation, ORDER_ID, 1),
         (_basket_entries, ORDER_ID, 1),
@@ -174,7 +176,7 @@ def test_reports_split_their_hot_key(spark, hot_folder, plan_of, query, key, joi
 
 def test_the_revenue_report_looks_products_up_only_once(spark, small_folder, plan_of):
     plan = plan_of(sales.revenue_by_category_and_sales_person(spark, small_folder))
-    assert "order_detail.parquet" not in plan
+    assert plan.count("order_detail.parquet") == plan.count("order_header.parquet") == 1
 
 
 def test_a_later_sales_run_reads_only_nearby_facts_and_lines(
