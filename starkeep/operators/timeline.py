@@ -174,5 +174,8 @@ class Timeline:
             f"`{self.key}` = _segment_key AND _cell = _segment_cell "
             "AND _from <= _at AND _at < _until"
         )
-        found = unpartitioned(probes.join(self.segments, within, "left"), [self.key])
+        # Never a broadcast: either side may be exploded rows, whose number the planner cannot
+        # foresee. With a partition's segments hashed, the probes pass without being sorted.
+        segments = self.segments.hint("shuffle_hash")
+        found = unpartitioned(probes.join(segments, within, "left"), [self.key])
         return found.select(*frame.columns, *(f"_version.{name}" for name in self.outputs))
