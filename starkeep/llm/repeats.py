@@ -6,7 +6,8 @@ set size, so equal windows have equal anchors. Neighbouring windows with one anc
 1. A segment whose anchor occurs nowhere else holds no repeat, which rules out most of a corpus.
 2. Segments with equal bytes repeat one another whole, and one of them goes on for all.
 3. The others meet by anchor, and their suffixes are sorted to find the equal windows.
-4. Segments of an anchor too common for one task are cut again, by longer anchors.
+4. Segments of an anchor too common for one task are cut again, by longer anchors. Most of these
+   parts are copies, so only the lone ones are listed, and all that lies between them is repeated.
 """
 
 from itertools import pairwise
@@ -90,16 +91,43 @@ def _segments(batches: Batches, length: int, anchor_size: int) -> Columns:
             )
 
 
-def _suspects(pieces: DataFrame, length: int, anchor_size: int) -> DataFrame:
-    """The segments whose anchor occurs twice, perhaps in one ``periodic`` segment."""
+def _segmented(pieces: DataFrame, length: int, anchor_size: int) -> DataFrame:
     schema = (
         "doc_id long, piece int, start int, size int, anchor long, periodic boolean, digest binary"
     )
-    segments = store(map_batches(pieces, _segments, schema, length, anchor_size))
+    return map_batches(pieces, _segments, schema, length, anchor_size)
+
+
+def _suspects(pieces: DataFrame, length: int, anchor_size: int) -> DataFrame:
+    """The segments whose anchor occurs twice, perhaps in one ``periodic`` segment."""
+    segments = store(_segmented(pieces, length, anchor_size))
     uses = summarize(segments, ["anchor"], F.expr("sum(if(periodic, 2, 1)) AS uses"))
     return segments.join(uses.where("uses > 1").hint("shuffle_hash"), "anchor", "left_semi")
 
 
+def _variants(segments: DataFrame) -> DataFrame:
+    """The first of all segments with equal bytes, and how many ``copies`` there are."""
+    first = F.min(F.struct("doc_id", "piece", "start", "size", "anchor", "periodic"))
+    variants = summarize(segments, ["digest"], F.count("*").alias("copies"), first.alias("first"))
+    return store(variants.select("digest", "copies", "first.*"))
+
+
+def _ranges_between(segments: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
+    """One range for each run of a piece's windows that lie in none of the segments."""
+    overlap = length - 1
+    ends = pieces.selectExpr(
+        "doc_id", "piece", f"piece + octet_length(data) - {overlap} AS start", "0 AS size"
+    )
+    in_order = Window.partitionBy("doc_id", "piece").orderBy("start")
+    resumed = F.coalesce(F.lag(F.expr(f"start + size - {overlap}")).over(in_order), "piece")
+    return (
+        segments.select(ends.columns)
+        .union(ends)
+        .select("doc_id", resumed.alias("start"), (F.col("start") + overlap).alias("end"))
+        .where(f"end - start >= {length}")
+    )
+
+
 def _cut_segments(batches: Batches) -> Columns:
     for batch in slices(batches, "data"):
         pieces, wanted = Ragged.from_binary(batch["data"]), batch["wanted"].flatten()
@@ -116,7 +144,7 @@ def _contested(variants: DataFrame, pieces: DataFrame, group_bytes: float) -> Da
     anchors = summarize(
         variants,
         ["anchor"],
-        F.expr("min(copies) = 1 AS undecided"),
+        F.expr("min(copies) = 1 AND (count(*) > 1 OR any(periodic)) AS undecided"),
         (F.sum("size") > group_bytes).alias("crowded"),
     )
     wanted = (
@@ -143,19 +171,20 @@ def _repeated_ranges(pieces: DataFrame, length: int, slack: int, group_bytes: in
     are ``slack`` bytes shorter than windows; without slack, they leave nothing to split.
     """
     suspects = stored(_suspects)(pieces, length, length - slack)
-    first = F.min(F.struct("doc_id", "piece", "start", "size", "anchor")).alias("first")
-    variants = summarize(suspects, ["digest"], F.count("*").alias("copies"), first)
-    variants = store(variants.select("digest", "copies", "first.*"))
+    variants = _variants(suspects)
     copied = suspects.join(variants.where("copies > 1"), "digest", "left_semi")
     found = copied.selectExpr("doc_id", "start", "start + size AS end")
 
-    contested = store(_contested(variants, pieces, group_bytes if slack else float("inf")))
-    by_anchor = grouped(contested.where("NOT crowded"), ["anchor"])
-    found = found.union(map_batches(by_anchor, _sort_segments, found.schema.toDDL(), length))
-    crowded = contested.where("crowded").select(pieces.columns)
-    if crowded.isEmpty():
-        return found
-    return found.union(_repeated_ranges(crowded, length, slack // NARROWING, group_bytes))
+    while True:
+        contested = store(_contested(variants, pieces, group_bytes if slack else float("inf")))
+        by_anchor = grouped(contested.where("NOT crowded"), ["anchor"])
+        found = found.union(map_batches(by_anchor, _sort_segments, found.schema.toDDL(), length))
+        pieces = contested.where("crowded").select(pieces.columns)
+        if pieces.isEmpty():
+            return found
+        slack //= NARROWING
+        variants = _variants(_segmented(pieces, length, length - slack))
+        found = found.union(_ranges_between(variants.where("copies = 1"), pieces, length))
 
 
 @stored

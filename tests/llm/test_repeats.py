@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starkeep.llm.repeats import cut_repeats, drop_repeated_passages
+from starkeep.llm.repeats import _repeated_ranges, cut_repeats, drop_repeated_passages
 from starkeep.llm.suffixes import sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, docs_of, in_order, odd_docs_of, prose
 
@@ -65,6 +65,18 @@ def test_common_anchors_are_split_without_loss(spark, length, group_bytes):
     assert found(docs, length, group_bytes=group_bytes) == brute_force(texts, length)
 
 
+def test_a_common_passage_gives_a_few_ranges_a_document_not_one_a_window(spark):
+    texts = [prose(n, 12) + prose(1, 12) + prose(n + 999, 12) for n in range(10, 70)]
+    pieces = docs_of(spark, texts).selectExpr("doc_id", "0 AS piece", "binary(text) AS data")
+    ranges = _repeated_ranges(pieces, length=60, slack=40, group_bytes=300).collect()
+    gone = {(row.doc_id, place) for row in ranges for place in range(row.start, row.end)}
+    assert [kept for _, _, kept in brute_force(texts, 60)] == [
+        bytes(byte for place, byte in enumerate(text.encode()) if (n, place) not in gone)
+        for n, text in enumerate(texts)
+    ]
+    assert len(ranges) < 10 * len(texts)
+
+
 def test_a_cut_character_is_dropped_whole(spark):
     docs = docs_of(spark, ["1 same words é", "2 same words è", "other", " same words "])
     assert in_order(drop_repeated_passages(docs, 10)) == [(0, "1"), (1, "2"), (2, "other")]
