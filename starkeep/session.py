@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# What writing the facts needs, in whichever session that happens.
+WIDE_WRITES = {
+    # With a file open for each year, the rows need not be sorted by year, and so do not spill.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,10 +25,9 @@ SETTINGS = {
     # The rows of one key compress well, so their partition is more skewed than its bytes show.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Spare wide fact rows two sorts: before a join whose partitions are measured to be small,
-    # and before being written to a folder per year.
+    # Spare wide rows the sort before a join whose partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    **WIDE_WRITES,
     # The streams accept rows of any age, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -22,6 +22,7 @@ from starkeep.model.dimension import SURROGATE_KEY, Dimension
 from starkeep.model.sales import FACTS, SALES_JOB
 from starkeep.model.table import COUNT, FLAG, TEXT, Field, Table
 from starkeep.operators.grouping import latest_per_key
+from starkeep.session import WIDE_WRITES, changed_settings
 from starkeep.sources.folders import Folder, plain_name
 from starkeep.sources.scratch import materialize, small_frame, temporary_steps
 from starkeep.sources.staging import Staged, StagingArea
@@ -29,6 +30,7 @@ from starkeep.warehouse.run_log import RUN_LOG, Run, RunKind, RunLog, run_ids
 from starkeep.warehouse.views import LOAD_RUN, ORDER_YEAR, WITHDRAWN, CatalogViews
 
 _SCHEMA_NOTE = "_schema.json"
+_CODEC = "zstd"
 
 
 class SetAside(NamedTuple):
@@ -113,7 +115,7 @@ class Warehouse:
         self, table: Table, run_id: str, rows: DataFrame, partition_by: str | None = None
     ) -> DataFrame:
         """Write a run's share of a table, in place of an earlier attempt's, and read it back."""
-        rows.write.parquet(self._path(table, run_id), "overwrite", partition_by, "snappy")
+        rows.write.parquet(self._path(table, run_id), "overwrite", partition_by, _CODEC)
         return self.read(table, [run_id])
 
     def write_runs(self, table: Table, rows: DataFrame) -> dict[str, int]:
@@ -121,7 +123,7 @@ class Warehouse:
         with temporary_steps():
             rows = materialize(rows)
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet((self.folder / table.name).path, "overwrite", "run_id", "snappy")
+            writer.parquet((self.folder / table.name).path, "overwrite", "run_id", _CODEC)
             return dict(rows.groupBy("run_id").count().collect())
 
     def read(self, table: Table, ids: Sequence[str], *extra: Field) -> DataFrame:
@@ -187,7 +189,8 @@ class Warehouse:
             number = self.log.last(SALES_JOB).run_number + 1
             facts = facts.withColumn(LOAD_RUN, F.lit(number).cast(COUNT))
         rows = facts.select(*FACTS.columns, LOAD_RUN, F.year("order_date").alias(ORDER_YEAR))
-        return self.write(FACTS, run_id, rows, partition_by=ORDER_YEAR)
+        with changed_settings(rows.sparkSession, WIDE_WRITES):
+            return self.write(FACTS, run_id, rows, partition_by=ORDER_YEAR)
 
     def facts(self, *bookkeeping: str, streamed_only: bool = False) -> DataFrame:
         """The fact table. ``LOAD_RUN`` and the partition column ``ORDER_YEAR`` come on request.

@@ -2,8 +2,9 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from starkeep.model.sales import FACTS
 from starkeep.plans.dimensions import CUSTOMER
 from starkeep.plans.reports.histories import monthly_customer_base
 from starkeep.session import changed_settings
@@ -24,3 +25,21 @@ def test_customer_months_are_not_broadcast_however_small_they_look(spark, capsys
     base = monthly_customer_base(history, date(2024, 1, 1), date(2024, 3, 1))
     assert "Broadcast" not in plan_of(base, capsys, broadcast_limit="10m")
     assert values(base) == [(date(2024, month, 1), "x", None, 1, 1) for month in (1, 2)]
+
+
+def test_a_plain_session_writes_facts_unsorted_and_compactly(spark, warehouse, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(*args):
+        seen.append(int(spark.conf.get(setting)))
+        write(*args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    dates = [datetime(year, 1, 1) for year in (*range(2010, 2025), 2010)]
+    facts = table_of(spark, FACTS, ({"order_date": each} for each in dates)).coalesce(1)
+    with changed_settings(spark, {setting: "0"}):
+        stored = warehouse.write_facts("first", facts)
+        assert spark.conf.get(setting) == "0"
+    assert min(seen) > 1
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+    assert values(stored, "order_date") == [(each,) for each in sorted(dates)]
