@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.sources.scratch import materialize
+
 # Rows of a few numbers each; this many take some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -32,6 +34,19 @@ def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _spread(frame, keys).dropDuplicates([*keys, "_spread"]).drop("_spread")
 
 
+def drop_rare_copies(frame: DataFrame, key: str) -> DataFrame:
+    """``drop_copies`` for wide rows: only those of a repeated key are sorted and combined.
+
+    The repeated keys are written out first, so Spark knows whether to broadcast them. The frame
+    is read more than once and must not change meanwhile.
+    """
+    counts = frame.groupBy(F.col(key).alias("_repeated")).count()
+    repeated = materialize(counts.where("count > 1").drop("count"))
+    matches = F.col(key).eqNullSafe(F.col("_repeated"))
+    copies = frame.join(repeated, matches, "left_semi")
+    return frame.join(repeated, matches, "left_anti").unionByName(drop_copies(copies, [key]))
+
+
 def distinct_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key once, and no other column; joinable like ``summarize``."""
     return drop_copies(frame.select(*keys), keys)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.sources.scratch import materialize
+
 # A scan is asked for at most this many ranges of ids, however many ids there are.
 ID_RANGES = 32
 
@@ -35,6 +37,28 @@ def id_ranges(ids: DataFrame, key: str) -> Column:
     return F.expr(" OR ".join(tests))
 
 
+def _bit(key: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+
+
+def _bitmap(ids: DataFrame, key: str, word: Column) -> DataFrame:
+    return ids.groupBy(word.alias("_word")).agg(F.bit_or(_bit(key)).alias("_bits"))
+
+
+def _marked(frame: DataFrame, bitmap: DataFrame, key: str, word: Column) -> DataFrame:
+    is_set = (word == F.col("_word")) & (_bit(key).bitwiseAND(F.col("_bits")) != 0)
+    return frame.join(bitmap, is_set, "left_semi")
+
+
+def with_ids(frame: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows with one of the given ids.
+
+    Up to 64 neighbouring ids share a row of a bitmap, so Spark can broadcast far longer lists.
+    """
+    word = F.shiftright(key, 6)
+    return _marked(frame, materialize(_bitmap(ids, key, word)), key, word)
+
+
 def one_sided_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that only one of two tables has, once each; ``in_left`` says which."""
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(

@@ -14,16 +14,17 @@ from starkeep.model.sales import (
     STAGED_LINES,
     WORK_LIST,
 )
-from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
+from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES, OrderStatus
 from starkeep.model.table import Table
 from starkeep.operators.conform import as_declared
-from starkeep.operators.grouping import distinct_keys
-from starkeep.operators.sets import id_ranges
+from starkeep.operators.grouping import distinct_keys, drop_rare_copies
+from starkeep.operators.sets import id_ranges, with_ids
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
 from starkeep.plans.sales.orders import (
     ORDER_ID,
     dated_lines,
+    has_status,
     listed_orders,
     pending_order_ids,
     with_shipping_address,
@@ -39,7 +40,7 @@ from starkeep.warehouse.tables import LOAD_RUN
 SMALL_RUN_RATIO = 10
 
 _KEYED_HEADERS = Table(STAGED_HEADERS.name, STAGED_HEADERS.fields + FACTS.pick("customer_sk"))
-_KEYED_LINES = Table(STAGED_LINES.name, STAGED_LINES.fields + FACTS.pick("product_sk"))
+_KEYED_LINES = Table(STAGED_LINES.name, ORDER_LINES.fields + FACTS.pick("product_sk"))
 
 
 def stage_orders(
@@ -49,15 +50,17 @@ def stage_orders(
     run_id: str,
     lookups: KeyLookups | None = None,
 ) -> tuple[Staged, Staged]:
-    """Stage the given headers, one per order, with their shipping address, and then their lines.
+    """Stage the given headers with their shipping address, and then their lines.
 
     The lines are chosen by the staged headers, so the two file sets always belong together. With
     ``lookups``, both are staged with their surrogate keys, which are thus looked up only once.
+    Headers are read back one per order.
     """
     rows, table = with_shipping_address(orders, source.read(ADDRESSES)), STAGED_HEADERS
     if lookups:
         rows, table = lookups.customers.attach(rows, "order_date"), _KEYED_HEADERS
-    headers = staging.stage(rows, table, run_id)
+    delivered = staging.stage(rows, table, run_id)
+    headers = Staged(drop_rare_copies(delivered.rows, ORDER_ID), delivered.folder)
     rows, table = dated_lines(headers.rows, source.read(ORDER_LINES)), STAGED_LINES
     if lookups:
         rows, table = lookups.products.attach(rows, "order_date"), _KEYED_LINES
@@ -79,7 +82,7 @@ def _append_orders(
     bought = dated_lines(orders, source.read(ORDER_LINES))
     lookups = KeyLookups.of(history_for(orders, CUSTOMER), history_for(bought, PRODUCT))
     headers, lines = stage_orders(orders, source, warehouse.staging, run_id, lookups)
-    keyed = KeyedOrders(headers.rows, lines.rows.drop("order_date"))
+    keyed = KeyedOrders(headers.rows, lines.rows)
     faults = warehouse.write_set_aside(ORDER_FAULTS, run_id, keyed.faults())
     facts = warehouse.write_facts(run_id, keyed.facts(faults.rows))
     headers.clear()
@@ -113,7 +116,8 @@ def load_sales(
     rows = faults = 0
     if order_count := work_list.rows.count():
         nearby = id_ranges(work_list.rows, ORDER_ID) if last.table_rows else F.lit(True)
-        orders = listed_orders(headers.where(nearby), work_list.rows)
+        shipped = headers.where(nearby & has_status(OrderStatus.SHIPPED))
+        orders = with_ids(shipped, work_list.rows, ORDER_ID)
         source = source.replacing({ORDER_LINES: source.read(ORDER_LINES).where(nearby)})
         rows, faults = _append_orders(orders, order_count, source, warehouse, run_id)
     run = last.followed_by(

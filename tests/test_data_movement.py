@@ -5,10 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starkeep.model.sales import FACTS
+from starkeep.operators.grouping import drop_rare_copies
+from starkeep.operators.sets import with_ids
 from starkeep.plans.dimensions import CUSTOMER
 from starkeep.plans.reports.histories import monthly_customer_base
 from starkeep.session import changed_settings
-from tests.rows import table_of, values
+from tests.rows import frame_of, table_of, values
 
 
 def plan_of(frame: DataFrame, capsys, broadcast_limit: str = "-1") -> str:
@@ -43,3 +45,18 @@ def test_a_plain_session_writes_facts_unsorted_and_compactly(spark, warehouse, m
     assert min(seen) > 1
     assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
     assert values(stored, "order_date") == [(each,) for each in sorted(dates)]
+
+
+def test_a_bitmap_picks_exactly_the_listed_rows(spark):
+    wanted = [-(2**63), -1, 0, 63, 64, 2**63 - 1]
+    ids = frame_of(spark, "id long", [(each,) for each in (*wanted, 63, None)])
+    rows = frame_of(spark, "id long", [(each,) for each in (*wanted, 64, -2, 1, 2**25, None)])
+    assert values(with_ids(rows, ids, "id")) == [(each,) for each in sorted([*wanted, 64])]
+
+
+def test_only_rows_with_a_repeated_key_are_shuffled_to_drop_copies(spark, capsys):
+    once = [(None, "a"), (1, "b"), (2, "c")]
+    kept = drop_rare_copies(frame_of(spark, "id long, note string", once + once[:2]), "id")
+    single, repeated = plan_of(kept, capsys, broadcast_limit="10m").split("Aggregate", 1)
+    assert "hashpartitioning" not in single and "LeftSemi" in repeated
+    assert values(kept) == once
