@@ -28,6 +28,9 @@ def current_version(log: DataFrame) -> int:
 
 def changes_between(log: DataFrame, since: int, until: int | None = None) -> DataFrame:
     """The log rows above version ``since``, up to and including ``until``."""
+    if until is not None and until <= since:
+        # Known to be empty, the log spares the scans of all tables that it is joined to.
+        return log.where(F.lit(False))
     newer = log.where(F.col("change_version") > since)
     return newer if until is None else newer.where(F.col("change_version") <= until)
 

@@ -9,12 +9,12 @@ from starkeep.functions.labels import labels_where
 from starkeep.functions.money import allocate, line_total, line_total_due
 from starkeep.model.dimension import SURROGATE_KEY
 from starkeep.model.sales import FACTS, ORDER_FAULTS
-from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES
+from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES, OrderStatus
 from starkeep.model.table import Table
 from starkeep.operators.conform import cut_text
-from starkeep.operators.grouping import split_join, without_keys
+from starkeep.operators.grouping import drop_rare_copies, split_join, without_keys
 from starkeep.operators.timeline import Timeline
-from starkeep.plans.sales.orders import ORDER_ID, dated_lines, shipped_orders, with_shipping_address
+from starkeep.plans.sales.orders import ORDER_ID, dated_lines, has_status, with_shipping_address
 from starkeep.session import side_by_side
 from starkeep.sources.readers import Source
 from starkeep.sources.scratch import materialize
@@ -87,7 +87,8 @@ class KeyedOrders:
     @classmethod
     def from_source(cls, source: Source, lookups: KeyLookups) -> "KeyedOrders":
         """All shipped orders. The keyed lines are written out, as faults and facts need them."""
-        orders = shipped_orders(source)
+        shipped = source.read(ORDER_HEADERS).where(has_status(OrderStatus.SHIPPED))
+        orders = drop_rare_copies(shipped, ORDER_ID)
         headers = with_shipping_address(orders, source.read(ADDRESSES))
         lines = lookups.products.attach(dated_lines(orders, source.read(ORDER_LINES)), "order_date")
         keyed_lines = materialize(lines.drop("order_date"))

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starkeep.model.sales import FACTS
+from starkeep.operators.changes import changes_between
 from starkeep.operators.grouping import drop_rare_copies
 from starkeep.operators.sets import with_ids
 from starkeep.plans.dimensions import CUSTOMER
@@ -60,3 +61,9 @@ def test_only_rows_with_a_repeated_key_are_shuffled_to_drop_copies(spark, capsys
     single, repeated = plan_of(kept, capsys, broadcast_limit="10m").split("Aggregate", 1)
     assert "hashpartitioning" not in single and "LeftSemi" in repeated
     assert values(kept) == once
+
+
+def test_an_empty_range_of_versions_reads_no_table(spark, capsys):
+    log = spark.range(10).selectExpr("id", "id AS change_version")
+    assert "Range" not in plan_of(changes_between(log, 5, 5).join(spark.range(10), "id"), capsys)
+    assert values(changes_between(log, 5, 6), "id") == [(6,)]
