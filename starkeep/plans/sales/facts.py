@@ -91,7 +91,7 @@ class KeyedOrders:
         orders = drop_rare_copies(shipped, ORDER_ID)
         headers = with_shipping_address(orders, source.read(ADDRESSES))
         lines = lookups.products.attach(dated_lines(orders, source.read(ORDER_LINES)), "order_date")
-        keyed_lines = materialize(lines.drop("order_date"))
+        keyed_lines = materialize(lines.drop("order_date"), "zstd")
         return cls(lookups.customers.attach(headers, "order_date"), keyed_lines)
 
     def faults(self) -> DataFrame:

@@ -32,7 +32,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared folder and reading it back.
 
     Unlike a cached frame, the copy survives the loss of executors, lets later steps read only
@@ -40,7 +40,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     _STEPS.get([]).append(Folder(spark, path))
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -8,8 +8,10 @@ from starkeep.model.sales import FACTS
 from starkeep.operators.changes import changes_between
 from starkeep.operators.grouping import drop_rare_copies
 from starkeep.operators.sets import with_ids
-from starkeep.plans.dimensions import CUSTOMER
+from starkeep.plans.dimensions import CUSTOMER, DIMENSIONS
 from starkeep.plans.reports.histories import monthly_customer_base
+from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
+from starkeep.plans.sales.orders import ORDER_ID
 from starkeep.session import changed_settings
 from tests.rows import frame_of, table_of, values
 
@@ -67,3 +69,10 @@ def test_an_empty_range_of_versions_reads_no_table(spark, capsys):
     log = spark.range(10).selectExpr("id", "id AS change_version")
     assert "Range" not in plan_of(changes_between(log, 5, 5).join(spark.range(10), "id"), capsys)
     assert values(changes_between(log, 5, 6), "id") == [(6,)]
+
+
+def test_keyed_lines_are_kept_compactly(spark, shop):
+    lookups = KeyLookups.of(*(table_of(spark, each.history_table, []) for each in DIMENSIONS))
+    lines = KeyedOrders.from_source(shop.source(), lookups).lines
+    assert all(file.endswith(".zstd.parquet") for file in lines.inputFiles())
+    assert values(lines, ORDER_ID, "product_sk") == [(order_id, None) for order_id in range(1, 5)]
