@@ -10,6 +10,8 @@ from starkeep.sources.scratch import materialize
 
 # A scan is asked for at most this many ranges of ids, however many ids there are.
 ID_RANGES = 32
+# A folded bitmap has at most this many words of 64 bits, so that it can always be broadcast.
+BITMAP_WORDS = 1 << 19
 
 
 def labelled_union(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,6 +61,15 @@ def with_ids(frame: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return _marked(frame, materialize(_bitmap(ids, key, word)), key, word)
 
 
+def screened(frame: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """All rows with one of the given ids, picked without a shuffle; an exact join must follow.
+
+    The ids are folded into a bitmap of bounded size, so other ids that share a bit pass as well.
+    """
+    word = F.pmod(F.shiftright(key, 6), BITMAP_WORDS)
+    return _marked(frame, F.broadcast(_bitmap(ids, key, word)), key, word)
+
+
 def one_sided_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that only one of two tables has, once each; ``in_left`` says which."""
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(

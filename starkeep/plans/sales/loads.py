@@ -18,7 +18,7 @@ from starkeep.model.source import ADDRESSES, ORDER_HEADERS, ORDER_LINES, OrderSt
 from starkeep.model.table import Table
 from starkeep.operators.conform import as_declared
 from starkeep.operators.grouping import distinct_keys, drop_rare_copies
-from starkeep.operators.sets import id_ranges, with_ids
+from starkeep.operators.sets import id_ranges, screened, with_ids
 from starkeep.plans.dimensions import CUSTOMER, PRODUCT
 from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
 from starkeep.plans.sales.orders import (
@@ -118,7 +118,8 @@ def load_sales(
         nearby = id_ranges(work_list.rows, ORDER_ID) if last.table_rows else F.lit(True)
         shipped = headers.where(nearby & has_status(OrderStatus.SHIPPED))
         orders = with_ids(shipped, work_list.rows, ORDER_ID)
-        source = source.replacing({ORDER_LINES: source.read(ORDER_LINES).where(nearby)})
+        lines = screened(source.read(ORDER_LINES).where(nearby), work_list.rows, ORDER_ID)
+        source = source.replacing({ORDER_LINES: lines})
         rows, faults = _append_orders(orders, order_count, source, warehouse, run_id)
     run = last.followed_by(
         run_id, kind, now, rows_added=rows, rows_set_aside=faults, wrote_table=rows > 0

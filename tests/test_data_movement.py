@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from starkeep.model.sales import FACTS
 from starkeep.operators.changes import changes_between
 from starkeep.operators.grouping import drop_rare_copies
-from starkeep.operators.sets import with_ids
+from starkeep.operators.sets import screened, with_ids
 from starkeep.plans.dimensions import CUSTOMER, DIMENSIONS
 from starkeep.plans.reports.histories import monthly_customer_base
 from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
@@ -76,3 +76,12 @@ def test_keyed_lines_are_kept_compactly(spark, shop):
     lines = KeyedOrders.from_source(shop.source(), lookups).lines
     assert all(file.endswith(".zstd.parquet") for file in lines.inputFiles())
     assert values(lines, ORDER_ID, "product_sk") == [(order_id, None) for order_id in range(1, 5)]
+
+
+def test_screening_keeps_every_wanted_row_without_shuffling_them(spark, capsys):
+    wanted = [-(2**63), -65, -1, 0, 63, 64, 3_000_000_001, 2**63 - 1]
+    ids = frame_of(spark, "id long", [(each,) for each in (*wanted, 63, None)])
+    rows = frame_of(spark, "id long", [(each,) for each in (*wanted, 64, -2, 1, 62, 65, None)])
+    kept = screened(rows, ids, "id")
+    assert "BroadcastHashJoin" in plan_of(kept, capsys)
+    assert values(kept) == [(each,) for each in sorted([*wanted, 64])]
