@@ -40,7 +40,7 @@ from starkeep.warehouse.tables import LOAD_RUN
 SMALL_RUN_RATIO = 10
 
 _KEYED_HEADERS = Table(STAGED_HEADERS.name, STAGED_HEADERS.fields + FACTS.pick("customer_sk"))
-_KEYED_LINES = Table(STAGED_LINES.name, ORDER_LINES.fields + FACTS.pick("product_sk"))
+_UNDATED_LINES = ORDER_LINES.renamed(STAGED_LINES.name)
 
 
 def stage_orders(
@@ -53,17 +53,19 @@ def stage_orders(
     """Stage the given headers with their shipping address, and then their lines.
 
     The lines are chosen by the staged headers, so the two file sets always belong together. With
-    ``lookups``, both are staged with their surrogate keys, which are thus looked up only once.
-    Headers are read back one per order.
+    ``lookups``, headers are staged with their customer's key, and lines without their order's date,
+    which spares them a shuffle. Headers are read back one per order.
     """
-    rows, table = with_shipping_address(orders, source.read(ADDRESSES)), STAGED_HEADERS
+    addresses, lines = source.read(ADDRESSES), source.read(ORDER_LINES)
+    rows, table = with_shipping_address(orders, addresses), STAGED_HEADERS
     if lookups:
-        rows, table = lookups.customers.attach(rows, "order_date"), _KEYED_HEADERS
+        keyed = lookups.customers.attach(orders, "order_date")
+        rows, table = with_shipping_address(keyed, addresses, "customer_sk"), _KEYED_HEADERS
     delivered = staging.stage(rows, table, run_id)
     headers = Staged(drop_rare_copies(delivered.rows, ORDER_ID), delivered.folder)
-    rows, table = dated_lines(headers.rows, source.read(ORDER_LINES)), STAGED_LINES
+    rows, table = dated_lines(headers.rows, lines), STAGED_LINES
     if lookups:
-        rows, table = lookups.products.attach(rows, "order_date"), _KEYED_LINES
+        rows, table = with_ids(lines, delivered.rows, ORDER_ID), _UNDATED_LINES
     return headers, staging.stage(rows, table, run_id)
 
 
@@ -82,7 +84,7 @@ def _append_orders(
     bought = dated_lines(orders, source.read(ORDER_LINES))
     lookups = KeyLookups.of(history_for(orders, CUSTOMER), history_for(bought, PRODUCT))
     headers, lines = stage_orders(orders, source, warehouse.staging, run_id, lookups)
-    keyed = KeyedOrders(headers.rows, lines.rows)
+    keyed = KeyedOrders(headers.rows, lookups.keyed_lines(headers.rows, lines.rows), lines.rows)
     faults = warehouse.write_set_aside(ORDER_FAULTS, run_id, keyed.faults())
     facts = warehouse.write_facts(run_id, keyed.facts(faults.rows))
     headers.clear()

@@ -64,10 +64,13 @@ def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(headers.select(ORDER_ID, "order_date"), ORDER_ID)
 
 
-def with_shipping_address(headers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Headers as they are staged: the shipping address, if known, replaces both address ids."""
+def with_shipping_address(headers: DataFrame, addresses: DataFrame, *more: str) -> DataFrame:
+    """Headers as they are staged: the shipping address, if known, replaces both address ids.
+
+    ``more`` names further columns to keep.
+    """
     places = addresses.selectExpr(
         "address_id AS ship_to_address_id",
         *(f"{name} AS shipping_{name}" for name in PLACE_COLUMNS),
     )
-    return headers.join(places, "ship_to_address_id", "left").select(STAGED_HEADERS.columns)
+    return headers.join(places, "ship_to_address_id", "left").select(*STAGED_HEADERS.columns, *more)

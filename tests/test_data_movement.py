@@ -1,14 +1,16 @@
 """Loads and reports shuffle, sort and broadcast no more than they must."""
 
+import re
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starkeep.model.sales import FACTS
 from starkeep.operators.changes import changes_between
 from starkeep.operators.grouping import drop_rare_copies
 from starkeep.operators.sets import screened, with_ids
-from starkeep.plans.dimensions import CUSTOMER, DIMENSIONS
+from starkeep.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from starkeep.plans.reports.histories import monthly_customer_base
 from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
 from starkeep.plans.sales.orders import ORDER_ID
@@ -23,6 +25,22 @@ def plan_of(frame: DataFrame, capsys, broadcast_limit: str = "-1") -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def lookups(spark) -> KeyLookups:
+    """Customer 1 and products 11 and 12; the latter gets a second version in June 2024."""
+    lasting = {"row_expiration_date": datetime(9999, 12, 31)}
+    customers = [{"customer_id": 1, "surrogate_key": 7}]
+    products = [
+        {"product_id": 11, "surrogate_key": 1},
+        {"product_id": 12, "surrogate_key": 2},
+        {"product_id": 12, "surrogate_key": 3, "row_effective_date": datetime(2024, 6, 1)},
+    ]
+    return KeyLookups.of(
+        table_of(spark, CUSTOMER.history_table, (row | lasting for row in customers)),
+        table_of(spark, PRODUCT.history_table, (row | lasting for row in products)),
+    )
+
+
 def test_customer_months_are_not_broadcast_however_small_they_look(spark, capsys):
     history = table_of(
         spark, CUSTOMER.history_table, [{"row_expiration_date": datetime(2024, 2, 1)}]
@@ -85,3 +103,39 @@ def test_screening_keeps_every_wanted_row_without_shuffling_them(spark, capsys):
     kept = screened(rows, ids, "id")
     assert "BroadcastHashJoin" in plan_of(kept, capsys)
     assert values(kept) == [(each,) for each in sorted([*wanted, 64])]
+
+
+def test_prices_and_texts_stay_out_of_the_key_lookups(spark, shop, lookups, capsys):
+    keyed = KeyedOrders.from_source(shop.source(), lookups)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keyed.facts().explain("formatted")
+    shuffle = r"Exchange\nInput(.*)\nArguments: hashpartitioning\(.*?(\w+)#"
+    shuffles = re.findall(shuffle, capsys.readouterr().out)
+    for column, keys in (
+        ("order_comment", {ORDER_ID}),
+        ("unit_price", {ORDER_ID}),
+        ("shipping_city", {"ship_to_address_id", ORDER_ID}),
+    ):
+        assert {key for carried, key in shuffles if column in carried} == keys
+    assert keyed.lines.columns == [ORDER_ID, "product_id", "product_sk"]
+
+
+@pytest.mark.parametrize("limit", [2, 100])
+def test_large_and_small_orders_get_their_keys_or_stay_out_whole(shop, lookups, monkeypatch, limit):
+    monkeypatch.setattr("starkeep.plans.sales.facts.LARGE_ORDER_LINES", limit)
+    lines = [(12, 1, "10", "0"), (11, 2, "10", "0"), (12, 3, "10", "0")]
+    shop.add_order(5, 1, lines)
+    shop.add_order(6, 1, lines, order_date=datetime(2024, 7, 1))
+    shop.add_order(7, 1, [*lines, (99, 1, "10", "0")])
+    shop.add_order(8, 1, [*lines, (None, 1, "10", "0")])
+    shop.add_order(9, 1, lines, order_status=1)
+    facts = KeyedOrders.from_source(shop.source(), lookups).facts()
+    assert values(facts, ORDER_ID, "line_total", "customer_sk", "product_sk") == [
+        (1, 10, 7, 1),
+        (5, 10, 7, 2),
+        (5, 20, 7, 1),
+        (5, 30, 7, 2),
+        (6, 10, 7, 3),
+        (6, 20, 7, 1),
+        (6, 30, 7, 3),
+    ]
