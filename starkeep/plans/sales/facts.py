@@ -17,6 +17,7 @@ from starkeep.operators.grouping import (
     drop_copies,
     drop_rare_copies,
     split_join,
+    unpartitioned,
     without_keys,
 )
 from starkeep.operators.timeline import Timeline
@@ -110,7 +111,8 @@ def _facts_by_joined_keys(details: DataFrame, lines: DataFrame, headers: DataFra
     """Like ``_facts_by_listed_keys`` for orders of any size, by joins that can be split."""
     product = [ORDER_ID, "product_id"]
     keyed = details.join(drop_copies(lines, product), product)
-    rows = split_join(keyed.hint("merge"), cut_text(headers, FACTS), [ORDER_ID])
+    orders = unpartitioned(cut_text(headers, FACTS), [ORDER_ID])
+    rows = split_join(keyed.hint("merge"), orders, [ORDER_ID])
     covered = without_keys(rows, lines.where(F.isnull("product_sk")), [ORDER_ID])
     return with_amounts(covered).select(FACTS.columns)
 
@@ -180,19 +182,19 @@ class KeyedOrders:
         loaded and never be completed. A load passes its stored ``faults``. Without them, required
         values are taken on trust, so that a report reads only the columns that it shows.
         """
-        sound = sound_headers(self.headers)
-        if faults is not None:
-            sound = sound.join(faults, ORDER_ID, "left_anti")
-        parts = (self.details, self.lines, sound)
 
+        def loadable(part: DataFrame) -> DataFrame:
+            return part if faults is None else part.join(faults, ORDER_ID, "left_anti")
+
+        parts = (self.details, self.lines, sound_headers(self.headers))
         sizes = self.details.groupBy(ORDER_ID).count()
         large = sizes.where(F.col("count") > LARGE_ORDER_LINES).select(ORDER_ID)
         if large.isEmpty():
-            return self._usual_facts(*parts)
+            return self._usual_facts(*map(loadable, parts))
         large = materialize(large)
         large = broadcast_if_small(large, large.count())
-        usual = (part.join(large, ORDER_ID, "left_anti") for part in parts)
-        others = (part.join(large, ORDER_ID, "left_semi") for part in parts)
+        usual = (loadable(part.join(large, ORDER_ID, "left_anti")) for part in parts)
+        others = (loadable(part.join(large, ORDER_ID, "left_semi")) for part in parts)
         return self._usual_facts(*usual).union(_facts_by_joined_keys(*others))
 
     def _usual_facts(self, details: DataFrame, lines: DataFrame, sound: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from starkeep.plans.reports.histories import monthly_customer_base
 from starkeep.plans.sales.facts import KeyedOrders, KeyLookups
 from starkeep.plans.sales.orders import ORDER_ID
 from starkeep.session import changed_settings
+from starkeep.sources.scratch import materialize
 from tests.rows import frame_of, table_of, values
 
 
@@ -139,3 +140,14 @@ def test_large_and_small_orders_get_their_keys_or_stay_out_whole(shop, lookups,
         (6, 20, 7, 1),
         (6, 30, 7, 3),
     ]
+
+
+def test_lines_of_orders_set_aside_are_dropped_before_their_shuffle(spark, shop, lookups, capsys):
+    shop.add_order(5, 1, [(11, 1, "10", "0"), (99, 1, "10", "0")])
+    shop.add_order(6, 1, [(11, 1, "10", "0")], tax_amt=None)
+    keyed = KeyedOrders.from_source(shop.source(), lookups)
+    facts = keyed.facts(materialize(keyed.faults()))
+    plan = plan_of(facts, capsys, broadcast_limit="10m")
+    above_scan = plan[: re.search(r"Scan.*unit_price", plan).start()]
+    assert "LeftAnti" in above_scan.rpartition("Exchange hashpartitioning")[2]
+    assert values(facts, ORDER_ID) == [(1,)]
