@@ -15,7 +15,7 @@ from starkeep.llm.lm_scoring import fit_language_model, language_model_scores
 from starkeep.llm.minhash import MinHash, near_duplicate_groups
 from starkeep.llm.neighbours import nearest_neighbours
 from starkeep.llm.packing import cut_into_pieces, place_pieces
-from starkeep.llm.repeats import cut_repeats
+from starkeep.llm.repeats import cut_repeats, repeated_word_spans
 from starkeep.llm.token_files import read_token_files, write_token_files
 from starkeep.llm.tokens import tokenizer_file
 from starkeep.llm.toxicity import fit_toxicity, toxicity_scores
@@ -68,14 +68,23 @@ def minhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every document loses to strings of 400 bytes that occur twice."""
-    return cut_repeats(read_table(spark, sf_dir, "documents"), length=400).selectExpr(
+    """What every document loses to strings of 400 bytes that occur twice.
+
+    ``n_repeated_words`` counts its words in passages of over 50 words that occur twice. Such a
+    passage can have fewer than 400 bytes; it is then counted there, but not removed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    covered = "aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)"
+    losses = cut_repeats(docs, length=400).selectExpr(
         "doc_id",
         "n_bytes",
-        "aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed",
+        f"{covered} AS n_removed",
         "CAST(size(spans) AS long) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    passages = repeated_word_spans(docs, words=51)
+    counts = passages.selectExpr("doc_id", f"{covered} AS n_repeated_words")
+    return losses.join(counts.hint("shuffle_hash"), "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ set size, so equal windows have equal anchors. Neighbouring windows with one anc
 3. The others meet by anchor, and their suffixes are sorted to find the equal windows.
 4. Segments of an anchor too common for one task are cut again, by longer anchors. Most of these
    parts are copies, so only the lone ones are listed, and all that lies between them is repeated.
+
+Passages of a number of words are found in the same way, with a code of fixed size for each word.
 """
 
 from itertools import pairwise
@@ -31,13 +33,15 @@ from starkeep.llm.execution import (
 from starkeep.llm.inputs import edit_texts, texts, with_edits
 from starkeep.llm.ragged import Ragged, run_offsets
 from starkeep.llm.suffixes import repeated_windows
-from starkeep.llm.words import GOLDEN, eight_bytes
+from starkeep.llm.words import GOLDEN, eight_bytes, word_hashes
 from starkeep.operators.grouping import summarize
 
 # So many windows are anchored, and about so many suffixes sorted, at once.
 BLOCK = 1 << 16
 # A segment that is cut again yields segments about this many times shorter.
 NARROWING = 16
+# A word's code is its 64-bit hash.
+CODE_BYTES = 8
 
 
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -187,6 +191,20 @@ def _repeated_ranges(pieces: DataFrame, length: int, slack: int, group_bytes: in
         found = found.union(_ranges_between(variants.where("copies = 1"), pieces, length))
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    """Each document's ranges as sorted ``spans`` that neither overlap nor touch."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("opens", F.col("start") > reach)
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
+
+
 @stored
 def repeated_spans(docs: DataFrame, length: int, group_bytes: int = 1 << 20) -> DataFrame:
     """For each document that has any, its maximal runs of repeated bytes as sorted ``spans``.
@@ -196,17 +214,31 @@ def repeated_spans(docs: DataFrame, length: int, group_bytes: int = 1 << 20) ->
     Matches never cross documents. One task sorts at most ``group_bytes`` for an anchor.
     """
     pieces = texts(docs).selectExpr("doc_id", "0 AS piece", "CAST(text AS binary) AS data")
+    return _merged(_repeated_ranges(pieces, length, length * 2 // 3, group_bytes))
+
+
+def _word_codes(batches: Batches) -> Columns:
+    for batch in slices(batches, "text"):
+        yield batch["doc_id"], word_hashes(batch["text"]).to_binary()
+
+
+@stored
+def repeated_word_spans(docs: DataFrame, words: int, group_bytes: int = 1 << 20) -> DataFrame:
+    """Like ``repeated_spans``, but for passages of so many ``words``, however long those are.
+
+    The spans count words from 0. Words are runs of characters other than ASCII white space, and are
+    compared as 64-bit hashes. Their case matters; the space between them does not.
+    """
+    codes = map_batches(texts(docs), _word_codes, "doc_id long, data binary")
+    pieces, length = codes.selectExpr("doc_id", "0 AS piece", "data"), words * CODE_BYTES
     found = _repeated_ranges(pieces, length, length * 2 // 3, group_bytes)
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        found.withColumn("opens", F.col("start") > reach)
-        .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    # A match can reach into the codes of unequal words on either side; only whole codes count.
+    whole = found.selectExpr(
+        "doc_id",
+        f"(start + {CODE_BYTES - 1}) DIV {CODE_BYTES} AS start",
+        f"end DIV {CODE_BYTES} AS end",
     )
+    return _merged(whole.where("start < end"))
 
 
 def _without_spans(text: Column, spans: Column, whole_characters: bool) -> Column:

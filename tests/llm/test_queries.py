@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from starkeep.llm import queries
 from starkeep.llm.tokens import tokenizer_file
 from tests.llm import test_embedding_dedup, test_minhash, test_neighbours, test_repeats
-from tests.llm.corpus import in_order, library_ids
+from tests.llm.corpus import docs_of, in_order, library_ids
 from tests.llm.test_lm_scoring import counted
 
 
@@ -77,13 +77,27 @@ def test_near_duplicates(spark, sample_folder, texts):
 
 
 def test_repeated_strings(spark, small_folder):
-    expected = test_repeats.brute_force(column(small_folder, "documents", "text"), 400)
+    texts = column(small_folder, "documents", "text")
+    expected = test_repeats.brute_force(texts, 400)
+    words = [sum(b - a for a, b in spans) for spans in test_repeats.brute_force_words(texts, 51)]
     assert in_order(queries.suffix_array_dedup(spark, small_folder)) == [
-        (n, size, size - len(kept), runs, sha256(kept).hexdigest())
+        (n, size, size - len(kept), runs, sha256(kept).hexdigest(), words[n])
         for n, (size, runs, kept) in enumerate(expected)
     ]
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    short, fifty, long = (
+        " ".join(f"{stem}{n}" for n in range(count))
+        for stem, count in [("a", 51), ("b", 50), ("lengthy", 60)]
+    )
+    texts = [f"one {short} two", f"three {short} four", fifty, fifty, long, long, "clean", None]
+    docs_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = in_order(queries.suffix_array_dedup(spark, str(tmp_path)))
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, len(long), len(long), 0, 0]
+    assert [row.n_repeated_words for row in rows] == [51, 51, 0, 0, 60, 60, 0, 0]
+
+
 def test_no_line_is_left_twice_and_nearly_all_distinct_ones_stay(spark, sample_folder, texts):
     rows = queries.line_dedup(spark, sample_folder).collect()
     left = [line for row in rows for line in row.text.split("\n") if line.strip()]

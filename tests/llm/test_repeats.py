@@ -7,7 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starkeep.llm.repeats import _repeated_ranges, cut_repeats, drop_repeated_passages
+from starkeep.llm.repeats import (
+    _repeated_ranges,
+    cut_repeats,
+    drop_repeated_passages,
+    repeated_word_spans,
+)
 from starkeep.llm.suffixes import sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, docs_of, in_order, odd_docs_of, prose
 
@@ -27,6 +32,21 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[int, int, by
     return results
 
 
+def brute_force_words(texts: list[str | None], words: int) -> list[list[tuple[int, int]]]:
+    """Each text's maximal runs of words that lie in a passage that occurs twice."""
+    split = [(text or "").encode().split() for text in texts]
+    windows = [[tuple(own[n : n + words]) for n in range(len(own) - words + 1)] for own in split]
+    uses, results = Counter(window for own in windows for window in own), []
+    for own in windows:
+        repeated = np.zeros(len(own) + words, bool)
+        for start, window in enumerate(own):
+            if uses[window] > 1:
+                repeated[start : start + words] = True
+        edges = np.flatnonzero(np.diff(repeated, prepend=False)).tolist()
+        results.append(list(zip(edges[::2], edges[1::2], strict=True)))
+    return results
+
+
 def found(docs, length: int, **options) -> list[tuple[int, int, bytes]]:
     rows = in_order(cut_repeats(docs, length, **options))
     return [(row.n_bytes, len(row.spans), bytes(row.kept)) for row in rows]
@@ -77,6 +97,24 @@ def test_a_common_passage_gives_a_few_ranges_a_document_not_one_a_window(spark):
     assert len(ranges) < 10 * len(texts)
 
 
+@pytest.mark.parametrize(("words", "group_bytes"), [(51, 1 << 20), (51, 2000), (1, 1 << 20)])
+def test_repeated_words_equal_brute_force(spark, words, group_bytes):
+    passage, fifty, long = prose(1, 51), prose(2, 50), prose(3, 20_000)
+    texts = [prose(4, 100), prose(5, 100), *ODD_TEXTS, f"< {fifty} >", f"[ {fifty} ]"]
+    texts += [passage.replace(" ", " \n"), passage.upper(), long, long[50_000:65_000]]
+    texts += ["a " * 51, "b " * 52, "c d " * 10_000, f"{prose(6, 60)} | {prose(6, 60)}"]
+    # Among so many neighbours of one passage, some have codes that begin or end alike.
+    texts += [f"before{n} {passage} after{n}" for n in range(100)]
+    spans = repeated_word_spans(odd_docs_of(spark, texts), words, group_bytes)
+    expected = brute_force_words(texts, words)
+    assert in_order(spans) == [(n, own) for n, own in enumerate(expected) if own]
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " ", " "]])
+def test_a_table_without_words_repeats_none(spark, texts):
+    assert repeated_word_spans(docs_of(spark, texts), 51).isEmpty()
+
+
 def test_a_cut_character_is_dropped_whole(spark):
     docs = docs_of(spark, ["1 same words é", "2 same words è", "other", " same words "])
     assert in_order(drop_repeated_passages(docs, 10)) == [(0, "1"), (1, "2"), (2, "other")]
